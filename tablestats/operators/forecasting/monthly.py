@@ -1,0 +1,92 @@
+"""The monthly series that the forecasting operators take, and what all their forecasts share."""
+
+import datetime
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablestats.functions import ColumnOrName, as_column
+from tablestats.functions.dates import month_number, period_start
+from tablestats.session import checkpoint
+
+YEAR = 12
+INTERVAL_LEVELS = (80, 95)
+
+
+@dataclass(frozen=True)
+class MonthlySeries:
+    """`rows` has the `keys`, a month's first day as `period`, and its non-null `value`."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, df: DataFrame, keys: Sequence[str], time: str, value: str, aggregate: Callable[[str], Column] = F.avg
+    ) -> "MonthlySeries":
+        months = df.groupBy(*keys, period_start(time, "month").alias("period"))
+        return cls(months.agg(aggregate(value).cast("double").alias("value")).dropna(subset=["period", "value"]), keys)
+
+    def checkpointed(self) -> "MonthlySeries":
+        return replace(self, rows=checkpoint(self.rows))
+
+    def until(self, last: datetime.date) -> "MonthlySeries":
+        """The months up to and including that of `last`."""
+        return replace(self, rows=self.rows.where(F.col("period") <= last))
+
+    def packed(self) -> DataFrame:
+        """One row per series: `month_numbers` and `values` in order, `last_period`, and whether it is `gap_free`."""
+        points = F.sort_array(F.collect_list(F.struct(month_number("period").alias("month"), "value")))
+        series = self.rows.groupBy(*self.keys).agg(points.alias("points"), F.max("period").alias("last_period"))
+        return series.where("last_period IS NOT NULL").selectExpr(
+            *self.keys,
+            "points.month AS month_numbers",
+            "points.value AS values",
+            "last_period",
+            "array_max(points.month) - array_min(points.month) + 1 = size(points) AS gap_free",
+        )
+
+    def unbroken(self, min_months: int) -> DataFrame:
+        """`packed` for the gap-free series of at least `min_months`, with their length as `months`."""
+        return self.packed().withColumn("months", F.size("values")).where(f"gap_free AND months >= {min_months}")
+
+
+def forecast_accuracy(
+    df: DataFrame, actual: ColumnOrName, predicted: ColumnOrName, by: Sequence[str] = ()
+) -> DataFrame:
+    """Mean, root mean squared, mean absolute and percent errors of actual minus predicted.
+
+    `compared` counts the rows with both. The percent errors skip zero actuals.
+    """
+    error = as_column(actual) - as_column(predicted)
+    percent = 100 * F.try_divide(error, actual)
+    return df.groupBy(*by).agg(
+        F.count(error).cast("int").alias("compared"),
+        F.avg(error).alias("me"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(percent).alias("mpe"),
+        F.avg(F.abs(percent)).alias("mape"),
+    )
+
+
+def _normal_critical(level: float) -> Column:
+    return F.lit(NormalDist().inv_cdf((1 + level) / 2))
+
+
+def forecast_rows(
+    models: DataFrame, keep: Sequence[str], critical_value: Callable[[float], Column] = _normal_critical
+) -> DataFrame:
+    """Unroll `forecasts` and `std_errors` into a row per month after `last_period`, with prediction intervals."""
+    widths = models.withColumns({f"_width{level}": critical_value(level / 100) for level in INTERVAL_LEVELS})
+    steps = widths.select("*", F.posexplode("forecasts").alias("_step", "forecast"))
+    bounds = (
+        f"forecast {sign} _width{level} * std_errors[_step] AS {side}{level}"
+        for level in INTERVAL_LEVELS
+        for side, sign in (("lo", "-"), ("hi", "+"))
+    )
+    period = "add_months(last_period, _step + 1) AS period"
+    return steps.selectExpr(*keep, "_step + 1 AS horizon", period, "forecast", *bounds)

@@ -1,0 +1,70 @@
+"""Loading delivered files into typed tables. Each job also stores what it could not read."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablestats.operators.columns import new_names, require_columns
+from tablestats.sources.delimited import (
+    Dialect,
+    infer_schema,
+    ingest_delimited,
+    read_delimited,
+    read_header,
+    schema_conflicts,
+)
+from tablestats.sources.store import Store
+from tablestats.sources.tables import literal_table
+from tablestats.sources.workbooks import read_workbooks
+
+
+def load_delimited(
+    spark: SparkSession, path: str, schema: str, dialect: Dialect, output: str | None = None, check_types: bool = False
+) -> DataFrame:
+    """Store delimited files as the typed table `rows`, and return it.
+
+    `malformed` holds the records set aside, `unconverted` the values that became null, and `load_report` the
+    three counts. With `check_types`, `type_conflicts` lists columns whose inferred type doesn't fit the schema.
+    """
+    tables = ingest_delimited(spark, path, schema, dialect)._asdict()
+    counts = [df.agg(F.count("*")).scalar().alias(name) for name, df in tables.items()]
+    tables["load_report"] = spark.range(0, 1, 1, 1).select(*counts)
+    if check_types:
+        conflicts = schema_conflicts(infer_schema(spark, path, dialect), schema)
+        tables["type_conflicts"] = literal_table(spark, conflicts, "column_name string, inferred string, declared string")
+    return Store(spark, output).replace_all(**tables)["rows"]
+
+
+def load_with_normalized_header(
+    spark: SparkSession, path: str, types: str, dialect: Dialect, output: str | None = None
+) -> DataFrame:
+    """Read delimited files under the lower snake case form of their header, and store the `column_names`.
+
+    `types` declares columns by their new names; others stay text. Headers that would share a name are refused.
+    """
+    header = read_header(spark, path, dialect)
+    names = new_names(header)
+    declared = {field.name: field.dataType for field in T.StructType.fromDDL(types)}
+    require_columns(names, list(declared))
+    Store(spark, output).replace("column_names", literal_table(spark, zip(header, names), "header string, name string"))
+    fields = [T.StructField(old, declared.get(new, T.StringType())) for old, new in zip(header, names)]
+    return read_delimited(spark, path, T.StructType(fields), dialect).toDF(*names)
+
+
+def load_workbooks(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    output: str | None = None,
+    sheet: int | str = 0,
+    from_file: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Store one sheet of every workbook as the typed table `rows`, and list the `unreadable` files.
+
+    `from_file` adds columns computed from the `file` name, such as an id that it holds.
+    """
+    books = read_workbooks(spark, path, schema, sheet)
+    rows = books.rows.withColumns(dict(from_file or {}))
+    return Store(spark, output).replace_all(rows=rows, unreadable=books.unreadable)["rows"]
