@@ -12,27 +12,32 @@ import numpy as np
 
 _MAX_TERMS = 100_000
 
+# Up to this many values are quicker one by one than as an array.
+_FEW = 32
 
-def _each(function: Callable[[float], float], values) -> np.ndarray:
-    return np.asarray(np.frompyfunc(function, 1, 1)(values), dtype=float)
+
+def _each(function: Callable[..., float], *arrays) -> np.ndarray:
+    return np.asarray(np.frompyfunc(function, len(arrays), 1)(*arrays), dtype=float)
 
 
 def _floats(*values) -> tuple[np.ndarray, ...]:
     return np.broadcast_arrays(*(np.asarray(value, dtype=float) for value in values))
 
 
-def _continued_fraction(first: np.ndarray, term: Callable[[int], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """first + a1/(b1 + a2/(b2 + ...)) by Lentz's method, where `term(m)` gives (a_m, b_m)."""
-    value, upper, lower = first, first, np.zeros_like(first)
-    moving = np.isfinite(first)
+def _beta_fraction(a, b, x, y):
+    """DiDonato and Morris' (1992) continued fraction for the incomplete beta function, on floats or on arrays."""
+    gap = a * y - b * x + 1
+    value = upper = a * gap / (a + 1)
+    lower = 0.0
     for m in range(1, _MAX_TERMS):
-        if not moving.any():
-            break
-        numerator, denominator = term(m)
+        shared = m * (b - m) * x / (a + 2 * m - 1)
+        numerator = shared * (a + m - 1) * (a + b + m - 1) * x / (a + 2 * m - 1)
+        denominator = m + shared + (a + m) * (gap + m * (1 + y)) / (a + 2 * m + 1)
         lower = 1 / (denominator + numerator * lower)
         upper = denominator + numerator / upper
-        value = np.where(moving, value * upper * lower, value)
-        moving = moving & (np.abs(upper * lower - 1) > 1e-15)
+        value = value * upper * lower
+        if m % 8 == 0 and not np.any(abs(upper * lower - 1) > 1e-14):
+            break
     return value
 
 
@@ -46,23 +51,16 @@ def _log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def f_upper(statistic, numerator_df, denominator_df) -> np.ndarray:
-    """Upper tail of the F distribution, from DiDonato and Morris' (1992) fraction for the incomplete beta."""
+    """Upper tail of the F distribution. For a small statistic the lower tail converges faster and is flipped."""
     statistic, df1, df2 = _floats(statistic, numerator_df, denominator_df)
     df1, df2 = np.where(df1 > 0, df1, np.nan), np.where(df2 > 0, df2, np.nan)
     with np.errstate(all="ignore"):
         odds = np.maximum(statistic, 0) * df1 / df2
-        flip = statistic < 1
+        flip = statistic < 1 + 1.5 / df1
         a, b, odds = np.where(flip, df1, df2) / 2, np.where(flip, df2, df1) / 2, np.where(flip, 1 / odds, odds)
-        x, y = 1 / (1 + odds), 1 / (1 + 1 / odds)
-        gap = a * y - b * x + 1
-
-        def term(m: int) -> tuple[np.ndarray, np.ndarray]:
-            shared = m * (b - m) * x / (a + 2 * m - 1)
-            numerator = shared * (a + m - 1) * (a + b + m - 1) * x / (a + 2 * m - 1)
-            return numerator, m + shared + (a + m) * (gap + m * (1 + y)) / (a + 2 * m + 1)
-
+        arguments = a, b, 1 / (1 + odds), 1 / (1 + 1 / odds)
         front = np.exp(-a * np.log1p(odds) - b * np.log1p(1 / odds) - _log_beta(a, b))
-        tail = front / _continued_fraction(a * gap / (a + 1), term)
+        tail = front / (_each(_beta_fraction, *arguments) if a.size <= _FEW else _beta_fraction(*arguments))
     return np.where(flip, 1 - tail, tail)[()]
 
 

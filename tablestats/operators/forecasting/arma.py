@@ -113,7 +113,7 @@ def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int)
     lengths = observed.sum(axis=0)
     n, k = lengths - WARM_UP, sum(order) + with_mean + 1
     variance = np.maximum(squares / n, 1e-24) * scale**2
-    aicc = np.where(np.isfinite(squares), n * (np.log(2 * np.pi * variance) + 1) + 2 * k * n / (n - k - 1), np.nan)
+    aicc = np.where(np.isfinite(variance), n * (np.log(2 * np.pi * variance) + 1) + 2 * k * n / (n - k - 1), np.nan)
 
     # A model close to the unit circle can owe its fit to the way its recursion was started, so try others.
     runs = [model.errors(values - mean, month) for month in (first, 0, WARM_UP)]

@@ -139,40 +139,36 @@ def local_smooth(
     null where fewer than three distinct x values have a weight.
     """
     values, grid = checkpoint(_per_x(df, x, y, by)), [*by, "point"]
-    ranges = values.groupBy(*by).agg(
-        F.min("_x").alias("_low"),
-        F.max("_x").alias("_high"),
-        F.percentile_approx("_x", [span / 2, 1 - span / 2]).alias("_core"),
-    )
-    # Powers are taken about an origin among the weighted rows, which keeps the equations well conditioned.
+    ranges = values.groupBy(*by).agg(F.min("_x").alias("_low"), F.max("_x").alias("_high"))
     neighbours = (
         attach(values, checkpoint(ranges.where("_low < _high")), by)
         .withColumn("point", F.expr(f"explode(sequence(1, {points}))"))
-        .selectExpr(
-            "*",
-            f"IF(point = {points}, _high, _low + (point - 1) * (_high - _low) / {points - 1}) AS x",
-            "abs(_x - x) AS _distance",
-            "least(greatest(x, _core[0]), _core[1]) AS _origin",
-        )
+        .withColumn("x", F.expr(f"IF(point = {points}, _high, _low + (point - 1) * (_high - _low) / {points - 1})"))
     )
     top, bottom = Fraction(str(span)).as_integer_ratio()
-    radii = Distribution(neighbours, "_distance", grid, "_rows").summarize(radius=value_at(f"n * {top} DIV {bottom}"))
-    weighted = attach(neighbours, radii, grid).selectExpr(
-        "*", "IF(_distance < radius, _rows * pow(1 - pow(_distance / radius, 3), 3), 0) AS _weight", "_x - _origin AS u"
-    )
-    powers = {f"u{power}": " * ".join(["u"] * power) for power in range(1, 5)}
-    products = {f"y{power}": " * ".join(["_mean"] + ["u"] * power) for power in range(3)}
-    means = weighted.groupBy(*grid, "x", "radius", "_origin").agg(
-        F.count_if(F.col("_weight") > 0).alias("_support"),
-        *(F.expr(f"try_divide(sum(_weight * {term}), sum(_weight)) AS {name}") for name, term in (powers | products).items()),
-    )
-    solved = means.selectExpr(
-        "*",
-        "u2 - u1 * u1 AS s11",
-        "u3 - u1 * u2 AS s12",
-        "u4 - u2 * u2 AS s22",
-        "try_divide((y2 - y0 * u2) * s11 - (y1 - y0 * u1) * s12, s11 * s22 - s12 * s12) AS bend",
-        "try_divide(y1 - y0 * u1 - bend * s12, s11) AS slope",
-        "IF(_support >= 3, y0 + slope * (x - _origin - u1) + bend * (pow(x - _origin, 2) - u2), NULL) AS fitted",
-    )
-    return solved.select(*grid, "x", "radius", "fitted")
+    distances = Distribution(neighbours, F.expr("abs(_x - x)"), grid, "_rows")
+    fits = distances.summarize(radius=value_at(f"n * {top} DIV {bottom}")).drop("n")
+
+    # Forsythe's orthogonal polynomials, one degree per pass. Unlike the normal equations, they stay accurate
+    # when a far outlier holds nearly all of the weight.
+    weight = "IF(abs(_x - x) < radius, _rows * pow(1 - pow(abs(_x - x) / radius, 3), 3), 0)"
+    linear, quadratic = "({x} - _centre)", "(({x} - _pivot) * ({x} - _centre) - _spread)"
+    p1, p2 = linear.format(x="_x"), quadratic.format(x="_x")
+    passes = [
+        {"_centre": ("_x", "1"), "_level": ("_mean", "1")},
+        {
+            "_spread": (f"{p1} * {p1}", "1"),
+            "_pivot": (f"{p1} * {p1} * _x", f"{p1} * {p1}"),
+            "_slope": (f"{p1} * (_mean - _level)", f"{p1} * {p1}"),
+        },
+        {"_bend": (f"{p2} * (_mean - _level - _slope * {p1})", f"{p2} * {p2}")},
+    ]
+    for ratios in passes:
+        known = checkpoint(fits.drop("x", "_support"))
+        weighted = attach(neighbours, known, grid).withColumn("_w", F.expr(weight)).groupBy(*known.columns, "x")
+        fits = weighted.agg(
+            F.expr("count_if(_w > 0) AS _support"),
+            *(F.expr(f"try_divide(sum(_w * {a}), sum(_w * {b})) AS {name}") for name, (a, b) in ratios.items()),
+        )
+    fitted = f"_level + _slope * {linear.format(x='x')} + _bend * {quadratic.format(x='x')}"
+    return fits.selectExpr(*grid, "x", "radius", f"IF(_support >= 3, {fitted}, NULL) AS fitted")

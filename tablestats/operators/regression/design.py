@@ -25,18 +25,23 @@ _Summarize = Callable[[pa.RecordBatch], Iterable[Moments]]
 @dataclass(frozen=True, eq=False)
 class Term:
     name: str
-    column: Column
+    expression: Column | None = None
     categorical: bool = False
 
+    @property
+    def column(self) -> Column:
+        value = as_column(self.name if self.expression is None else self.expression)
+        return value if self.categorical else value.cast("double")
+
 
 def number(name: str, column: Column | None = None) -> Term:
     """A numeric predictor: the column of that name, or any expression such as a square or an indicator."""
-    return Term(name, as_column(name if column is None else column).cast("double"))
+    return Term(name, column)
 
 
 def category(name: str, column: Column | None = None) -> Term:
     """A predictor that enters as 0/1 columns for every level present in the group but the lowest."""
-    return Term(name, as_column(name if column is None else column), categorical=True)
+    return Term(name, column, categorical=True)
 
 
 def product(left: Term, right: Term) -> Term:

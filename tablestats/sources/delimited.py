@@ -139,7 +139,10 @@ def schema_conflicts(inferred: T.StructType, declared: str) -> list[tuple[str, s
 
 
 def write_delimited(df: DataFrame, path: str, dialect: Dialect = Dialect()) -> None:
-    """Write one file per partition into a new folder, in a form that `read_delimited` reads back."""
+    """Write one file per partition into a new folder, in a form that `read_delimited` reads back.
+
+    A character that the encoding lacks is written as `?`.
+    """
 
     def as_text(field: T.StructField) -> Column:
         value = as_column(field.name)

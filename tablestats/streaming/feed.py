@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablestats.session import checkpoint
 from tablestats.sources.tables import SCHEMAS
 
 
@@ -27,5 +28,10 @@ class Feed:
         """
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         rows = reader.parquet(self.folder)
-        writer = (aggregate(rows) if aggregate else rows).writeStream.outputMode("update").foreachBatch(apply)
+        if aggregate is None:
+            writer = rows.writeStream.foreachBatch(apply)
+        else:
+            # Spark saves the running state only if the batch is computed, even one that `apply` then skips.
+            changes = aggregate(rows).writeStream.outputMode("update")
+            writer = changes.foreachBatch(lambda changed, batch: apply(checkpoint(changed), batch))
         writer.trigger(availableNow=True).option("checkpointLocation", f"{output}/progress").start().awaitTermination()

@@ -92,6 +92,9 @@ ODD_FEATURES = [
 
 def _spoil(name: str, table: pa.Table, rng: random.Random) -> list[dict]:
     rows = table.to_pylist()
+    if name == "employment":
+        # Rows of the same area and month must stay exact copies, so copies are only made after spoiling.
+        rows = list({(row["area_id"], row["mes"]): row for row in rows}.values())
     for columns in HOT_COLUMNS.get(name, []):
         hot = {column: rows[len(rows) // 2][column] for column in columns}
         for row in rng.sample(rows, len(rows) // 3):
