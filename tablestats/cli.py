@@ -29,7 +29,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("job", help="a name from the list")
     run.add_argument("--input", required=True, help="folder of the input tables")
     run.add_argument("--output", required=True, help="folder for the job's tables")
-    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
+    run.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job parameter"
+    )
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
     arguments = parser.parse_args(argv)
 

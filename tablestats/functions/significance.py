@@ -38,7 +38,3 @@ def f_p_value(statistic: ColumnOrName, numerator_df: ColumnOrName, denominator_d
 
 def chi_square_p_value(statistic: ColumnOrName, df: ColumnOrName) -> Column:
     return vectorized(tails.chi_square_upper, statistic, df)
-
-
-def normal_upper_tail(z: ColumnOrName) -> Column:
-    return vectorized(tails.normal_upper, z)

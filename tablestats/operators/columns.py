@@ -70,9 +70,10 @@ def everything() -> Selector:
 
 def resolve(df: DataFrame, *selectors: Selector) -> list[str]:
     """The names that the selectors pick, in selector order. A column picked twice keeps its first place."""
-    schema = df.schema
-    picks = (selector(schema) if callable(selector) else [schema.names[_index(schema, selector)]] for selector in selectors)
-    return list(dict.fromkeys(name for names in picks for name in names))
+    schema, picked = df.schema, []
+    for selector in selectors:
+        picked += selector(schema) if callable(selector) else [schema.names[_index(schema, selector)]]
+    return list(dict.fromkeys(picked))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

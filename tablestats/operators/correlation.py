@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.functions import quoted
@@ -62,15 +62,20 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     partials = numbers.mapInArrow(
         summarize, "column_a string, column_b string, n bigint, a double, b double, aa double, bb double, ab double"
     )
-    pair = Window.partitionBy("column_a", "column_b")
-    partials = partials.withColumns(
-        {f"d{side}": F.col(side) - F.try_divide(F.sum(F.expr(f"n * {side}")).over(pair), F.sum("n").over(pair)) for side in "ab"}
-    )
-    spread_a, spread_b = (
-        f"IF(sum({x}{x} + n * d{x} * d{x}) > {_NOISE**2} * sum(n * {x} * {x}), sum({x}{x} + n * d{x} * d{x}), NULL)"
-        for x in "ab"
-    )
-    merged = partials.groupBy("column_a", "column_b").agg(
-        F.sum("n").alias("n"), F.expr(f"sum(ab + n * da * db) / (sqrt({spread_a}) * sqrt({spread_b})) AS r")
+    pair = ["column_a", "column_b"]
+    tasks = Window.partitionBy(*pair)
+
+    def offset(side: str) -> Column:
+        """How far a task's mean lies from the whole table's."""
+        return F.col(side) - F.try_divide(F.sum(F.expr(f"n * {side}")).over(tasks), F.sum("n").over(tasks))
+
+    def spread(side: str) -> Column:
+        squares = F.sum(F.expr(f"{side}{side} + n * d{side} * d{side}"))
+        return F.when(squares > _NOISE**2 * F.sum(F.expr(f"n * {side} * {side}")), F.sqrt(squares))
+
+    merged = (
+        partials.withColumns({"da": offset("a"), "db": offset("b")})
+        .groupBy(*pair)
+        .agg(F.sum("n").alias("n"), (F.expr("sum(ab + n * da * db)") / (spread("a") * spread("b"))).alias("r"))
     )
-    return merged.selectExpr("column_a", "column_b", "n", "IF(abs(r) > 1 OR column_a = column_b, sign(r), r) AS correlation")
+    return merged.selectExpr(*pair, "n", "IF(abs(r) > 1 OR column_a = column_b, sign(r), r) AS correlation")

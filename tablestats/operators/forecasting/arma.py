@@ -96,7 +96,8 @@ def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int)
     """Fit each series twice, in neighbouring lanes: with a mean inside its range, and with a mean of 0."""
     values, observed = (np.pad(matrix.repeat(2, axis=1), ((0, horizon), (0, 0))) for matrix in side_by_side(series))
     with_mean, scale = np.tile([True, False], len(series)), np.repeat([each.std() or 1.0 for each in series], 2)
-    scaled, first = values / scale, order[0] + order[2] * YEAR
+    scaled, scored = values[:-horizon] / scale, observed[WARM_UP:-horizon].astype(float)
+    first = order[0] + order[2] * YEAR
     means = np.repeat([(each.mean(), each.min(), each.max()) for each in series], 2, axis=0).T / scale * with_mean
     bounds = np.repeat(_PARTIAL_BOUNDS, order)
     starts = [start * (lag == 0) for start, lags in zip(_PARTIAL_STARTS, order) for lag in range(lags)]
@@ -105,8 +106,10 @@ def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int)
     )
 
     def errors(trials: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-        found = _Model.from_partials(trials[:-1], order).errors(scaled[:, lanes, None] - trials[-1], first)
-        return found[WARM_UP:] * observed[WARM_UP:, lanes, None]
+        deviations = scaled.take(lanes, axis=1)[:, None] - trials[-1]
+        found = _Model.from_partials(trials[:-1], order).errors(deviations, first)[WARM_UP:]
+        found *= scored.take(lanes, axis=1)[:, None]
+        return found
 
     fitted, squares = minimize_squares(errors, start, lower, upper)
     model, mean = _Model.from_partials(fitted.T[:-1], order), np.where(with_mean, fitted[:, -1] * scale, 0)

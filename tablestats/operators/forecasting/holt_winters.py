@@ -50,7 +50,7 @@ def _fit(horizon: int, rows: list[tuple]) -> Iterable[list[tuple]]:
     lower[:, :3], upper[:, :3] = 0, 1
 
     def errors(trials: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-        values, mask = scaled[:, owner[lanes], None], observed[:, owner[lanes], None]
+        values, mask = (1.0 * matrix.take(owner[lanes], axis=1)[:, None] for matrix in (scaled, observed))
         return (values - _predictions(trials, values, mask)) * mask
 
     fitted, squares = minimize_squares(errors, start, lower, upper)

@@ -29,18 +29,19 @@ def minimize_squares(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Levenberg-Marquardt within bounds, for every lane independently; it never ends worse than its start.
 
-    `start`, `lower` and `upper` are (lane, parameter). `errors(trials, lanes)` maps (parameter, lane, trial)
-    values to (time, lane, trial) errors. Returns the parameters and their sums of squares, infinite on failure.
+    `start`, `lower` and `upper` are (lane, parameter). `errors(trials, lanes)` maps (parameter, trial, lane)
+    values to (time, trial, lane) errors. Returns the parameters and their sums of squares, infinite on failure.
     """
     count, width = start.shape
     best, trial, lanes = start.copy(), start.copy(), np.arange(count)
     products, damping = np.full((count, width + 1, width + 1), np.inf), np.full(count, 1e-2)
-    nudges, identity = _STEP * np.eye(width, width + 1, 1)[:, None], np.eye(width)
+    nudges, identity = _STEP * np.eye(width, width + 1, 1)[:, :, None], np.eye(width)
     with np.errstate(all="ignore"):
         for _ in range(iterations):
-            values = errors(trial.T[:, :, None] + nudges, lanes)
-            values[:, :, 1:] -= values[:, :, :1]
-            found = values.transpose(1, 2, 0) @ values.transpose(1, 0, 2)
+            values = errors(np.ascontiguousarray(trial.T[:, None] + nudges), lanes)
+            values[:, 1:] -= values[:, :1].copy()
+            values = np.ascontiguousarray(values.reshape(-1, len(lanes)).T).reshape(len(lanes), -1, width + 1)
+            found = values.transpose(0, 2, 1) @ values
             gain = 1 - found[:, 0, 0] / products[lanes, 0, 0]
             better = (gain > 0) & np.isfinite(found).all(axis=(1, 2))
             best[lanes[better]], products[lanes[better]] = trial[better], found[better]

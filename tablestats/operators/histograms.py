@@ -12,7 +12,7 @@ from tablestats.functions import ColumnOrName, as_column
 from tablestats.functions.aggregates import weighted_mean
 from tablestats.operators.joins import attach
 from tablestats.operators.quantiles import Distribution, quantile
-from tablestats.session import checkpoint
+from tablestats.session import measured
 
 # Values within 1/256 of a bandwidth are merged, and a kernel ends 10 bandwidths from its centre.
 # Together that changes a density by less than 0.02% of its peak.
@@ -34,13 +34,14 @@ def histogram(df: DataFrame, value: ColumnOrName, bins: int | Column, by: Sequen
     `bins` is a number or an expression in the group's size `n`. Gives `n`, `bin` from 1, `lower_bound`,
     `upper_bound`, `frequency` and `density`. A group with fewer than two distinct values gives no rows.
     """
-    values = df.groupBy(*by, as_column(value).cast("double").alias("_value")).agg(F.count("*").alias("_rows"))
-    values = checkpoint(values).where("_value IS NOT NULL")
-    ranges = values.groupBy(*by).agg(F.sum("_rows").alias("n"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-    ranges = checkpoint(ranges.where("_low < _high").withColumn("_bins", F.lit(bins).cast("int")))
+    values = df.select(*by, as_column(value).cast("double").alias("_value"))
+    ranges = values.groupBy(*by).agg(
+        F.count("_value").alias("n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    )
+    ranges = measured(ranges.where("_low < _high").withColumn("_bins", F.lit(bins).cast("int")))
     # Multiplying before dividing keeps a whole number that lies on a boundary exactly there.
     bin_number = F.expr("int(least(greatest(ceil((_value - _low) * _bins / (_high - _low)), 1), _bins)) AS bin")
-    counts = attach(values, ranges, by).groupBy(*by, bin_number).agg(F.sum("_rows").alias("_rows"))
+    counts = attach(values, ranges, by).groupBy(*by, bin_number).agg(F.count("_value").alias("_rows"))
     grid = ranges.withColumn("bin", F.expr("explode(sequence(1, _bins))"))
     return attach(grid, counts, [*by, "bin"], "left").selectExpr(
         *by,
@@ -79,11 +80,12 @@ def kernel_density(
     shapes = attach(shapes.where("low < high"), weighted_moments(values.counts, "value", "frequency", by), by)
     bandwidth = F.expr("0.9D * IF(iqr > 0, least(sd, iqr / 1.34D), sd) * pow(n, -0.2D)") * adjust
     step = F.expr("high - low") / (points - 1)
-    grids = checkpoint(shapes.select(*by, "n", "low", step.alias("step"), bandwidth.alias("bandwidth")))
+    grids = measured(shapes.select(*by, "n", "low", step.alias("step"), bandwidth.alias("bandwidth")))
 
     cell = F.floor(F.expr("(value - low) / bandwidth") * CELLS_PER_BANDWIDTH)
+    centre = weighted_mean(F.expr("value - low"), "frequency")
     cells = attach(values.counts, grids, by).groupBy(*grids.columns, cell)
-    cells = cells.agg(F.sum("frequency").alias("mass"), weighted_mean(F.expr("value - low"), "frequency").alias("centre"))
+    cells = cells.agg(F.sum("frequency").alias("mass"), centre.alias("centre"))
     first = f"int(greatest(floor((centre - {KERNEL_REACH} * bandwidth) / step), 0)) + 1"
     last = f"int(least(ceil((centre + {KERNEL_REACH} * bandwidth) / step), {points - 1})) + 1"
     height = F.expr("mass / n * exp(-pow(((point - 1) * step - centre) / bandwidth, 2) / 2) / bandwidth")

@@ -46,7 +46,8 @@ def one_way_anova(df: DataFrame, value: str, factor: str, by: Sequence[str] = ()
         F.expr("IF(count(*) = 1, 0, sum(_n * pow(_mean - _grand, 2))) AS ss_between"),
         F.expr("sum(_n * _variance) AS ss_within"),
     )
-    tested = sums.selectExpr("*", "try_divide(try_divide(ss_between, levels - 1), try_divide(ss_within, n - levels)) AS f_statistic")
+    mean_squares = F.expr("try_divide(ss_between, levels - 1)"), F.expr("try_divide(ss_within, n - levels)")
+    tested = sums.withColumn("f_statistic", F.try_divide(*mean_squares))
     return tested.withColumn("p_value", f_p_value("f_statistic", F.expr("levels - 1"), F.expr("n - levels")))
 
 
@@ -57,7 +58,7 @@ def line_fit(df: DataFrame, y: str, x: str, by: Sequence[str] = (), resolution:
     range is at most `resolution` is constant: for `x` all of these but `n` are null, for `y` the last two.
     """
     both = as_column(x).isNotNull() & as_column(y).isNotNull()
-    pairs = df.select(*by, *(F.when(both, as_column(name).cast("double")).alias(alias) for name, alias in ((x, "_x"), (y, "_y"))))
+    pairs = df.select(*by, *(F.when(both, as_column(name).cast("double")) for name in (x, y))).toDF(*by, "_x", "_y")
     sums = pairs.groupBy(*by).agg(
         F.expr("count(_x) AS n"),
         F.expr("avg(_x) AS mean_x"),

@@ -5,8 +5,9 @@ train in parallel, one per task. Otherwise the cells stay spread over the cluste
 grows all ensembles by one tree level. Both ways give the same trees.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tablestats.operators.histograms import with_intervals
 from tablestats.operators.learning.metrics import binary_metrics
 from tablestats.operators.learning.trees import MAX_BINS, Booster, Cells, Tree, descend
 from tablestats.operators.quantiles import Distribution, bin_starts
-from tablestats.operators.reshape import stack_columns
+from tablestats.operators.reshape import expand_grid, stack_columns
 from tablestats.operators.tasks import PARTIALS, map_rows, sum_partials
 from tablestats.session import checkpoint, parallelism
 
@@ -31,7 +32,9 @@ TASK_VALUES = 5_000_000
 # On the cluster, the cells' running votes are stored again after this many passes.
 PASSES_PER_CHECKPOINT = 15
 
-_TREE = "features array<bigint>, thresholds array<bigint>, leaves array<boolean>, error double, weight double"
+_METRICS = "struct<roc_area: double, sensitivity: double, specificity: double>"
+_TREE = "struct<features: array<long>, thresholds: array<long>, leaves: array<boolean>, error: double, weight: double>"
+_ROUNDS = f"max_depth int, rounds int, metrics {_METRICS}, tree {_TREE}"
 _SAVED = """round int, error double, weight double, features array<string>, thresholds array<double>,
     leaves array<boolean>"""
 
@@ -48,9 +51,9 @@ class BoostedTrees:
         trees = self.trees
 
         def share(*columns: np.ndarray) -> np.ndarray:
-            values = np.column_stack(columns)
+            values = np.array(columns)
             *_, scores = _staged_scores(trees, values, len(trees))
-            return np.where(np.isnan(values).any(axis=1), np.nan, scores)
+            return np.where(np.isnan(values).any(axis=0), np.nan, scores)
 
         return vectorized(share, *self.features) if trees else F.lit(0.5)
 
@@ -77,7 +80,7 @@ class BoostedTrees:
 
 def _staged_scores(trees: Sequence[Tree], values: np.ndarray, rounds: int) -> Iterator[np.ndarray]:
     """The scores after each round. If boosting stopped early, later rounds repeat the last model."""
-    votes, total = np.zeros(len(values)), 0.0
+    votes, total = np.zeros(values.shape[1]), 0.0
     for number in range(rounds):
         if number < len(trees):
             votes += trees[number].weight * trees[number].votes(values)
@@ -86,7 +89,7 @@ def _staged_scores(trees: Sequence[Tree], values: np.ndarray, rounds: int) -> It
 
 
 def _cells(batch: pa.RecordBatch) -> Cells:
-    bins = np.column_stack([batch[name].to_numpy() for name in batch.schema.names if name.startswith("bin_")])
+    bins = np.array([batch[name].to_numpy() for name in batch.schema.names if name.startswith("bin_")])
     others = (batch[name].to_numpy(zero_copy_only=False) for name in ("positive", "fold", "rows"))
     return Cells(bins.astype(np.uint8), *others)
 
@@ -102,10 +105,23 @@ def _task_metrics(cells: Cells, scores: np.ndarray) -> tuple[float, float, float
     return positives @ (np.cumsum(negatives) - negatives / 2), positives @ high, negatives @ ~high
 
 
-def _validate(booster: Booster, cells: Cells) -> Iterable[tuple]:
-    held = cells.take(cells.fold == booster.held_out)
-    for number, scores in enumerate(_staged_scores(booster.train(cells), held.bins, booster.rounds), 1):
-        yield booster.depth, number, *_task_metrics(held, scores)
+def _train_and_validate(booster: Booster, cells: Cells) -> Iterable[tuple]:
+    """One row per round: for a booster with a held-out fold its metrics there, and for any other its tree."""
+    trees, held = booster.train(cells), cells.take(cells.fold == booster.held_out)
+    if not booster.held_out:
+        return [(booster.depth, number, None, tuple(tree)) for number, tree in enumerate(trees, 1)]
+    stages = enumerate(_staged_scores(trees, held.bins, booster.rounds), 1)
+    return [(booster.depth, number, _task_metrics(held, scores), None) for number, scores in stages]
+
+
+class CrossValidation(NamedTuple):
+    scores: DataFrame
+    """Mean held-out `roc_area`, `sensitivity` and `specificity` per `max_depth` and number of `rounds`."""
+    models: dict[int, BoostedTrees]
+    """For each depth, the ensemble trained on all folds."""
+
+    def refit(self, depth: int, rounds: int) -> BoostedTrees:
+        return BoostedTrees(self.models[depth].features, self.models[depth].trees[:rounds])
 
 
 class TrainingSet:
@@ -134,40 +150,46 @@ class TrainingSet:
     def fit(self, depth: int, rounds: int) -> BoostedTrees:
         """Train up to `rounds` trees of at most `depth` levels on all rows."""
         booster = Booster(depth, rounds)
-        if self.fits_a_task:
-            found = self._in_tasks([booster], Booster.train, _TREE).collect()
-            booster.trees = [Tree(*map(np.array, row[:3]), *row[3:]) for row in found]
-        else:
-            self._train_on_cluster([booster])
-        limits = np.array([[-np.inf, *cuts] + [np.inf] * (MAX_BINS - len(cuts)) for cuts in self.cuts.values()])
-        trees = [tree._replace(thresholds=limits[tree.features, tree.thresholds]) for tree in booster.trees]
-        return BoostedTrees(self.features, trees)
+        (self._train_in_tasks if self.fits_a_task else self._train_on_cluster)([booster])
+        return self._model(booster)
 
-    def cross_validate(self, depths: Sequence[int], rounds: int) -> DataFrame:
-        """Mean held-out ROC area, sensitivity and specificity for each `max_depth` and number of `rounds`.
+    def cross_validate(self, depths: Sequence[int], rounds: int) -> CrossValidation:
+        """Score every depth and number of rounds on held-out folds, and train the final models beside them.
 
         One ensemble per depth and fold is enough, since its first trees are the model with fewer rounds.
         """
-        boosters = [Booster(depth, rounds, fold) for depth in sorted(depths, reverse=True) for fold in self.folds]
-        setting, metrics = ["max_depth", "rounds"], ["roc_area", "sensitivity", "specificity"]
+        boosters = [Booster(depth, rounds, fold) for depth in sorted(depths, reverse=True) for fold in [0, *self.folds]]
+        setting = ["max_depth", "rounds"]
         if self.fits_a_task:
-            schema = ", ".join([*(f"{name} int" for name in setting), *(f"{name} double" for name in metrics)])
-            per_fold = self._in_tasks(boosters, _validate, schema)
+            per_fold = self._train_in_tasks(boosters).where("tree IS NULL").select(*setting, "metrics.*")
         else:
             self._train_on_cluster(boosters)
-            scores = self._held_out_scores(boosters)
-            per_fold = binary_metrics(scores, "positive", "score", by=[*setting, "fold"], weight="rows")
+            held_out = self._held_out_scores([booster for booster in boosters if booster.held_out])
+            per_fold = binary_metrics(held_out, "positive", "score", by=[*setting, "fold"], weight="rows")
         # Rounding hides the order in which the folds were added, so equal settings tie on every run.
-        return per_fold.groupBy(*setting).agg(*(F.round(F.avg(name), 12).alias(name) for name in metrics))
+        means = (F.round(F.avg(name), 12).alias(name) for name in ("roc_area", "sensitivity", "specificity"))
+        models = {booster.depth: self._model(booster) for booster in boosters if not booster.held_out}
+        return CrossValidation(per_fold.groupBy(*setting).agg(*means), models)
 
-    def _in_tasks(
-        self, boosters: Sequence[Booster], work: Callable[[Booster, Cells], Iterable[tuple]], schema: str
-    ) -> DataFrame:
-        """Give each booster its own task and a copy of the cells, in a fixed order."""
-        packed = self.cells.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("cells")).where("size(cells) > 0")
-        copies = packed.withColumn("model", F.explode(F.lit(list(range(len(boosters)))).cast("array<int>")))
-        dealt = copies.repartitionById(max(len(boosters), 1), "model")
-        return map_rows(dealt, lambda model, cells: work(boosters[model], _cells(cells)), ["model", "cells"], schema)
+    def _model(self, booster: Booster) -> BoostedTrees:
+        limits = np.array([[-np.inf, *cuts] + [np.inf] * (MAX_BINS - len(cuts)) for cuts in self.cuts.values()])
+        trees = [tree._replace(thresholds=limits[tree.features, tree.thresholds]) for tree in booster.trees]
+        return BoostedTrees(self.features, trees)
+
+    def _train_in_tasks(self, boosters: Sequence[Booster]) -> DataFrame:
+        """Give each booster its own task and a copy of the cells, in a fixed order, and return their `_ROUNDS`."""
+
+        def train(model: int, cells: pa.RecordBatch) -> Iterable[tuple]:
+            in_order = cells.sort_by([(name, "ascending") for name in cells.schema.names])
+            return _train_and_validate(boosters[model], _cells(in_order))
+
+        packed = self.cells.agg(F.collect_list(F.struct("*")).alias("cells")).where("size(cells) > 0")
+        copies = expand_grid(packed, model=range(len(boosters))).repartitionById(len(boosters), "model")
+        rounds = checkpoint(map_rows(copies, train, ["model", "cells"], _ROUNDS))
+        final = {booster.depth: booster for booster in boosters if not booster.held_out}
+        for depth, _, tree in sorted(rounds.where("tree IS NOT NULL").drop("metrics").collect()):
+            final[depth].trees.append(Tree(*map(np.array, tree[:3]), *tree[3:]))
+        return rounds
 
     def _train_on_cluster(self, boosters: Sequence[Booster]) -> None:
         """Only histograms of a fixed size come back from each pass."""
@@ -185,7 +207,9 @@ class TrainingSet:
             passes += 1
 
     def _held_out_scores(self, boosters: Sequence[Booster]) -> DataFrame:
-        schema = T.StructType.fromDDL("max_depth int, rounds int, fold int, positive boolean, score double, rows bigint")
+        schema = T.StructType.fromDDL(
+            "max_depth int, rounds int, fold int, positive boolean, score double, rows bigint"
+        )
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cells in map(_cells, batches):

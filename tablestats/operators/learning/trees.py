@@ -21,19 +21,19 @@ class Cells(NamedTuple):
     """Training rows, merged where they agree on all binned features, the label and the fold."""
 
     bins: np.ndarray
-    """(cell, feature)"""
+    """(feature, cell)"""
     positive: np.ndarray
     fold: np.ndarray
     rows: np.ndarray
 
     def take(self, mask: np.ndarray) -> "Cells":
-        return Cells(*(part[mask] for part in self))
+        return Cells(*(part.compress(mask, axis=-1) for part in self))
 
 
 def descend(values: np.ndarray, node: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """One step down a tree whose node i has the children 2i + 1 and, from its threshold up, 2i + 2."""
-    chosen = values.ravel()[np.arange(0, values.size, values.shape[1]) + features[node]]
-    return 2 * node + 1 + (chosen >= thresholds[node])
+    chosen = values.take((features * len(node)).take(node) + np.arange(len(node)))
+    return 2 * node + 1 + (chosen >= thresholds.astype(values.dtype).take(node))
 
 
 class Tree(NamedTuple):
@@ -47,7 +47,8 @@ class Tree(NamedTuple):
     weight: float
 
     def votes(self, values: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(values), dtype=int)
+        """The tree's vote on each column of a (feature, row) matrix."""
+        node = np.zeros(values.shape[1], dtype=int)
         for _ in range(len(self.features).bit_length()):
             node = descend(values, node, self.features, self.thresholds)
         return self.leaves[node - len(self.features)]
@@ -83,7 +84,7 @@ class Booster:
         """Weight per (feature, node of the current level, label, bin)."""
         nodes = len(self.features) + 1
         slot = ((node - len(self.features)) * 2 + cells.positive) * MAX_BINS
-        return np.array([np.bincount(slot + bins, weights, nodes * 2 * MAX_BINS) for bins in cells.bins.T], float)
+        return np.array([np.bincount(slot + bins, weights, nodes * 2 * MAX_BINS) for bins in cells.bins], float)
 
     def grow(self, histogram: np.ndarray) -> None:
         """Split every node of the level where Gini impurity falls most; after the last level, finish the tree."""

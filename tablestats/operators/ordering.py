@@ -7,6 +7,7 @@ fixed before the job starts, so a retried task puts every row in the same range.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -175,9 +176,8 @@ class Ordering:
         return bool(self._cuts)
 
     def _sizes(self) -> tuple[int, int]:
-        rows, largest = self.df.groupBy(*self.by).agg(F.count("*").alias("_rows")).selectExpr(
-            "sum(_rows)", "max(_rows)"
-        ).collect()[0]
+        groups = self.df.groupBy(*self.by).agg(F.count("*").alias("_rows"))
+        rows, largest = groups.agg(F.sum("_rows"), F.max("_rows")).collect()[0]
         return rows or 0, largest or 0
 
     def _sample_cuts(self, range_rows: int) -> list[str]:
@@ -188,44 +188,48 @@ class Ordering:
         cuts = keys.select(F.posexplode("_keys").alias("_index", "_key")).where(f"(_index + 1) % {stride} = 0")
         return cuts.agg(F.transform(F.sort_array(F.collect_list("_key")), lambda key: F.to_json(key))).collect()[0][0]
 
-    def range_number(self) -> Column:
-        """How many cuts lie before the row, by binary search. It never falls along a group's order."""
+    @cached_property
+    def _cut_array(self) -> Column:
         key_type = self.df.select(self._key).schema[0].dataType
-        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), T.ArrayType(key_type))
-        steps = F.lit([1 << bit for bit in reversed(range(max(1, len(self._cuts).bit_length())))])
-        return F.aggregate(
-            steps, F.lit(0), lambda low, step: F.when(self._key > F.get(cuts, low + step - 1), low + step).otherwise(low)
-        )
+        return F.from_json(F.lit(f"[{','.join(self._cuts)}]"), T.ArrayType(key_type))
+
+    def with_range(self, rows: DataFrame) -> DataFrame:
+        """Add `_range`, the number of cuts before the row. It never falls along a group's order.
+
+        The binary search is unrolled into one projection per step, which keeps it in generated code.
+        """
+        low = F.col("_range")
+        rows = rows.withColumns({"_key": self._key, "_range": F.lit(0)})
+        for bit in reversed(range(max(1, len(self._cuts).bit_length()))):
+            beyond = F.col("_key") > F.get(self._cut_array, low + (2**bit - 1))
+            rows = rows.withColumn("_range", low + F.when(beyond, 2**bit).otherwise(0))
+        return rows.drop("_key")
 
     def add(self, rows: DataFrame | None = None, /, **columns: Running) -> DataFrame:
         """Add order-dependent columns to the table, or to `rows`: the same rows with further columns."""
-        rows = self.df if rows is None else rows
-        partition = self.by
+        rows, partition = self.df if rows is None else rows, self.by
         if self.is_split or not self.by:
-            range_number = self.range_number()
-            rows, partition = rows.withColumn("_range", range_number), [*self.by, "_range"]
+            rows, partition = self.with_range(rows), [*self.by, "_range"]
         window = Window.partitionBy(*partition).orderBy(*(key.sort_order() for key in self.keys))
         rows = rows.withColumns({name: column.inside(window) for name, column in columns.items()})
         carries = dict.fromkeys(columns, F.lit(None))
         if self.is_split:
-            rows = attach(rows, self._carries(range_number, columns), partition, "left")
+            rows = attach(rows, self._carries(columns), partition, "left")
             carries = {name: as_column(f"_carry_{name}") for name in columns}
         combined = {name: column.combine(as_column(name), carries[name]) for name, column in columns.items()}
         return rows.withColumns(combined).drop("_range", *(f"_carry_{name}" for name in columns))
 
-    def _carries(self, range_number: Column, columns: dict[str, Running]) -> DataFrame:
+    def _carries(self, columns: dict[str, Running]) -> DataFrame:
         """One row per range of a cut group. That is at most two per cut, so it is safe to broadcast."""
-        summaries = self.df.groupBy(*self.by, range_number.alias("_range")).agg(
-            *(column.summary(self._key).alias(name) for name, column in columns.items())
-        )
+        rows = self.df
+        if self.by:
+            cuts = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(self._cut_array))
+            rows = attach(rows, F.broadcast(cuts.select(*self.by).distinct()), self.by)
+        ranges = self.with_range(rows).groupBy(*self.by, "_range")
+        summaries = ranges.agg(*(column.summary(self._key).alias(name) for name, column in columns.items()))
         window = Window.partitionBy(*self.by).orderBy("_range")
-        carries = summaries.select(
-            *self.by,
-            "_range",
-            F.count("*").over(_all_rows(window)).alias("_ranges"),
-            *(column.carry(as_column(name), window).alias(f"_carry_{name}") for name, column in columns.items()),
-        )
-        return F.broadcast(carries.where("_ranges > 1").drop("_ranges"))
+        carries = [column.carry(as_column(name), window).alias(f"_carry_{name}") for name, column in columns.items()]
+        return F.broadcast(summaries.select(*self.by, "_range", *carries))
 
 
 def numbered(df: DataFrame, order_by: OrderBy, by: Sequence[str] = (), name: str = "position") -> DataFrame:

@@ -1,16 +1,18 @@
-"""Profiles of all columns of a wide table. Each reads the table once, however many columns it has."""
+"""Profiles of all columns of a wide table. Their number of Spark jobs does not grow with its width."""
 
+import itertools
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablestats.functions import quoted
 from tablestats.functions.aggregates import total_where, varies, weighted_mean
 from tablestats.operators.columns import numeric_columns
 from tablestats.operators.quantiles import Distribution, quantile
-from tablestats.operators.reshape import stack_columns
 from tablestats.session import checkpoint
-from tablestats.sources.tables import literal_table
+from tablestats.sources.tables import literal_rows, literal_table
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -22,14 +24,20 @@ def _column_list(df: DataFrame) -> DataFrame:
     return literal_table(df.sparkSession, rows, "column_name string, data_type string, numeric boolean")
 
 
-def _cells(df: DataFrame) -> DataFrame:
-    """Every cell as text with `rows` 1, and a null with `rows` 0 per column so that none is ever absent."""
-    cells = stack_columns(df, df.columns, as_type="string").withColumn("rows", F.lit(1))
-    return cells.union(_column_list(df).selectExpr("column_name", "string(NULL)", "0"))
-
-
 def _value_counts(df: DataFrame) -> DataFrame:
-    return _cells(df).groupBy("column_name", "value").agg(F.sum("rows").alias("rows"))
+    """The `rows` of each `value`, as text, in each column. Every column has a null value, if need be with 0 rows.
+
+    Columns of one type are counted together, so only distinct values are ever converted to text.
+    """
+    by_type = defaultdict(list)
+    for name, data_type in df.dtypes:
+        by_type[data_type].append(name)
+    counts = _column_list(df).selectExpr("column_name", "string(NULL) AS value", "0L AS rows")
+    for names in by_type.values():
+        found = df.selectExpr(f"posexplode(array({', '.join(map(quoted, names))}))").groupBy("pos", "col").count()
+        name = F.get(literal_rows(zip(names), "name string")["name"], "pos")
+        counts = counts.union(found.select(name, F.col("col").cast("string"), "count"))
+    return counts
 
 
 def summary_table(df: DataFrame) -> DataFrame:
@@ -39,8 +47,8 @@ def summary_table(df: DataFrame) -> DataFrame:
     """
     columns = F.broadcast(_column_list(df))
     counts = checkpoint(_value_counts(df).join(columns, "column_name"))
-    tallies = counts.where("value IS NULL OR NOT numeric").selectExpr(
-        "column_name", "IF(value IS NULL, 'nulls', 'count') AS statistic", "value AS level", "data_type", "double(rows) AS result"
+    tallies = counts.where("value IS NULL OR NOT numeric").groupBy(
+        "column_name", F.expr("IF(value IS NULL, 'nulls', 'count') AS statistic"), F.expr("value AS level"), "data_type"
     )
     numbers = Distribution(counts.where("numeric"), F.col("value").try_cast("double"), ["column_name"], "rows")
     statistics = {
@@ -53,7 +61,7 @@ def summary_table(df: DataFrame) -> DataFrame:
     }
     summaries = _column_list(df).where("numeric").join(numbers.summarize(**statistics), "column_name", "left")
     figures = summaries.unpivot(["column_name", "data_type"], list(statistics), "statistic", "result")
-    return tallies.unionByName(figures, allowMissingColumns=True)
+    return tallies.agg(F.expr("double(sum(rows)) AS result")).unionByName(figures, allowMissingColumns=True)
 
 
 def column_quality(
@@ -92,12 +100,19 @@ def column_quality(
 
 def approximate_cardinality(df: DataFrame, id_like_share: float = 0.9) -> DataFrame:
     """Screen for constant and id-like columns with one fixed-size sketch per column; `is_constant` is exact."""
-    # The sketch ignores empty text, so it is fed hashes.
-    sketch = F.hll_sketch_agg(F.when(F.col("value").isNotNull(), F.xxhash64("value")), SKETCH_BITS)
-    screened = _cells(df).groupBy("column_name").agg(
-        F.count("value").alias("non_null"),
-        F.least(F.hll_sketch_estimate(sketch), F.count("value")).alias("distinct_estimate"),
-        (~varies("value")).alias("is_constant"),
+
+    def sketched(name: str) -> str:
+        # The sketch ignores empty text, so it is fed hashes.
+        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})"
+        return f"struct(count({name}) AS non_null, hll_sketch_estimate({sketch}) AS estimate) AS {name}"
+
+    seen = df.selectExpr(*map(sketched, map(quoted, df.columns))).unpivot([], None, "column_name", "seen")
+    estimates = checkpoint(
+        seen.selectExpr("column_name", "seen.non_null", "least(seen.estimate, seen.non_null) AS distinct_estimate")
     )
-    id_like = F.try_divide("distinct_estimate", "non_null") >= id_like_share
-    return screened.withColumn("id_like", F.coalesce(id_like, F.lit(False)))
+    # Two values can look alike to a sketch, so the few columns that seem constant are read again.
+    suspects = [row.column_name for row in estimates.where("distinct_estimate = 1").collect()]
+    varying = df.agg(*map(varies, suspects)).first() if suspects else ()
+    cleared = F.col("column_name").isin(list(itertools.compress(suspects, varying)))
+    id_like = F.coalesce(F.try_divide("distinct_estimate", "non_null") >= id_like_share, F.lit(False))
+    return estimates.withColumns({"is_constant": (F.col("distinct_estimate") <= 1) & ~cleared, "id_like": id_like})

@@ -14,7 +14,7 @@ from tablestats.functions.aggregates import total_where
 from tablestats.operators.cleaning import exclude_rows
 from tablestats.operators.joins import attach
 from tablestats.operators.ordering import Ordering, group_sum, running_sum
-from tablestats.session import checkpoint
+from tablestats.session import checkpoint, measured
 
 TUKEY_REACH = 1.5
 _HINGE_DEPTH = "((n + 3) DIV 2) / 2"
@@ -49,8 +49,10 @@ class Distribution:
         self.by = list(by)
         frequency = F.sum(weight) if weight else F.count("*")
         present = df.where(as_column(value).isNotNull())
-        self.counts = checkpoint(present.groupBy(*by, as_column(value).alias("value")).agg(frequency.alias("frequency")))
-        self._ranked = Ordering(self.counts, ["value"], by).add(through=running_sum("frequency"), n=group_sum("frequency"))
+        counts = present.groupBy(*by, as_column(value).alias("value")).agg(frequency.alias("frequency"))
+        self.counts = checkpoint(counts)
+        in_order = Ordering(self.counts, ["value"], by)
+        self._ranked = in_order.add(through=running_sum("frequency"), n=group_sum("frequency"))
 
     def summarize(self, **statistics: Column) -> DataFrame:
         """One row per non-empty group, with its size `n` and the given aggregates.
@@ -68,24 +70,27 @@ class Distribution:
         hinges = self.summarize(
             lower_hinge=value_at(_HINGE_DEPTH), median=quantile(0.5), upper_hinge=value_at(f"n + 1 - {_HINGE_DEPTH}")
         )
-        margin = F.expr("upper_hinge - lower_hinge") * reach
-        return hinges.withColumns({"lower_fence": F.col("lower_hinge") - margin, "upper_fence": F.col("upper_hinge") + margin})
+        lower, upper = F.col("lower_hinge"), F.col("upper_hinge")
+        margin = (upper - lower) * reach
+        return hinges.withColumns({"lower_fence": lower - margin, "upper_fence": upper + margin})
 
     def boxplot(self, reach: float = TUKEY_REACH) -> DataFrame:
         """Per group: `n`, whiskers, hinges, median, and the number and percent of values beyond the fences."""
         inside = F.expr("value BETWEEN lower_fence AND upper_fence")
         box = ["lower_hinge", "median", "upper_hinge"]
         plots = attach(self.counts, self.fences(reach), self.by).groupBy(*self.by, "n", *box)
-        return plots.agg(
+        plots = plots.agg(
             F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
             F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
             total_where(~inside, "frequency").alias("outliers"),
-        ).select(*self.by, "n", "lower_whisker", *box, "upper_whisker", "outliers", F.expr("100 * outliers / n AS outlier_pct"))
+        )
+        percent = F.expr("100 * outliers / n AS outlier_pct")
+        return plots.select(*self.by, "n", "lower_whisker", *box, "upper_whisker", "outliers", percent)
 
 
 def remove_outliers(df: DataFrame, value: str, by: Sequence[str] = (), reach: float = TUKEY_REACH) -> DataFrame:
     """Drop the rows beyond their group's box plot fences. Rows without a value stay."""
-    fences = checkpoint(Distribution(df, value, by).fences(reach).select(*by, "lower_fence", "upper_fence"))
+    fences = measured(Distribution(df, value, by).fences(reach).select(*by, "lower_fence", "upper_fence"))
     outside = ~as_column(value).between(F.col("lower_fence"), F.col("upper_fence"))
     return exclude_rows(attach(df, fences, by, "left"), outside).drop("lower_fence", "upper_fence")
 

@@ -116,7 +116,7 @@ class Design:
             return self._fold(per_branch.groupBy(), of_partials)
         if not self.ordering.is_split:
             return self._fold(self.rows.groupBy(*self.by), of_rows)
-        ranges = self.ordering.df.withColumn("_range", self.ordering.range_number())
+        ranges = self.ordering.with_range(self.ordering.df)
         return self._fold(self._fold(ranges.groupBy(*self.by, "_range"), of_rows).groupBy(*self.by), of_partials)
 
     def _native_moments(self) -> DataFrame:

@@ -93,7 +93,8 @@ def wald_test(regression: Regression, terms: Sequence[str] = (), terms_in: str |
         statistic = _quadratic_form(fit.estimates[places], fit.covariance[np.ix_(places, places)]) / q if q else np.nan
         yield q, statistic, tails.f_upper(statistic, q, fit.residual_df)
 
-    return regression.tabulate(report, "q int, f_statistic double, p_value double", using=[terms_in] if terms_in else [])
+    schema = "q int, f_statistic double, p_value double"
+    return regression.tabulate(report, schema, using=[terms_in] if terms_in else [])
 
 
 def structural_breaks(

@@ -4,11 +4,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablestats.operators.ordering import SortKey
-from tablestats.operators.ranking import best_rows
 from tablestats.operators.regression.blocks import Block, Blocks, Sums
 from tablestats.operators.regression.model import Regression, fit_criteria
 from tablestats.operators.regression.solution import PERFECT_TOLERANCE, Solution, alias_floors
@@ -140,7 +138,7 @@ def _subset_scores(fit: Solution, sums: Sums | None = None) -> Iterable[tuple]:
 
 
 def all_subsets(regression: Regression, predictive: bool = False) -> DataFrame:
-    """One row per group and non-empty subset of `terms`, with its rank `k`, `rss` and the `fit_criteria`.
+    """One row per group and non-empty subset, with a bit per term in `members`, its rank `k`, `rss` and criteria.
 
     `full_rank` is false if the subset has an aliased column or a category with one level. A perfect fit has
     `rss` 0 and null AIC and BIC. `predictive` reads the rows again for the leave-one-out `predicted_r_squared`.
@@ -156,16 +154,30 @@ def all_subsets(regression: Regression, predictive: bool = False) -> DataFrame:
     else:
         packed = regression.tabulate(_subset_scores, schema, regular_only=False)
     subsets = F.inline(F.arrays_zip("members", "k", "full_rank", "rss", "press"))
-    columns = {"terms": F.filter(F.lit(list(names)), lambda _, bit: F.bit_get("members", bit) == 1), **fit_criteria()}
+    columns = fit_criteria()
     if predictive:
         columns["predicted_r_squared"] = 1 - F.try_divide("press", "tss")
     return packed.select(*regression.labels, "tss", subsets).where("members > 0").withColumns(columns).drop("press")
 
 
-def best_subsets(scores: DataFrame, by: Sequence[str], criteria: Sequence[str]) -> DataFrame:
-    """From `all_subsets`, each group's best full-rank subset per `criterion`. Ties go to the smaller model."""
-    losses = {name: -F.col(name) if name.endswith("r_squared") else F.col(name) for name in criteria}
-    cases = [F.struct(F.lit(name).alias("criterion"), loss.alias("_loss")) for name, loss in losses.items()]
-    candidates = scores.where("full_rank AND k < n AND tss > 0").select("*", F.inline(F.array(*cases)))
-    candidates = candidates.where("_loss IS NOT NULL OR rss = 0")
-    return best_rows(candidates, [SortKey("_loss", nulls_first=True), "k", "members"], [*by, "criterion"]).drop("_loss")
+def member_terms(regression: Regression) -> list[Column]:
+    """For each term of the design, its name if it is among a subset's `members`, and else null."""
+    names = regression.design.layout.terms
+    return [F.when(F.expr(f"bit_get(members, {bit}) = 1"), name) for bit, name in enumerate(names)]
+
+
+def best_subsets(regression: Regression, scores: DataFrame, criteria: Sequence[str]) -> DataFrame:
+    """From the scores of `all_subsets`, each group's best full-rank subset per `criterion`, with its `terms`.
+
+    A perfect fit beats all others, and the smallest perfect one is best.
+    """
+    losses = {name: f"IF(rss = 0, -1e300 / k, {'-' if name.endswith('r_squared') else ''}{name})" for name in criteria}
+    cases = ", ".join(f"'{name}', {loss}" for name, loss in losses.items())
+    best = (
+        scores.where("full_rank AND k < n AND tss > 0")
+        .selectExpr("*", f"stack({len(losses)}, {cases}) AS (criterion, _loss)")
+        .where("_loss IS NOT NULL")
+        .groupBy(*regression.labels, "criterion")
+        .agg(*(F.min_by(name, "_loss").alias(name) for name in ["members", "k", *criteria]))
+    )
+    return best.withColumn("terms", F.array_compact(F.array(*member_terms(regression)))).drop("members")

@@ -1,13 +1,14 @@
 """Moving between wide and long layouts, and completing grids."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.functions import as_column, quoted
+from tablestats.sources.tables import literal_table
 
 
 def stack_columns(
@@ -69,6 +70,15 @@ def with_overall(df: DataFrame, key: str, scope: str, keep_null: bool = False) -
     return scoped.withColumn(key, F.when(F.col("scope") == scope, as_column(key)))
 
 
+def with_required_rows(
+    report: DataFrame, keys: Sequence[str], rows: Iterable[Sequence], counts: Sequence[str]
+) -> DataFrame:
+    """Add a row for each of the listed key values that a report lacks, with 0 for its `counts` and otherwise null."""
+    required = literal_table(report.sparkSession, rows, report.select(*keys).schema.toNullable().toDDL())
+    merged = report.unionByName(required, allowMissingColumns=True).groupBy(*keys)
+    return merged.agg(*(F.max(name).alias(name) for name in report.drop(*keys).columns)).fillna(0, list(counts))
+
+
 def expand_grid(df: DataFrame, /, **levels: Sequence) -> DataFrame:
     """Repeat each row for every combination of some fixed lists of levels."""
     for name, values in levels.items():

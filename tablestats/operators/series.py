@@ -15,6 +15,7 @@ from tablestats.functions import as_column
 from tablestats.functions.aggregates import geometric_mean
 from tablestats.functions.arithmetic import log_change, percent_change, ratio
 from tablestats.functions.dates import month_number, period_start
+from tablestats.operators.joins import attach
 
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
@@ -24,8 +25,8 @@ SCALES = {"daily": 1, "weekly": 7, "monthly": 31, "quarterly": 92}
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the highest `version` for each key. Copies collapse before the shuffle."""
-    values = [name for name in df.columns if name not in keys and name != version]
-    return df.groupBy(*keys).agg(F.max(version).alias(version), *(F.max_by(name, version).alias(name) for name in values))
+    values = [F.max_by(name, version).alias(name) for name in df.columns if name not in (*keys, version)]
+    return df.groupBy(*keys).agg(F.max(version).alias(version), *values)
 
 
 def in_months(time: str, first: tuple[int, int], last: tuple[int, int] | None = None) -> Column:
@@ -77,10 +78,12 @@ class Timeline:
 
     def on_shared_calendar(self, df: DataFrame, within: Sequence[str]) -> DataFrame:
         """Give each series a row for every date that any series with the same `within` keys has."""
-        calendars = df.groupBy(*within).agg(F.collect_set(self.date).alias("_dates"))
-        grid = df.select(*self.keys).distinct().join(calendars, list(within))
-        grid = grid.select(*self.keys, F.explode("_dates").alias(self.date))
-        return grid.join(df, [*self.keys, self.date], "left")
+        own = df.groupBy(*self.keys).agg(F.collect_list(self.date).alias("_own"))
+        calendars = df.groupBy(*within).agg(F.collect_set(self.date).alias("_all"))
+        # Dealing the series out again keeps a calendar that very many of them share from filling one task.
+        series = attach(own, calendars, within).repartition(*self.keys)
+        absent = series.select(*self.keys, F.explode(F.array_except("_all", "_own")).alias(self.date))
+        return df.unionByName(absent, allowMissingColumns=True)
 
     def merge(self, left: DataFrame, right: DataFrame, how: str = "outer", fill: float | None = None) -> DataFrame:
         """Align two tables on key and date; `in_left` and `in_right` say which had the date.
@@ -92,8 +95,10 @@ class Timeline:
         merged = merged.fillna(False, ["in_left", "in_right"])
         if fill is None:
             return merged
-        flags = {name: flag for flag, side in (("in_left", left), ("in_right", right)) for name in side.columns if name not in on}
-        return merged.withColumns({name: F.when(F.col(flag), as_column(name)).otherwise(fill) for name, flag in flags.items()})
+        for flag, side in (("in_left", left), ("in_right", right)):
+            values = side.drop(*on).columns
+            merged = merged.withColumns({name: F.when(F.col(flag), as_column(name)).otherwise(fill) for name in values})
+        return merged
 
     def join_as_of(self, left: DataFrame, right: DataFrame, value: str) -> DataFrame:
         """The left rows with the right side's `value` of the same date, and the latest non-null one before.
@@ -121,16 +126,17 @@ class Timeline:
         rows = df.withColumns(
             {"_row": F.row_number().over(self.window()), "_rows": F.count("*").over(Window.partitionBy(*self.keys))}
         )
-        known = F.when(as_column(value).isNotNull(), F.struct(as_column(value).alias("value"), day.alias("day"), "_row"))
-        rows = rows.withColumn("_before", self.last_known(known)).withColumn("_after", self.last_known(known, backward=True))
+        point = F.struct(as_column(value).alias("value"), day.alias("day"), "_row")
+        known = F.when(as_column(value).isNotNull(), point)
+        rows = rows.withColumns({"_before": self.last_known(known), "_after": self.last_known(known, backward=True)})
         gap = F.expr("coalesce(_after._row, _rows + 1) - _before._row - 1")
-        progress = ratio(day - F.col("_before.day"), F.expr("_after.day - _before.day"))
+        slope = F.expr("try_divide(_after.value - _before.value, _after.day - _before.day)")
         return rows.select(
             *df.columns,
             F.col("_before.value").alias("forward_fill"),
             F.col("_after.value").alias("backward_fill"),
             F.when(gap <= max_gap, F.col("_before.value")).alias("limited_fill"),
-            F.coalesce(value, F.col("_before.value") + F.expr("_after.value - _before.value") * progress).alias("interpolated"),
+            F.coalesce(value, F.col("_before.value") + slope * (day - F.col("_before.day"))).alias("interpolated"),
         )
 
     def trim(self, df: DataFrame, complete: Column) -> DataFrame:

@@ -1,7 +1,8 @@
 """The point-in-polygon join, as an equi-join on grid cells.
 
-Each polygon is laid on a square grid that suits its size, and every cell keeps only the edges at its own
-height. A point joins its cell and counts crossings against those few edges, entirely inside the JVM.
+A point is inside if a ray to its right crosses an odd number of edges. Each polygon is laid on a square grid
+that suits its size, and every cell knows what the edges beyond it contribute. So a point tests only the few
+edges near its own cell, and none at all in the interior. All of it runs inside the JVM.
 """
 
 from pyspark.sql import DataFrame
@@ -10,60 +11,86 @@ from pyspark.sql import functions as F
 from tablestats.functions import as_column
 from tablestats.session import checkpoint
 
-# Cells are the smallest power of two that needs at most this many to span the polygon, so dividing is exact.
+# A polygon spans up to this many cells, or the square root of its vertex count if that is more.
+# A cell's side is a power of two, so finding a point's cell involves no rounding.
 CELLS_ACROSS = 16
 
-# An index of up to this many edges, about 50 MB, is broadcast. A larger one is joined by shuffle.
-BROADCAST_EDGES = 1_000_000
+# An index of up to this many cells and edges, about 50 MB, is broadcast. A larger one is joined by shuffle.
+BROADCAST_ENTRIES = 500_000
+
+_GRID = ["_level", "_row", "_column"]
 
 _SIDE = "(edge.x2 - edge.x1) * (_y - edge.y1) - (edge.y2 - edge.y1) * (_x - edge.x1)"
 
-# Flips at every edge to the right of the point. A point on an edge makes it null for good, which counts as inside.
+# A point on an edge makes the running answer null for good, which counts as inside.
 _HOLDS_POINT = f"""
-    aggregate(_edges, false, (inside, edge) -> CASE
+    aggregate(_edges, aggregate(_flips, _odd, (inside, y) -> inside != (y <= _y)), (inside, edge) -> CASE
         WHEN _y < edge.y1 OR _y > edge.y2 THEN inside
         WHEN {_SIDE} = 0 AND _x >= least(edge.x1, edge.x2) AND _x <= greatest(edge.x1, edge.x2) THEN NULL
         ELSE inside != (_y < edge.y2 AND {_SIDE} > 0)
     END) IS NOT FALSE"""
 
 
+def _cell(coordinate: str) -> str:
+    return f"floor({coordinate} / pow(2, _level))"
+
+
+def _edges(polygons: DataFrame, labels: list[str]) -> DataFrame:
+    """Edges point upwards, so neighbours agree on a shared border whichever way their rings wind."""
+    extent = "greatest(array_max(ring.lon) - array_min(ring.lon), array_max(ring.lat) - array_min(ring.lat), 1e-6)"
+    pairs = polygons.selectExpr(
+        *labels,
+        f"int(ceil(log2({extent} / greatest({CELLS_ACROSS}, sqrt(size(ring)))))) AS _level",
+        "ring AS a",
+        "slice(ring, 2, size(ring)) || slice(ring, 1, 1) AS b",
+    ).select(*labels, "_level", F.inline(F.arrays_zip("a", "b")))
+    low, high = (f"{pick}(struct(a.lat, a.lon), struct(b.lat, b.lon))" for pick in ("least", "greatest"))
+    ends = [f"{low}.lon AS x1", f"{low}.lat AS y1", f"{high}.lon AS x2", f"{high}.lat AS y2"]
+    columns = [f"{_cell('least(x1, x2)')} AS first", f"{_cell('greatest(x1, x2)')} AS last"]
+    return pairs.selectExpr(*labels, "_level", *ends, *columns)
+
+
+def _cells(polygons: DataFrame) -> DataFrame:
+    """The cells that touch each polygon, with their `_edges`.
+
+    The edges wholly to a cell's right matter only through the heights of their ends, and ends that two of them
+    share cancel. `_odd` gives their parity at the cell's bottom, and `_flips` the heights at which it changes.
+    """
+    labels = [name for name in polygons.columns if name != "ring"]
+    strips = (
+        _edges(polygons, labels)
+        .withColumn("_row", F.expr(f"explode(sequence({_cell('y1')}, {_cell('y2')}))"))
+        .groupBy(*labels, "_level", "_row")
+        .agg(F.expr("collect_list(struct(first, last, struct(x1, y1, x2, y2) AS edge)) AS _strip"))
+    )
+    toggle = "(kept, y) -> IF(array_contains(kept, y), array_remove(kept, y), kept || array(y))"
+    cells = strips.withColumn("_column", F.expr("explode(sequence(array_min(_strip.first), array_max(_strip.last)))"))
+    cells = cells.selectExpr(
+        *labels,
+        *_GRID,
+        "filter(_strip, entry -> entry.first <= _column AND entry.last >= _column).edge AS _edges",
+        "filter(_strip, entry -> entry.first > _column).edge AS _beyond",
+        "sort_array(_beyond.y1 || _beyond.y2) AS _ends",
+        f"size(filter(_ends, y -> {_cell('y')} < _row)) % 2 = 1 AS _odd",
+        f"aggregate(filter(_ends, y -> {_cell('y')} = _row), CAST(array() AS array<double>), {toggle}) AS _flips",
+    )
+    return cells.drop("_beyond", "_ends")
+
+
 class PolygonIndex:
     """Polygons prepared for joining with any number of point tables or stream batches.
 
     `polygons` has a `ring` of `lon`, `lat` vertices. Its other columns must identify the polygon.
     """
 
-    def __init__(self, polygons: DataFrame, broadcast_edges: int = BROADCAST_EDGES):
-        labels = [name for name in polygons.columns if name != "ring"]
-        extent = "greatest(array_max(ring.lon) - array_min(ring.lon), array_max(ring.lat) - array_min(ring.lat), 1e-6)"
-        edges = polygons.selectExpr(
-            *labels,
-            f"int(ceil(log2({extent} / {CELLS_ACROSS}))) AS _level",
-            "slice(ring, 2, size(ring)) || slice(ring, 1, 1) AS _next",
-            "ring",
-        ).select(*labels, "_level", F.inline(F.arrays_zip("ring", "_next")))
-        # Edges point upwards, so neighbours agree on a shared border whichever way their rings wind.
-        lower, upper = (f"{pick}(struct(ring.lat, ring.lon), struct(_next.lat, _next.lon))" for pick in ("least", "greatest"))
-        edges = edges.selectExpr(
-            *labels, "_level", f"{lower}.lon AS x1", f"{lower}.lat AS y1", f"{upper}.lon AS x2", f"{upper}.lat AS y2"
-        )
-        strips = edges.withColumn("_row", F.expr(f"explode(sequence({_cell('y1')}, {_cell('y2')}))"))
-        strips = strips.groupBy(*labels, "_level", "_row").agg(
-            F.expr("collect_list(struct(x1, y1, x2, y2)) AS _edges"),
-            F.expr(f"sequence({_cell('min(least(x1, x2))')}, {_cell('max(greatest(x1, x2))')}) AS _column"),
-        )
-        cells = checkpoint(strips.withColumn("_column", F.explode("_column")))
-        self._levels, size = cells.agg(F.collect_set("_level"), F.sum(F.size("_edges"))).collect()[0]
-        self._cells = F.broadcast(cells) if (size or 0) <= broadcast_edges else cells.hint("merge")
+    def __init__(self, polygons: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES):
+        cells = checkpoint(_cells(polygons)).where("_odd OR size(_edges) > 0")
+        self._levels, size = cells.agg(F.collect_set("_level"), F.sum(F.size("_edges") + 1)).collect()[0]
+        self._cells = F.broadcast(cells) if (size or 0) <= broadcast_entries else cells.hint("merge")
 
     def locate(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
         """One row per point and polygon that holds it in the plane, edges and vertices included."""
         placed = points.withColumns({"_x": as_column(lon), "_y": as_column(lat)}).dropna(subset=["_x", "_y"])
         placed = placed.withColumn("_level", F.explode(F.lit(self._levels).cast("array<int>")))
         placed = placed.withColumns({"_row": F.expr(_cell("_y")), "_column": F.expr(_cell("_x"))})
-        held = placed.join(self._cells, ["_level", "_row", "_column"]).where(_HOLDS_POINT)
-        return held.drop("_level", "_row", "_column", "_x", "_y", "_edges")
-
-
-def _cell(coordinate: str) -> str:
-    return f"floor({coordinate} / pow(2, _level))"
+        return placed.join(self._cells, _GRID).where(_HOLDS_POINT).drop(*_GRID, "_x", "_y", "_edges", "_odd", "_flips")

@@ -47,7 +47,9 @@ def fact_rows(daily: DataFrame, dim_time: DataFrame, grain: Sequence[str]) -> Da
     return numbered(keyed, ["date_id", *grain], name="fact_id")
 
 
-def bridge_dimension(entities: DataFrame, key: str, bridge: DataFrame, attributes: DataFrame, attribute_key: str) -> DataFrame:
+def bridge_dimension(
+    entities: DataFrame, key: str, bridge: DataFrame, attributes: DataFrame, attribute_key: str
+) -> DataFrame:
     """Give each entity the one of its many attributes that has the lowest key. Entities without one are left out."""
     known = bridge.join(attributes, attribute_key, "left_semi")
     lowest = known.groupBy(key).agg(F.min(attribute_key).alias(attribute_key))

@@ -12,7 +12,7 @@ from tablestats.operators.regression.diagnostics import diagnostic_report
 from tablestats.operators.regression.hypotheses import wald_test
 from tablestats.operators.regression.model import Regression
 from tablestats.operators.regression.robust import AUTOMATIC, with_robust_covariance
-from tablestats.operators.regression.selection import all_subsets, best_subsets
+from tablestats.operators.regression.selection import all_subsets, best_subsets, member_terms
 from tablestats.operators.reshape import spread
 from tablestats.plans import job
 from tablestats.session import checkpoint
@@ -54,8 +54,8 @@ def all_subsets_search(spark: SparkSession, data_dir: str, output: str | None =
     fit = demand_model(read_table(spark, data_dir, "bike_days"), CANDIDATES)
     store = Store(spark, output)
     scores = store.replace("subsets", all_subsets(fit, predictive=True).where("rss > 0"))
-    store.replace("best_subsets", best_subsets(scores, SYSTEM, ["aic", "bic", "predicted_r_squared"]))
-    terms = F.array_join("terms", " ").alias("terms")
+    store.replace("best_subsets", best_subsets(fit, scores, ["aic", "bic", "predicted_r_squared"]))
+    terms = F.concat_ws(" ", *member_terms(fit)).alias("terms")
     return scores.select(*SYSTEM, terms, "n", "k", "aic", "bic", "adj_r_squared", "predicted_r_squared")
 
 
@@ -80,7 +80,7 @@ def bike_demand_study(spark: SparkSession, data_dir: str, output: str | None = N
     days = store.replace("days", in_natural_units(raw).dropna(subset=["cnt", *CANDIDATES]))
     fit = demand_model(days, CANDIDATES)
     best = store.replace_all(
-        best_subsets=best_subsets(all_subsets(fit), SYSTEM, ["aic", "bic"]),
+        best_subsets=best_subsets(fit, all_subsets(fit), ["aic", "bic"]),
         aliased=aliased_columns(demand_model(days, [*CATEGORIES, *NATURAL_RANGES])).where("aliased"),
     )["best_subsets"]
 
@@ -103,7 +103,7 @@ def bike_demand_robust_model_choice(spark: SparkSession, data_dir: str, signific
     `choice` is "aic", else "bic". It is "same" if the two models agree, and null if the test is undefined.
     """
     fit = demand_model(in_natural_units(read_table(spark, data_dir, "bike_days")), CANDIDATES)
-    best = best_subsets(all_subsets(fit), SYSTEM, ["aic", "bic"])
+    best = best_subsets(fit, all_subsets(fit), ["aic", "bic"])
     rivals = spread(best, SYSTEM, "criterion", "terms", ["aic", "bic"]).selectExpr(
         "*", "array_union(aic, bic) AS terms", "array_except(aic, bic) AS tested"
     )

@@ -71,4 +71,5 @@ def residual_diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four tests of whether each system's residuals are normal."""
     residuals = _growth_model(spark, data_dir).predict(regular_only=True)
-    return normality_tests(residuals, "residual", "instant", SYSTEM).select(*SYSTEM, "test", "n", "statistic", "p_value")
+    tests = normality_tests(residuals, "residual", "instant", SYSTEM)
+    return tests.select(*SYSTEM, "test", "n", "statistic", "p_value")

@@ -11,6 +11,7 @@ from tablestats.operators.forecasting.holt_winters import holt_winters
 from tablestats.operators.forecasting.monthly import MonthlySeries, forecast_accuracy, forecast_rows
 from tablestats.operators.forecasting.trend import TrendModels
 from tablestats.operators.normality import jarque_bera
+from tablestats.operators.reshape import stack_columns
 from tablestats.plans import job
 from tablestats.plans.employment.patterns import AREA, distinct_figures
 from tablestats.sources.store import Store
@@ -37,11 +38,16 @@ def _skipped_areas(spark: SparkSession, data_dir: str, result: DataFrame) -> Dat
 
 
 def _portmanteau_tests(residuals: DataFrame) -> DataFrame:
-    levels = portmanteau(residuals, "residual", ["place"], TREND_MODEL)
-    squares = portmanteau(residuals.withColumn("square", F.expr("residual * residual")), "square", ["place"], TREND_MODEL)
-    key = [*TREND_MODEL, "lag"]
-    variance_tests = squares.selectExpr(*key, "ljung_box AS ljung_box_squared", "ljung_box_p AS ljung_box_squared_p")
-    return levels.select(*key, "box_pierce", "box_pierce_p").join(variance_tests, key).withColumnRenamed("lag", "max_lag")
+    both = stack_columns(
+        residuals.withColumn("square", F.expr("residual * residual")), ["residual", "square"], [*TREND_MODEL, "place"]
+    )
+    tests = portmanteau(both, "value", ["place"], [*TREND_MODEL, "column_name"])
+    return tests.groupBy(*TREND_MODEL, F.col("lag").alias("max_lag")).agg(
+        F.expr("max(box_pierce) FILTER (WHERE column_name = 'residual') AS box_pierce"),
+        F.expr("max(box_pierce_p) FILTER (WHERE column_name = 'residual') AS box_pierce_p"),
+        F.expr("max(ljung_box) FILTER (WHERE column_name = 'square') AS ljung_box_squared"),
+        F.expr("max(ljung_box_p) FILTER (WHERE column_name = 'square') AS ljung_box_squared_p"),
+    )
 
 
 @job
@@ -70,13 +76,14 @@ def employment_trend_forecast(spark: SparkSession, data_dir: str, output: str |
     Also stores every degree's `holdout_errors`, the tests of the training residuals and the `skipped_areas`.
     """
     models = _trend_models(_employed(spark, data_dir).checkpointed())
+    shown = ["horizon", "period", "degree", "holdout_rmse", "forecast", "lo80", "hi80", "lo95", "hi95"]
     return Store(spark, output).replace_all(
-        forecasts=models.forecast(),
+        forecasts=models.forecast().select(*AREA, *shown),
         holdout_errors=models.accuracy(),
         portmanteau_tests=_portmanteau_tests(models.residuals()),
         normality_tests=jarque_bera(models.residuals(), "residual", TREND_MODEL),
         skipped_areas=_skipped_areas(spark, data_dir, models.accuracy()),
-    )["forecasts"].select(*AREA, "horizon", "period", "degree", "holdout_rmse", "forecast", "lo80", "hi80", "lo95", "hi95")
+    )["forecasts"]
 
 
 @job

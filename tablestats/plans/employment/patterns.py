@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.functions.arithmetic import percent_change
-from tablestats.functions.dates import period_start
+from tablestats.functions.dates import month_number, period_start
 from tablestats.functions.significance import t_p_value
 from tablestats.operators.forecasting.decomposition import decompose
 from tablestats.operators.inference import line_fit
+from tablestats.operators.regression.design import number
+from tablestats.operators.regression.hypotheses import structural_breaks
 from tablestats.operators.reshape import stack_columns
 from tablestats.operators.series import Timeline
 from tablestats.plans import job
+from tablestats.session import checkpoint
 from tablestats.sources.store import Store
 from tablestats.sources.tables import read_table
 
@@ -21,7 +24,7 @@ CHANGE_RESOLUTION = 1e-11
 
 
 def distinct_figures(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
-    """The figures without repeated rows. That bounds an area by the calendar, so one shuffle by area serves all else."""
+    """The figures without repeats. The calendar then bounds an area, so one shuffle by area serves all else."""
     return read_table(spark, data_dir, "employment").select(*AREA, "mes", *figures).distinct().repartition(*AREA)
 
 
@@ -54,3 +57,19 @@ def unemployment_change_regression(spark: SparkSession, data_dir: str) -> DataFr
     return lines.where("n >= 3 AND r_squared IS NOT NULL").select(
         *AREA, "n", "intercept", "slope", "std_error", t_p_value(t_value, F.col("n") - 2).alias("p_value"), "r_squared"
     )
+
+
+@job
+def employment_trend_breaks(
+    spark: SparkSession, data_dir: str, first_year: int = 2009, last_year: int = 2012
+) -> DataFrame:
+    """Whether each area's log employment shifts in level and yearly growth `from` a year on, or only `during` some.
+
+    Time counts in years from January of `first_year`, so `intercept_shift` is the jump at that month.
+    """
+    year = F.year("period")
+    time = number("growth", month_number("period") / 12 - first_year)
+    regimes = {"from": year >= first_year, "during": year.between(first_year, last_year)}
+    return structural_breaks(
+        checkpoint(_period_means(spark, data_dir, "month")), F.log("employed"), [time], regimes, AREA
+    )

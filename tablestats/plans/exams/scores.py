@@ -8,11 +8,11 @@ from tablestats.operators.histograms import kernel_density
 from tablestats.operators.inference import mean_test, one_way_anova
 from tablestats.operators.quantiles import Distribution
 from tablestats.operators.ranking import top_with_ties
-from tablestats.operators.reshape import stack_columns
+from tablestats.operators.reshape import stack_columns, with_required_rows
 from tablestats.plans import job
 from tablestats.session import checkpoint
 from tablestats.sources.store import Store
-from tablestats.sources.tables import literal_table, read_table
+from tablestats.sources.tables import read_table
 
 REASONING, READING, WRITING = "mod_razona_cuantitat_punt", "mod_lectura_critica_punt", "mod_comuni_escrita_punt"
 MODULES = [REASONING, READING, WRITING]
@@ -46,9 +46,8 @@ def exam_results_report(spark: SparkSession, data_dir: str, output: str | None =
         F.max("score").alias("max_score"),
     )
     outliers = Distribution(scores, "score", ["module"]).boxplot().select("module", "outliers")
-    modules = literal_table(spark, [(module,) for module in MODULES], "module string")
-    report = modules.join(summaries, "module", "left").join(outliers, "module", "left")
-    return report.fillna(0, ["candidates", "missing", "outliers"])
+    report = summaries.join(outliers, "module", "left")
+    return with_required_rows(report, ["module"], zip(MODULES), ["candidates", "missing", "outliers"])
 
 
 @job
@@ -102,8 +101,7 @@ def score_comparison_anova(spark: SparkSession, data_dir: str, output: str | Non
     Store(spark, output).replace("module_means", mean_test(scores, "score", ["module"]).drop("t_value", "p_value"))
     observations = stack_columns(scores, factors, ["score"], "factor", "level", as_type="string")
     tests = one_way_anova(observations, "score", "level", ["factor"])
-    every_factor = literal_table(spark, [(factor,) for factor in factors], "factor string")
-    return every_factor.join(tests, "factor", "left").fillna(0, ["n", "levels"])
+    return with_required_rows(tests, ["factor"], zip(factors), ["n", "levels"])
 
 
 @job

@@ -7,10 +7,10 @@ from tablestats.functions.arithmetic import floor_divmod, near, ratio, root
 from tablestats.operators import columns
 from tablestats.operators.cleaning import Category, Recipe, category_levels, clean, exclude_rows, with_codes
 from tablestats.operators.inference import line_fit
-from tablestats.operators.reshape import stack_columns
+from tablestats.operators.reshape import stack_columns, with_required_rows
 from tablestats.plans import job
 from tablestats.sources.store import Store
-from tablestats.sources.tables import literal_table, read_table
+from tablestats.sources.tables import read_table
 
 # The levels of the data dictionary, lowest first. "NA" means that the house has no such feature.
 NONE = "NA"
@@ -60,7 +60,9 @@ HOUSE_RECIPE = Recipe(
 def houses_clean_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all columns of the cleaned `houses` and their categories' `levels`; return the main ones with codes."""
     raw = columns.rename_columns(read_table(spark, data_dir, "houses", own_columns=True), str.lower)
-    stored = Store(spark, output).replace_all(houses=clean(raw, HOUSE_RECIPE), levels=category_levels(raw, HOUSE_RECIPE))
+    stored = Store(spark, output).replace_all(
+        houses=clean(raw, HOUSE_RECIPE), levels=category_levels(raw, HOUSE_RECIPE)
+    )
     shown = ["lotshape", "alley", "electrical", "bsmtexposure", "fireplacequ", "garagetype", "poolqc", "fence"]
     coded = ["overallqual", "exterqual", "bsmtqual", "garagequal", "neighborhood"]
     return with_codes(stored["houses"], coded, stored["levels"]).select(
@@ -75,8 +77,8 @@ def house_price_exploration(spark: SparkSession, data_dir: str, largest_lot: int
     houses = exclude_rows(clean(read_table(spark, data_dir, "houses"), usable), F.col("lotarea") > largest_lot)
     variables = ["lotarea", "yearbuilt", "yearremodadd"]
     lines = line_fit(stack_columns(houses, variables, ["saleprice"], "variable"), "saleprice", "value", ["variable"])
-    report = literal_table(spark, [(name,) for name in variables], "variable string").join(lines, "variable", "left")
-    return report.select("variable", "n", "correlation", "slope", "intercept").fillna(0, "n")
+    report = lines.select("variable", "n", "correlation", "slope", "intercept")
+    return with_required_rows(report, ["variable"], zip(variables), ["n"])
 
 
 @job
@@ -95,7 +97,8 @@ def house_column_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         columns.containing("bath"),
         columns.matching(r"^x\d"),
     )
-    return columns.drop_columns(picked, columns.span("garagequal", "garagecond")).withColumnRenamed("saleprice", "price")
+    narrowed = columns.drop_columns(picked, columns.span("garagequal", "garagecond"))
+    return narrowed.withColumnRenamed("saleprice", "price")
 
 
 @job

@@ -58,13 +58,13 @@ def boosted_classifier_tuning(
 
     rows = assigned.where("split = 'train'")
     sizes = rows.agg(F.count("*").alias("train_rows"), F.count_distinct("centralair", "fold").alias("strata"))
-    training = TrainingSet(rows, F.col("centralair") == "N", AIR_FEATURES, fold="fold")
-    scores = attach(training.cross_validate(TREE_DEPTHS, rounds), sizes.where(F.col("strata") == 2 * FOLDS))
+    tuning = TrainingSet(rows, F.col("centralair") == "N", AIR_FEATURES, "fold").cross_validate(TREE_DEPTHS, rounds)
+    scores = attach(tuning.scores, sizes.where(F.col("strata") == 2 * FOLDS))
     ranking = numbered(scores, [descending("roc_area"), "max_depth", "rounds"]).selectExpr(
         "max_depth", "rounds", "train_rows", "roc_area", "sensitivity", "specificity", "position = 1 AS chosen"
     )
     settings = store.replace("settings", ranking)
     best = settings.where("chosen").first()
-    model = training.fit(best.max_depth, best.rounds) if best else BoostedTrees(AIR_FEATURES, [])
+    model = tuning.refit(best.max_depth, best.rounds) if best else BoostedTrees(AIR_FEATURES, [])
     store.replace("model", model.to_table(spark))
     return settings

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablestats.functions.arithmetic import indicator
 from tablestats.operators.columns import numeric_columns
+from tablestats.operators.regression.collinearity import variance_inflation
 from tablestats.operators.regression.design import category, number, product
 from tablestats.operators.regression.hypotheses import nested_f_tests, non_nested_tests, structural_breaks
 from tablestats.operators.regression.model import Regression
@@ -26,18 +27,28 @@ RIVAL_MODELS = {
 NOT_CANDIDATES = ["mssubclass", "lotfrontage", "garageyrblt", "bsmtunfsf", "x2ndflrsf"]
 
 
-@job
-def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of log price on area and age, with shifts for central air and for each building type."""
+def _log_price_model(spark: SparkSession, data_dir: str) -> Regression:
     houses = read_table(spark, data_dir, "houses").where("saleprice > 0 AND centralair IN ('Y', 'N')")
     age = F.col("yrsold").cast("double") - F.col("yearbuilt")
     slopes = [number("grlivarea"), number("age", age), number("age2", age * age)]
     air = number("air", indicator(F.col("centralair") == "Y"))
     terms = [*slopes, air, *(product(air, term) for term in slopes), category("bldgtype")]
-    coefficients = Regression.fit(houses, F.log("saleprice"), terms).coefficients()
+    return Regression.fit(houses, F.log("saleprice"), terms)
+
+
+@job
+def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of log price on area and age, with shifts for central air and for each building type."""
+    coefficients = _log_price_model(spark, data_dir).coefficients()
     return coefficients.select("term", "n", "estimate", "std_error", "t_value", "p_value")
 
 
+@job
+def house_price_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the square and the interactions of the log-price model inflate its coefficients' variances."""
+    return variance_inflation(_log_price_model(spark, data_dir))
+
+
 @job
 def house_wide_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of price on all other numeric columns; those that earlier ones add up to are marked aliased."""

@@ -33,7 +33,8 @@ def load_delimited(
     tables["load_report"] = spark.range(0, 1, 1, 1).select(*counts)
     if check_types:
         conflicts = schema_conflicts(infer_schema(spark, path, dialect), schema)
-        tables["type_conflicts"] = literal_table(spark, conflicts, "column_name string, inferred string, declared string")
+        columns = "column_name string, inferred string, declared string"
+        tables["type_conflicts"] = literal_table(spark, conflicts, columns)
     return Store(spark, output).replace_all(**tables)["rows"]
 
 

@@ -5,9 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablestats.functions import quoted
+from tablestats.operators.columns import cast_columns
 from tablestats.operators.reshape import label_matches, spread, transpose_panel
 from tablestats.operators.series import Timeline, in_months, latest_versions
 from tablestats.plans import job
+from tablestats.session import checkpoint
 from tablestats.sources.delimited import read_delimited, read_header
 from tablestats.sources.tables import read_table
 
@@ -61,8 +64,8 @@ def price_panel_transpose(spark: SparkSession, data_dir: str, wide_panel: str |
     if wide_panel is None:
         panel = spread(valid_quotes(spark, data_dir), ["market_id", "trade_date"], "symbol", "price", SHARES)
     else:
-        text = read_delimited(spark, wide_panel, ", ".join(f"`{name}` string" for name in read_header(spark, wide_panel)))
-        wide = text.withColumn("market_id", F.col("market_id").cast("long"))
+        schema = ", ".join(f"{quoted(name)} string" for name in read_header(spark, wide_panel))
+        wide = cast_columns(read_delimited(spark, wide_panel, schema), {"market_id": "bigint"})
         panel = transpose_panel(wide, "symbol", SHARES, ["market_id"])
     return panel.toDF("market_id", "trade_date", *map(str.lower, SHARES))
 
@@ -73,8 +76,8 @@ def merge_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = valid_quotes(spark, data_dir)
     merged = PER_MARKET.merge(_series(quotes, "BLM", "blm"), _series(quotes, "CDX", "cdx"))
     left, right = F.col("in_left"), F.col("in_right")
-    joins = label_matches(merged, "join_type", {"outer": left | right, "inner": left & right, "left": left, "right": right})
-    return joins.selectExpr(
+    joins = {"outer": left | right, "inner": left & right, "left": left, "right": right}
+    return label_matches(merged, "join_type", joins).selectExpr(
         "market_id",
         "join_type",
         "trade_date",
@@ -97,7 +100,7 @@ def rate_carry_forward_join(spark: SparkSession, data_dir: str, share: str = "AV
 def price_gap_filling(spark: SparkSession, data_dir: str, max_gap: int = 3) -> DataFrame:
     """Every series on its market's calendar, with gaps filled forward, backward, up to a limit and linearly."""
     prices = valid_quotes(spark, data_dir).withColumn("price", F.when(F.col("price") > 0, F.col("price")))
-    return PER_SYMBOL.fill_gaps(PER_SYMBOL.on_shared_calendar(prices, ["market_id"]), "price", max_gap)
+    return PER_SYMBOL.fill_gaps(PER_SYMBOL.on_shared_calendar(checkpoint(prices), ["market_id"]), "price", max_gap)
 
 
 @job
@@ -135,7 +138,8 @@ def series_edge_periods(spark: SparkSession, data_dir: str) -> DataFrame:
             "row": PER_SYMBOL.period_rank(),
         }
     ).withColumn("recent", F.col("year_from_end") <= 2)
-    ranked = ranked.withColumn("recent_month", Timeline([*PER_SYMBOL.keys, "recent"], "trade_date").period_rank("month"))
+    stretches = Timeline([*PER_SYMBOL.keys, "recent"], "trade_date")
+    ranked = ranked.withColumn("recent_month", stretches.period_rank("month"))
     selections = {
         "first_months": F.col("month") <= 5,
         "last_months": F.col("month_from_end") <= 5,

@@ -65,7 +65,9 @@ def stock_return_hypotheses(spark: SparkSession, data_dir: str, output: str | No
     """Joint tests on how one share's returns follow five others'; correlations and coefficients are stored."""
     fit = _returns_model(valid_prices(spark, data_dir), OTHER_SHARES)
     return Store(spark, output).replace_all(
-        tests=linear_hypotheses(fit, HYPOTHESES), correlations=correlations(fit, EXPLAINED), coefficients=fit.coefficients()
+        tests=linear_hypotheses(fit, HYPOTHESES),
+        correlations=correlations(fit, EXPLAINED),
+        coefficients=fit.coefficients(),
     )["tests"].select("market_id", "hypothesis", "n", "rss", "restricted_rss", "f_statistic", "p_value")
 
 

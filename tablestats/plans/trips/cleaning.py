@@ -42,18 +42,19 @@ def trips_clean_load(spark: SparkSession, data_dir: str, output: str | None = No
 
     Also stores the rows with an unreadable date, and how many rows were read, removed and written.
     """
-    raw = read_table(spark, data_dir, "trips")
-    timed = raw.withColumns({"start_at": instant("start_date", TRIP_ZONE), "end_at": instant("end_date", TRIP_ZONE)})
+    raw, times = read_table(spark, data_dir, "trips"), {"start_date": "start_at", "end_date": "end_at"}
+    timed = without_negative_durations(raw).withColumns({at: instant(text, TRIP_ZONE) for text, at in times.items()})
     kept = ["seq_id", "duration", "start_at", "strt_statn", "end_at", "end_statn", "subsc_type", "zip_code"]
-    unreadable = "start_date IS NOT NULL AND start_at IS NULL OR end_date IS NOT NULL AND end_at IS NULL"
+    # A date's text stays in the stored row only if it could not be read, so nothing is parsed twice.
+    unread = [F.when(F.col(at).isNull(), F.col(text)).alias(text) for text, at in times.items()]
     store = Store(spark, output)
-    trips = store.replace_all(
-        trips=without_negative_durations(timed).select(*kept, rider_age(), "gender"),
-        unreadable_dates=timed.where(unreadable).select("seq_id", "start_date", "end_date"),
-    )["trips"]
+    trips = store.replace("trips", timed.select(*kept, rider_age(), "gender", *unread))
     counts = raw.agg(F.count("*").alias("read"), F.count_if(F.col("duration") < 0).alias("removed"))
-    store.replace("load_report", counts.withColumn("written", trips.agg(F.count("*")).scalar()))
-    return trips
+    store.replace_all(
+        unreadable_dates=trips.select("seq_id", *times).dropna("all", subset=list(times)),
+        load_report=counts.withColumn("written", trips.agg(F.count("*")).scalar()),
+    )
+    return trips.drop(*times)
 
 
 @job

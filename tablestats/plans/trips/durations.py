@@ -15,7 +15,8 @@ from tablestats.sources.tables import read_table
 
 
 def _station_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trips").where("duration >= 0").selectExpr("strt_statn AS station_id", "duration")
+    trips = read_table(spark, data_dir, "trips").where("duration >= 0")
+    return trips.selectExpr("strt_statn AS station_id", "duration")
 
 
 @job

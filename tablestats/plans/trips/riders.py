@@ -8,7 +8,7 @@ from tablestats.functions.dates import wall_clock
 from tablestats.operators.learning import splitting
 from tablestats.operators.learning.boosting import TrainingSet
 from tablestats.operators.learning.metrics import binary_metrics
-from tablestats.operators.reshape import with_overall
+from tablestats.operators.reshape import with_overall, with_required_rows
 from tablestats.plans import job
 from tablestats.plans.trips.cleaning import routed_trips
 from tablestats.session import checkpoint
@@ -31,7 +31,9 @@ def binary_score_metrics(spark: SparkSession, data_dir: str, threshold: int = 90
     """How well duration alone picks out casual riders, overall and per start station."""
     trips = read_table(spark, data_dir, "trips").where(F.col("subsc_type").isin(CASUAL, REGISTERED))
     scoped = with_overall(trips.withColumnRenamed("strt_statn", "station_id"), "station_id", "station")
-    return binary_metrics(scoped, F.col("subsc_type") == CASUAL, "duration", threshold, ["scope", "station_id"])
+    group = ["scope", "station_id"]
+    metrics = binary_metrics(scoped, F.col("subsc_type") == CASUAL, "duration", threshold, group)
+    return with_required_rows(metrics, group, [("all", None)], ["positives", "negatives"])
 
 
 @job

@@ -8,7 +8,7 @@ from tablestats.functions.dates import day_type, rush_label, season_label, wall_
 from tablestats.operators.describe import frequency_table, most_frequent
 from tablestats.operators.joins import attach, lookup
 from tablestats.operators.quantiles import Distribution, quantile
-from tablestats.operators.reshape import expand_grid, stack_columns, with_overall
+from tablestats.operators.reshape import expand_grid, stack_columns, with_overall, with_required_rows
 from tablestats.plans import job
 from tablestats.plans.trips.cleaning import rider_age, valid_trips
 from tablestats.session import checkpoint
@@ -53,7 +53,8 @@ def rider_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     medians = Distribution(scoped, "age", group, "rows").summarize(median_age=quantile(0.5)).drop("n")
     modes = most_frequent(scoped, "age", "first_seen", group, "rows").toDF(*group, "mode_age", "mode_trips")
-    return attach(attach(sizes, medians, group, "left"), modes, group, "left")
+    summary = attach(attach(sizes, medians, group, "left"), modes, group, "left")
+    return with_required_rows(summary, group, [("all", None)], ["trips"])
 
 
 @job
@@ -72,4 +73,5 @@ def station_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = read_table(spark, data_dir, "stations").select(F.col("id").alias("station_id"))
     grid = expand_grid(stations, day_type=["Weekday", "Weekend"], start_hour=range(24))
     cells = attach(grid, counts, grid.columns, "left").fillna(0, "trips")
-    return cells.withColumn("station_share", F.try_divide("trips", F.sum("trips").over(Window.partitionBy("station_id"))))
+    station_total = F.sum("trips").over(Window.partitionBy("station_id"))
+    return cells.withColumn("station_share", F.try_divide("trips", station_total))

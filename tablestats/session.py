@@ -54,6 +54,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that Spark knows the true size when it plans a join.
+
+    A summary that turns out small is then broadcast, and the large side is never shuffled.
+    """
+    folder = fresh_folder(df.sparkSession, "summary")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

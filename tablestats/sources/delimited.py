@@ -1,5 +1,6 @@
 """Comma, semicolon, tab and space separated text, in any encoding and with either decimal mark."""
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 
 from tablestats.functions import as_column
 from tablestats.functions.dates import short_year_date
-from tablestats.session import checkpoint
+from tablestats.session import measured
 from tablestats.sources.store import marked_writer
 
 _MALFORMED = "_malformed"
@@ -63,12 +64,14 @@ def _converted(field: T.StructField, dialect: Dialect) -> Column:
     if isinstance(field.dataType, T.DateType) and dialect.short_years_from is not None:
         return short_year_date(text, dialect.short_years_from)
     if isinstance(field.dataType, T.FractionalType) and dialect.decimal_mark != ".":
-        # Swapping the marks makes a stray point fail, where it would otherwise pass for a decimal mark.
-        text = F.translate(text, dialect.decimal_mark + ".", "." + dialect.decimal_mark)
+        # A point may group thousands here, so it must not pass for the decimal mark.
+        text = F.when(~text.contains("."), F.replace(text, F.lit(dialect.decimal_mark), F.lit(".")))
     return text.try_cast(field.dataType)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str | T.StructType, dialect: Dialect = Dialect()) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: str | T.StructType, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Read files with a declared schema. Unconvertible values become null; `ingest_delimited` lists them."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text = _reader(spark, dialect).schema(_as_text(schema)).csv(path, mode="FAILFAST")
@@ -80,14 +83,16 @@ def ingest_delimited(spark: SparkSession, path: str, schema: str, dialect: Diale
     fields = T.StructType.fromDDL(schema)
     reader = _reader(spark, dialect).schema(_as_text(fields).add(_MALFORMED, T.StringType()))
     text = reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=_MALFORMED)
-    text = checkpoint(text.withColumn("_file", F.col("_metadata.file_name")))
-    records = text.where(F.col(_MALFORMED).isNull())
-    values = {field.name: _converted(field, dialect) for field in fields}
-    failed = records.select("_file", *(F.when(value.isNull(), as_column(name)).alias(name) for name, value in values.items()))
+    values = [_converted(field, dialect).alias(field.name) for field in fields]
+    converted = text.select("*", F.struct(*values).alias("_row"), F.col("_metadata.file_name").alias("_file"))
+    failed = [F.when(F.col("_row")[name].isNull(), as_column(name)).alias(name) for name in fields.names]
+    parsed = measured(converted.select("_file", _MALFORMED, "_row", F.struct(*failed).alias("_failed")))
+    records = parsed.where(F.col(_MALFORMED).isNull())
+    failures = records.selectExpr("_file", "_failed.*").dropna(thresh=2).unpivot("_file", None, "column_name", "text")
     return Ingested(
-        rows=records.select(*(value.alias(name) for name, value in values.items())),
-        malformed=text.selectExpr("_file AS file", f"{_MALFORMED} AS record").where("record IS NOT NULL"),
-        unconverted=failed.unpivot("_file", None, "column_name", "text").dropna().withColumnRenamed("_file", "file"),
+        rows=records.select("_row.*"),
+        malformed=parsed.selectExpr("_file AS file", f"{_MALFORMED} AS record").where("record IS NOT NULL"),
+        unconverted=failures.dropna().withColumnRenamed("_file", "file"),
     )
 
 
@@ -98,26 +103,21 @@ def read_header(spark: SparkSession, path: str, dialect: Dialect = Dialect()) ->
 
 
 def infer_schema(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> T.StructType:
-    """Give each column the narrowest type that all of its values convert to; void if it has none."""
-    candidates = [T.LongType(), T.DoubleType(), T.DateType(), T.TimestampNTZType(), T.BooleanType()]
+    """Give each column the narrowest type whose form all of its values have; void if it has none."""
+    mark, iso_date = re.escape(dialect.decimal_mark), r"\d{4}-\d\d-\d\d"
+    forms = {
+        T.LongType(): r"[+-]?\d{1,18}",
+        T.DoubleType(): rf"[+-]?(\d+({mark}\d*)?|{mark}\d+)([eE][+-]?\d+)?",
+        T.DateType(): iso_date if dialect.short_years_from is None else r"\d\d?/\d\d?/\d\d",
+        T.TimestampNTZType(): rf"{iso_date}[ T]\d\d:\d\d:\d\d(\.\d+)?",
+        T.BooleanType(): "(?i:true|false)",
+    }
     text = _reader(spark, dialect).csv(path)
-
-    def fits(name: str, data_type: T.DataType) -> Column:
-        value = _converted(T.StructField(name, data_type), dialect)
-        if data_type == T.DateType():
-            value = F.when(~as_column(name).contains(":"), value)
-        if data_type == T.BooleanType():
-            value = F.when(F.lower(as_column(name)).isin("true", "false"), value)
-        return F.count(value)
-
-    counts = text.agg(
-        *(F.array(F.count(as_column(name)), *(fits(name, kind) for kind in candidates)) for name in text.columns)
-    ).first()
-    schema = T.StructType()
-    for name, (values, *fitting) in zip(text.columns, counts):
-        narrowest = next((kind for kind, count in zip(candidates, fitting) if count == values), T.StringType())
-        schema.add(name, narrowest if values else T.NullType())
-    return schema
+    cells = text.select(F.posexplode(F.array(*map(as_column, text.columns)))).where("col IS NOT NULL")
+    fits = [F.when(F.bool_and(F.col("col").rlike(rf"\A{form}\z")), index) for index, form in enumerate(forms.values())]
+    found = dict(cells.groupBy("pos").agg(F.coalesce(*fits, F.lit(len(forms)))).collect())
+    types = [*forms, T.StringType(), T.NullType()]
+    return T.StructType([T.StructField(name, types[found.get(at, -1)]) for at, name in enumerate(text.columns)])
 
 
 def schema_conflicts(inferred: T.StructType, declared: str) -> list[tuple[str, str | None, str | None]]:
@@ -149,9 +149,10 @@ def write_delimited(df: DataFrame, path: str, dialect: Dialect = Dialect()) -> N
         if isinstance(field.dataType, T.DateType) and dialect.short_years_from is not None:
             return F.date_format(value, "M/d/yy")
         if isinstance(field.dataType, T.FractionalType):
-            return F.translate(value.cast("string"), ".", dialect.decimal_mark)
+            return F.replace(value.cast("string"), F.lit("."), F.lit(dialect.decimal_mark))
         return value
 
     text = df.select(*(as_text(field).alias(field.name) for field in df.schema))
     micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    marked_writer(text).options(**dialect.options(), timestampNTZFormat=micros, timestampFormat=f"{micros}XXX").csv(path)
+    formats = {"timestampNTZFormat": micros, "timestampFormat": f"{micros}XXX"}
+    marked_writer(text).options(**dialect.options(), **formats).csv(path)

@@ -38,11 +38,12 @@ def outer_rings(features: DataFrame) -> DataFrame:
     polygons = F.when(kind == "Polygon", F.array(field("geometry.coordinates", _POLYGON))).when(
         kind == "MultiPolygon", field("geometry.coordinates", f"array<{_POLYGON}>")
     )
+    alone = F.try_variant_get("json", "$[1]", "variant").isNull()
     parts = parsed.select(
         "feature_id",
         field("properties.Name", "string").alias("name"),
         (kind == "MultiPolygon").alias("multipart"),
-        F.posexplode(F.when(F.try_variant_get("json", "$[1]", "variant").isNull(), polygons)).alias("polygon_index", "rings"),
+        F.posexplode(F.when(alone, polygons)).alias("polygon_index", "rings"),
     )
     ring = F.expr("transform(get(rings, 0), point -> named_struct('lon', get(point, 0), 'lat', get(point, 1)))")
     rings = parts.select("feature_id", "polygon_index", "name", "multipart", ring.alias("ring"))

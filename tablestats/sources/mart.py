@@ -51,12 +51,14 @@ class Mart:
         The tables are external and each declaration gets a new folder, so earlier files stay untouched.
         """
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION {{at}}", at=self.store.folder)
+        catalog = self.spark.catalog
         for table in self.tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table.name)}")
-            self.spark.sql(
-                f"CREATE TABLE {self._identifier(table.name)} ({table.columns}) USING parquet LOCATION {{at}}",
-                at=self.store.next_version(table.name),
-            )
+            name, folder = self._identifier(table.name), self.store.next_version(table.name)
+            if catalog.tableExists(name):
+                if catalog.getTable(name).tableType != "EXTERNAL":
+                    raise ValueError(f"{name} is no table of an earlier run, and dropping it would delete its files")
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE TABLE {name} ({table.columns}) USING parquet LOCATION {{at}}", at=folder)
         return self
 
     def table(self, name: str) -> DataFrame:

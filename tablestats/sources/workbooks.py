@@ -36,9 +36,9 @@ def _text(element: ElementTree.Element) -> str:
     return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in element.iterfind(path))
 
 
-def _column_index(reference: str) -> int:
+def _column_index(address: str) -> int:
     index = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 
@@ -92,7 +92,9 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return F.when(serial.isNull(), text.try_cast(data_type)).when(days.between(0, 2_958_466), moment.cast(data_type))
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: str, sheet: int | str = 0, header_rows: int = 1) -> Workbooks:
+def read_workbooks(
+    spark: SparkSession, path: str, schema: str, sheet: int | str = 0, header_rows: int = 1
+) -> Workbooks:
     """Read a sheet, by name or position from 0, from every file under `path`. Columns match by position."""
     fields = T.StructType.fromDDL(schema)
     width = len(fields)

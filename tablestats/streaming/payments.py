@@ -30,7 +30,9 @@ def payment_facts(feed: Feed, rentals: DataFrame, output: str, unit: str = "quar
         linked = checkpoint(with_store(payments, rentals, "left"))
         days = linked.where("store_id IS NOT NULL").withColumn("payment_day", F.col("payment_date").cast("date"))
         changes = days.groupBy(*keys).agg(
-            F.sum("amount").alias("amount"), F.count("*").alias("payments"), F.max("payment_id").alias("last_payment_id")
+            F.sum("amount").alias("amount"),
+            F.count("*").alias("payments"),
+            F.max("payment_id").alias("last_payment_id"),
         )
         unlinked = linked.where("store_id IS NULL")
         concurrently(spark, [partial(facts.apply, batch, changes), partial(quarantine.apply, batch, unlinked)])

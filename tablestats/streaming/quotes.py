@@ -19,5 +19,9 @@ def latest_quotes(spark: SparkSession, feed: Feed, output: str, unit: str = "qua
         combine={"quote_id": F.max, "price": lambda price: F.max_by(price, "quote_id"), "versions": F.sum},
         partition=period_start("trade_date", unit),
     )
-    feed.drain(spark, "quotes", output, lambda quotes, batch: prices.apply(batch, quotes.withColumn("versions", F.lit(1))))
+
+    def apply(quotes: DataFrame, batch: int) -> None:
+        prices.apply(batch, quotes.withColumn("versions", F.lit(1)))
+
+    feed.drain(spark, "quotes", output, apply)
     return prices.read()

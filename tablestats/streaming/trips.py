@@ -34,7 +34,9 @@ def station_hourly_demand(spark: SparkSession, feed: Feed, output: str, unit: st
     """
     hour_columns, partition = "strt_statn bigint, hour_start timestamp_ntz", period_start("hour_start", unit)
     sums = {"records": F.sum, "rides": F.sum}
-    demand = MergeTable(spark, f"{output}/demand", f"{hour_columns}, records bigint, rides bigint", HOUR, sums, partition)
+    demand = MergeTable(
+        spark, f"{output}/demand", f"{hour_columns}, records bigint, rides bigint", HOUR, sums, partition
+    )
     seen = AppendTable(spark, f"{output}/seen_rides", f"{hour_columns}, trip_id bigint", partition)
     quarantine = AppendTable(spark, f"{output}/quarantine", f"{SCHEMAS['trips']}, reason string")
 

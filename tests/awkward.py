@@ -37,9 +37,13 @@ HOT_COLUMNS = {
 # All of this text is made up for the test, and much of it is deliberately corrupted.
 ODD_TEXT = ["", " ", "NA", " padded ", 'say "hi"', '"', '""', "a;b,c", "back\\", '\\"', "two\nlines", "cr\r\nlf"]
 ODD_TEXT += ["É", "E\u0301", "\U0001f6b2", "\uffee", "\t", "#x", "null", "Park"]
-ODD_TIMES = ["2/29/2012 23:59:59", "2/29/2013 10:00:00", "3/11/2012 02:30:00", "11/4/2012 01:30:00", "13/1/2012 10:00:00"]
+ODD_TIMES = [
+    "2/29/2012 23:59:59", "2/29/2013 10:00:00", "3/11/2012 02:30:00", "11/4/2012 01:30:00", "13/1/2012 10:00:00"
+]
 ODD_TIMES += ["1/1/2012 24:00:00", "1/1/2012 10:00:60", "1/1/2012 1:00:00", "1/1/12 10:00:00", "001/1/2012 10:00:00"]
-ODD_TIMES += [" 1/1/2012 10:00:00", "1/1/2012 10:00:00 ", "1/1/2012 10:00:00\n", "1/1/2012 10:00:00.5", "0/0/2012 00:00:00"]
+ODD_TIMES += [
+    " 1/1/2012 10:00:00", "1/1/2012 10:00:00 ", "1/1/2012 10:00:00\n", "1/1/2012 10:00:00.5", "0/0/2012 00:00:00"
+]
 
 ODD_VALUES = {
     "start_date": ODD_TIMES,
@@ -100,7 +104,9 @@ def _spoil(name: str, table: pa.Table, rng: random.Random) -> list[dict]:
         for row in rng.sample(rows, len(rows) // 3):
             row.update(hot)
     for field in list(table.schema)[1:]:
-        odd = ODD_VALUES.get(field.name, []) + (ODD_TEXT if field.type == pa.string() and field.name != "symbol" else [])
+        odd = ODD_VALUES.get(field.name, []) + (
+            ODD_TEXT if field.type == pa.string() and field.name != "symbol" else []
+        )
         nulls = [] if field.name in NEVER_NULL.get(name, []) else [None] * (len(rows) // 200 + 1)
         values = (2 * odd + nulls)[-(len(rows) // 3) :]
         # Half of the areas stay whole, since gaps rule a series out for most forecasts.
@@ -113,7 +119,9 @@ def _spoil(name: str, table: pa.Table, rng: random.Random) -> list[dict]:
         rows += [{"feature_id": 1000 + i, "feature": feature} for i, feature in enumerate(ODD_FEATURES)]
     if name == "quotes":
         extra = [rows[9] | {"price": rng.uniform(1, 99)} for _ in range(len(rows) // 2)]
-        extra += [row | {"market_id": -1, "symbol": symbol} for row, symbol in zip(rows[::40], ["avr", "", "AVR", "RATE"] * 3)]
+        extra += [
+            row | {"market_id": -1, "symbol": symbol} for row, symbol in zip(rows[::40], ["avr", "", "AVR", "RATE"] * 3)
+        ]
         rows += [row | {"quote_id": 10**9 + i} for i, row in enumerate([*extra, rows[0] | {"market_id": -2}])]
     rng.shuffle(rows)
     return rows

@@ -31,7 +31,9 @@ def settings(spark: SparkSession, values: dict):
 
 def _arrow_table(rows: Iterable[Sequence | dict], schema: str) -> pa.Table:
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
@@ -76,7 +78,10 @@ def tuples(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns))
-    rows = [tuple(value.tolist() if isinstance(value, np.generic | np.ndarray) else value for value in row) for row in result]
+    rows = [
+        tuple(value.tolist() if isinstance(value, np.generic | np.ndarray) else value for value in row)
+        for row in result
+    ]
     inexact = {i for row in rows for i, value in enumerate(row) if isinstance(value, float)}
     order = sorted(range(len(rows[0]) if rows else 0), key=lambda i: i in inexact)
     return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in order])

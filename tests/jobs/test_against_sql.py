@@ -1,13 +1,13 @@
-"""Every job that has reference SQL returns exactly its rows, column names and types."""
+"""Every job that has an equivalent SQL query returns exactly its rows, column names and types."""
 
 import pytest
 
-from tablestats.plans import all_jobs, reference_sql
+from tablestats.plans import all_jobs, equivalent_sql
 from tests.helpers import assert_matches_sql
 
-JOBS = {name: job for name, job in all_jobs().items() if reference_sql(job)}
+JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, reference_sql(JOBS[name]))
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, equivalent_sql(JOBS[name]))

@@ -32,7 +32,9 @@ def demand_fit(days, terms, categories=CATEGORIES):
 
 
 def growth_fits(data_dir):
-    fits = {system: demand_fit(days, ["yr", *WEATHER], []) for system, days in systems(data_dir, ["yr", *WEATHER]).items()}
+    fits = {
+        system: demand_fit(days, ["yr", *WEATHER], []) for system, days in systems(data_dir, ["yr", *WEATHER]).items()
+    }
     assert any(fit.singular for fit in fits.values())
     return {system: fit for system, fit in fits.items() if not fit.singular}
 
@@ -58,7 +60,9 @@ def test_all_subsets(spark, data_dir, tmp_path):
     usable, expected = systems(data_dir, TERMS), []
     for system in SEARCHED:
         for terms, fit in subset_fits(usable[system]):
-            predicted = None if fit.leverage.max() > 1 - 1e-8 else 1 - np.sum((fit.e / (1 - fit.leverage)) ** 2) / fit.tss
+            predicted = None if fit.leverage.max() > 1 - 1e-8 else 1 - np.sum(
+                (fit.e / (1 - fit.leverage)) ** 2
+            ) / fit.tss
             scores = fit.criterion("aic"), fit.criterion("bic"), fit.adj_r_squared, predicted
             expected.append((system, " ".join(terms), fit.n, fit.k, *scores))
     result = demand.all_subsets_search(spark, data_dir, str(tmp_path))

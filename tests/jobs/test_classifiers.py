@@ -68,5 +68,7 @@ def test_tuning_picks_the_best_held_out_setting_and_saves_it(spark, sample_dir,
 
 
 def test_tuning_needs_five_training_rows_of_each_class(spark, tmp_path):
-    rows = [{"id": i, "centralair": "N" if i < 25 else "Y"} | dict.fromkeys(learning.AIR_FEATURES, i) for i in range(99)]
+    rows = [
+        {"id": i, "centralair": "N" if i < 25 else "Y"} | dict.fromkeys(learning.AIR_FEATURES, i) for i in range(99)
+    ]
     assert learning.boosted_classifier_tuning(spark, write_tables(tmp_path, houses=rows), rounds=3).collect() == []

@@ -42,7 +42,9 @@ def test_local_smooth(spark, data_dir):
 def test_smoothing_spline(spark, data_dir):
     houses = load(data_dir, "houses").dropna(subset=["yearbuilt"])
     priced = houses.dropna(subset=["saleprice"])
-    fitted = brute_force.smoothing_spline(priced.yearbuilt.to_numpy(), priced.saleprice.to_numpy(), 12)(houses.yearbuilt)
+    fitted = brute_force.smoothing_spline(
+        priced.yearbuilt.to_numpy(), priced.saleprice.to_numpy(), 12
+    )(houses.yearbuilt)
     residuals = [None if np.isnan(value) else value for value in houses.saleprice - fitted]
     expected = zip(houses.id, houses.yearbuilt.astype(int), fitted, residuals)
     assert_rows(learning.price_smoothing_spline(spark, data_dir), expected, abs_tol=0.5)
@@ -102,7 +104,9 @@ def test_anova(spark, data_dir, tmp_path):
         n, levels, means = len(rows), rows[factor].nunique(), rows.groupby(factor).score.transform("mean")
         between, within = ((means - rows.score.mean()) ** 2).sum(), ((rows.score - means) ** 2).sum()
         statistic = between / (levels - 1) / (within / (n - levels))
-        expected.append((factor, n, levels, between, within, statistic, tails.f_upper(statistic, levels - 1, n - levels)))
+        expected.append(
+            (factor, n, levels, between, within, statistic, tails.f_upper(statistic, levels - 1, n - levels))
+        )
     assert_rows(scores.score_comparison_anova(spark, data_dir, str(tmp_path)), expected, abs_tol=1e-300)
     means = Store(spark, str(tmp_path)).read("module_means").select("module", "n", "mean")
     assert_rows(means, stacked.groupby("module").score.agg(["count", "mean"]).itertuples())

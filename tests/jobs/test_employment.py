@@ -8,7 +8,7 @@ import pytest
 from tablestats.functions import tails
 from tablestats.plans.employment import forecasts, patterns
 from tablestats.sources.store import Store
-from tests.brute_force import Fit, autocorrelation, design
+from tests.brute_force import Fit, autocorrelation, design, f_test
 from tests.helpers import assert_rows, load
 
 LAST_TRAINING = 2018 * 12 + 3
@@ -72,6 +72,18 @@ def test_unemployment_change_regression(spark, data_dir):
     assert_rows(patterns.unemployment_change_regression(spark, data_dir), expected, abs_tol=1e-300)
 
 
+def test_trend_breaks(spark, data_dir):
+    expected = []
+    for area, series in employed(data_dir).items():
+        time = series.index.to_numpy() / 12 - 2009
+        pooled = Fit(np.column_stack([np.ones(len(time)), time]), np.log(series))
+        for regime, inside in {"from": time >= 0, "during": (time >= 0) & (time < 4)}.items():
+            split = Fit(np.hstack([pooled.x, pooled.x * inside[:, None]]), pooled.y)
+            test = [None] * 4 if split.singular else [*split.beta[2:], *f_test(pooled, split)]
+            expected.append((area, pooled.n, regime, inside.sum(), *test))
+    assert_rows(patterns.employment_trend_breaks(spark, data_dir), expected, rel=1e-6)
+
+
 def test_holdout_accuracy(spark, data_dir):
     expected = []
     for area, _, holdout, models in trends(data_dir):
@@ -116,7 +128,9 @@ def test_trend_forecast_refits_the_best_degree(spark, data_dir, tmp_path):
             for horizon in range(1, 13):
                 x = model.design([model.last + horizon])[0]
                 spread = math.sqrt(model.fit.rss / df * (1 + x @ model.fit.bread @ x))
-                values = [x @ model.fit.beta + t * spread for t in (0, -critical[0], critical[0], -critical[1], critical[1])]
+                values = [
+                    x @ model.fit.beta + t * spread for t in (0, -critical[0], critical[0], -critical[1], critical[1])
+                ]
                 expected.append((area, horizon, first_day(model.last + horizon), degree, error, *values))
     assert_rows(forecasts.employment_trend_forecast(spark, data_dir, str(tmp_path)), expected, rel=1e-7)
     store, forecast_areas = Store(spark, str(tmp_path)), {row[0] for row in expected}

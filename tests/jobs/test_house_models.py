@@ -41,6 +41,9 @@ def test_log_price_model_with_dummies_and_interactions(spark, data_dir):
     x = design(houses.assign(**derived), ["grlivarea", *derived, "bldgtype"], ["bldgtype"])
     expected = [(name, len(x), *rest) for name, *rest in Fit(x, np.log(houses.saleprice)).table()]
     assert_rows(models.house_price_regression(spark, data_dir), expected, rel=1e-6, abs_tol=1e-300)
+    inflation = models.house_price_collinearity(spark, data_dir).where("term != 'bldgtype'").select("term", "gvif")
+    on_others = {name: Fit(x.drop(columns=name), x[name]) for name in ["grlivarea", *derived]}
+    assert_rows(inflation, [(name, fit.tss / fit.rss) for name, fit in on_others.items()], rel=1e-6)
 
 
 def test_wide_regression_marks_the_totals_as_aliased(spark, data_dir):
@@ -60,7 +63,9 @@ def test_model_comparison_and_its_stored_coefficients(spark, data_dir, tmp_path)
         criteria = [fit.criterion(c) for c in ("aic", "bic")]
         ranks = [1 + sum(other.criterion(c) < fit.criterion(c) for other in fits.values()) for c in ("aic", "bic")]
         overall = (fit.tss - fit.rss) / (fit.k - 1) / variance
-        expected.append((name, fit.n, fit.k, fit.r_squared, fit.adj_r_squared, variance**0.5, overall, *criteria, *ranks))
+        expected.append(
+            (name, fit.n, fit.k, fit.r_squared, fit.adj_r_squared, variance**0.5, overall, *criteria, *ranks)
+        )
     assert_rows(models.house_model_comparison(spark, data_dir, str(tmp_path)), expected)
     coefficients = [(fit.n, name, *row) for name, fit in fits.items() for row in fit.table()]
     assert_rows(Store(spark, str(tmp_path)).read("coefficients"), coefficients, rel=1e-6)

@@ -27,7 +27,9 @@ def test_joint_hypotheses_equal_restricted_refits(spark, data_dir, tmp_path):
             "zero": Fit(design(days, OTHERS[:3]), days.AVR),
             "equal": Fit(design(days, OTHERS[2:]), days.AVR - 0.12 * (days.BLM + days.CDX)),
         }
-        expected += [(market, name, fit.n, fit.rss, small.rss, *f_test(small, fit)) for name, small in restricted.items()]
+        expected += [
+            (market, name, fit.n, fit.rss, small.rss, *f_test(small, fit)) for name, small in restricted.items()
+        ]
         correlations += [(market, fit.n, a, b, days[a].corr(days[b])) for a in days for b in days]
     assert_rows(returns.stock_return_hypotheses(spark, data_dir, str(tmp_path)), expected, abs_tol=1e-300)
     assert_rows(Store(spark, str(tmp_path)).read("correlations"), correlations)

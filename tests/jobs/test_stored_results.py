@@ -4,7 +4,7 @@ import pytest
 
 from tablestats.operators.columns import UnknownColumnError
 from tablestats.operators.constraints import NotNull, Unique
-from tablestats.plans import reference_sql
+from tablestats.plans import equivalent_sql
 from tablestats.plans.crimes import neighborhoods
 from tablestats.plans.houses.cleaning import houses_clean_load
 from tablestats.plans.rentals import marts, reports, upsert
@@ -15,10 +15,12 @@ from tablestats.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_rows, run_sql, write_tables
 
 
-@pytest.mark.parametrize(("job", "facts"), [(marts.store_revenue_mart, "h_payment"), (marts.film_rental_mart, "h_rental")])
+@pytest.mark.parametrize(
+    ("job", "facts"), [(marts.store_revenue_mart, "h_payment"), (marts.film_rental_mart, "h_rental")]
+)
 def test_rebuilding_a_mart_doubles_nothing_and_keeps_all_years(spark, sample_dir, tmp_path, job, facts):
     job(spark, sample_dir, str(tmp_path), "rebuilt")
-    assert_matches_sql(job(spark, sample_dir, str(tmp_path), "rebuilt"), sample_dir, reference_sql(job))
+    assert_matches_sql(job(spark, sample_dir, str(tmp_path), "rebuilt"), sample_dir, equivalent_sql(job))
     years = spark.sql(f"SELECT DISTINCT date_year FROM rebuilt.{facts} JOIN rebuilt.dim_time USING (date_id)")
     assert_rows(years, [(2004,), (2005,), (2006,), (2007,)])
 
@@ -39,7 +41,7 @@ def test_upsert_resumes_inside_a_batch_and_keeps_its_date_ids(spark, sample_dir,
 
     for _ in range(2):
         facts = upsert.payment_mart_upsert(spark, sample_dir, output)
-        assert_matches_sql(facts, sample_dir, reference_sql(upsert.payment_mart_upsert))
+        assert_matches_sql(facts, sample_dir, equivalent_sql(upsert.payment_mart_upsert))
     dates = upsert.IncrementalPaymentMart(spark, output).dim_time.read().collect()
     assert set(stopped.dim_time.read().collect()) < set(dates)
     assert sorted(row.date_id for row in dates) == list(range(1, len(dates) + 1))
@@ -81,7 +83,8 @@ def test_crime_jobs_report_what_they_could_not_use(spark, sample_dir, tmp_path):
     store = Store(spark, str(tmp_path))
     neighborhoods.neighborhood_vertex_export(spark, sample_dir, store.folder)
     neighborhoods.crimes_per_neighborhood(spark, sample_dir, store.folder)
-    unusable = "SELECT feature_id FROM neighborhoods WHERE (json_valid(feature) AND feature LIKE '%Polygon%') IS NOT TRUE"
+    unusable = """SELECT feature_id FROM neighborhoods
+        WHERE (json_valid(feature) AND feature LIKE '%Polygon%') IS NOT TRUE"""
     assert_rows(store.read("unusable_features"), run_sql(sample_dir, unusable))
     unplaced = "SELECT count(*), count(*) - count(latitude + longitude) FROM crimes"
     assert_rows(store.read("coordinate_report"), run_sql(sample_dir, unplaced))

@@ -49,7 +49,9 @@ def test_holt_winters_continues_an_exact_pattern(spark):
 def test_perfect_trends_tie_to_the_lowest_degree_and_have_no_residuals(spark):
     series = monthly(spark, a=exact(np.arange(60)), short=exact(np.arange(35)))
     models = TrendModels(series, datetime.date(2003, 12, 1), datetime.date(2004, 12, 1))
-    assert_rows(models.forecast(2).select("name", "degree", "horizon", "hi95"), [("a", 1, h, exact(59 + h)) for h in (1, 2)])
+    assert_rows(
+        models.forecast(2).select("name", "degree", "horizon", "hi95"), [("a", 1, h, exact(59 + h)) for h in (1, 2)]
+    )
     assert models.residuals().collect() == []
 
 

@@ -45,7 +45,7 @@ def test_boosting_learns_a_disc_and_survives_saving(spark, disc):
     rows = to_pandas(train)
     weights = np.ones(len(rows))
     for tree in model.trees:
-        wrong = tree.votes(rows[["y", "same", "x"]].to_numpy()) != rows.inside.to_numpy()
+        wrong = tree.votes(rows[["y", "same", "x"]].to_numpy().T) != rows.inside.to_numpy()
         assert tree.error == pytest.approx(weights[wrong].sum() / weights.sum())
         weights[wrong] *= np.exp(tree.weight)
 
@@ -54,15 +54,17 @@ def test_training_on_the_cluster_gives_the_same_as_in_one_task(spark, disc, monk
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
     local, spread = (TrainingSet(disc, F.col("inside"), ["x", "y"], "fold", limit) for limit in (10**6, 0))
     assert local.fits_a_task and not spread.fits_a_task
-    assert_rows(spread.fit(3, 3).to_table(spark), local.fit(3, 3).to_table(spark))
-    assert_rows(spread.cross_validate([1, 2], 4), local.cross_validate([1, 2], 4))
+    on_cluster, in_tasks = spread.cross_validate([1, 3], 4), local.cross_validate([1, 3], 4)
+    assert_rows(on_cluster.scores, in_tasks.scores)
+    for model in (spread.fit(3, 2), on_cluster.refit(3, 2), in_tasks.refit(3, 2)):
+        assert_rows(model.to_table(spark), local.fit(3, 2).to_table(spark))
 
 
 def test_boosting_stops_after_a_perfect_tree_and_later_rounds_repeat_it(spark):
     rows = spark.range(40).selectExpr("id % 2 AS x", "id % 2 = 1 AS odd", "id % 5 + 1 AS fold")
     training = TrainingSet(rows, F.col("odd"), ["x"], "fold")
     assert len(training.fit(2, 9).trees) == 1
-    assert_rows(training.cross_validate([2], 3), [(2, rounds, 1.0, 1.0, 1.0) for rounds in (1, 2, 3)])
+    assert_rows(training.cross_validate([2], 3).scores, [(2, rounds, 1.0, 1.0, 1.0) for rounds in (1, 2, 3)])
 
 
 def test_spline_on_all_or_fewer_knots_continues_straight(spark):

@@ -44,7 +44,7 @@ def test_running_columns_equal_a_plain_window(skewed, tiny_ranges, by):
 
 def test_a_hot_group_is_spread_over_many_ranges(spark, tiny_ranges):
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS g", "id")
-    sizes = rows.groupBy("g", Ordering(rows, ["id"], ["g"]).range_number()).count()
+    sizes = Ordering(rows, ["id"], ["g"]).with_range(rows).groupBy("g", "_range").count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 16
     assert sizes.where("g >= 0").count() == 1000
 
@@ -53,7 +53,9 @@ def test_a_hot_group_is_spread_over_many_ranges(spark, tiny_ranges):
 def test_every_type_sorts_in_descending_order_across_ranges(spark, tiny_ranges, kind):
     rows = frame(spark, zip(itertools.cycle([*SORTABLE[kind], None]), range(300)), f"x {kind}, i int")
     key = SortKey("x", descending=True, nulls_first=len(kind) % 2 == 0)
-    expected = [(row.i, number) for number, row in enumerate(rows.orderBy(key.sort_order(), "i").select("i").collect(), 1)]
+    expected = [
+        (row.i, number) for number, row in enumerate(rows.orderBy(key.sort_order(), "i").select("i").collect(), 1)
+    ]
     assert_rows(Ordering(rows, [key, "i"]).add(position=position()).drop("x"), expected)
     assert_rows(first_rows(rows, [key, "i"], 200).drop("x"), expected[:200])
 

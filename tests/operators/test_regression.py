@@ -25,7 +25,9 @@ def rows() -> pd.DataFrame:
     for name, n in [("hot", 700), (None, 50), ("edge", 26), ("short", 24)]:
         a, b, kind = 1e4 + rng.normal(size=n), rng.normal(size=n), rng.permutation(np.resize([2, 10, 33], n))
         noise = 3 * np.sin(np.arange(n) / 40) + rng.normal(size=n)
-        groups.append(pd.DataFrame({"g": name, "t": np.arange(n), "a": a, "b": b, "kind": kind, "y": 2 * a - b + kind + noise}))
+        groups.append(
+            pd.DataFrame({"g": name, "t": np.arange(n), "a": a, "b": b, "kind": kind, "y": 2 * a - b + kind + noise})
+        )
     return pd.concat(groups)
 
 
@@ -56,7 +58,9 @@ def test_unordered_groups_of_copies_are_spread_too(spark, rows, fits, tiny_range
     copies = from_pandas(spark, pd.concat([rows[rows.g == "short"]] * 40))
     regression = Regression.fit(copies, "y", TERMS, by=["g"])
     assert regression.design.ordering.is_split
-    assert_rows(regression.coefficients().select("term", "estimate"), zip(fits["short"].names, fits["short"].beta), rel=1e-6)
+    assert_rows(
+        regression.coefficients().select("term", "estimate"), zip(fits["short"].names, fits["short"].beta), rel=1e-6
+    )
     press = 40 * np.sum((fits["short"].e / (1 - fits["short"].leverage / 40)) ** 2)
     full = all_subsets(regression, predictive=True).where("size(terms) = 3").first()
     assert full.predicted_r_squared == pytest.approx(1 - press / (40 * fits["short"].tss), rel=1e-9)
@@ -74,7 +78,9 @@ def test_robust_covariances_sum_over_lags_longer_than_a_block(regression, fits):
 
 
 def test_diagnostics_with_several_lags_across_blocks(regression, fits):
-    expected = [(g, fit.n, name, *test) for g, fit in fits.items() for name, test in brute_force.diagnostics(fit, 4).items()]
+    expected = [
+        (g, fit.n, name, *test) for g, fit in fits.items() for name, test in brute_force.diagnostics(fit, 4).items()
+    ]
     assert_rows(diagnostic_report(regression, order=4), expected, rel=1e-6)
 
 
@@ -87,7 +93,9 @@ def test_a_level_seen_once_makes_prewhitening_degenerate(spark, rows):
 
 def test_prediction_needs_a_known_group_and_level(spark, table, fits):
     new = [(None, 1e4, 0.0, 10, 0.0), (None, 1e4, 0.0, 11, 0.0), ("new", 1e4, 0.0, 10, 0.0), ("hot", None, 0.0, 2, 0.0)]
-    scored = Regression.fit(table, "y", TERMS, ["g"]).predict(frame(spark, new, "g string, a double, b double, kind int, y double"))
+    scored = Regression.fit(table, "y", TERMS, ["g"]).predict(
+        frame(spark, new, "g string, a double, b double, kind int, y double")
+    )
     fitted = [fits[None].beta @ [1, 1e4, 0, 1, 0], None, None, None]
     assert_rows(scored.select("g", "kind", "fitted"), [(row[0], row[3], value) for row, value in zip(new, fitted)])
 
@@ -124,7 +132,9 @@ def test_normality_p_values_are_calibrated_and_detect_skew(spark):
     rng = np.random.default_rng(2)
     samples = [(f"normal {n}", copy, rng.normal(size=n)) for n in (3, 5, 9, 40) for copy in range(300)]
     samples += [("skewed", 0, rng.exponential(size=300)), ("outlier", 0, np.append(rng.normal(size=5000), 1e9))]
-    table = pd.concat(pd.DataFrame({"kind": kind, "copy": copy, "x": x, "i": range(len(x))}) for kind, copy, x in samples)
+    table = pd.concat(
+        pd.DataFrame({"kind": kind, "copy": copy, "x": x, "i": range(len(x))}) for kind, copy, x in samples
+    )
     tests = normality_tests(from_pandas(spark, table), "x", "i", ["kind", "copy"]).toArrow().to_pandas()
     for (kind, test), group in tests.groupby(["kind", "test"]):
         if not kind.startswith("normal"):

@@ -20,17 +20,19 @@ def holds(ring, x, y) -> bool:
     return crossings % 2 == 1
 
 
-@pytest.mark.parametrize("broadcast_edges", [0, 10**6])
-def test_random_polygons_of_any_size_hold_exactly_their_lattice_points(spark, broadcast_edges):
+@pytest.mark.parametrize("broadcast_entries", [0, 10**6])
+def test_random_polygons_of_any_size_hold_exactly_their_lattice_points(spark, broadcast_entries):
     rng = random.Random(3)
     rings = [
         [(rng.randint(-reach, reach), rng.randint(-reach, reach)) for _ in range(rng.randint(3, 12))]
         for reach in [1, 3, 10, 20, 500] * 6
     ]
     points = list(itertools.product(range(-21, 22), repeat=2))
-    index = PolygonIndex(frame(spark, enumerate(rings), POLYGONS), broadcast_edges)
+    index = PolygonIndex(frame(spark, enumerate(rings), POLYGONS), broadcast_entries)
     located = index.locate(frame(spark, [*points, (0, 0), (None, 1), (1, None)], "x double, y double"), "x", "y")
-    expected = [(float(x), float(y), i) for i, ring in enumerate(rings) for x, y in [*points, (0, 0)] if holds(ring, x, y)]
+    expected = [
+        (float(x), float(y), i) for i, ring in enumerate(rings) for x, y in [*points, (0, 0)] if holds(ring, x, y)
+    ]
     assert_rows(located, expected)
 
 

@@ -27,7 +27,9 @@ def numbers(spark, *values):
 
 def test_selectors_keep_their_order_and_drop_repeats(spark):
     table = frame(spark, [], "a int, `b.c` string, ab int, d double")
-    assert columns.select_columns(table, "d", columns.span(3, "a"), columns.everything()).columns == ["d", "ab", "b.c", "a"]
+    assert columns.select_columns(
+        table, "d", columns.span(3, "a"), columns.everything()
+    ).columns == ["d", "ab", "b.c", "a"]
     assert columns.drop_columns(table, columns.containing("."), 4).columns == ["a", "ab"]
     for unknown in ("z", 0, 5, columns.span("a", "z")):
         with pytest.raises(columns.UnknownColumnError):
@@ -42,7 +44,9 @@ def test_renaming_refuses_clashes_and_names_empty_headers():
 
 def test_casting_by_type_turns_bad_values_into_null(spark):
     table = frame(spark, [("1.5", "x", 3)], "a string, b string, c int")
-    assert_rows(columns.cast_columns(table, {columns.of_type(T.StringType): "double", "c": "string"}), [(1.5, None, "3")])
+    assert_rows(
+        columns.cast_columns(table, {columns.of_type(T.StringType): "double", "c": "string"}), [(1.5, None, "3")]
+    )
 
 
 def test_recipe_codes_listed_levels_in_order_and_numbers_by_value(spark):
@@ -122,7 +126,9 @@ def test_profiles_of_an_empty_table_still_list_its_columns(spark):
 
 def test_merging_series_fills_only_absent_dates(spark):
     def series(name, points):
-        return frame(spark, [(1, datetime.date(2020, 1, day), value) for day, value in points], f"k int, day date, {name} double")
+        return frame(
+            spark, [(1, datetime.date(2020, 1, day), value) for day, value in points], f"k int, day date, {name} double"
+        )
 
     merged = Timeline(["k"], "day").merge(series("x", [(1, 1), (2, None)]), series("y", [(2, 2), (3, 2)]), fill=0)
     assert_rows(merged.select(F.dayofmonth("day"), F.expr("x + y")), [(1, 1.0), (2, None), (3, 2.0)])

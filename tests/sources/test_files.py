@@ -34,10 +34,22 @@ def test_tables_read_the_same_from_text_files(spark, sample_dir, tmp_path, name)
 
 def test_loading_sets_aside_what_it_cannot_read(spark, tmp_path):
     # The records are made up, and the last four are deliberately corrupted.
-    lines = ["ID;NAME;SCORE;DAY", '1;"Peña; ""x""";1,5;1/2/69', '2;"";NA;NA', "3;a;1.5;2/30/01", "x;b;2;1/1/01", "5;c", "6;d;1;NA;e"]
+    lines = [
+        "ID;NAME;SCORE;DAY",
+        '1;"Peña; ""x""";1,5;1/2/69',
+        '2;"";NA;NA',
+        "3;a;1.5;2/30/01",
+        "x;b;2;1/1/01",
+        "5;c",
+        "6;d;1;NA;e",
+    ]
     (tmp_path / "in.csv").write_bytes("\n".join(lines).encode("latin-1"))
-    dialect, output = Dialect(";", ",", encoding="ISO-8859-1", multiline=True, short_years_from=1969), str(tmp_path / "out")
-    rows = load_delimited(spark, str(tmp_path / "in.csv"), "id int, name string, score double, day date", dialect, output, True)
+    dialect, output = Dialect(
+        ";", ",", encoding="ISO-8859-1", multiline=True, short_years_from=1969
+    ), str(tmp_path / "out")
+    rows = load_delimited(
+        spark, str(tmp_path / "in.csv"), "id int, name string, score double, day date", dialect, output, True
+    )
     assert_rows(
         rows,
         [
@@ -51,7 +63,10 @@ def test_loading_sets_aside_what_it_cannot_read(spark, tmp_path):
     assert_rows(store.read("malformed"), [("in.csv", line) for line in lines[-2:]])
     assert_rows(store.read("unconverted").drop("file"), [("score", "1.5"), ("day", "2/30/01"), ("id", "x")])
     assert_rows(store.read("load_report"), [(4, 2, 3)])
-    assert_rows(store.read("type_conflicts"), [("id", "string", "int"), ("score", "string", "double"), ("day", "string", "date")])
+    assert_rows(
+        store.read("type_conflicts"),
+        [("id", "string", "int"), ("score", "string", "double"), ("day", "string", "date")],
+    )
 
 
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
@@ -61,7 +76,9 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path):
 
 
 def test_inference_picks_the_narrowest_type(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("a;b;c;d;e;f;g\n1;1;2020-01-02;2020-01-02 03:04:05;TRUE;y;NA\nNA;2,5;NA;NA;false;n;NA\n")
+    (tmp_path / "in.csv").write_text(
+        "a;b;c;d;e;f;g\n1;1;2020-01-02;2020-01-02 03:04:05;TRUE;y;NA\nNA;2,5;NA;NA;false;n;NA\n"
+    )
     types = [field.dataType.simpleString() for field in infer_schema(spark, str(tmp_path), Dialect(";", ","))]
     assert types == ["bigint", "double", "date", "timestamp_ntz", "boolean", "string", "void"]
 
@@ -80,13 +97,21 @@ def write_workbook(path, rows: str, settings: str = "") -> None:
     """A made-up workbook whose first sheet is stored under the second sheet's usual file name."""
     with zipfile.ZipFile(path, "w") as book:
         sheets = '<sheet name="data" r:id="b"/><sheet name="notes" r:id="a"/>'
-        book.writestr("xl/workbook.xml", f'<workbook xmlns="m" xmlns:r="r">{settings}<sheets>{sheets}</sheets></workbook>')
-        links = '<Relationship Id="a" Target="worksheets/sheet1.xml"/><Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/>'
+        book.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="m" xmlns:r="r">{settings}<sheets>{sheets}</sheets></workbook>'
+        )
+        links = '<Relationship Id="a" Target="worksheets/sheet1.xml"/>'
+        links += '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/>'
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        book.writestr("xl/sharedStrings.xml", '<sst xmlns="m"><si><t>title</t></si><si><r><t>ri</t></r><r><t>ch</t></r></si></sst>')
+        book.writestr(
+            "xl/sharedStrings.xml",
+            '<sst xmlns="m"><si><t>title</t></si><si><r><t>ri</t></r><r><t>ch</t></r></si></sst>',
+        )
         for number, content in enumerate(['<row><c r="C2"><v>99</v></c></row>', rows], 1):
             data = f'<row><c t="s"><v>0</v></c></row>{content}'
-            book.writestr(f"xl/worksheets/sheet{number}.xml", f'<worksheet xmlns="m"><sheetData>{data}</sheetData></worksheet>')
+            book.writestr(
+                f"xl/worksheets/sheet{number}.xml", f'<worksheet xmlns="m"><sheetData>{data}</sheetData></worksheet>'
+            )
 
 
 def test_workbooks_load_by_cell_position_and_damaged_ones_are_listed(spark, tmp_path):
@@ -116,6 +141,8 @@ def test_a_feature_collection_file_gives_the_same_vertices_as_the_table(spark, s
     rings = outer_rings(read_features(spark, sample_dir, "neighborhoods"))
     features = load(sample_dir, "neighborhoods").set_index("feature_id").feature
     usable = [json.loads(features[row.feature_id]) for row in rings.select("feature_id").distinct().collect()]
-    (tmp_path / "neighborhoods.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": usable}, indent=1))
+    (tmp_path / "neighborhoods.geojson").write_text(
+        json.dumps({"type": "FeatureCollection", "features": usable}, indent=1)
+    )
     from_file = outer_rings(read_features(spark, str(tmp_path), "neighborhoods"))
     assert_rows(vertices(from_file).drop("feature_id"), vertices(rings).drop("feature_id"), rel=0, abs_tol=0)

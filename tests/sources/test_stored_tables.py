@@ -60,6 +60,13 @@ def test_a_mart_appends_by_name_and_reports_each_broken_rule(spark, tmp_path):
     assert mart.recreate().table("fact").count() == 0
 
 
+def test_a_mart_never_drops_a_managed_table(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="would delete"):
+        Mart(spark, "default", [TableSpec("precious", "id long", "id")], str(tmp_path)).recreate()
+    assert spark.table("precious").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={SHARED_FOLDER_SETTING: "/shared/"}, sparkContext=cluster)) == "/shared"

@@ -104,7 +104,10 @@ def test_the_running_regression_equals_one_fit_over_all_sales(spark, interrupted
     sales = [{"neighborhood": "a", "grlivarea": x, "saleprice": y} for x, y in zip(area, price)]
     few = [sale | {"neighborhood": "b"} for sale in sales[:2]]
     fits = interrupted(
-        lambda feed, output: houses.price_regression(spark, feed, output), "houses", sales[:2] + few, [*sales[2:], {"id": 1}]
+        lambda feed, output: houses.price_regression(spark, feed, output),
+        "houses",
+        sales[:2] + few,
+        [*sales[2:], {"id": 1}],
     )
     fit = Fit(np.column_stack([np.ones(5), area]), price)
     assert_rows(fits, [("a", 5, *fit.beta, fit.errors()[1], fit.r_squared), ("b", 2, None, None, None, None)])
