@@ -52,11 +52,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         empty = _PairMoments(*np.zeros((4, len(names), len(names))))
         n, mean, squares, products = reduce(_PairMoments.merge, map(_PairMoments.of, batches), empty)
-        figures = [matrix.ravel() for matrix in (n.astype(np.int64), mean, mean.T, squares, squares.T, products)]
-        yield pa.record_batch(
-            [np.repeat(names, len(names)), np.tile(names, len(names)), *figures],
-            ["column_a", "column_b", "n", "a", "b", "aa", "bb", "ab"],
-        )
+        a, b = np.triu_indices(len(names))
+        figures = [matrix[a, b] for matrix in (n.astype(np.int64), mean, mean.T, squares, squares.T, products)]
+        yield pa.record_batch([names[a], names[b], *figures], ["column_a", "column_b", "n", "a", "b", "aa", "bb", "ab"])
 
     numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{i}" for i, name in enumerate(columns)))
     partials = numbers.mapInArrow(
@@ -78,4 +76,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy(*pair)
         .agg(F.sum("n").alias("n"), (F.expr("sum(ab + n * da * db)") / (spread("a") * spread("b"))).alias("r"))
     )
-    return merged.selectExpr(*pair, "n", "IF(abs(r) > 1 OR column_a = column_b, sign(r), r) AS correlation")
+    both_orders = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
+    return merged.selectExpr(
+        f"inline(array_distinct({both_orders}))",
+        "n",
+        "IF(abs(r) > 1 OR column_a = column_b, sign(r), r) AS correlation",
+    )

@@ -11,7 +11,7 @@ from tablestats.operators.joins import attach, with_share
 from tablestats.operators.ordering import descending
 from tablestats.operators.quantiles import Distribution, quantile
 from tablestats.operators.ranking import best_rows
-from tablestats.session import checkpoint, measured
+from tablestats.session import checkpoint, materialize
 
 # Makes the median absolute deviation of normal data estimate its standard deviation.
 MAD_SCALE = 1.4826
@@ -58,7 +58,7 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), trim_percent: in
         min=F.min("value"),
         max=F.max("value"),
     )
-    centred = attach(values.counts, measured(centres), by)
+    centred = attach(values.counts, materialize(centres), by)
     deviations = Distribution(centred, F.expr("abs(value - median)"), by, "frequency")
     mads = deviations.summarize(mad=quantile(0.5) * MAD_SCALE).drop("n")
     moments = centred.groupBy(*centres.columns).agg(
@@ -106,7 +106,7 @@ def dispersion(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
         )
         for k, share in EMPIRICAL_RULE.items()
     ]
-    varying = measured(spreads.where("sd IS NOT NULL"))
+    varying = materialize(spreads.where("sd IS NOT NULL"))
     around = attach(values, varying.select(*by, "mean", "sd"), by).groupBy(*by)
     around = around.agg(F.avg(distance).alias("mean_abs_deviation"), F.array(*coverage).alias("_coverage"))
     measures = attach(varying, around, by).withColumn("variation", F.try_divide("sd", "mean"))

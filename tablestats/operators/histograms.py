@@ -12,7 +12,7 @@ from tablestats.functions import ColumnOrName, as_column
 from tablestats.functions.aggregates import weighted_mean
 from tablestats.operators.joins import attach
 from tablestats.operators.quantiles import Distribution, quantile
-from tablestats.session import measured
+from tablestats.session import materialize
 
 # Values within 1/256 of a bandwidth are merged, and a kernel ends 10 bandwidths from its centre.
 # Together that changes a density by less than 0.02% of its peak.
@@ -38,7 +38,7 @@ def histogram(df: DataFrame, value: ColumnOrName, bins: int | Column, by: Sequen
     ranges = values.groupBy(*by).agg(
         F.count("_value").alias("n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
-    ranges = measured(ranges.where("_low < _high").withColumn("_bins", F.lit(bins).cast("int")))
+    ranges = materialize(ranges.where("_low < _high").withColumn("_bins", F.lit(bins).cast("int")))
     # Multiplying before dividing keeps a whole number that lies on a boundary exactly there.
     bin_number = F.expr("int(least(greatest(ceil((_value - _low) * _bins / (_high - _low)), 1), _bins)) AS bin")
     counts = attach(values, ranges, by).groupBy(*by, bin_number).agg(F.count("_value").alias("_rows"))
@@ -80,7 +80,7 @@ def kernel_density(
     shapes = attach(shapes.where("low < high"), weighted_moments(values.counts, "value", "frequency", by), by)
     bandwidth = F.expr("0.9D * IF(iqr > 0, least(sd, iqr / 1.34D), sd) * pow(n, -0.2D)") * adjust
     step = F.expr("high - low") / (points - 1)
-    grids = measured(shapes.select(*by, "n", "low", step.alias("step"), bandwidth.alias("bandwidth")))
+    grids = materialize(shapes.select(*by, "n", "low", step.alias("step"), bandwidth.alias("bandwidth")))
 
     cell = F.floor(F.expr("(value - low) / bandwidth") * CELLS_PER_BANDWIDTH)
     centre = weighted_mean(F.expr("value - low"), "frequency")

@@ -24,7 +24,7 @@ from tablestats.operators.learning.trees import MAX_BINS, Booster, Cells, Tree,
 from tablestats.operators.quantiles import Distribution, bin_starts
 from tablestats.operators.reshape import expand_grid, stack_columns
 from tablestats.operators.tasks import PARTIALS, map_rows, sum_partials
-from tablestats.session import checkpoint, parallelism
+from tablestats.session import checkpoint, materialize, parallelism
 
 # One task trains on at most this many binned feature values.
 TASK_VALUES = 5_000_000
@@ -137,7 +137,7 @@ class TrainingSet:
     ):
         self.features = list(features)
         folds = F.col(fold) if fold else F.lit(1)
-        rows = df.select(*features, positive.alias("positive"), folds.cast("int").alias("fold")).dropna()
+        rows = materialize(df.select(*features, positive.alias("positive"), folds.cast("int").alias("fold")).dropna())
         values = Distribution(stack_columns(rows, features), "value", ["column_name"])
         found = {row.column_name: row.cuts for row in values.summarize(cuts=bin_starts(MAX_BINS)).collect()}
         self.cuts = {name: found.get(name, []) for name in features}

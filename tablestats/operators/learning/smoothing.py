@@ -15,7 +15,7 @@ from tablestats.operators.joins import attach
 from tablestats.operators.quantiles import Distribution, bin_starts, value_at
 from tablestats.operators.reshape import append_labelled
 from tablestats.operators.tasks import map_rows
-from tablestats.session import checkpoint, measured
+from tablestats.session import checkpoint, materialize
 from tablestats.sources.tables import literal_rows
 
 # With up to this many distinct x values each is a knot, which gives the exact smoothing spline. With more,
@@ -141,7 +141,7 @@ def local_smooth(
     values, grid = checkpoint(_per_x(df, x, y, by)), [*by, "point"]
     ranges = values.groupBy(*by).agg(F.min("_x").alias("_low"), F.max("_x").alias("_high"))
     neighbours = (
-        attach(values, measured(ranges.where("_low < _high")), by)
+        attach(values, materialize(ranges.where("_low < _high")), by)
         .withColumn("point", F.expr(f"explode(sequence(1, {points}))"))
         .withColumn("x", F.expr(f"IF(point = {points}, _high, _low + (point - 1) * (_high - _low) / {points - 1})"))
     )
@@ -150,8 +150,8 @@ def local_smooth(
     fits = distances.summarize(radius=value_at(f"n * {top} DIV {bottom}")).drop("n")
 
     # Forsythe's orthogonal polynomials, one degree per pass. Unlike the normal equations, they stay accurate
-    # when a far outlier holds nearly all of the weight.
-    weight = "IF(abs(_x - x) < radius, _rows * pow(1 - pow(abs(_x - x) / radius, 3), 3), 0)"
+    # when a far outlier holds nearly all of the weight. The margin keeps rows on the radius out despite rounding.
+    weight = "IF(abs(_x - x) < radius * (1 - 1e-12), _rows * pow(1 - pow(abs(_x - x) / radius, 3), 3), 0)"
     linear, quadratic = "({x} - _centre)", "(({x} - _pivot) * ({x} - _centre) - _spread)"
     p1, p2 = linear.format(x="_x"), quadratic.format(x="_x")
     passes = [
@@ -164,7 +164,7 @@ def local_smooth(
         {"_bend": (f"{p2} * (_mean - _level - _slope * {p1})", f"{p2} * {p2}")},
     ]
     for ratios in passes:
-        known = measured(fits.drop("x", "_support"))
+        known = materialize(fits.drop("x", "_support"))
         weighted = attach(neighbours, known, grid).withColumn("_w", F.expr(weight)).groupBy(*known.columns, "x")
         fits = weighted.agg(
             F.expr("count_if(_w > 0) AS _support"),

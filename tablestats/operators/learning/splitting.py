@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablestats.operators.joins import attach
 from tablestats.operators.ordering import numbered
-from tablestats.session import measured, parallelism
+from tablestats.session import materialize, parallelism
 
 BUCKETS_PER_TASK = 16
 
@@ -51,7 +51,7 @@ def stratified_split(df: DataFrame, label: str, row_id: str, share: float, seed:
         .select(label, "class_rows", "class_train_rows", ticket.alias("_last"))
     )
     split = F.when(ticket <= F.col("_last"), "train").otherwise("test").alias("split")
-    return attach(rows, measured(cutoffs), [label]).select(*df.columns, split, "class_rows", "class_train_rows")
+    return attach(rows, materialize(cutoffs), [label]).select(*df.columns, split, "class_rows", "class_train_rows")
 
 
 def stratified_folds(df: DataFrame, label: str, row_id: str, folds: int, seed: int = 1) -> DataFrame:

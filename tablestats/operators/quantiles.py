@@ -14,7 +14,7 @@ from tablestats.functions.aggregates import total_where
 from tablestats.operators.cleaning import exclude_rows
 from tablestats.operators.joins import attach
 from tablestats.operators.ordering import Ordering, group_sum, running_sum
-from tablestats.session import checkpoint, measured
+from tablestats.session import checkpoint, materialize
 
 TUKEY_REACH = 1.5
 _HINGE_DEPTH = "((n + 3) DIV 2) / 2"
@@ -90,7 +90,7 @@ class Distribution:
 
 def remove_outliers(df: DataFrame, value: str, by: Sequence[str] = (), reach: float = TUKEY_REACH) -> DataFrame:
     """Drop the rows beyond their group's box plot fences. Rows without a value stay."""
-    fences = measured(Distribution(df, value, by).fences(reach).select(*by, "lower_fence", "upper_fence"))
+    fences = materialize(Distribution(df, value, by).fences(reach).select(*by, "lower_fence", "upper_fence"))
     outside = ~as_column(value).between(F.col("lower_fence"), F.col("upper_fence"))
     return exclude_rows(attach(df, fences, by, "left"), outside).drop("lower_fence", "upper_fence")
 

@@ -18,7 +18,9 @@ from tablestats.operators.regression.design import Design
 from tablestats.operators.regression.model import STATE, Regression, solve
 from tablestats.operators.regression.solution import Solution
 from tablestats.operators.tasks import PARTIALS, map_rows, sum_partials
-from tablestats.session import checkpoint
+from tablestats.session import checkpoint, parallelism
+
+SALTS_PER_TASK = 8
 
 Sums = Sequence[np.ndarray]
 """What a block contributes to a statistic. Once added up, each array arrives flattened."""
@@ -87,15 +89,26 @@ class Blocks:
 
         Its rows come back beside the model's `keep` columns, by default the labels.
         """
-        layout, size, by = regression.design.layout, self.size, regression.design.by
+        layout, size = regression.design.layout, self.size
 
         def on_block(number, rows, moments, terms, covariance, *used) -> Iterable[tuple]:
             fit = solve(layout, moments, terms, covariance)
             return compute(Block(fit, number, size, rows), *used) if fit.regular or not regular_only else ()
 
-        models = regression.table.groupBy(*by).agg(F.collect_list(F.struct(*regression.table.columns)).alias("_models"))
-        pairs = attach(self.table, models, by).select("_block", "_rows", F.inline("_models"))
-        return map_rows(pairs, on_block, ["_block", "_rows", *STATE, *using], schema, keep or regression.labels)
+        inputs = ["_block", "_rows", *STATE, *using]
+        return map_rows(self._with_models(regression), on_block, inputs, schema, keep or regression.labels)
+
+    def _with_models(self, regression: Regression) -> DataFrame:
+        """Each block once per model of its group. A long group's key is salted, so its blocks stay spread out."""
+        blocks, keys = self.table, regression.design.by
+        entries = F.collect_list(F.struct(*regression.table.columns)).alias("_models")
+        models = regression.table.groupBy(*keys).agg(entries, F.max("n").alias("_n"))
+        if keys and self.most > 1:
+            salts, keys = SALTS_PER_TASK * parallelism(blocks.sparkSession), [*keys, "_salt"]
+            blocks = blocks.withColumn("_salt", F.col("_block") % salts)
+            last_salt = f"least((_n - 1) DIV {self.size}, {salts - 1})"
+            models = models.withColumn("_salt", F.expr(f"explode(sequence(0, {last_salt}))"))
+        return attach(blocks, models, keys).select("_block", "_rows", F.inline("_models"))
 
     def aggregate(
         self,

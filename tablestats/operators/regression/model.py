@@ -15,7 +15,7 @@ from tablestats.operators.regression.design import Design, Term
 from tablestats.operators.regression.moments import Layout, Moments
 from tablestats.operators.regression.solution import Solution
 from tablestats.operators.tasks import map_rows
-from tablestats.session import checkpoint, measured
+from tablestats.session import checkpoint, materialize
 from tablestats.sources.tables import literal_rows
 
 STATE = ["_moments", "_terms", "_covariance"]
@@ -176,7 +176,7 @@ class Regression:
 
         by, parts = self.design.by, ["_intercept", "_slopes", "_effects"]
         schema = "_intercept double, _slopes array<double>, _effects array<map<string, double>>"
-        weights = measured(self.tabulate(report, schema, regular_only).select(*by, *parts))
+        weights = materialize(self.tabulate(report, schema, regular_only).select(*by, *parts))
         fitted = F.col("_intercept")
         for index, term in enumerate(self.design.terms):
             weight = F.col("_effects" if term.categorical else "_slopes")[index]

@@ -1,5 +1,7 @@
 """From raw trip records to typed ones, and an audit of what is wrong with them."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tablestats.sources.store import Store
 from tablestats.sources.tables import read_table
 
 # Trip times are recorded at this fixed offset, without daylight saving.
-TRIP_ZONE = "-05:00"
+UTC_OFFSET = datetime.timedelta(hours=-5)
 
 # Riders' ages are counted as of this year.
 AGE_YEAR = 2014
@@ -43,7 +45,7 @@ def trips_clean_load(spark: SparkSession, data_dir: str, output: str | None = No
     Also stores the rows with an unreadable date, and how many rows were read, removed and written.
     """
     raw, times = read_table(spark, data_dir, "trips"), {"start_date": "start_at", "end_date": "end_at"}
-    timed = without_negative_durations(raw).withColumns({at: instant(text, TRIP_ZONE) for text, at in times.items()})
+    timed = without_negative_durations(raw).withColumns({at: instant(text, UTC_OFFSET) for text, at in times.items()})
     kept = ["seq_id", "duration", "start_at", "strt_statn", "end_at", "end_statn", "subsc_type", "zip_code"]
     # A date's text stays in the stored row only if it could not be read, so nothing is parsed twice.
     unread = [F.when(F.col(at).isNull(), F.col(text)).alias(text) for text, at in times.items()]

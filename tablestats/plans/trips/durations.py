@@ -10,7 +10,7 @@ from tablestats.operators.quantiles import Distribution, approximate_quantiles,
 from tablestats.operators.ranking import Positions, slice_rows
 from tablestats.operators.reshape import append_labelled, stack_columns, with_overall
 from tablestats.plans import job
-from tablestats.plans.trips.cleaning import TRIP_ZONE, valid_trips
+from tablestats.plans.trips.cleaning import UTC_OFFSET, valid_trips
 from tablestats.sources.tables import read_table
 
 
@@ -52,7 +52,7 @@ def trips_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def trip_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width histograms of duration, and of start and end times in seconds since 1970."""
-    times = {name: F.unix_seconds(instant(name, TRIP_ZONE)) for name in ("start_date", "end_date")}
+    times = {name: F.unix_seconds(instant(name, UTC_OFFSET)) for name in ("start_date", "end_date")}
     values = stack_columns(valid_trips(spark, data_dir).withColumns(times), ["duration", *times], label="variable")
     return histogram(values, "value", bins, ["variable"]).drop("n").withColumnRenamed("frequency", "trips")
 

@@ -11,7 +11,7 @@ from tablestats.operators.learning.metrics import binary_metrics
 from tablestats.operators.reshape import with_overall, with_required_rows
 from tablestats.plans import job
 from tablestats.plans.trips.cleaning import routed_trips
-from tablestats.session import checkpoint
+from tablestats.session import materialize
 from tablestats.sources.store import Store
 from tablestats.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def rider_type_boosting(
         "round_trip": indicator(F.col("strt_statn") == F.col("end_statn")),
     }
     described = trips.withColumn("clock", wall_clock("start_date")).withColumns(features)
-    rows = checkpoint(described.select("seq_id", "subsc_type", *features)).dropna()
+    rows = materialize(described.select("seq_id", "subsc_type", *features)).dropna()
     rows = splitting.stratified_split(rows, "subsc_type", "seq_id", TRAINING_SHARE, seed)
 
     casual = F.col("subsc_type") == CASUAL

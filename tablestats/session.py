@@ -54,12 +54,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def measured(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that Spark knows the true size when it plans a join.
+def materialize(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that Spark can prune its columns and knows its true size.
 
-    A summary that turns out small is then broadcast, and the large side is never shuffled.
+    A summary that turns out small is then broadcast, and the large side of its join is never shuffled.
     """
-    folder = fresh_folder(df.sparkSession, "summary")
+    folder = fresh_folder(df.sparkSession, "intermediate")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tablestats.functions import as_column
 from tablestats.functions.dates import short_year_date
-from tablestats.session import measured
+from tablestats.session import materialize
 from tablestats.sources.store import marked_writer
 
 _MALFORMED = "_malformed"
@@ -86,7 +86,7 @@ def ingest_delimited(spark: SparkSession, path: str, schema: str, dialect: Diale
     values = [_converted(field, dialect).alias(field.name) for field in fields]
     converted = text.select("*", F.struct(*values).alias("_row"), F.col("_metadata.file_name").alias("_file"))
     failed = [F.when(F.col("_row")[name].isNull(), as_column(name)).alias(name) for name in fields.names]
-    parsed = measured(converted.select("_file", _MALFORMED, "_row", F.struct(*failed).alias("_failed")))
+    parsed = materialize(converted.select("_file", _MALFORMED, "_row", F.struct(*failed).alias("_failed")))
     records = parsed.where(F.col(_MALFORMED).isNull())
     failures = records.selectExpr("_file", "_failed.*").dropna(thresh=2).unpivot("_file", None, "column_name", "text")
     return Ingested(

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tablestats.functions import quoted
 from tablestats.operators.constraints import ForeignKey, NotNull, Rule, Unique, violations
@@ -74,7 +74,11 @@ class Mart:
     def validate(self) -> None:
         """Raise `ConstraintError` if a primary key, a required column or a foreign key is broken."""
         stored = {table.name: self.table(table.name) for table in self.tables}
-        rules = [rule for table in self.tables for rule in table.rules()]
-        broken = violations(stored, rules).groupBy("rule").count().collect()
+
+        def count_violations(table: TableSpec) -> list[Row]:
+            return violations(stored, table.rules()).groupBy("rule").count().collect()
+
+        counts = concurrently(self.spark, [partial(count_violations, table) for table in self.tables])
+        broken = [row for rows in counts for row in rows]
         if broken:
             raise ConstraintError(f"mart {self.name} breaks its rules: {dict(sorted(broken))}")

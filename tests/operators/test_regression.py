@@ -1,10 +1,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from tablestats.operators import tasks
 from tablestats.operators.autocorrelation import autocorrelations
 from tablestats.operators.normality import normality_tests
+from tablestats.operators.regression.blocks import Blocks
 from tablestats.operators.regression.design import category
 from tablestats.operators.regression.diagnostics import diagnostic_report
 from tablestats.operators.regression.hypotheses import Restriction, linear_hypotheses, nested_f_tests
@@ -13,7 +15,7 @@ from tablestats.operators.regression.robust import AUTOMATIC, FixedLag, NeweyWes
 from tablestats.operators.regression.selection import all_subsets, stepwise
 from tests import brute_force
 from tests.brute_force import Fit, design
-from tests.helpers import assert_rows, frame, from_pandas
+from tests.helpers import assert_rows, frame, from_pandas, settings
 
 TERMS = ["a", "b", category("kind")]
 
@@ -66,6 +68,17 @@ def test_unordered_groups_of_copies_are_spread_too(spark, rows, fits, tiny_range
     assert full.predicted_r_squared == pytest.approx(1 - press / (40 * fits["short"].tss), rel=1e-9)
 
 
+def test_the_blocks_of_a_hot_group_run_in_many_tasks(spark, regression):
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, shuffled):
+        blocks = Blocks.of(regression.design, look_back=3)
+        seen = blocks.map(
+            regression, lambda block: [(TaskContext.get().partitionId(), len(block.index))], "task int, rows int"
+        )
+        hot = seen.where("g = 'hot'").collect()
+    assert len(hot) == 28 and max(row.rows for row in hot) == 25 + 3 and len({row.task for row in hot}) >= 6
+
+
 def test_robust_covariances_sum_over_lags_longer_than_a_block(regression, fits):
     estimators, expected = brute_force.AUTOMATIC | {"fixed_lag": lambda fit: brute_force.fixed_lag(fit, 9)}, []
     for g, fit in fits.items():

@@ -80,7 +80,7 @@ def test_instants_ignore_the_sessions_daylight_saving(spark):
     skipped_hour = ["3/11/2012 02:30:00"]
     assert values(spark, skipped_hour, "string", dates.wall_clock("x")) == [datetime.datetime(2012, 3, 11, 2, 30)]
     moment = datetime.datetime(2012, 3, 11, 7, 30, tzinfo=datetime.UTC)
-    assert values(spark, skipped_hour, "string", dates.instant("x", "-05:00")) == [moment]
+    assert values(spark, skipped_hour, "string", dates.instant("x", datetime.timedelta(hours=-5))) == [moment]
 
 
 @pytest.mark.parametrize(
