@@ -35,7 +35,7 @@ def wall_clock(text: ColumnOrName) -> Column:
 
 def instant(text: ColumnOrName, utc_offset: datetime.timedelta) -> Column:
     """Read `M/d/yyyy HH:mm:ss` as the instant it names at a fixed offset from UTC."""
-    seconds = F.timestamp_diff("second", F.expr("TIMESTAMP_NTZ '1970-01-01'"), wall_clock(text))
+    seconds = (wall_clock(text) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
     return F.timestamp_seconds(seconds - int(utc_offset.total_seconds()))
 
 

@@ -25,7 +25,7 @@ def _column_list(df: DataFrame) -> DataFrame:
 
 
 def _value_counts(df: DataFrame) -> DataFrame:
-    """The `rows` of each `value`, as text, in each column. Every column has a null value, if need be with 0 rows.
+    """The `rows` of each `value`, as text, in each column. An extra null with 0 rows keeps every column present.
 
     Columns of one type are counted together, so only distinct values are ever converted to text.
     """

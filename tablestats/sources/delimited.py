@@ -103,7 +103,7 @@ def read_header(spark: SparkSession, path: str, dialect: Dialect = Dialect()) ->
 
 
 def infer_schema(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> T.StructType:
-    """Give each column the narrowest type whose form all of its values have; void if it has none."""
+    """Give each column the narrowest type that all of its values convert to; void if it has none."""
     mark, iso_date = re.escape(dialect.decimal_mark), r"\d{4}-\d\d-\d\d"
     forms = {
         T.LongType(): r"[+-]?\d{1,18}",
@@ -114,8 +114,14 @@ def infer_schema(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -
     }
     text = _reader(spark, dialect).csv(path)
     cells = text.select(F.posexplode(F.array(*map(as_column, text.columns)))).where("col IS NOT NULL")
-    fits = [F.when(F.bool_and(F.col("col").rlike(rf"\A{form}\z")), index) for index, form in enumerate(forms.values())]
-    found = dict(cells.groupBy("pos").agg(F.coalesce(*fits, F.lit(len(forms)))).collect())
+
+    def fits(kind: T.DataType) -> Column:
+        # Checking the form first spares Spark an exception for every value that fails to convert.
+        converts = _converted(T.StructField("col", kind), dialect).isNotNull()
+        return F.bool_and(F.when(F.col("col").rlike(rf"\A{forms[kind]}\z"), converts).otherwise(False))
+
+    narrowest = F.coalesce(*(F.when(fits(kind), index) for index, kind in enumerate(forms)), F.lit(len(forms)))
+    found = dict(cells.groupBy("pos").agg(narrowest).collect())
     types = [*forms, T.StringType(), T.NullType()]
     return T.StructType([T.StructField(name, types[found.get(at, -1)]) for at, name in enumerate(text.columns)])
 
@@ -141,7 +147,8 @@ def schema_conflicts(inferred: T.StructType, declared: str) -> list[tuple[str, s
 def write_delimited(df: DataFrame, path: str, dialect: Dialect = Dialect()) -> None:
     """Write one file per partition into a new folder, in a form that `read_delimited` reads back.
 
-    A character that the encoding lacks is written as `?`.
+    A character that the encoding lacks is written as `?`, and Spark's parser drops a NUL character
+    beside a quote or a line break.
     """
 
     def as_text(field: T.StructField) -> Column:
@@ -155,4 +162,4 @@ def write_delimited(df: DataFrame, path: str, dialect: Dialect = Dialect()) -> N
     text = df.select(*(as_text(field).alias(field.name) for field in df.schema))
     micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     formats = {"timestampNTZFormat": micros, "timestampFormat": f"{micros}XXX"}
-    marked_writer(text).options(**dialect.options(), **formats).csv(path)
+    marked_writer(text).options(**dialect.options(), **formats, quoteAll=dialect.multiline).csv(path)

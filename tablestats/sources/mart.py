@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tablestats.functions import quoted
 from tablestats.operators.constraints import ForeignKey, NotNull, Rule, Unique, violations
 from tablestats.session import concurrently
-from tablestats.sources.store import Store
+from tablestats.sources.store import Store, make_folder
 
 
 class ConstraintError(ValueError):
@@ -58,6 +58,7 @@ class Mart:
                 if catalog.getTable(name).tableType != "EXTERNAL":
                     raise ValueError(f"{name} is no table of an earlier run, and dropping it would delete its files")
                 self.spark.sql(f"DROP TABLE {name}")
+            make_folder(self.spark, folder)
             self.spark.sql(f"CREATE TABLE {name} ({table.columns}) USING parquet LOCATION {{at}}", at=folder)
         return self
 

@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, located = _hadoop_path(spark, folder)
+    file_system.mkdirs(located)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder on any file system that Spark reads; none if it doesn't exist."""
     file_system, located = _hadoop_path(spark, folder)
@@ -43,7 +48,9 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or fresh_folder(spark, "results")
+        file_system, located = _hadoop_path(spark, folder or fresh_folder(spark, "results"))
+        # The catalog would take a relative path to start at the warehouse.
+        self.folder = file_system.makeQualified(located).toString()
 
     def _versions(self, name: str) -> list[str]:
         table = f"{self.folder}/{name}"

@@ -64,7 +64,7 @@ def test_unordered_groups_of_copies_are_spread_too(spark, rows, fits, tiny_range
         regression.coefficients().select("term", "estimate"), zip(fits["short"].names, fits["short"].beta), rel=1e-6
     )
     press = 40 * np.sum((fits["short"].e / (1 - fits["short"].leverage / 40)) ** 2)
-    full = all_subsets(regression, predictive=True).where("size(terms) = 3").first()
+    full = all_subsets(regression, predictive=True).where("bit_count(members) = 3").first()
     assert full.predicted_r_squared == pytest.approx(1 - press / (40 * fits["short"].tss), rel=1e-9)
 
 

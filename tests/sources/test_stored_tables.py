@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -23,7 +24,7 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path):
         store.replace("t", failing(spark))
     assert store.read("t").count() == 2
     store.replace("t", spark.range(0))
-    assert store.read("t").count() == 0 and f"{tmp_path}/t/v000001" in store.superseded("t")
+    assert store.read("t").count() == 0 and f"file:{tmp_path}/t/v000001" in store.superseded("t")
 
 
 def test_merges_apply_once_and_rewrite_only_touched_partitions(spark, tmp_path):
@@ -60,6 +61,13 @@ def test_a_mart_appends_by_name_and_reports_each_broken_rule(spark, tmp_path):
     assert mart.recreate().table("fact").count() == 0
 
 
+def test_a_mart_in_a_relative_folder_keeps_its_files_there(spark, tmp_path):
+    folder = tmp_path / "it's a mart"
+    mart = Mart(spark, "relative", [TableSpec("dim", "id long", "id")], os.path.relpath(folder)).recreate()
+    mart.append(dim=spark.range(3))
+    assert Store(spark, str(folder)).read("dim").count() == 3
+
+
 def test_a_mart_never_drops_a_managed_table(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="would delete"):
