@@ -1,13 +1,25 @@
-"""Run a job from the command line."""
+"""Run a job, keep a streamed table current, or load delivered files."""
 
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from tablestats.plans import all_jobs
+from tablestats.plans.ingest.files import load_delimited, load_workbooks
 from tablestats.session import build_session
+from tablestats.sources.delimited import Dialect
+from tablestats.sources.geojson import read_features
 from tablestats.sources.store import Store
+from tablestats.sources.tables import SCHEMAS, read_table
+from tablestats.streaming import crimes, houses, payments, quotes, trips
+from tablestats.streaming.feed import Feed
+
+
+class UsageError(ValueError):
+    """The arguments parse, but don't fit the command."""
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -20,34 +32,91 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def _parameters(arguments: argparse.Namespace, target: Callable) -> dict:
+    """The `--set` values, checked against the target's optional parameters."""
+    declared = inspect.signature(target).parameters.values()
+    known = [each.name for each in declared if each.default is not each.empty and each.name != "output"]
+    if any(name not in known for name, _ in arguments.set):
+        raise UsageError(f"--set takes these names here: {', '.join(known) or 'none'}")
+    return dict(arguments.set)
+
+
+def _run(arguments: argparse.Namespace) -> DataFrame:
+    """Run one job, and store its result as the table `result` beside the job's own."""
+    job = all_jobs().get(arguments.job)
+    if job is None:
+        raise UsageError(f"there is no job {arguments.job}; see 'tablestats list'")
+    parameters = _parameters(arguments, job)
+    if "output" in inspect.signature(job).parameters:
+        parameters["output"] = arguments.output
+    spark = build_session()
+    return Store(spark, arguments.output).replace("result", job(spark, arguments.input, **parameters))
+
+
+def _stream(arguments: argparse.Namespace) -> DataFrame:
+    """Merge the files that have arrived for one input table into its stored result."""
+    if arguments.table in ("payments", "crimes") and not arguments.input:
+        raise UsageError(f"the {arguments.table} stream looks rows up in other tables, so it needs --input")
+    feed, output = Feed(arguments.feed, **_parameters(arguments, Feed)), arguments.output
+    spark = build_session()
+    match arguments.table:
+        case "payments":
+            return payments.payment_facts(feed, read_table(spark, arguments.input, "rentals"), output)
+        case "crimes":
+            return crimes.crime_polygon_counts(feed, read_features(spark, arguments.input, "neighborhoods"), output)
+        case "trips":
+            return trips.station_hourly_demand(spark, feed, output)
+        case "quotes":
+            return quotes.latest_quotes(spark, feed, output)
+    return houses.price_regression(spark, feed, output)
+
+
+def _load(arguments: argparse.Namespace) -> DataFrame:
+    """Load delimited text or workbooks into the typed table `rows`, setting aside what cannot be read."""
+    schema = SCHEMAS.get(arguments.schema, arguments.schema)
+    if arguments.format == "workbooks":
+        options = _parameters(arguments, load_workbooks)
+        return load_workbooks(build_session(), arguments.files, schema, arguments.output, **options)
+    dialect = Dialect(**_parameters(arguments, Dialect))
+    return load_delimited(build_session(), arguments.files, schema, dialect, arguments.output)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablestats", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run one job and store its result as the table OUTPUT/result")
+    commands.add_parser("list", help="List the jobs.")
+
+    def command(name: str, action: Callable, settable: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        added.add_argument("--output", required=True, help="folder for the stored tables")
+        added.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help=settable)
+        added.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
+        return added
+
+    run = command("run", _run, "a parameter of the job")
     run.add_argument("job", help="a name from the list")
     run.add_argument("--input", required=True, help="folder of the input tables")
-    run.add_argument("--output", required=True, help="folder for the job's tables")
-    run.add_argument(
-        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job parameter"
-    )
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
-    arguments = parser.parse_args(argv)
 
+    stream = command("stream", _stream, "files_per_batch, or an interval at which to keep polling")
+    stream.add_argument("table", choices=["payments", "trips", "crimes", "quotes", "houses"])
+    stream.add_argument("--feed", required=True, help="folder in which the table's Parquet files arrive")
+    stream.add_argument("--input", help="folder of the static input tables")
+
+    load = command("load", _load, "a field of the text's dialect, or the workbooks' sheet")
+    load.add_argument("format", choices=["text", "workbooks"])
+    load.add_argument("--files", required=True, help="a file, folder or glob pattern")
+    load.add_argument("--schema", required=True, help="column names and types, or the name of an input table")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
         return
-    if arguments.job not in jobs:
-        run.error(f"there is no job {arguments.job}; see 'tablestats list'")
-    job, parameters = jobs[arguments.job], dict(arguments.set)
-    accepted = list(inspect.signature(job).parameters)[2:]
-    options = [name for name in accepted if name != "output"]
-    if not parameters.keys() <= set(options):
-        run.error(f"the parameters of {arguments.job} are: {', '.join(options) or 'none'}")
-    if "output" in accepted:
-        parameters["output"] = arguments.output
-    spark = build_session()
-    result = Store(spark, arguments.output).replace("result", job(spark, arguments.input, **parameters))
-    result.show(arguments.show)
+    try:
+        arguments.action(arguments).show(arguments.show)
+    except UsageError as error:
+        parser.error(str(error))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablestats.functions.significance import vectorized
+from tablestats.operators.columns import cast_columns
 from tablestats.operators.histograms import with_intervals
 from tablestats.operators.learning.metrics import binary_metrics
 from tablestats.operators.learning.trees import MAX_BINS, Booster, Cells, Tree, descend
@@ -26,8 +27,8 @@ from tablestats.operators.reshape import expand_grid, stack_columns
 from tablestats.operators.tasks import PARTIALS, map_rows, sum_partials
 from tablestats.session import checkpoint, materialize, parallelism
 
-# One task trains on at most this many binned feature values.
-TASK_VALUES = 5_000_000
+# One task trains on at most this many binned feature values, which take a byte each.
+TASK_VALUES = 16_000_000
 
 # On the cluster, the cells' running votes are stored again after this many passes.
 PASSES_PER_CHECKPOINT = 15
@@ -91,7 +92,7 @@ def _staged_scores(trees: Sequence[Tree], values: np.ndarray, rounds: int) -> It
 def _cells(batch: pa.RecordBatch) -> Cells:
     bins = np.array([batch[name].to_numpy() for name in batch.schema.names if name.startswith("bin_")])
     others = (batch[name].to_numpy(zero_copy_only=False) for name in ("positive", "fold", "rows"))
-    return Cells(bins.astype(np.uint8), *others)
+    return Cells(bins, *others)
 
 
 def _task_metrics(cells: Cells, scores: np.ndarray) -> tuple[float, float, float]:
@@ -142,7 +143,7 @@ class TrainingSet:
         found = {row.column_name: row.cuts for row in values.summarize(cuts=bin_starts(MAX_BINS)).collect()}
         self.cuts = {name: found.get(name, []) for name in features}
         bins = [f"bin_{i}" for i in range(len(features))]
-        binned = with_intervals(rows, self.cuts, bins)
+        binned = cast_columns(with_intervals(rows, self.cuts, bins), dict.fromkeys(bins, "tinyint"))
         self.cells = checkpoint(binned.groupBy(*bins, "positive", "fold").agg(F.count("*").alias("rows")))
         count, self.folds = self.cells.agg(F.count("*"), F.sort_array(F.collect_set("fold"))).collect()[0]
         self.fits_a_task = count * len(features) <= task_values
@@ -179,11 +180,12 @@ class TrainingSet:
     def _train_in_tasks(self, boosters: Sequence[Booster]) -> DataFrame:
         """Give each booster its own task and a copy of the cells, in a fixed order, and return their `_ROUNDS`."""
 
-        def train(model: int, cells: pa.RecordBatch) -> Iterable[tuple]:
-            in_order = cells.sort_by([(name, "ascending") for name in cells.schema.names])
+        def train(model: int, columns: dict[str, np.ndarray]) -> Iterable[tuple]:
+            in_order = pa.record_batch(columns).sort_by([(name, "ascending") for name in columns])
             return _train_and_validate(boosters[model], _cells(in_order))
 
-        packed = self.cells.agg(F.collect_list(F.struct("*")).alias("cells")).where("size(cells) > 0")
+        lists = F.struct(*(F.collect_list(name).alias(name) for name in self.cells.columns))
+        packed = self.cells.agg(lists.alias("cells")).where("size(cells.rows) > 0")
         copies = expand_grid(packed, model=range(len(boosters))).repartitionById(len(boosters), "model")
         rounds = checkpoint(map_rows(copies, train, ["model", "cells"], _ROUNDS))
         final = {booster.depth: booster for booster in boosters if not booster.held_out}

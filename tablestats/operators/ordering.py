@@ -220,7 +220,10 @@ class Ordering:
         return rows.withColumns(combined).drop("_range", *(f"_carry_{name}" for name in columns))
 
     def _carries(self, columns: dict[str, Running]) -> DataFrame:
-        """One row per range of a cut group. That is at most two per cut, so it is safe to broadcast."""
+        """One row per range of a cut group. That is at most two per cut, so it is safe to broadcast.
+
+        Without groups Spark warns that the window below has no partition, but it only ever sees these few rows.
+        """
         rows = self.df
         if self.by:
             cuts = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(self._cut_array))

@@ -74,10 +74,9 @@ class _Subsets(NamedTuple):
     k: np.ndarray
     full_rank: np.ndarray
     rss: np.ndarray
-    residual: np.ndarray
-    """Per subset, the combination of centred columns that gives its residual."""
-    directions: list[np.ndarray]
-    """Per added term, its columns made orthonormal to each earlier subset, as such combinations."""
+    additions: list[tuple[np.ndarray, np.ndarray]]
+    """Per added term, for each of its columns and each earlier subset: the combination of centred columns that
+    is orthonormal to the subset, and the response's coefficient on it."""
 
     @classmethod
     def of(cls, fit: Solution) -> "_Subsets":
@@ -93,23 +92,23 @@ class _Subsets(NamedTuple):
         pending = [*(index for term in order for index in owned[term]), -1]
         scatter, left = moments.scatter[np.ix_(pending, pending)][None], np.eye(len(floors))[pending][None]
         members, k, full_rank = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int32), np.ones(1, dtype=bool)
-        directions = []
+        additions = []
         for term in order:
             width = len(owned[term])
             without = scatter[:, width:, width:], left[:, width:]
-            added, rank = np.empty((width, len(k), len(floors))), k
-            for direction, index in zip(added, owned[term]):
+            directions, effects, rank = np.empty((width, len(k), len(floors))), np.empty((width, len(k))), k
+            for direction, effect, index in zip(directions, effects, owned[term]):
                 independent = scatter[:, 0, 0] > floors[index]
                 scale = np.where(independent, scatter[:, 0, 0], np.inf)[:, None] ** -0.5
                 direction[:], load = left[:, 0] * scale, scatter[:, 0, 1:] * scale
                 scatter = scatter[:, 1:, 1:] - load[:, :, None] * load[:, None]
                 left = left[:, 1:] - load[:, :, None] * direction[:, None]
-                rank = rank + independent
-            directions.append(added)
+                effect[:], rank = load[:, -1], rank + independent
+            additions.append((directions, effects))
             scatter, left = np.concatenate([without[0], scatter]), np.concatenate([without[1], left])
             full_rank = np.concatenate([full_rank, full_rank & (rank - k == width) & (width > 0)])
             members, k = np.concatenate([members, members | 1 << term]), np.concatenate([k, rank])
-        return cls(members, k, full_rank, scatter[:, 0, 0], left[:, 0], directions)
+        return cls(members, k, full_rank, scatter[:, 0, 0], additions)
 
 
 def _prediction_sums(block: Block) -> Sums:
@@ -117,15 +116,20 @@ def _prediction_sums(block: Block) -> Sums:
     subsets = _Subsets.of(block.fit)
     press, pinned = np.zeros((2, len(subsets.k)))
     rows_at_once = max(16, _PAIRS_AT_ONCE // len(press))
+    buffers = np.empty((2, len(press), rows_at_once))
     for start in range(0, len(block.centred), rows_at_once):
-        rows = block.centred[start : start + rows_at_once].T
-        slack = np.empty((len(press), rows.shape[1]))
-        slack[0] = 1 - 1 / block.fit.n
-        for added in subsets.directions:
-            count = added.shape[1]
-            slack[count : 2 * count] = slack[:count] - np.square(added @ rows).sum(axis=0)
-        pinned += slack.min(axis=1) < 1 - MAX_LEVERAGE
-        errors = subsets.residual @ rows / np.maximum(slack, 1 - MAX_LEVERAGE)
+        rows = np.ascontiguousarray(block.centred[start : start + rows_at_once].T)
+        slack, errors = buffers[:, :, : rows.shape[1]]
+        slack[0], errors[0] = 1 - 1 / block.fit.n, rows[-1]
+        for directions, effects in subsets.additions:
+            count, reach = directions.shape[1], directions @ rows
+            np.subtract(slack[:count], np.einsum("csr,csr->sr", reach, reach), out=slack[count : 2 * count])
+            np.subtract(errors[:count], np.einsum("cs,csr->sr", effects, reach), out=errors[count : 2 * count])
+        # No subset gives a row more leverage than the last one, which has all terms.
+        if slack[-1].min() < 1 - MAX_LEVERAGE:
+            pinned += slack.min(axis=1) < 1 - MAX_LEVERAGE
+            np.maximum(slack, 1 - MAX_LEVERAGE, out=slack)
+        errors /= slack
         press += np.einsum("sr,sr->s", errors, errors)
     return press, pinned
 

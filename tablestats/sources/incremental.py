@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablestats.session import checkpoint
 from tablestats.sources.store import SUCCESS_MARKER, children, marked_writer
+from tablestats.sources.tables import literal_table
 
 _PART = "part"
 
@@ -55,6 +55,8 @@ class AppendTable:
     def read(self, partitions: Collection[str] | None = None, without: str | int | None = None) -> DataFrame:
         """The whole table or some partitions. A batch being replayed can ask for the table `without` itself."""
         folders = [folder for part, folder in self._live_folders(without) if partitions is None or part in partitions]
+        if not folders:
+            return literal_table(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _rows_to_write(self, rows: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ class MergeTable(AppendTable):
     """A table with one row per key. A batch rewrites only the partitions that it touches.
 
     `combine` gives, for every other column, the aggregate that merges a stored row with a new one.
-    `partition` must depend on the keys alone.
+    `partition` must depend on the keys alone. A batch's rows are read twice, so checkpoint expensive ones.
     """
 
     def __init__(
@@ -100,6 +102,4 @@ class MergeTable(AppendTable):
         return [entry[1] for entry in super()._live_folders() if entry not in live]
 
     def _rows_to_write(self, rows: DataFrame) -> DataFrame:
-        changes = checkpoint(rows)
-        stored = self.read(self.partitions_of(changes))
-        return stored.unionByName(changes).groupBy(*self.keys).agg(*self.combine)
+        return self.read(self.partitions_of(rows)).unionByName(rows).groupBy(*self.keys).agg(*self.combine)

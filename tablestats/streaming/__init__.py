@@ -1,9 +1,8 @@
 """The batch jobs' tables, kept current from folders into which new Parquet files arrive.
 
 Records come months late and none may be lost, so there is no watermark. Each micro-batch is aggregated and
-merged into a stored table, which is the only state: memory doesn't grow with the stream's age. The table
+merged into a stored table, so that Spark's own state doesn't grow with the stream's age. The table
 records its batches, so a batch that is replayed after a stop changes nothing.
 
-Each job processes the files that have arrived and returns the table. Running it again with the same `output`
-resumes where it stopped.
+Each job returns its table when its `Feed` ends. Running it again with the same `output` resumes where it stopped.
 """

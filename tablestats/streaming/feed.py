@@ -13,6 +13,8 @@ from tablestats.sources.tables import SCHEMAS
 class Feed:
     folder: str
     files_per_batch: int = 1000
+    interval: str | None = None
+    """How often to look for files, such as "1 minute", until stopped. Without it, the stream ends once caught up."""
 
     def drain(
         self,
@@ -34,4 +36,5 @@ class Feed:
             # Spark saves the running state only if the batch is computed, even one that `apply` then skips.
             changes = aggregate(rows).writeStream.outputMode("update")
             writer = changes.foreachBatch(lambda changed, batch: apply(checkpoint(changed), batch))
-        writer.trigger(availableNow=True).option("checkpointLocation", f"{output}/progress").start().awaitTermination()
+        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        writer.option("checkpointLocation", f"{output}/progress").start().awaitTermination()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.functions.dates import period_start, wall_clock
-from tablestats.session import checkpoint, concurrently
+from tablestats.session import concurrently, materialize
 from tablestats.sources.incremental import AppendTable, MergeTable
 from tablestats.sources.tables import SCHEMAS
 from tablestats.streaming.feed import Feed
@@ -41,17 +41,19 @@ def station_hourly_demand(spark: SparkSession, feed: Feed, output: str, unit: st
     quarantine = AppendTable(spark, f"{output}/quarantine", f"{SCHEMAS['trips']}, reason string")
 
     def count(trips: DataFrame, batch: int) -> None:
-        rides = checkpoint(trips.groupBy(*RIDE, "reason").agg(F.count("*").alias("records"))).where("reason IS NULL")
-        known = seen.read(seen.partitions_of(rides), without=batch).withColumn("known", F.lit(True))
+        rides = trips.groupBy(*RIDE).agg(F.count("*").alias("records"))
+        known = seen.read(seen.partitions_of(trips), without=batch).withColumn("known", F.lit(True))
         added = F.expr("CASE WHEN trip_id IS NULL THEN records WHEN known THEN 0 ELSE 1 END")
-        counted = checkpoint(rides.join(known, RIDE, "left").select(*RIDE, "records", added.alias("rides")))
+        counted = materialize(rides.join(known, RIDE, "left").select(*RIDE, "records", added.alias("rides")))
         new = counted.where("trip_id IS NOT NULL AND rides = 1")
         concurrently(spark, [partial(demand.apply, batch, counted.drop("trip_id")), partial(seen.apply, batch, new)])
 
     def apply(raw: DataFrame, batch: int) -> None:
-        trips = _screened(raw)
-        rejected = trips.where("reason IS NOT NULL")
-        concurrently(spark, [partial(count, trips, batch), partial(quarantine.apply, batch, rejected)])
+        record = F.when(F.col("reason").isNotNull(), F.struct(*raw.columns)).alias("record")
+        trips = materialize(_screened(raw).select(*RIDE, "reason", record))
+        accepted = trips.where("reason IS NULL")
+        rejected = trips.where("reason IS NOT NULL").select("record.*", "reason")
+        concurrently(spark, [partial(count, accepted, batch), partial(quarantine.apply, batch, rejected)])
 
     feed.drain(spark, "trips", output, apply)
     return demand.read()

@@ -41,6 +41,11 @@ def test_running_columns_equal_a_plain_window(skewed, tiny_ranges, by):
     assert_rows(result, skewed.select("*", *plain, F.sum("x").over(Window.partitionBy(*by))))
 
 
+def test_rows_recomputed_in_another_layout_keep_their_positions(skewed, tiny_ranges):
+    ordering = Ordering(skewed, ["i"], ["g"])
+    assert_rows(ordering.add(skewed.repartition(5), p=position()), ordering.add(p=position()))
+
+
 def test_a_hot_group_is_spread_over_many_ranges(spark, tiny_ranges):
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS g", "id")
     sizes = Ordering(rows, ["id"], ["g"]).with_range(rows).groupBy("g", "_range").count()

@@ -6,7 +6,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from tablestats.plans.ingest import load_delimited, load_with_normalized_header, load_workbooks
+from tablestats.plans.ingest.files import load_delimited, load_with_normalized_header, load_workbooks
 from tablestats.sources.delimited import Dialect, infer_schema, read_delimited, write_delimited
 from tablestats.sources.geojson import outer_rings, read_features, vertices
 from tablestats.sources.store import Store

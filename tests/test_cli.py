@@ -3,6 +3,7 @@ import pytest
 from tablestats.cli import main
 from tablestats.plans import all_jobs
 from tablestats.sources.store import Store
+from tests.helpers import assert_rows
 
 
 def test_list_describes_every_job(capsys):
@@ -19,3 +20,29 @@ def test_run_passes_parameters_and_stores_the_result(spark, sample_dir, tmp_path
 def test_unknown_jobs_and_parameters_are_refused(arguments, tmp_path):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--input", str(tmp_path), "--output", str(tmp_path)])
+
+
+def test_load_takes_the_dialect_from_its_settings(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a;b\n1;2,5\n")
+    dialect = ["--set", "separator=;", "--set", "decimal_mark=,"]
+    main(
+        [
+            "load",
+            "text",
+            "--files",
+            f"{tmp_path}/in.csv",
+            "--schema",
+            "a int, b double",
+            "--output",
+            str(tmp_path),
+            *dialect,
+        ]
+    )
+    assert_rows(Store(spark, str(tmp_path)).read("rows"), [(1, 2.5)])
+
+
+@pytest.mark.parametrize("table", ["payments", "crimes", "quotes"])
+def test_a_stream_with_no_files_yet_shows_its_empty_table(spark, sample_dir, tmp_path, capsys, table):
+    (tmp_path / "feed").mkdir()
+    main(["stream", table, "--feed", f"{tmp_path}/feed", "--input", sample_dir, "--output", f"{tmp_path}/out"])
+    assert capsys.readouterr().out.count("\n|") == 1

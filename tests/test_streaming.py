@@ -99,6 +99,21 @@ def test_a_lower_quote_never_replaces_a_higher_one(spark, interrupted):
     assert_rows(prices, [(1, "AVR", day, 5, None, 2), (1, "BLM", day, 6, 0.0, 2)])
 
 
+def test_a_polling_feed_picks_up_files_that_arrive_while_it_runs(spark, tmp_path):
+    batches = []
+
+    def apply(rows, batch):
+        batches.append([row.quote_id for row in rows.collect()])
+        if batch:
+            raise InterruptedError
+        write_rows(tmp_path / "feed" / "later.parquet", "quotes", [{"quote_id": 2}])
+
+    write_rows(tmp_path / "feed" / "first.parquet", "quotes", [{"quote_id": 1}])
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        Feed(str(tmp_path / "feed"), interval="100 milliseconds").drain(spark, "quotes", str(tmp_path), apply)
+    assert batches == [[1], [2]]
+
+
 def test_the_running_regression_equals_one_fit_over_all_sales(spark, interrupted):
     area, price = [900, 1500, 1100, 2400, 1800], [95, 160, 99, 230, 205]
     sales = [{"neighborhood": "a", "grlivarea": x, "saleprice": y} for x, y in zip(area, price)]
