@@ -30,7 +30,10 @@ H_RENTAL = TableSpec(
 
 
 def with_store(payments: DataFrame, rentals: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each payment the `store_id` of its rental. The inner join leaves out those without a known rental."""
+    """Give each payment the `store_id` of its rental. The inner join leaves out those without a known rental.
+
+    Both tables are large, so they are shuffled; adaptive execution splits a rental that has very many payments.
+    """
     return payments.join(rentals.select("rental_id", "store_id"), "rental_id", how)
 
 

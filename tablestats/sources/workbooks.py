@@ -4,6 +4,7 @@ Tasks unpack the files into cell texts; Spark converts the texts to the declared
 """
 
 import io
+import itertools
 import posixpath
 import zipfile
 import zlib
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablestats.session import checkpoint
+from tablestats.session import checkpoint, parallelism
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
 _CELLS = pa.schema(
@@ -56,26 +58,30 @@ def _row_cells(row: ElementTree.Element, strings: list[str], width: int) -> list
     return cells
 
 
-def _read_sheet(content: bytes, sheet: int | str, width: int) -> tuple[bool, list[list[str | None]]]:
-    """Whether dates count from 1904, and the cell texts of the sheet's non-empty rows."""
+def _sheet_path(archive: zipfile.ZipFile, workbook: ElementTree.Element, sheet: int | str) -> str:
+    sheets = workbook.findall("{*}sheets/{*}sheet")
+    entry = sheets[sheet] if isinstance(sheet, int) else {each.get("name"): each for each in sheets}[sheet]
+    link = [value for name, value in entry.attrib.items() if name.endswith("}id")][0]
+    links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    target = {each.get("Id"): each.attrib["Target"] for each in links}[link]
+    return posixpath.normpath(posixpath.join("/xl", target))[1:]
+
+
+def _sheet_records(file: str, content: bytes, sheet: int | str, width: int) -> Iterator[dict]:
+    """The sheet's non-empty rows, in the form of `_CELLS`, as its XML is read."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        sheets = workbook.findall("{*}sheets/{*}sheet")
-        entry = sheets[sheet] if isinstance(sheet, int) else {each.get("name"): each for each in sheets}[sheet]
-        link = [value for name, value in entry.attrib.items() if name.endswith("}id")][0]
-        links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-        target = {each.get("Id"): each.attrib["Target"] for each in links}[link]
+        from_1904 = any(settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr"))
         strings = []
         if "xl/sharedStrings.xml" in archive.namelist():
             strings = [_text(item) for item in ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))]
-        rows = []
-        with archive.open(posixpath.normpath(posixpath.join("/xl", target))[1:]) as part:
+        with archive.open(_sheet_path(archive, workbook, sheet)) as part:
             for _, element in ElementTree.iterparse(part):
                 if element.tag.endswith("}row"):
-                    rows.append(_row_cells(element, strings, width))
+                    cells = _row_cells(element, strings, width)
                     element.clear()
-    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr"))
-    return from_1904, [row for row in rows if any(cell is not None for cell in row)]
+                    if any(cell is not None for cell in cells):
+                        yield {"file": file, "from_1904": from_1904, "cells": cells}
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -102,15 +108,17 @@ def read_workbooks(
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["file"].to_pylist(), batch["content"]):
+                records = itertools.islice(_sheet_records(file, content.as_py(), sheet, width), header_rows, None)
+                # Nothing is passed on until the sheet's end, so a file that is cut off gives no rows at all.
                 try:
-                    from_1904, rows = _read_sheet(content.as_py(), sheet, width)
-                    records = [{"file": file, "from_1904": from_1904, "cells": row} for row in rows[header_rows:]]
+                    whole = [pa.RecordBatch.from_pylist(rows, _CELLS) for rows in itertools.batched(records, 10_000)]
                 except _DAMAGE as error:
-                    records = [{"file": file, "error": f"{type(error).__name__}: {error}"}]
-                yield pa.RecordBatch.from_pylist(records, _CELLS)
+                    whole = [pa.RecordBatch.from_pylist([{"file": file, "error": repr(error)}], _CELLS)]
+                yield from whole
 
     files = spark.read.format("binaryFile").load(path).selectExpr("substring_index(path, '/', -1) AS file", "content")
-    cells = checkpoint(files.mapInArrow(unpack, "file string, from_1904 boolean, cells array<string>, error string"))
+    # Spark would start a task for every few dozen files, however small they are.
+    cells = checkpoint(files.coalesce(2 * parallelism(spark)).mapInArrow(unpack, from_arrow_schema(_CELLS)))
     columns = [_typed(F.col("cells")[i], field.dataType).alias(field.name) for i, field in enumerate(fields)]
     return Workbooks(
         rows=cells.where("error IS NULL").select("file", *columns),
