@@ -75,6 +75,10 @@ class Blocks:
     def checkpointed(self) -> "Blocks":
         return replace(self, table=checkpoint(self.table))
 
+    def without_short_groups(self) -> "Blocks":
+        """Leave out the groups that don't fill their first block, for work that concerns only long ones."""
+        return replace(self, table=self.table.where(f"_block > 0 OR size(_rows) = {self.size}"))
+
     def map(
         self,
         regression: Regression,

@@ -36,13 +36,16 @@ def _serial_sums(order: int, block: Block) -> Sums:
     e, basis = block.own(block.residuals), block.own(block.basis)
     lags = np.column_stack([block.own(block.residuals, lag) for lag in range(1, order + 1)])
     paired, before = block.own(block.index) > 0, lags[:, 0]
-    excess = np.square(e) - block.fit.rss / block.fit.n
+    variance = block.fit.rss / block.fit.n
+    excess = np.square(e) - variance
+    # The only row of a level has a residual of exactly 0, which rounding must not make positive.
+    zero = 1e-9 * np.sqrt(variance)
     steps = np.diff(block.basis, axis=0, prepend=block.basis[:1])
     own_steps = block.own(steps)
     return (
         [*(excess @ basis), excess @ excess],
         np.column_stack([basis, lags, e]).T @ lags,
-        [np.sum(e > 0), np.sum(paired & ((e > 0) != (before > 0)))],
+        [np.sum(e > zero), np.sum(paired & ((e > zero) != (before > zero)))],
         [np.square(e - before) @ paired, np.sum(own_steps * block.own(steps, 1)), *(own_steps.T @ own_steps).ravel()],
         [e @ paired, before.sum(), before @ before, e @ before],
     )

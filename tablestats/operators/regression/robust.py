@@ -261,7 +261,8 @@ def with_robust_covariance(regression: Regression, *estimators: Estimator) -> Re
     parts = []
     if automatic and blocks.most > 1:
         blocks = blocks.checkpointed()
-        parts += [_long_series(blocks, regression.where(f"n > {blocks.size}"), estimator) for estimator in automatic]
+        long = regression.where(f"n > {blocks.size}")
+        parts += [_long_series(blocks.without_short_groups(), long, estimator) for estimator in automatic]
     if automatic:
         parts.append(_short_series(blocks, regression.where(f"n <= {blocks.size}"), automatic))
     parts += [_fixed_lag_series(blocks, regression, estimator) for estimator in fixed]

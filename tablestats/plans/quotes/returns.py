@@ -80,7 +80,7 @@ def stock_rate_robust_regression(
     Also stores the series' `periodicity`, the `residual_tests`, the `robust_coefficients` t tests, and a
     Newey-West `wald_test` of dropping the last two shares and the rate.
     """
-    prices = valid_prices(spark, data_dir).where(F.col("symbol").isin(*SHARES, RATE))
+    prices = checkpoint(valid_prices(spark, data_dir).where(F.col("symbol").isin(*SHARES, RATE)))
     fit = _returns_model(prices, [*OTHER_SHARES, RATE]).where(F.col("n") >= min_days)
     robust = with_robust_covariance(fit, *AUTOMATIC).checkpointed()
     store, term = Store(spark, output), ["market_id", "term"]

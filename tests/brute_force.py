@@ -86,7 +86,7 @@ def autocorrelation(values, lag):
 
 
 def runs_test(e):
-    n, positive = len(e), e > 0
+    n, positive = len(e), e > 1e-9 * e.std()
     runs, mean = 1 + int(np.sum(positive[1:] != positive[:-1])), 1 + 2 * positive.sum() * (~positive).sum() / n
     z = (runs - mean) / math.sqrt((mean - 1) * (mean - 2) / (n - 1))
     return runs, z, *normal_tails(z)

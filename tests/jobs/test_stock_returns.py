@@ -9,19 +9,19 @@ from tests.helpers import assert_rows, load
 OTHERS = ["BLM", "CDX", "DRN", "ELQ", "FNT"]
 
 
-def panels(data_dir, symbols):
+def panels(data_dir, symbols, min_days):
     quotes = load(data_dir, "quotes").sort_values("quote_id")
     quotes = quotes.drop_duplicates(["market_id", "symbol", "trade_date"], keep="last")
     quotes = quotes[quotes.price > 0].sort_values("trade_date")
     change = 100 * np.log(quotes.price / quotes.groupby(["market_id", "symbol"]).price.shift())
     figures = quotes.assign(figure=change.where(quotes.symbol != "RATE", quotes.price))
     wide = figures.pivot(index=["market_id", "trade_date"], columns="symbol", values="figure")
-    return wide[symbols].dropna().groupby("market_id")
+    return [(market, days) for market, days in wide[symbols].dropna().groupby("market_id") if len(days) >= min_days]
 
 
 def test_joint_hypotheses_equal_restricted_refits(spark, data_dir, tmp_path):
     expected, correlations = [], []
-    for market, days in panels(data_dir, ["AVR", *OTHERS]):
+    for market, days in panels(data_dir, ["AVR", *OTHERS], 7):
         fit = Fit(design(days, OTHERS), days.AVR)
         restricted = {
             "zero": Fit(design(days, OTHERS[:3]), days.AVR),
@@ -37,7 +37,7 @@ def test_joint_hypotheses_equal_restricted_refits(spark, data_dir, tmp_path):
 
 def test_robust_regression_on_returns_and_rate(spark, data_dir, tmp_path):
     expected, wald_tests, serial_tests = [], [], []
-    for market, days in panels(data_dir, ["AVR", *OTHERS, "RATE"]):
+    for market, days in panels(data_dir, ["AVR", *OTHERS, "RATE"], 30):
         fit = Fit(design(days, [*OTHERS, "RATE"]), days.AVR)
         covariances = [estimator(fit)[1] for estimator in brute_force.AUTOMATIC.values()]
         columns = zip(fit.names, fit.beta, fit.errors(), *map(fit.errors, covariances))

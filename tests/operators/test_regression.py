@@ -8,7 +8,7 @@ from tablestats.operators.autocorrelation import autocorrelations
 from tablestats.operators.normality import normality_tests
 from tablestats.operators.regression.blocks import Blocks
 from tablestats.operators.regression.design import category
-from tablestats.operators.regression.diagnostics import diagnostic_report
+from tablestats.operators.regression.diagnostics import diagnostic_report, residual_tests
 from tablestats.operators.regression.hypotheses import Restriction, linear_hypotheses, nested_f_tests
 from tablestats.operators.regression.model import Regression
 from tablestats.operators.regression.robust import AUTOMATIC, FixedLag, NeweyWest, with_robust_covariance
@@ -97,11 +97,16 @@ def test_diagnostics_with_several_lags_across_blocks(regression, fits):
     assert_rows(diagnostic_report(regression, order=4), expected, rel=1e-6)
 
 
-def test_a_level_seen_once_makes_prewhitening_degenerate(spark, rows):
+def test_a_level_seen_once_has_no_sign_and_makes_prewhitening_degenerate(spark, rows):
     lone = rows[rows.g == "hot"].assign(kind=lambda group: np.where(group.t == 5, 99, group.kind))
     regression = Regression.fit(from_pandas(spark, lone), "y", TERMS, order_by=["t"])
     coefficients = with_robust_covariance(regression, NeweyWest()).coefficients().collect()
     assert all(row.degenerate and row.std_error > 0 for row in coefficients) and len(coefficients) == 6
+    residuals = np.where(lone.t == 5, 0, Fit(design(lone, ["a", "b", "kind"], ["kind"]), lone.y).e)
+    for sign in (1, -1):
+        mirrored = Regression.fit(from_pandas(spark, lone.assign(y=sign * lone.y)), "y", TERMS, order_by=["t"])
+        runs = residual_tests(mirrored).select("runs", "runs_z")
+        assert_rows(runs, [brute_force.runs_test(sign * residuals)[:2]])
 
 
 def test_prediction_needs_a_known_group_and_level(spark, table, fits):
