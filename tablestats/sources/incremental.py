@@ -19,7 +19,7 @@ _PART = "part"
 class AppendTable:
     """A table to which each batch adds rows.
 
-    `partition` divides the rows into folders that can be read alone. It must be a non-null number or date
+    `partition` divides the rows into folders that can be read alone. It must be a number or a date
     with few values, such as a month or a hash bucket.
     """
 
@@ -27,7 +27,7 @@ class AppendTable:
         self.spark = spark
         self.folder = folder
         self.schema = T.StructType.fromDDL(schema)
-        self.partition = (F.lit(0) if partition is None else partition).cast("string")
+        self.partition = F.lit("0") if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
         self._writes = 0
         self._applied: dict[str, dict[str, str]] = {}
         for write in children(spark, folder):

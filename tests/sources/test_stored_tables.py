@@ -49,6 +49,13 @@ def test_merges_apply_once_and_rewrite_only_touched_partitions(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/000000001_first/part=0"]
 
 
+def test_rows_without_a_partition_value_merge_like_any_others(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "k long, total long", ["k"], {"total": F.sum}, F.col("k"))
+    for batch in (1, 2):
+        table.apply(batch, frame(spark, [(None, batch)], "k long, total long"))
+    assert_rows(table.read(), [(None, 3)])
+
+
 def test_a_mart_appends_by_name_and_reports_each_broken_rule(spark, tmp_path):
     tables = [TableSpec("dim", "k int", "k"), TableSpec("fact", "id int, k int, x double", "id", ["x"], {"k": "dim"})]
     mart = Mart(spark, "checked", tables, str(tmp_path)).recreate()
