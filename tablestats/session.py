@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +61,31 @@ def materialize(df: DataFrame) -> DataFrame:
 
     A summary that turns out small is then broadcast, and the large side of its join is never shuffled.
     """
-    folder = fresh_folder(df.sparkSession, "intermediate")
+    return _written(df, fresh_folder(df.sparkSession, "intermediate"))
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables last until the block ends. They lie in a new folder, which is then removed."""
+    folder = fresh_folder(spark, "scratch")
+    try:
+        yield lambda df: _written(df, f"{folder}/{unique_name('table')}")
+    finally:
+        file_system, located = hadoop_path(spark, folder)
+        file_system.delete(located, True)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as that file system takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

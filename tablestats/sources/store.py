@@ -9,30 +9,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tablestats.session import concurrently, fresh_folder
+from tablestats.session import concurrently, fresh_folder, hadoop_path
 
 SUCCESS_MARKER = "_SUCCESS"
 _VERSION = re.compile(r"v\d{6}")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _hadoop_path(spark, path)
+    file_system, located = hadoop_path(spark, path)
     return file_system.exists(located)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, located = _hadoop_path(spark, folder)
+    file_system, located = hadoop_path(spark, folder)
     file_system.mkdirs(located)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder on any file system that Spark reads; none if it doesn't exist."""
-    file_system, located = _hadoop_path(spark, folder)
+    file_system, located = hadoop_path(spark, folder)
     if not file_system.exists(located):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
@@ -48,7 +43,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        file_system, located = _hadoop_path(spark, folder or fresh_folder(spark, "results"))
+        file_system, located = hadoop_path(spark, folder or fresh_folder(spark, "results"))
         # The catalog would take a relative path to start at the warehouse.
         self.folder = file_system.makeQualified(located).toString()
 
