@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.llm import secrets
+from tablestats.llm.chat.formatting import format_chats
+from tablestats.llm.decontamination.leaks import find_leaks
+from tablestats.llm.expressions import or_empty
 from tablestats.llm.language import fit_language_model, identify_languages
 from tablestats.llm.licenses.index import find_licenses
+from tablestats.llm.near_duplicates.classes import near_duplicate_classes
 from tablestats.llm.pii import detector
 from tablestats.llm.quality import BASE_RULES, quality_verdict
+from tablestats.llm.sharding.shards import assign_shards
 from tablestats.llm.spans import span_report
 from tablestats.llm.tables import read_corpus_table
 from tablestats.llm.tokenization.codec import encode_texts
@@ -38,6 +43,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each document in its class of near duplicates, which is named after its smallest id, the one `kept`."""
+    classes = near_duplicate_classes(_documents(spark, data_dir))
+    return classes.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. A quarter of the ids is `held_out` from training, to measure accuracy on.
 
@@ -49,6 +60,16 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.withColumn("held_out", fold.eqNullSafe(2)), model, keep=["doc_id", "held_out"])
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the roles of each conversation and render it in ChatML, with the spans that the assistant wrote."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document and benchmark item that occurs in it with at most a quarter of its words edited."""
+    return find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with its licences, and say where it names a licence family. `score` is its best match's."""
 
@@ -69,6 +90,22 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Give each document a shard and a slot, so that shards hold nearly equal bytes and equal texts stay together.
+
+    A document's size is that of its text and one byte to end it. `law` says what the shards are equal in.
+    """
+    text = or_empty("text")
+    sized = _documents(spark, data_dir).select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.md5(text).alias("digest"),
+    )
+    return assign_shards(sized, "size", "digest", "doc_id", shards).drop("digest")
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in each document, with counts and a checksum of what the fixed patterns find."""
     found = secrets.find_secrets(_documents(spark, data_dir), keep=["doc_id"])
