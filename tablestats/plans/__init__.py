@@ -30,5 +30,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(function: Job) -> str | None:
     """The DuckDB query that states what a job returns, if SQL can state it."""
-    file = resources.files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
+    file = resources.files(function.__module__) / f"{function.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
