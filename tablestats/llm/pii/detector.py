@@ -17,6 +17,9 @@ BASE_KINDS = [kind.name for kind in KINDS if kind.base]
 # The share of its training weight with which a span is shown to the classifier with one labeler silenced.
 VOTE_DROPOUT = 0.2
 
+# A span for which no labeler speaks is trained on with at most this probability.
+UNSUPPORTED = 0.05
+
 
 def _vote_patterns(docs: DataFrame, text: Column) -> np.ndarray:
     """Rows of kind, votes, traits and count. Whatever the corpus, there are at most kinds x 3^labelers x 2^traits."""
@@ -59,6 +62,7 @@ class PiiDetector:
         kinds, counts = np.eye(len(KINDS))[patterns[:, 0]], patterns[:, -1].astype(float)
         votes, traits = np.hsplit(patterns[:, 1:-1], [len(LABELERS)])
         prevalence, accuracy, truth = estimate_reliabilities(kinds, votes, counts)
+        truth = np.where((votes > 0).any(axis=1), truth, np.minimum(truth, UNSUPPORTED))
 
         heard = [np.ones(len(LABELERS)), *(1 - np.eye(len(LABELERS)))]
         shares = [1 - VOTE_DROPOUT, *[VOTE_DROPOUT / len(LABELERS)] * len(LABELERS)]

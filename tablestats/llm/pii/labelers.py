@@ -39,6 +39,7 @@ IMPERSONAL_CUES = "version release build section chapter isbn order invoice seri
 _MONTH_NAMES = "January February March April May June July August September October November December"
 _ISSUED_CARD = "^(?:4[0-9]|5[1-5]|3[47]|60|65).{12,21}$"
 _CAPITALIZED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
+_NAME_PART = rf"{_CAPITALIZED}(?<!{'|'.join(NAME_CUES.split())})"
 
 
 def _one_of(words: str) -> str:
@@ -174,7 +175,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=[A-ZÀ-Þ])(?!{_one_of(NAME_CUES)} ){_CAPITALIZED}(?: [A-Z]\.)?(?: {_CAPITALIZED}){{1,2}}+",
+        rf"{_NAME_PART}(?: [A-Z]\.)?(?: {_NAME_PART}){{1,2}}+",
         cues=NAME_CUES,
         listed=rf"(?:^| ){_one_of(GIVEN_NAMES)} ",
         unlisted=rf"\b{_one_of(IMPERSONAL_WORDS)}\b",

@@ -5,10 +5,10 @@ import numpy as np
 PRIOR_ACCURACY = 0.85
 PRIOR_VOTES = 20.0
 
-# Labelers are taken to beat chance and to err now and then, and a span without evidence not to be personal data.
-# Without these bounds, a corpus of nothing but false alarms would teach the opposite.
+# Labelers are taken to beat chance and to err now and then, and no kind to be personal data without evidence.
+# Without these bounds, a corpus of nothing but false alarms could teach the opposite.
 ACCURACY_RANGE = (0.6, 0.99)
-PREVALENCE_RANGE = (0.2, 0.4)
+PREVALENCE_RANGE = (0.2, 0.49)
 
 RIDGE = 0.05
 TOLERANCE = 1e-9
