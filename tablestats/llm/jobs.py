@@ -93,7 +93,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Give each document a shard and a slot, so that shards hold nearly equal bytes and equal texts stay together.
 
-    A document's size is that of its text and one byte to end it. `law` says what the shards are equal in.
+    A document's size is that of its text and one byte to end it. `law` says what the shards are equal in. One more
+    shard would take a new packing, so no `grown_shard` is promised.
     """
     text = or_empty("text")
     sized = _documents(spark, data_dir).select(
@@ -103,7 +104,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8) -> DataF
         F.lit("bytes").alias("law"),
         F.md5(text).alias("digest"),
     )
-    return assign_shards(sized, "size", "digest", "doc_id", shards).drop("digest")
+    assigned = assign_shards(sized, "size", "digest", "doc_id", shards)
+    return assigned.drop("digest").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
