@@ -62,10 +62,10 @@ def load_workbooks(
     sheet: int | str = 0,
     from_file: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Store one sheet of every workbook as the typed table `rows`, and list the `unreadable` files.
+    """Store one sheet of every workbook as the typed table `rows`; list `unreadable` files and `unconverted` cells.
 
     `from_file` adds columns computed from the `file` name, such as an id that it holds.
     """
     books = read_workbooks(spark, path, schema, sheet)
     rows = books.rows.withColumns(dict(from_file or {}))
-    return Store(spark, output).replace_all(rows=rows, unreadable=books.unreadable)["rows"]
+    return Store(spark, output).replace_all(**books._replace(rows=rows)._asdict())["rows"]

@@ -72,10 +72,16 @@ def _converted(field: T.StructField, dialect: Dialect) -> Column:
 def read_delimited(
     spark: SparkSession, path: str, schema: str | T.StructType, dialect: Dialect = Dialect()
 ) -> DataFrame:
-    """Read files with a declared schema. Unconvertible values become null; `ingest_delimited` lists them."""
+    """Read files with a declared schema. A bad record or value fails the read; `ingest_delimited` sets those aside."""
+
+    def strictly(field: T.StructField) -> Column:
+        found, file = as_column(field.name), F.col("_metadata.file_name")
+        complaint = F.concat(file, F.lit(f": {field.name} is no {field.dataType.simpleString()}: "), found)
+        return F.coalesce(_converted(field, dialect), F.when(F.trim(found) != "", F.raise_error(complaint)))
+
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text = _reader(spark, dialect).schema(_as_text(schema)).csv(path, mode="FAILFAST")
-    return text.select(*(_converted(field, dialect).alias(field.name) for field in schema))
+    return text.select(*(strictly(field).alias(field.name) for field in schema))
 
 
 def ingest_delimited(spark: SparkSession, path: str, schema: str, dialect: Dialect = Dialect()) -> Ingested:

@@ -23,28 +23,30 @@ def read_features(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_feature_collections(spark, path) if exists(spark, path) else read_table(spark, data_dir, name)
 
 
+def _parsed(text: Column, schema: str) -> Column:
+    """Strict JSON, in which a repeated key has its last value; null if it is malformed or of another shape."""
+    return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
 def outer_rings(features: DataFrame) -> DataFrame:
     """One row per polygon of each well-formed Polygon or MultiPolygon feature; holes are ignored.
 
     Gives `feature_id`, `polygon_index` from 0, `name`, `multipart` and `ring`, an array of `lon`, `lat`.
     """
-    # Inside brackets, text that trails the feature is a syntax error too.
-    parsed = features.select("feature_id", F.expr("try_parse_json('[' || feature || ']')").alias("json"))
-
-    def field(path: str, data_type: str) -> Column:
-        return F.try_variant_get("json", f"$[0].{path}", data_type)
-
-    kind = field("geometry.type", "string")
-    polygons = F.when(kind == "Polygon", F.array(field("geometry.coordinates", _POLYGON))).when(
-        kind == "MultiPolygon", field("geometry.coordinates", f"array<{_POLYGON}>")
-    )
-    alone = F.try_variant_get("json", "$[1]", "variant").isNull()
-    parts = parsed.select(
+    # As the only element of an array, the feature is checked to its end, and text that trails it is an error too.
+    elements = _parsed(F.expr("'[' || feature || ']'"), "array<string>")
+    checked = features.select("feature_id", F.when(F.size(elements) == 1, F.col("feature")).alias("json"))
+    parsed = checked.select(
         "feature_id",
-        field("properties.Name", "string").alias("name"),
-        (kind == "MultiPolygon").alias("multipart"),
-        F.posexplode(F.when(alone, polygons)).alias("polygon_index", "rings"),
+        _parsed(F.col("json"), "properties struct<Name: string>")["properties"]["Name"].alias("name"),
+        _parsed(F.col("json"), "geometry struct<type: string, coordinates: string>")["geometry"].alias("geometry"),
+    )
+    kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
+    polygons = F.when(kind == "Polygon", F.array(_parsed(coordinates, _POLYGON))).when(
+        kind == "MultiPolygon", _parsed(coordinates, f"array<{_POLYGON}>")
     )
+    multipart = (kind == "MultiPolygon").alias("multipart")
+    parts = parsed.select("feature_id", "name", multipart, F.posexplode(polygons).alias("polygon_index", "rings"))
     ring = F.expr("transform(get(rings, 0), point -> named_struct('lon', get(point, 0), 'lat', get(point, 1)))")
     rings = parts.select("feature_id", "polygon_index", "name", "multipart", ring.alias("ring"))
     return rings.where("size(ring) > 0 AND forall(ring, point -> point.lon + point.lat IS NOT NULL)")

@@ -22,7 +22,13 @@ from tablestats.session import checkpoint, parallelism
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
 _CELLS = pa.schema(
-    [("file", pa.string()), ("from_1904", pa.bool_()), ("cells", pa.list_(pa.string())), ("error", pa.string())]
+    {
+        "file": pa.string(),
+        "from_1904": pa.bool_(),
+        "cells": pa.list_(pa.string()),
+        "strays": pa.list_(pa.struct({"index": pa.int32(), "text": pa.string()})),
+        "error": pa.string(),
+    }
 )
 
 
@@ -31,6 +37,9 @@ class Workbooks(NamedTuple):
     """`file` and the declared columns, for each row below the header."""
     unreadable: DataFrame
     """`file` and `error`, for each file that is no workbook or lacks the sheet."""
+    unconverted: DataFrame
+    """`file`, `column_name` and `text` for each cell that doesn't fit its type, holds an error such as `#N/A`, or
+    lies beyond the declared columns. The last kind is named by its position, as in `column_27`."""
 
 
 def _text(element: ElementTree.Element) -> str:
@@ -45,17 +54,21 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def _row_cells(row: ElementTree.Element, strings: list[str], width: int) -> list[str | None]:
-    cells, index = [None] * width, -1
+def _row_cells(row: ElementTree.Element, strings: list[str], width: int) -> tuple[list, list]:
+    """The texts in the declared columns, and the index and text of each error cell and each cell beyond them."""
+    cells, strays, index = [None] * width, [], -1
     for cell in row.iterfind("{*}c"):
         index = _column_index(cell.attrib["r"]) if "r" in cell.attrib else index + 1
         kind, value = cell.get("t"), cell.findtext("{*}v")
-        if index >= width or kind == "e":
-            continue
         if kind == "inlineStr":
             value = "".join(map(_text, cell.iterfind("{*}is")))
-        cells[index] = strings[int(value)] if kind == "s" and value else value
-    return cells
+        elif kind == "s" and value:
+            value = strings[int(value)]
+        if index < width and kind != "e":
+            cells[index] = value
+        elif value:
+            strays.append((index, value))
+    return cells, strays
 
 
 def _sheet_path(archive: zipfile.ZipFile, workbook: ElementTree.Element, sheet: int | str) -> str:
@@ -78,10 +91,10 @@ def _sheet_records(file: str, content: bytes, sheet: int | str, width: int) -> I
         with archive.open(_sheet_path(archive, workbook, sheet)) as part:
             for _, element in ElementTree.iterparse(part):
                 if element.tag.endswith("}row"):
-                    cells = _row_cells(element, strings, width)
+                    cells, strays = _row_cells(element, strings, width)
                     element.clear()
-                    if any(cell is not None for cell in cells):
-                        yield {"file": file, "from_1904": from_1904, "cells": cells}
+                    if strays or any(cell is not None for cell in cells):
+                        yield {"file": file, "from_1904": from_1904, "cells": cells, "strays": strays}
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -120,7 +133,14 @@ def read_workbooks(
     # Spark would start a task for every few dozen files, however small they are.
     cells = checkpoint(files.coalesce(2 * parallelism(spark)).mapInArrow(unpack, from_arrow_schema(_CELLS)))
     columns = [_typed(F.col("cells")[i], field.dataType).alias(field.name) for i, field in enumerate(fields)]
+    misfits = [
+        F.struct(F.lit(i).alias("index"), F.when(column.isNull(), F.col("cells")[i]).alias("text"))
+        for i, column in enumerate(columns)
+    ]
+    lost = cells.select("file", F.inline(F.concat(F.array(*misfits), "strays"))).where("trim(text) != ''")
+    name = F.coalesce(F.get(F.lit(fields.names), "index"), F.expr("'column_' || (index + 1)"))
     return Workbooks(
         rows=cells.where("error IS NULL").select("file", *columns),
         unreadable=cells.where("error IS NOT NULL").select("file", "error"),
+        unconverted=lost.select("file", name.alias("column_name"), "text"),
     )

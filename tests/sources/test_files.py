@@ -69,6 +69,16 @@ def test_loading_sets_aside_what_it_cannot_read(spark, tmp_path):
     )
 
 
+def test_a_table_with_a_bad_value_is_refused_rather_than_given_a_null(spark, tmp_path):
+    # The second area id is deliberately corrupted.
+    header = "area_id,mes,unemployment_rate,employed,unemployed,inactive"
+    (tmp_path / "employment.csv").write_text(f'{header}\n1,2020-01-01,NA,,"",4\n3.0,2020-01-01,1,2,3,4\n')
+    table = read_table(spark, str(tmp_path), "employment")
+    assert_rows(table.drop("area_id", "mes"), [(None, None, None, 4.0), (1.0, 2.0, 3.0, 4.0)])
+    with pytest.raises(Exception, match="employment.csv: area_id is no bigint: 3.0"):
+        table.collect()
+
+
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
@@ -134,6 +144,8 @@ def test_workbooks_load_by_cell_position_and_damaged_ones_are_listed(spark, tmp_
         ],
     )
     assert_rows(Store(spark, str(tmp_path)).read("unreadable").select("file"), [("cut.xlsx",), ("text.xlsx",)])
+    lost = [("a.xlsx", "column_27", "1"), ("a.xlsx", "count", "#N/A"), ("b.xlsx", "count", "2.5")]
+    assert_rows(Store(spark, str(tmp_path)).read("unconverted"), lost)
     assert_rows(load_workbooks(spark, str(folder), schema, sheet="notes").select("count"), [(99,)] * 3)
 
 
@@ -146,3 +158,13 @@ def test_a_feature_collection_file_gives_the_same_vertices_as_the_table(spark, s
     )
     from_file = outer_rings(read_features(spark, str(tmp_path), "neighborhoods"))
     assert_rows(vertices(from_file).drop("feature_id"), vertices(rings).drop("feature_id"), rel=0, abs_tol=0)
+
+
+def test_a_feature_may_repeat_a_key_but_must_be_strict_json(spark):
+    # All but the first three features are deliberately corrupted.
+    geometry = '"geometry":{"type":"Polygon","coordinates":[[[0,0],[1,0],[0.5,1],[0,0]]]}'
+    good = f'{{"properties":{{"x":1,"x":2,"Name":"a\\u00e9"}},{geometry}}}'
+    texts = [good, f'{{"properties":[],{geometry}}}', f" {{{geometry}}} "]
+    texts += [good[:-1], f"{good} x", f"{good},{good}", f"[{good}]", good.replace('"', "'"), good.replace("2", "NaN")]
+    rings = outer_rings(frame(spark, enumerate([*texts, "", None]), "feature_id long, feature string"))
+    assert_rows(rings.selectExpr("feature_id", "name", "size(ring)"), [(0, "aé", 4), (1, None, 4), (2, None, 4)])
