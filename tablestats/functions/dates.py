@@ -56,8 +56,9 @@ def date_from_parts(year: ColumnOrName, month: ColumnOrName | None = None, day:
 
 
 def period_start(time: ColumnOrName, unit: str) -> Column:
-    """The first day of the `week`, `month`, `quarter` or `year` that holds the time."""
-    return F.trunc(as_column(time).cast("date"), unit)
+    """The first day of the `day`, `week`, `month`, `quarter` or `year` that holds the time."""
+    day = as_column(time).cast("date")
+    return day if unit == "day" else F.trunc(day, unit)
 
 
 def month_number(time: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from tablestats.functions.dates import period_start
 from tablestats.operators.star import DIM_TIME, date_dimension
 from tablestats.plans import job
 from tablestats.plans.rentals.marts import with_store
-from tablestats.session import checkpoint, concurrently, fresh_folder
+from tablestats.session import concurrently, fresh_folder
 from tablestats.sources.incremental import AppendTable, MergeTable
 from tablestats.sources.tables import read_table
 
@@ -17,51 +17,61 @@ UNDATED_BATCH = "undated"
 
 
 class IncrementalPaymentMart:
-    """`dim_time`, whose ids never change, and `facts` per day and store, partitioned by `unit`."""
+    """`dim_time`, whose ids never change, and `facts` per day and store, partitioned by `unit`.
+
+    The `ledger` lists every payment taken in. It is written first and merged from, and each table records its batches
+    for itself. So after a stop at any point the merge can be finished, even if the source has changed since.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, unit: str = "quarter"):
-        self.spark = spark
+        entry = "payment_id bigint, booked string, payment_day date, store_id bigint, amount decimal(18,2)"
+        self.ledger = AppendTable(spark, f"{folder}/ledger", entry, partition=F.col("booked"))
         self.dim_time = AppendTable(spark, f"{folder}/dim_time", DIM_TIME.columns)
         self.facts = MergeTable(
             spark,
             f"{folder}/h_payment",
-            "payment_day date, store_id bigint, amount decimal(18,2), payments bigint, batches int",
+            "payment_day date, store_id bigint, amount decimal(18,2), payments bigint, booked array<string>",
             keys=["payment_day", "store_id"],
-            combine={"amount": F.sum, "payments": F.sum, "batches": F.sum},
+            combine={
+                "amount": F.sum,
+                "payments": F.sum,
+                "booked": lambda years: F.array_distinct(F.flatten(F.collect_list(years))),
+            },
             partition=period_start("payment_day", unit),
         )
 
-    def apply(self, batch: str, daily: DataFrame) -> None:
-        """Merge one batch of `daily_takings`.
-
-        Each table records the batch for itself and ignores it from then on, so after a stop at any point it is
-        enough to apply the batch again.
-        """
-        new_dates = date_dimension(daily, "payment_day", existing=self.dim_time.read())
-        changes = daily.withColumn("batches", F.lit(1))
-        concurrently(
-            self.spark, [partial(self.dim_time.apply, batch, new_dates), partial(self.facts.apply, batch, changes)]
-        )
+    def take_in(self, payments: DataFrame, rentals: DataFrame) -> None:
+        """Merge the payments whose ids the mart lacks. One whose rental is unknown is tried again the next time."""
+        self._merge_last_intake()
+        known = self.ledger.read().selectExpr("payment_id AS known_id")
+        unseen = payments.join(known, F.expr("payment_id <=> known_id"), "left_anti")
+        booked = F.coalesce(F.year("last_update").cast("string"), F.lit(UNDATED_BATCH))
+        dated = unseen.withColumns({"booked": booked, "payment_day": period_start("payment_date", "day")})
+        self.ledger.apply(self._intakes + 1, with_store(dated, rentals))
+        self._merge_last_intake()
 
+    @property
+    def _intakes(self) -> int:
+        return max(map(int, self.ledger.batches), default=0)
 
-def daily_takings(payments: DataFrame, rentals: DataFrame, *keys: str) -> DataFrame:
-    """The `amount` and number of `payments` per further keys, day of payment and store."""
-    day = F.col("payment_date").cast("date").alias("payment_day")
-    days = with_store(payments, rentals).groupBy(*keys, day, "store_id")
-    return days.agg(F.sum("amount").alias("amount"), F.count("*").alias("payments"))
+    def _merge_last_intake(self) -> None:
+        for year, entries in self.ledger.last_batch().items():
+            batch = year if self._intakes == 1 else f"{year}-{self._intakes}"
+            new_dates = date_dimension(entries, "payment_day", existing=self.dim_time.read())
+            changes = entries.groupBy(*self.facts.keys).agg(
+                F.sum("amount").alias("amount"), F.count("*").alias("payments"), F.lit([year]).alias("booked")
+            )
+            updates = [partial(self.dim_time.apply, batch, new_dates), partial(self.facts.apply, batch, changes)]
+            concurrently(entries.sparkSession, updates)
 
 
 @job
 def payment_mart_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the payments into stored daily facts, one batch per booking year and then the undated ones.
 
-    A late payment updates the day on which it was paid. Batches that `output` already holds are skipped.
+    A late payment updates the day on which it was paid. Another run with the same `output` merges just the payments
+    that are new, whatever their year. `batches` counts the booking years behind a fact, each once.
     """
-    payments = read_table(spark, data_dir, "payments").withColumn("booked", F.year("last_update"))
-    takings = checkpoint(daily_takings(payments, read_table(spark, data_dir, "rentals"), "booked"))
-    years = {row.booked for row in takings.select("booked").distinct().collect()}
     mart = IncrementalPaymentMart(spark, output or fresh_folder(spark, "payment_mart"))
-    for year in sorted(years, key=lambda year: (year is None, year)):
-        batch = takings.where(F.col("booked").eqNullSafe(year)).drop("booked")
-        mart.apply(UNDATED_BATCH if year is None else str(year), batch)
-    return mart.facts.read()
+    mart.take_in(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "rentals"))
+    return mart.facts.read().withColumn("batches", F.size("booked")).drop("booked")

@@ -4,23 +4,33 @@ A batch is one Spark write into a new folder, so its rows and the record that it
 together or not at all. One writer at a time may use a table.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablestats.sources.store import SUCCESS_MARKER, children, marked_writer
+from tablestats.sources.store import SUCCESS_MARKER, children, exists, marked_writer
 from tablestats.sources.tables import literal_table
 
+# A table recognizes this many of its latest batches when they come again, and opens no older write to start up.
+REMEMBERED_BATCHES = 100
+
 _PART = "part"
+_INDEX = "_index"
+
+
+def _number(write: str) -> int:
+    return int(write.partition("_")[0])
 
 
 class AppendTable:
     """A table to which each batch adds rows.
 
-    `partition` divides the rows into folders that can be read alone. It must be a number or a date
-    with few values, such as a month or a hash bucket.
+    `partition` divides the rows into folders that can be read alone. Its values must be few and plain,
+    such as a date or a hash bucket.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None):
@@ -28,56 +38,61 @@ class AppendTable:
         self.folder = folder
         self.schema = T.StructType.fromDDL(schema)
         self.partition = F.lit("0") if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
-        self._writes = 0
-        self._applied: dict[str, dict[str, str]] = {}
-        for write in children(spark, folder):
-            self._register(write)
-
-    def _register(self, write: str) -> None:
-        number, batch = write.split("_", 1)
-        self._writes = int(number)
-        names = children(self.spark, f"{self.folder}/{write}")
-        if SUCCESS_MARKER in names:
-            parts = [name for name in names if name.startswith(f"{_PART}=")]
-            self._applied[batch] = {name.split("=", 1)[1]: f"{self.folder}/{write}/{name}" for name in parts}
+        self._writes = max(map(_number, children(spark, folder)), default=0)
+        self._latest = deque(sorted(islice(self._newest_first(), REMEMBERED_BATCHES)), REMEMBERED_BATCHES)
 
-    @property
-    def batches(self) -> list[str]:
-        """The batches applied so far, oldest first."""
-        return list(self._applied)
+    def _newest_first(self) -> Iterator[str]:
+        """The folders of the completed writes, up to the last that this object has seen or made."""
+        writes = (write for write in reversed(children(self.spark, self.folder)) if _number(write) <= self._writes)
+        return (write for write in writes if exists(self.spark, f"{self.folder}/{write}/{SUCCESS_MARKER}"))
 
-    def _live_folders(self, without: str | int | None = None) -> list[tuple[str, str]]:
-        return [entry for batch, parts in self._applied.items() if batch != str(without) for entry in parts.items()]
+    def _parts(self, write: str) -> list[str]:
+        names = children(self.spark, f"{self.folder}/{write}")
+        return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+    def _path(self, write: str, part: str) -> str:
+        return f"{self.folder}/{write}/{_PART}={part}"
+
+    def _all_folders(self) -> list[str]:
+        return [self._path(write, part) for write in self._newest_first() for part in self._parts(write)]
 
-    def read(self, partitions: Collection[str] | None = None, without: str | int | None = None) -> DataFrame:
-        """The whole table or some partitions. A batch being replayed can ask for the table `without` itself."""
-        folders = [folder for part, folder in self._live_folders(without) if partitions is None or part in partitions]
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _rows_to_write(self, rows: DataFrame) -> DataFrame:
-        return rows
+    @property
+    def batches(self) -> list[str]:
+        """The latest batches, oldest first."""
+        return [write.partition("_")[2] for write in self._latest]
+
+    def read(self) -> DataFrame:
+        return self._read(self._all_folders())
+
+    def last_batch(self) -> dict[str, DataFrame]:
+        """What the latest batch wrote, by partition."""
+        writes = list(self._latest)[-1:]
+        return {part: self._read([self._path(write, part)]) for write in writes for part in self._parts(write)}
+
+    def _write(self, write: str, rows: DataFrame) -> None:
+        typed = rows.to(self.schema).withColumn(_PART, self.partition)
+        marked_writer(typed.hint("rebalance", _PART)).partitionBy(_PART).parquet(f"{self.folder}/{write}")
 
     def apply(self, batch: str | int, rows: DataFrame) -> None:
-        """Apply a batch, unless one of that name is already in the table."""
-        if str(batch) in self._applied:
+        """Apply a batch, unless one of that name is among the latest."""
+        if str(batch) in self.batches:
             return
         self._writes += 1
         write = f"{self._writes:09d}_{batch}"
-        typed = self._rows_to_write(rows).to(self.schema).withColumn(_PART, self.partition)
-        marked_writer(typed).partitionBy(_PART).parquet(f"{self.folder}/{write}")
-        self._register(write)
+        self._write(write, rows)
+        self._latest.append(write)
 
 
 class MergeTable(AppendTable):
-    """A table with one row per key. A batch rewrites only the partitions that it touches.
+    """A table with one row per key. A batch reads and rewrites only the partitions that it touches.
 
     `combine` gives, for every other column, the aggregate that merges a stored row with a new one.
-    `partition` must depend on the keys alone. A batch's rows are read twice, so checkpoint expensive ones.
+    `partition` must depend on the keys alone. A batch's rows are read twice, so store expensive ones.
     """
 
     def __init__(
@@ -92,14 +107,34 @@ class MergeTable(AppendTable):
         super().__init__(spark, folder, schema, partition)
         self.keys = keys
         self.combine = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+        # The write that holds each partition. Now and then a write saves this index, which ends the search.
+        self._holders: dict[str, str] = {}
+        for write in self._newest_first():
+            index = f"{folder}/{write}/{_INDEX}/holders"
+            if exists(spark, f"{index}/{SUCCESS_MARKER}"):
+                self._holders = dict(spark.read.parquet(index).collect()) | self._holders
+                break
+            self._holders = dict.fromkeys(self._parts(write), write) | self._holders
 
-    def _live_folders(self, without: str | int | None = None) -> list[tuple[str, str]]:
-        return list(dict(super()._live_folders(without)).items())
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+
+    def _live_folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        wanted = self._holders.keys() if partitions is None else self._holders.keys() & partitions
+        return [self._path(self._holders[part], part) for part in sorted(wanted)]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table or some partitions."""
+        return self._read(self._live_folders(partitions))
 
     def superseded(self) -> list[str]:
         """Partition folders that later batches rewrote, for a retention job to remove."""
-        live = set(self._live_folders())
-        return [entry[1] for entry in super()._live_folders() if entry not in live]
-
-    def _rows_to_write(self, rows: DataFrame) -> DataFrame:
-        return self.read(self.partitions_of(rows)).unionByName(rows).groupBy(*self.keys).agg(*self.combine)
+        return sorted(set(self._all_folders()).difference(self._live_folders()))
+
+    def _write(self, write: str, rows: DataFrame) -> None:
+        touched = self.read(self.partitions_of(rows))
+        super()._write(write, touched.unionByName(rows).groupBy(*self.keys).agg(*self.combine))
+        self._holders |= dict.fromkeys(self._parts(write), write)
+        if self._writes % REMEMBERED_BATCHES == 0:
+            index = literal_table(self.spark, self._holders.items(), "part string, write string")
+            marked_writer(index).parquet(f"{self.folder}/{write}/{_INDEX}/holders")

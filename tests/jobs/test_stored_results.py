@@ -48,6 +48,16 @@ def test_upsert_resumes_inside_a_batch_and_keeps_its_date_ids(spark, sample_dir,
     assert sorted(row.calendar_date for row in dates) == sorted({row.payment_day for row in facts.collect()})
 
 
+def test_upsert_adds_payments_booked_into_a_year_that_it_has_merged(spark, sample_dir, tmp_path):
+    early, output = f"{tmp_path}/early", f"{tmp_path}/mart"
+    booked = read_table(spark, sample_dir, "payments").where("last_update < '2006-07-01'")
+    booked.write.parquet(f"{early}/payments.parquet")
+    read_table(spark, sample_dir, "rentals").where("rental_id % 9 > 0").write.parquet(f"{early}/rentals.parquet")
+    for folder, so_far in [(early, early), (sample_dir, sample_dir), (early, sample_dir)]:
+        facts = upsert.payment_mart_upsert(spark, folder, output)
+        assert_matches_sql(facts, so_far, equivalent_sql(upsert.payment_mart_upsert))
+
+
 def test_violation_counts_include_rules_that_hold(spark, sample_dir, tmp_path):
     rules = [Unique("film_key", "films", ["film_id"]), NotNull("returned", "rentals", ["return_date"])]
     found = reports.source_constraint_check(spark, sample_dir, str(tmp_path), rules).count()

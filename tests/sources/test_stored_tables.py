@@ -49,6 +49,20 @@ def test_merges_apply_once_and_rewrite_only_touched_partitions(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/000000001_first/part=0"]
 
 
+def test_a_long_history_is_not_opened_again(spark, tmp_path, monkeypatch):
+    def reopened():
+        return MergeTable(spark, str(tmp_path), "k long, total long", ["k"], {"total": F.sum}, F.col("k"))
+
+    monkeypatch.setattr("tablestats.sources.incremental.REMEMBERED_BATCHES", 3)
+    for batch, key in enumerate([1, 2, 3, 2, 4, 5, 3]):
+        reopened().apply(batch, frame(spark, [(key, 1)], "k long, total long"))
+    opened, list_parts = [], MergeTable._parts
+    monkeypatch.setattr(MergeTable, "_parts", lambda table, write: opened.append(write) or list_parts(table, write))
+    table = reopened()
+    assert_rows(table.read(), [(1, 1), (2, 2), (3, 2), (4, 1), (5, 1)])
+    assert (table.batches, opened) == (["4", "5", "6"], ["000000007_6"])
+
+
 def test_rows_without_a_partition_value_merge_like_any_others(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), "k long, total long", ["k"], {"total": F.sum}, F.col("k"))
     for batch in (1, 2):
