@@ -1,5 +1,7 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -29,13 +31,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. A local session may leave it unset and gets one until it exits."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablestats-"))
+    own_folder = tempfile.mkdtemp(prefix="tablestats-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -64,17 +68,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return _written(df, fresh_folder(df.sparkSession, "intermediate"))
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _written(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    df.write.parquet(folder, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` whose tables last until the block ends. They lie in a new folder, which is then removed."""
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A `materialize` whose tables last until the block ends. They lie in a new folder, which is then removed.
+
+    A table can have a column to `partition_by`, so that a filter on it reads only some of the files.
+    """
     folder = fresh_folder(spark, "scratch")
     try:
-        yield lambda df: _written(df, f"{folder}/{unique_name('table')}")
+        yield lambda df, partition_by=None: _written(df, f"{folder}/{unique_name('table')}", partition_by)
     finally:
         file_system, located = hadoop_path(spark, folder)
         file_system.delete(located, True)

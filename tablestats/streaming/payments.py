@@ -1,5 +1,6 @@
 """Daily takings per store, from a stream of payments."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,14 +8,34 @@ from pyspark.sql import functions as F
 
 from tablestats.functions.dates import period_start
 from tablestats.plans.rentals.marts import with_store
-from tablestats.session import checkpoint, concurrently
+from tablestats.session import concurrently, scratch_tables
 from tablestats.sources.incremental import AppendTable, MergeTable
 from tablestats.sources.tables import SCHEMAS
 from tablestats.streaming.feed import Feed
 
 
-def payment_facts(feed: Feed, rentals: DataFrame, output: str, unit: str = "quarter") -> DataFrame:
-    """Merge payments into `facts` per day paid and store. Those without a known rental go to `quarantine`."""
+class _RentalRanges:
+    """The store of each rental, kept in ranges of ids. Payments mostly concern recent rentals, and so few ranges."""
+
+    def __init__(self, rentals: DataFrame, range_rows: int, store: Callable[..., DataFrame]):
+        count, lowest, highest = rentals.agg(F.count("rental_id"), F.min("rental_id"), F.max("rental_id")).first()
+        width = (highest - lowest) // -(-count // range_rows) + 1 if count else 1
+        self._range = F.when(F.col("rental_id").between(lowest, highest), F.expr(f"rental_id DIV {width}"))
+        ranges = rentals.select("rental_id", "store_id", self._range.alias("id_range")).hint("rebalance", "id_range")
+        self._stored = store(ranges, partition_by="id_range")
+
+    def needed_by(self, payments: DataFrame) -> DataFrame:
+        return self._stored.where(F.col("id_range").isin(payments.agg(F.collect_set(self._range)).first()[0]))
+
+
+def payment_facts(
+    feed: Feed, rentals: DataFrame, output: str, unit: str = "day", range_rows: int = 1_000_000
+) -> DataFrame:
+    """Merge payments into `facts` per day paid and store. Those without a known rental go to `quarantine`.
+
+    `rentals` is read when the run starts. A batch reads only the ranges of about `range_rows` rentals that it refers
+    to, and rewrites only the partitions of the facts, by `unit`, in which it was paid.
+    """
     spark, keys = rentals.sparkSession, ["payment_day", "store_id"]
     facts = MergeTable(
         spark,
@@ -26,16 +47,18 @@ def payment_facts(feed: Feed, rentals: DataFrame, output: str, unit: str = "quar
     )
     quarantine = AppendTable(spark, f"{output}/quarantine", SCHEMAS["payments"])
 
-    def apply(payments: DataFrame, batch: int) -> None:
-        linked = checkpoint(with_store(payments, rentals, "left"))
-        days = linked.where("store_id IS NOT NULL").withColumn("payment_day", F.col("payment_date").cast("date"))
-        changes = days.groupBy(*keys).agg(
-            F.sum("amount").alias("amount"),
-            F.count("*").alias("payments"),
-            F.max("payment_id").alias("last_payment_id"),
-        )
-        unlinked = linked.where("store_id IS NULL")
-        concurrently(spark, [partial(facts.apply, batch, changes), partial(quarantine.apply, batch, unlinked)])
-
-    feed.drain(spark, "payments", output, apply)
+    def apply(ranges: _RentalRanges, payments: DataFrame, batch: int) -> None:
+        with scratch_tables(spark) as store:
+            linked = store(with_store(payments, ranges.needed_by(payments), "left"))
+            days = linked.where("store_id IS NOT NULL").withColumn("payment_day", period_start("payment_date", "day"))
+            changes = days.groupBy(*keys).agg(
+                F.sum("amount").alias("amount"),
+                F.count("*").alias("payments"),
+                F.max("payment_id").alias("last_payment_id"),
+            )
+            unlinked = linked.where("store_id IS NULL")
+            concurrently(spark, [partial(facts.apply, batch, changes), partial(quarantine.apply, batch, unlinked)])
+
+    with scratch_tables(spark) as for_the_run:
+        feed.drain(spark, "payments", output, partial(apply, _RentalRanges(rentals, range_rows, for_the_run)))
     return facts.read()

@@ -9,15 +9,18 @@ from tablestats.sources.incremental import MergeTable
 from tablestats.streaming.feed import Feed
 
 
-def latest_quotes(spark: SparkSession, feed: Feed, output: str, unit: str = "quarter") -> DataFrame:
-    """Keep in `prices` the highest-numbered quote per market, symbol and date, and count its `versions`."""
+def latest_quotes(spark: SparkSession, feed: Feed, output: str, unit: str = "day", buckets: int = 16) -> DataFrame:
+    """Keep in `prices` the highest-numbered quote per market, symbol and date, and count its `versions`.
+
+    The table is partitioned by `unit` and by `buckets` of markets, and a batch rewrites only those that it quotes.
+    """
     prices = MergeTable(
         spark,
         f"{output}/prices",
         "market_id bigint, symbol string, trade_date date, quote_id bigint, price double, versions bigint",
         QUOTE_KEY,
         combine={"quote_id": F.max, "price": lambda price: F.max_by(price, "quote_id"), "versions": F.sum},
-        partition=period_start("trade_date", unit),
+        partition=F.concat_ws("_", period_start("trade_date", unit), F.pmod("market_id", F.lit(buckets))),
     )
 
     def apply(quotes: DataFrame, batch: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.functions.dates import period_start, wall_clock
-from tablestats.session import concurrently, materialize
+from tablestats.session import concurrently, scratch_tables
 from tablestats.sources.incremental import AppendTable, MergeTable
 from tablestats.sources.tables import SCHEMAS
 from tablestats.streaming.feed import Feed
@@ -26,34 +26,38 @@ def _screened(trips: DataFrame) -> DataFrame:
     return trips.withColumn("clock", wall_clock("start_date")).withColumns({"hour_start": hour_start, "reason": reason})
 
 
-def station_hourly_demand(spark: SparkSession, feed: Feed, output: str, unit: str = "quarter") -> DataFrame:
+def station_hourly_demand(spark: SparkSession, feed: Feed, output: str, unit: str = "day") -> DataFrame:
     """Keep `records` and distinct `rides` per start station and hour in `demand`; rejects go to `quarantine`.
 
-    `seen_rides` remembers every ride, so one that is re-sent any time later counts once. A batch reads only
-    the partitions of it, by `unit`, that its own trips fall in.
+    `seen_rides` remembers every ride, so one that is re-sent any time later counts once. A batch reads and
+    rewrites only the partitions of both tables, by `unit`, that its own trips fall in.
     """
     hour_columns, partition = "strt_statn bigint, hour_start timestamp_ntz", period_start("hour_start", unit)
     sums = {"records": F.sum, "rides": F.sum}
     demand = MergeTable(
         spark, f"{output}/demand", f"{hour_columns}, records bigint, rides bigint", HOUR, sums, partition
     )
-    seen = AppendTable(spark, f"{output}/seen_rides", f"{hour_columns}, trip_id bigint", partition)
+    ride_columns = f"{hour_columns}, trip_id bigint, first_batch bigint"
+    seen = MergeTable(spark, f"{output}/seen_rides", ride_columns, RIDE, {"first_batch": F.min}, partition)
     quarantine = AppendTable(spark, f"{output}/quarantine", f"{SCHEMAS['trips']}, reason string")
 
-    def count(trips: DataFrame, batch: int) -> None:
+    def count(trips: DataFrame, batch: int) -> DataFrame:
         rides = trips.groupBy(*RIDE).agg(F.count("*").alias("records"))
-        known = seen.read(seen.partitions_of(trips), without=batch).withColumn("known", F.lit(True))
-        added = F.expr("CASE WHEN trip_id IS NULL THEN records WHEN known THEN 0 ELSE 1 END")
-        counted = materialize(rides.join(known, RIDE, "left").select(*RIDE, "records", added.alias("rides")))
-        new = counted.where("trip_id IS NOT NULL AND rides = 1")
-        concurrently(spark, [partial(demand.apply, batch, counted.drop("trip_id")), partial(seen.apply, batch, new)])
+        # A batch that is replayed may find its own rides stored already.
+        added = F.expr(f"CASE WHEN trip_id IS NULL THEN records WHEN first_batch < {batch} THEN 0 ELSE 1 END AS rides")
+        return rides.join(seen.read(seen.partitions_of(trips)), RIDE, "left").select(*RIDE, "records", added)
 
     def apply(raw: DataFrame, batch: int) -> None:
         record = F.when(F.col("reason").isNotNull(), F.struct(*raw.columns)).alias("record")
-        trips = materialize(_screened(raw).select(*RIDE, "reason", record))
-        accepted = trips.where("reason IS NULL")
-        rejected = trips.where("reason IS NOT NULL").select("record.*", "reason")
-        concurrently(spark, [partial(count, accepted, batch), partial(quarantine.apply, batch, rejected)])
+        with scratch_tables(spark) as store:
+            trips = store(_screened(raw).select(*RIDE, "reason", record))
+            counted = store(count(trips.where("reason IS NULL"), batch))
+            changes = {
+                demand: counted.drop("trip_id"),
+                seen: counted.where("trip_id IS NOT NULL AND rides = 1").selectExpr(*RIDE, f"{batch}L AS first_batch"),
+                quarantine: trips.where("reason IS NOT NULL").select("record.*", "reason"),
+            }
+            concurrently(spark, [partial(table.apply, batch, rows) for table, rows in changes.items()])
 
     feed.drain(spark, "trips", output, apply)
     return demand.read()

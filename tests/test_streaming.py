@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablestats.session import shared_folder
 from tablestats.sources.incremental import MergeTable
+from tablestats.sources.store import children
 from tablestats.sources.tables import SCHEMAS
 from tablestats.streaming import crimes, houses, payments, quotes, trips
 from tablestats.streaming.feed import Feed
@@ -126,3 +128,37 @@ def test_the_running_regression_equals_one_fit_over_all_sales(spark, interrupted
     )
     fit = Fit(np.column_stack([np.ones(5), area]), price)
     assert_rows(fits, [("a", 5, *fit.beta, fit.errors()[1], fit.r_squared), ("b", 2, None, None, None, None)])
+
+
+DAYS = [datetime.datetime(2012, 1, 1) + datetime.timedelta(day) for day in range(20)]
+HISTORIES = {
+    "quotes": [(i, market, "AVR", day.date(), 1.0) for i, day in enumerate(DAYS) for market in (1, 2)],
+    "trips": [{"trip_id": 1, "strt_statn": 3, "start_date": f"1/{day.day}/2012 10:00:00"} for day in DAYS],
+    "payments": [{"payment_id": i, "rental_id": 10 * i, "payment_date": day} for i, day in enumerate(DAYS)],
+}
+
+
+@pytest.mark.parametrize("table", HISTORIES)
+def test_a_small_batch_touches_only_its_own_partition(spark, tmp_path, monkeypatch, table):
+    feed, output = Feed(str(tmp_path / "feed")), str(tmp_path / "out")
+    rentals = spark.range(200).selectExpr("id AS rental_id", "7L AS store_id")
+    run = {
+        "quotes": lambda: quotes.latest_quotes(spark, feed, output),
+        "trips": lambda: trips.station_hourly_demand(spark, feed, output),
+        "payments": lambda: payments.payment_facts(feed, rentals, output, range_rows=20),
+    }[table]
+    scratch_before = set(children(spark, shared_folder(spark)))
+    write_rows(tmp_path / "feed" / "0.parquet", table, HISTORIES[table])
+    run()
+
+    reads, looked_up, read, link = [], [], MergeTable._read, payments.with_store
+    monkeypatch.setattr(MergeTable, "_read", lambda stored, folders: reads.append(folders) or read(stored, folders))
+    monkeypatch.setattr(payments, "with_store", lambda *sides: looked_up.append(sides[1].count()) or link(*sides))
+    write_rows(tmp_path / "feed" / "1.parquet", table, HISTORIES[table][:1])
+    assert run().count() == len(HISTORIES[table])
+
+    own = {"part=2012-01-01_1" if table == "quotes" else "part=2012-01-01"}
+    assert {folder.rpartition("/")[2] for folders in reads[:-1] for folder in folders} == own
+    assert {folder.name for folder in (tmp_path / "out").glob("*/*_1/part=*")} == own
+    assert looked_up == ([20] if table == "payments" else [])
+    assert set(children(spark, shared_folder(spark))) <= scratch_before
