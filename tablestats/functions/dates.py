@@ -12,6 +12,8 @@ _MONTH_DAY_YEAR_TIME = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d:\d\d:[0-5]\d\z"
 _MONTH_DAY_SHORT_YEAR = r"\A\d\d?/\d\d?/\d\d\z"
 
 RUSH_HOURS = (6, 7, 8, 9, 16, 17, 18, 19)
+DAYS_IN = {"day": 1, "week": 7}
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 SEASONS = ("winter", "spring", "summer", "fall")
 
 
@@ -66,6 +68,17 @@ def month_number(time: ColumnOrName) -> Column:
     return F.year(time) * 12 + F.month(time) - 1
 
 
+def period_number(time: ColumnOrName, unit: str) -> Column:
+    """A number for the period that holds the time; consecutive periods differ by 1."""
+    if unit in MONTHS_IN:
+        return F.floor(month_number(time) / MONTHS_IN[unit]).cast("int")
+    return F.floor(F.unix_date(period_start(time, unit)) / DAYS_IN[unit]).cast("int")
+
+
+def add_periods(date: ColumnOrName, count: Column, unit: str) -> Column:
+    return F.add_months(date, count * MONTHS_IN[unit]) if unit in MONTHS_IN else F.date_add(date, count * DAYS_IN[unit])
+
+
 def day_type(weekday: ColumnOrName) -> Column:
     """`Weekend` or `Weekday`, from a day of the week where Sunday is 1."""
     weekend = as_column(weekday).isin(1, 7)

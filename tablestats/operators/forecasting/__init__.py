@@ -1,5 +1,5 @@
-"""Decomposing and forecasting many monthly series at once.
+"""Decomposing and forecasting many regular series at once, from daily to yearly ones.
 
-Spark first reduces the raw rows to one value per key and month, so the calendar bounds every series however
+Spark first reduces the raw rows to one value per key and period, so the calendar bounds every series however
 many rows its key had. Models are then fitted on all series in parallel.
 """

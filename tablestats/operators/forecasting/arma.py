@@ -1,20 +1,20 @@
 """Exhaustive search over stationary, invertible seasonal ARMA models.
 
-Spark pairs every series with every order and deals the pairs out. A task fits one order to many series at
-once by conditional least squares, and an aggregation picks each series' lowest AICc.
+Spark pairs every series with every order and deals the pairs out. A task fits one order to many series at once by
+maximising the exact Gaussian likelihood of all their values, and an aggregation picks each series' lowest AICc.
 """
 
 import itertools
 from collections.abc import Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablestats.operators.forecasting.arma_process import ArmaProcess
 from tablestats.operators.forecasting.lanes import minimize_squares, side_by_side
-from tablestats.operators.forecasting.monthly import YEAR, MonthlySeries
+from tablestats.operators.forecasting.regular import YEAR, RegularSeries
 from tablestats.operators.ordering import descending
 from tablestats.operators.ranking import best_rows
 from tablestats.operators.tasks import map_chunks
@@ -25,79 +25,43 @@ ORDER = ["p", "q", "seasonal_p", "seasonal_q"]
 MAX_ORDER = 5
 MAX_SEASONAL_ORDER = 2
 
-# All orders are scored on the months after this many, so that their AICc values can be compared.
-WARM_UP = MAX_ORDER + MAX_SEASONAL_ORDER * YEAR
-
 # Bounds on the partial autocorrelations of the ar, ma, sar and sma parts; below 1 they keep the roots
 # outside the unit circle. And where the search starts the first one of each part.
-_PARTIAL_BOUNDS = (0.998, 0.95, 0.98, 0.95)
+_PARTIAL_BOUNDS = (0.998, 0.95, 0.998, 0.95)
 _PARTIAL_STARTS = (0.9, 0.0, 0.5, 0.0)
 
-# A model is adequate if its squared errors stay within this multiple of a first-order autoregression's.
+# A model is adequate if its squared one-step errors stay within this multiple of a first-order autoregression's.
 ADEQUATE_RATIO = 1.1
 
-_CANDIDATE = """with_mean boolean, aicc double, adequate boolean, mean double, ar array<double>, ma array<double>,
-    sar array<double>, sma array<double>, forecasts array<double>, std_errors array<double>"""
-
-
-class _Model(NamedTuple):
-    """Coefficients with the lag as first axis. Moving-average terms are added."""
-
-    ar: np.ndarray
-    ma: np.ndarray
-    sar: np.ndarray
-    sma: np.ndarray
-
-    @classmethod
-    def from_partials(cls, partials: np.ndarray, order: Sequence[int]) -> "_Model":
-        """The Durbin-Levinson recursion turns each part's partial autocorrelations into coefficients."""
-        ar, ma, sar, sma = parts = [part.copy() for part in np.split(partials, np.cumsum(order)[:-1])]
-        for part in parts:
-            for lag in range(1, len(part)):
-                part[:lag] -= part[lag] * part[lag - 1 :: -1]
-        return cls(ar, -ma, sar, -sma)
+_CANDIDATE = """with_mean boolean, log_likelihood double, aicc double, converged boolean, adequate boolean,
+    mean double, variance double, ar array<double>, ma array<double>, sar array<double>, sma array<double>,
+    forecasts array<double>, std_errors array<double>"""
 
-    def errors(self, deviations: np.ndarray, start: int) -> np.ndarray:
-        """One-step errors, taking those before month `start` as 0."""
-        shocks = _convolve(_convolve(deviations, -self.ar, 1), -self.sar, YEAR)
-        shocks[:start] = 0
-        return _recurse(_recurse(shocks, -self.ma, 1), -self.sma, YEAR)
 
-    def response(self, errors: np.ndarray) -> np.ndarray:
-        """The deviations that these errors cause from rest; the inverse of `errors`."""
-        shocks = _convolve(_convolve(errors, self.ma, 1), self.sma, YEAR)
-        return _recurse(_recurse(shocks, self.ar, 1), self.sar, YEAR)
+def _longest_lag(period: int) -> int:
+    return MAX_ORDER + MAX_SEASONAL_ORDER * period
 
 
-def _convolve(values: np.ndarray, coefficients: np.ndarray, period: int) -> np.ndarray:
-    """Add multiples of the input one, two, ... periods earlier."""
-    result = values.copy()
-    for lag, coefficient in enumerate(coefficients, 1):
-        result[lag * period :] += coefficient * values[: -lag * period]
-    return result
-
+def _autoregression_squares(values: np.ndarray, start: int) -> float:
+    """The squared errors from `start` on of a first-order autoregression with mean."""
+    now, before = (part - part.mean() for part in (values[start:], values[start - 1 : -1]))
+    return now @ now - ((now @ before) ** 2 / (before @ before) if before.any() else 0)
 
-def _recurse(values: np.ndarray, coefficients: np.ndarray, period: int) -> np.ndarray:
-    """Add multiples of the output one, two, ... periods earlier, in place."""
-    for start in range(period, len(values), period) if len(coefficients) else ():
-        current = values[start : start + period]
-        for earlier, coefficient in zip(range(start - period, -1, -period), coefficients):
-            current += coefficient * values[earlier : earlier + len(current)]
-    return values
 
+def _likelihood_terms(errors: np.ndarray, variances: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Errors rescaled so that the least sum of their squares is the greatest likelihood, and their common factor.
 
-def _autoregression_squares(values: np.ndarray) -> float:
-    """The benchmark: squared errors after the warm-up of a first-order autoregression with mean."""
-    now, before = (part - part.mean() for part in (values[WARM_UP:], values[WARM_UP - 1 : -1]))
-    return now @ now - ((now @ before) ** 2 / (before @ before) if before.any() else 0)
+    That factor is the geometric mean of the predictions' variances.
+    """
+    variances = np.where(observed, variances, 1)
+    spread = np.exp(np.log(variances).sum(axis=0) / observed.sum(axis=0))
+    return errors * observed * np.sqrt(spread / variances), spread
 
 
-def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int) -> Iterable[list[tuple]]:
+def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int, period: int) -> Iterable[list[tuple]]:
     """Fit each series twice, in neighbouring lanes: with a mean inside its range, and with a mean of 0."""
     values, observed = (np.pad(matrix.repeat(2, axis=1), ((0, horizon), (0, 0))) for matrix in side_by_side(series))
     with_mean, scale = np.tile([True, False], len(series)), np.repeat([each.std() or 1.0 for each in series], 2)
-    scaled, scored = values[:-horizon] / scale, observed[WARM_UP:-horizon].astype(float)
-    first = order[0] + order[2] * YEAR
     means = np.repeat([(each.mean(), each.min(), each.max()) for each in series], 2, axis=0).T / scale * with_mean
     bounds = np.repeat(_PARTIAL_BOUNDS, order)
     starts = [start * (lag == 0) for start, lags in zip(_PARTIAL_STARTS, order) for lag in range(lags)]
@@ -105,64 +69,67 @@ def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int)
         np.column_stack([np.tile(row, (len(scale), 1)), mean]) for row, mean in zip((starts, -bounds, bounds), means)
     )
 
-    def errors(trials: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-        deviations = scaled.take(lanes, axis=1)[:, None] - trials[-1]
-        found = _Model.from_partials(trials[:-1], order).errors(deviations, first)[WARM_UP:]
-        found *= scored.take(lanes, axis=1)[:, None]
-        return found
-
-    fitted, squares = minimize_squares(errors, start, lower, upper)
-    model, mean = _Model.from_partials(fitted.T[:-1], order), np.where(with_mean, fitted[:, -1] * scale, 0)
-    lengths = observed.sum(axis=0)
-    n, k = lengths - WARM_UP, sum(order) + with_mean + 1
-    variance = np.maximum(squares / n, 1e-24) * scale**2
-    aicc = np.where(np.isfinite(variance), n * (np.log(2 * np.pi * variance) + 1) + 2 * k * n / (n - k - 1), np.nan)
-
-    # A model close to the unit circle can owe its fit to the way its recursion was started, so try others.
-    runs = [model.errors(values - mean, month) for month in (first, 0, WARM_UP)]
-    worst = np.max([np.sum(np.square(run * observed)[WARM_UP:], axis=0) for run in runs], axis=0)
-    adequate = worst <= ADEQUATE_RATIO * np.repeat([_autoregression_squares(each) for each in series], 2)
-
-    # The months ahead hold zeros; taking away the effect of the errors that those imply leaves the forecasts.
-    forecasts = -model.response(np.take_along_axis(runs[0], lengths + np.arange(horizon)[:, None], axis=0))
-    impulse = np.repeat(np.eye(horizon, 1), len(scale), axis=1)
-    std_errors = np.sqrt(variance * np.cumsum(np.square(model.response(impulse)), axis=0))
-    columns = (with_mean, aicc, adequate, mean, *model, forecasts, std_errors)
-    rows = list(zip(*(column.T.tolist() for column in columns)))
+    def terms(trials: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+        deviations, real = values[:-horizon, None, lanes] / scale[lanes] - trials[-1], observed[:-horizon, None, lanes]
+        predicted, variances = ArmaProcess.from_partials(trials[:-1], order, period).predictions(deviations, real)
+        return _likelihood_terms(deviations - predicted, variances, real)[0]
+
+    fitted, squares, converged = minimize_squares(terms, start, lower, upper)
+    process = ArmaProcess.from_partials(fitted.T[:-1], order, period)
+    mean, n, k = np.where(with_mean, fitted[:, -1] * scale, 0), observed.sum(axis=0), sum(order) + with_mean + 1
+    predicted, variances = process.predictions(values - mean, observed)
+    errors, mean_square = values - mean - predicted, np.maximum(squares / n, 1e-24) * scale**2
+    log_likelihood = np.where(np.isfinite(mean_square), -n / 2 * (np.log(2 * np.pi * mean_square) + 1), np.nan)
+    aicc = 2 * k * n / (n - k - 1) - 2 * log_likelihood
+
+    # Whoever applies the stored coefficients by the plain recursion must get adequate errors too, however it starts.
+    lag = _longest_lag(period)
+    runs = [errors, *(process.conditional_errors(values - mean, at) for at in (0, process.longest_ar_lag, lag))]
+    worst = np.max([np.sum(np.square(run * observed)[lag:], axis=0) for run in runs], axis=0)
+    adequate = worst <= ADEQUATE_RATIO * np.repeat([_autoregression_squares(each, lag) for each in series], 2)
+
+    variance = mean_square / _likelihood_terms(errors, variances, observed)[1]
+    forecasts = mean + np.take_along_axis(predicted, n + np.arange(horizon)[:, None], axis=0)
+    std_errors = np.sqrt(variance * np.cumsum(np.square(process.impulse_response(horizon)), axis=0))
+    fit = (with_mean, log_likelihood, aicc, converged, adequate, mean, variance)
+    rows = list(zip(*(column.T.tolist() for column in (*fit, *process[:4], forecasts, std_errors))))
     return (rows[lane : lane + 2] for lane in range(0, len(rows), 2))
 
 
-def _fit(horizon: int, rows: list[tuple]) -> Iterable[list[tuple]]:
+def _fit(horizon: int, period: int, rows: list[tuple]) -> Iterable[list[tuple]]:
     for order, same_order in itertools.groupby(rows, key=lambda row: row[:-1]):
         with np.errstate(all="ignore"):
-            fits = _fit_order(order, [row[-1] for row in same_order], horizon)
+            fits = _fit_order(order, [row[-1] for row in same_order], horizon, period)
         yield from fits
 
 
 def arma_candidates(
-    series: MonthlySeries, horizon: int = YEAR, min_months: int = 48, max_order: int = MAX_ORDER
+    series: RegularSeries, horizon: int = YEAR, min_length: int = 48, max_order: int = MAX_ORDER, period: int = YEAR
 ) -> DataFrame:
-    """Fit every `ORDER` that sums to at most `max_order`, with and without a mean.
+    """Fit every `ORDER` that sums to at most `max_order`, with and without a mean; `period` values make a season cycle.
 
-    One row per gap-free series of at least `min_months` and candidate. A failed fit has a null `aicc`.
+    One row per gap-free series of at least `min_length` and candidate. A failed fit has a null `aicc`. `adequate`
+    compares the one-step errors after the longest lag of any candidate with those of a first-order autoregression.
     """
-    if max_order > MAX_ORDER or min_months <= WARM_UP + MAX_ORDER + 3:
-        raise ValueError(f"orders go up to {MAX_ORDER}, and series need more than {WARM_UP + MAX_ORDER + 3} months")
-    plain, seasonal = range(max_order + 1), range(MAX_SEASONAL_ORDER + 1)
+    shortest = _longest_lag(period) + MAX_ORDER + 4
+    if max_order > MAX_ORDER or min_length < shortest or period < 2:
+        raise ValueError(f"orders go up to {MAX_ORDER}, series need {shortest} values, and a period at least 2")
+    plain, seasonal = range(min(max_order + 1, period)), range(MAX_SEASONAL_ORDER + 1)
     orders = [order for order in itertools.product(plain, plain, seasonal, seasonal) if sum(order) <= max_order]
     cases = literal_rows(
-        [(case, *order) for case, order in enumerate(sorted(orders, key=sum))],
+        [(case, *order) for case, order in enumerate(sorted(orders, key=lambda order: (max(order[2:]), sum(order))))],
         ", ".join(f"{name} int" for name in ["_case", *ORDER]),
     )
-    pairs = series.unbroken(min_months).drop("month_numbers").select("*", F.inline(cases))
+    pairs = series.unbroken(min_length).drop("period_numbers").select("*", F.inline(cases))
     # A task is quickest with many series of one order, so the series are split only as far as tasks need work.
     tasks = parallelism(pairs.sparkSession)
-    share = F.pmod(F.hash(*series.keys, "months"), F.lit(-(-tasks // len(orders))))
-    dealt = pairs.repartitionById(tasks, share * len(orders) + F.col("_case")).sortWithinPartitions("_case", "months")
-    keep = [*series.keys, "months", "last_period", *ORDER]
-    return map_chunks(dealt, partial(_fit, horizon), [*ORDER, "values"], _CANDIDATE, keep)
+    share = F.pmod(F.hash(*series.keys, "length"), F.lit(-(-tasks // len(orders))))
+    dealt = pairs.repartitionById(tasks, share * len(orders) + F.col("_case")).sortWithinPartitions("_case", "length")
+    keep = [*series.keys, "length", "last_period", *ORDER]
+    return map_chunks(dealt, partial(_fit, horizon, period), [*ORDER, "values"], _CANDIDATE, keep)
 
 
 def best_arma(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series' adequate candidate with the lowest AICc, or its lowest of all if none is adequate."""
-    return best_rows(candidates.where("aicc IS NOT NULL"), [descending("adequate"), "aicc", *ORDER, "with_mean"], keys)
+    """Each series' candidate with the lowest AICc. An inadequate or unconverged one wins only for lack of others."""
+    preference = [descending("adequate"), descending("converged"), "aicc", *ORDER, "with_mean"]
+    return best_rows(candidates.where("aicc IS NOT NULL"), preference, keys)

@@ -1,33 +1,42 @@
-"""Classical decomposition into trend, yearly pattern and remainder, as windows over one shuffle."""
+"""Classical decomposition into trend, seasonal pattern and remainder, as windows over one shuffle."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.functions import ColumnOrName, as_column
-from tablestats.operators.forecasting.monthly import YEAR
+from tablestats.operators.forecasting.regular import YEAR
 from tablestats.operators.series import Timeline
 
 
-def decompose(months: DataFrame, timeline: Timeline, value: str, multiplicative: bool | Column = False) -> DataFrame:
-    """Give every month of each series, gaps included, a `trend`, `seasonal` and `remainder`.
+def decompose(
+    df: DataFrame,
+    timeline: Timeline,
+    value: str,
+    multiplicative: bool | Column = False,
+    unit: str = "month",
+    period: int = YEAR,
+) -> DataFrame:
+    """Give every `unit` of each series, gaps included, a `trend`, `seasonal` and `remainder`.
 
-    The trend is the centred 13-month average with half-weight ends, null unless all 13 have a value. The
-    seasonal effects average 0, or 1 if `multiplicative`, and are null for a series that lacks one of the twelve.
+    The pattern repeats after `period` units. The trend is the centred average of one period, with half-weight ends if
+    that is even, and null unless all its units have a value. The seasonal effects average 0, or 1 if
+    `multiplicative`, and are null for a series that lacks one of them.
     """
 
     def without(whole: ColumnOrName, part: ColumnOrName) -> Column:
         return F.when(F.lit(multiplicative), F.try_divide(whole, part)).otherwise(as_column(whole) - as_column(part))
 
-    half, in_time, series = YEAR // 2, timeline.window(), Window.partitionBy(*timeline.keys)
-    outer, inner = in_time.rowsBetween(-half, half), in_time.rowsBetween(1 - half, half - 1)
-    trend = (F.sum(value).over(outer) + F.sum(value).over(inner)) / (2 * YEAR)
-    # The first twelve rows of a gap-free series hold each month of the year once.
-    each_effect = F.when(F.col("t") <= YEAR, F.col("_effect"))
-    mean_effect = F.when(F.count(each_effect).over(series) == YEAR, F.avg(each_effect).over(series))
+    in_time, series = timeline.window(), Window.partitionBy(*timeline.keys)
+    outer, inner = (in_time.rowsBetween(-reach, reach) for reach in (period // 2, (period - 1) // 2))
+    trend = (F.sum(value).over(outer) + F.sum(value).over(inner)) / (2 * period)
+    same_season = Window.partitionBy(*timeline.keys, F.col("t") % period)
+    # The first period of a gap-free series holds each season once.
+    each_effect = F.when(F.col("t") <= period, F.col("_effect"))
+    mean_effect = F.when(F.count(each_effect).over(series) == period, F.avg(each_effect).over(series))
     return (
-        timeline.complete(months)
-        .withColumn("trend", F.when(F.count(value).over(outer) == YEAR + 1, trend))
-        .withColumn("_effect", F.avg(without(value, "trend")).over(Window.partitionBy(*timeline.keys, "season")))
+        timeline.complete(df, unit)
+        .withColumn("trend", F.when(F.count(value).over(outer) == period // 2 * 2 + 1, trend))
+        .withColumn("_effect", F.avg(without(value, "trend")).over(same_season))
         .withColumn("seasonal", without("_effect", mean_effect))
         .withColumn("remainder", without(without(value, "trend"), "seasonal"))
         .drop("_effect", "t", "season")

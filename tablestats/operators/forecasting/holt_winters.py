@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tablestats.operators.forecasting.lanes import minimize_squares, side_by_side
-from tablestats.operators.forecasting.monthly import YEAR, MonthlySeries
+from tablestats.operators.forecasting.regular import YEAR, RegularSeries
 from tablestats.operators.tasks import map_chunks
 from tablestats.session import parallelism
 
@@ -15,7 +15,7 @@ from tablestats.session import parallelism
 STARTING_WEIGHTS = ((0.3, 0.03, 0.1), (0.8, 0.008, 0.02))
 
 _MODEL = """alpha double, beta double, gamma double, level0 double, trend0 double, season0 array<double>,
-    mse double, forecasts array<double>, std_errors array<double>"""
+    mse double, forecasts array<double>, std_errors array<double>, converged boolean"""
 
 
 def _weights(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,21 +31,21 @@ def _predictions(parameters: np.ndarray, values: np.ndarray, observed: np.ndarra
     predictions = np.empty((len(values), *level.shape))
     for t, prediction in enumerate(predictions):
         level += trend
-        np.add(level, season[t % YEAR], out=prediction)
+        np.add(level, season[t % len(season)], out=prediction)
         error = (values[t] - prediction) * observed[t]
         level += alpha * error
         trend += beta * error
-        season[t % YEAR] += gamma * error
+        season[t % len(season)] += gamma * error
     return predictions
 
 
-def _fit(horizon: int, rows: list[tuple]) -> Iterable[list[tuple]]:
+def _fit(horizon: int, period: int, rows: list[tuple]) -> Iterable[list[tuple]]:
     series = [values for (values,) in rows]
     scales = [values.std() or 1.0 for values in series]
-    scaled, observed = side_by_side([(values - values[:YEAR].mean()) / scale for values, scale in zip(series, scales)])
+    scaled, observed = side_by_side([(each - each[:period].mean()) / scale for each, scale in zip(series, scales)])
     owner = np.tile(np.arange(len(series)), len(STARTING_WEIGHTS))
     shares = [(alpha, beta / alpha, gamma / (1 - alpha), 0, 0) for alpha, beta, gamma in STARTING_WEIGHTS]
-    start = np.hstack([np.repeat(shares, len(series), axis=0), scaled[:YEAR, owner].T])
+    start = np.hstack([np.repeat(shares, len(series), axis=0), scaled[:period, owner].T])
     lower, upper = np.full(start.shape, -np.inf), np.full(start.shape, np.inf)
     lower[:, :3], upper[:, :3] = 0, 1
 
@@ -53,29 +53,29 @@ def _fit(horizon: int, rows: list[tuple]) -> Iterable[list[tuple]]:
         values, mask = (1.0 * matrix.take(owner[lanes], axis=1)[:, None] for matrix in (scaled, observed))
         return (values - _predictions(trials, values, mask)) * mask
 
-    fitted, squares = minimize_squares(errors, start, lower, upper)
+    fitted, squares, converged = minimize_squares(errors, start, lower, upper)
     winners = squares.reshape(len(STARTING_WEIGHTS), -1).argmin(axis=0) * len(series) + np.arange(len(series))
     ahead = ((0, horizon), (0, 0))
     paths = _predictions(fitted[winners].T, np.pad(scaled, ahead), np.pad(observed, ahead))
     steps = np.arange(horizon)
-    for values, scale, parameters, path in zip(series, scales, fitted[winners], paths.T):
-        n, centre = len(values), values[:YEAR].mean()
+    for values, scale, winner, path in zip(series, scales, winners, paths.T):
+        n, centre, parameters = len(values), values[:period].mean(), fitted[winner]
         path, (alpha, beta, gamma) = centre + scale * path, _weights(parameters)
         level, trend, *season = scale * parameters[3:]
         mse = np.mean(np.square(values - path[:n]))
-        echoes = np.where(steps == 0, 1, alpha + beta * steps + gamma * (steps % YEAR == 0))
+        echoes = np.where(steps == 0, 1, alpha + beta * steps + gamma * (steps % period == 0))
         std_errors = np.sqrt(mse * n / (n - len(parameters) + 1) * np.cumsum(np.square(echoes)))
         state = centre + level + np.mean(season), trend, season - np.mean(season)
-        yield [(alpha, beta, gamma, *state, mse, path[n : n + horizon], std_errors)]
+        yield [(alpha, beta, gamma, *state, mse, path[n : n + horizon], std_errors, bool(converged[winner]))]
 
 
-def holt_winters(series: MonthlySeries, horizon: int = YEAR, min_months: int = 36) -> DataFrame:
-    """One row per gap-free series of at least `min_months`: weights, starting state, `mse` and forecasts.
+def holt_winters(series: RegularSeries, horizon: int = YEAR, min_length: int = 36, period: int = YEAR) -> DataFrame:
+    """One row per gap-free series of at least `min_length`: weights, starting state, `mse` and forecasts.
 
-    The level, the trend and the month's season take up the shares alpha, beta and gamma of each month's error.
-    `season0` starts at the series' first month and sums to 0.
+    The level, the trend and the current one of `period` seasons take up the shares alpha, beta and gamma of each
+    error. `season0` starts at the series' first value and sums to 0. `converged` says whether the search finished.
     """
-    packed = series.unbroken(max(min_months, 2 * YEAR))
+    packed = series.unbroken(max(min_length, 2 * period, period + 5))
     dealt = packed.repartition(parallelism(packed.sparkSession), *series.keys)
-    keep = [*series.keys, "months", "last_period"]
-    return map_chunks(dealt, partial(_fit, horizon), ["values"], _MODEL, keep, chunk_rows=64)
+    keep = [*series.keys, "length", "last_period"]
+    return map_chunks(dealt, partial(_fit, horizon, period), ["values"], _MODEL, keep, chunk_rows=64)

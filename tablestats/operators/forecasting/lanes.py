@@ -8,7 +8,12 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 _STEP = 1e-6
-_TOLERANCE = 1e-4
+
+# A search has converged when a step gains less than this share of the squares, or no short step gains anything.
+_TOLERANCE = 1e-5
+
+# Only a search that keeps gaining without end, as on a series without noise, gets this far.
+MAX_ITERATIONS = 1000
 
 
 def side_by_side(series: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -25,12 +30,13 @@ def minimize_squares(
     start: np.ndarray,
     lower: np.ndarray,
     upper: np.ndarray,
-    iterations: int = 30,
-) -> tuple[np.ndarray, np.ndarray]:
+    iterations: int = MAX_ITERATIONS,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Levenberg-Marquardt within bounds, for every lane independently; it never ends worse than its start.
 
     `start`, `lower` and `upper` are (lane, parameter). `errors(trials, lanes)` maps (parameter, trial, lane)
-    values to (time, trial, lane) errors. Returns the parameters and their sums of squares, infinite on failure.
+    values to (time, trial, lane) errors. Returns the parameters, their sums of squares, infinite on failure, and
+    whether each search converged.
     """
     count, width = start.shape
     best, trial, lanes = start.copy(), start.copy(), np.arange(count)
@@ -57,4 +63,6 @@ def minimize_squares(
             system = curvature * scale[:, :, None] * scale[:, None] + identity * (damping[lanes, None, None] + 1e-10)
             move = np.linalg.solve(system, (slope * scale)[:, :, None])[:, :, 0] * scale * _STEP
             trial = np.clip(point - move, lower[lanes], upper[lanes])
-    return best, products[:, 0, 0]
+    converged = np.isfinite(products[:, 0, 0])
+    converged[lanes] = False
+    return best, products[:, 0, 0], converged

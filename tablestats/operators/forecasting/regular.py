@@ -1,4 +1,4 @@
-"""The monthly series that the forecasting operators take, and what all their forecasts share."""
+"""The regular series that the forecasting operators take, and what all their forecasts share."""
 
 import datetime
 from collections.abc import Callable, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.functions import ColumnOrName, as_column
-from tablestats.functions.dates import month_number, period_start
+from tablestats.functions.dates import add_periods, period_number, period_start
 from tablestats.session import checkpoint
 
 YEAR = 12
@@ -17,41 +17,49 @@ INTERVAL_LEVELS = (80, 95)
 
 
 @dataclass(frozen=True)
-class MonthlySeries:
-    """`rows` has the `keys`, a month's first day as `period`, and its non-null `value`."""
+class RegularSeries:
+    """`rows` has the `keys`, the first day of a `unit` of the calendar as `period`, and its non-null `value`."""
 
     rows: DataFrame
     keys: Sequence[str]
+    unit: str = "month"
 
     @classmethod
     def of(
-        cls, df: DataFrame, keys: Sequence[str], time: str, value: str, aggregate: Callable[[str], Column] = F.avg
-    ) -> "MonthlySeries":
-        months = df.groupBy(*keys, period_start(time, "month").alias("period"))
-        return cls(months.agg(aggregate(value).cast("double").alias("value")).dropna(subset=["period", "value"]), keys)
-
-    def checkpointed(self) -> "MonthlySeries":
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        time: str,
+        value: str,
+        aggregate: Callable[[str], Column] = F.avg,
+        unit: str = "month",
+    ) -> "RegularSeries":
+        periods = df.groupBy(*keys, period_start(time, unit).alias("period"))
+        values = periods.agg(aggregate(value).cast("double").alias("value"))
+        return cls(values.dropna(subset=["period", "value"]), keys, unit)
+
+    def checkpointed(self) -> "RegularSeries":
         return replace(self, rows=checkpoint(self.rows))
 
-    def until(self, last: datetime.date) -> "MonthlySeries":
-        """The months up to and including that of `last`."""
+    def until(self, last: datetime.date) -> "RegularSeries":
+        """The periods up to and including that of `last`."""
         return replace(self, rows=self.rows.where(F.col("period") <= last))
 
     def packed(self) -> DataFrame:
-        """One row per series: `month_numbers` and `values` in order, `last_period`, and whether it is `gap_free`."""
-        points = F.sort_array(F.collect_list(F.struct(month_number("period").alias("month"), "value")))
+        """One row per series: `period_numbers` and `values` in order, `last_period`, and whether it is `gap_free`."""
+        points = F.sort_array(F.collect_list(F.struct(period_number("period", self.unit).alias("number"), "value")))
         series = self.rows.groupBy(*self.keys).agg(points.alias("points"), F.max("period").alias("last_period"))
         return series.where("last_period IS NOT NULL").selectExpr(
             *self.keys,
-            "points.month AS month_numbers",
+            "points.number AS period_numbers",
             "points.value AS values",
             "last_period",
-            "array_max(points.month) - array_min(points.month) + 1 = size(points) AS gap_free",
+            "array_max(points.number) - array_min(points.number) + 1 = size(points) AS gap_free",
         )
 
-    def unbroken(self, min_months: int) -> DataFrame:
-        """`packed` for the gap-free series of at least `min_months`, with their length as `months`."""
-        return self.packed().withColumn("months", F.size("values")).where(f"gap_free AND months >= {min_months}")
+    def unbroken(self, min_length: int) -> DataFrame:
+        """`packed` for the gap-free series of at least `min_length`, with their `length`."""
+        return self.packed().withColumn("length", F.size("values")).where(f"gap_free AND length >= {min_length}")
 
 
 def forecast_accuracy(
@@ -78,9 +86,12 @@ def _normal_critical(level: float) -> Column:
 
 
 def forecast_rows(
-    models: DataFrame, keep: Sequence[str], critical_value: Callable[[float], Column] = _normal_critical
+    models: DataFrame,
+    keep: Sequence[str],
+    critical_value: Callable[[float], Column] = _normal_critical,
+    unit: str = "month",
 ) -> DataFrame:
-    """Unroll `forecasts` and `std_errors` into a row per month after `last_period`, with prediction intervals."""
+    """Unroll `forecasts` and `std_errors` into a row per `unit` after `last_period`, with prediction intervals."""
     widths = models.withColumns({f"_width{level}": critical_value(level / 100) for level in INTERVAL_LEVELS})
     steps = widths.select("*", F.posexplode("forecasts").alias("_step", "forecast"))
     bounds = (
@@ -88,5 +99,5 @@ def forecast_rows(
         for level in INTERVAL_LEVELS
         for side, sign in (("lo", "-"), ("hi", "+"))
     )
-    period = "add_months(last_period, _step + 1) AS period"
-    return steps.selectExpr(*keep, "_step + 1 AS horizon", period, "forecast", *bounds)
+    dated = steps.withColumn("period", add_periods("last_period", F.col("_step") + 1, unit))
+    return dated.selectExpr(*keep, "_step + 1 AS horizon", "period", "forecast", *bounds)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.functions.significance import t_critical
-from tablestats.operators.forecasting.monthly import YEAR, MonthlySeries, forecast_accuracy, forecast_rows
+from tablestats.operators.forecasting.regular import YEAR, RegularSeries, forecast_accuracy, forecast_rows
 from tablestats.operators.joins import attach
 from tablestats.operators.ranking import best_rows
 from tablestats.operators.tasks import map_rows
@@ -70,14 +70,16 @@ class TrendModels:
     """
 
     def __init__(
-        self, series: MonthlySeries, train_until: datetime.date, holdout_until: datetime.date, max_degree: int = 10
+        self, series: RegularSeries, train_until: datetime.date, holdout_until: datetime.date, max_degree: int = 10
     ):
+        if series.unit != "month":
+            raise ValueError("trend models have an effect for each month, and so need monthly series")
         self.series, self.keys = series, list(series.keys)
         train = partial(_train, train_until.year * YEAR + train_until.month - 1, max_degree)
         schema = """degree int, n int, noise double, residuals array<double>, actual array<double>,
             predicted array<double>"""
         packed = series.until(holdout_until).packed()
-        self._fits = checkpoint(map_rows(packed, train, ["month_numbers", "values"], schema, self.keys))
+        self._fits = checkpoint(map_rows(packed, train, ["period_numbers", "values"], schema, self.keys))
 
     def residuals(self) -> DataFrame:
         """Per series, `degree` and training value, its `place` in order and `residual`; none for perfect fits."""
@@ -98,6 +100,6 @@ class TrendModels:
         tied = scored.where("rmse <= _least + noise").select(*self.keys, "degree", F.col("rmse").alias("holdout_rmse"))
         chosen = attach(self.series.packed(), best_rows(tied, ["degree"], self.keys), self.keys)
         schema = "residual_df int, forecasts array<double>, std_errors array<double>"
-        inputs = ["degree", "month_numbers", "values"]
+        inputs = ["degree", "period_numbers", "values"]
         refits = map_rows(chosen, partial(_forecast, horizon), inputs, schema, [*tied.columns, "last_period"])
         return forecast_rows(refits, tied.columns, lambda level: t_critical(level, "residual_df"))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tablestats.functions import as_column
 from tablestats.functions.aggregates import geometric_mean
 from tablestats.functions.arithmetic import log_change, percent_change, ratio
-from tablestats.functions.dates import month_number, period_start
+from tablestats.functions.dates import add_periods, period_number, period_start
 from tablestats.operators.joins import attach
 
-MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+_PLACE_IN_YEAR = {"day": F.dayofyear, "week": F.weekofyear, "month": F.month, "quarter": F.quarter, "year": F.month}
 
 # The largest median gap, in days, that still counts as each sampling scale.
 SCALES = {"daily": 1, "weekly": 7, "monthly": 31, "quarterly": 92}
@@ -61,18 +61,18 @@ class Timeline:
 
         Also adds `t`, which numbers the periods from 1, and `season`, the period's place in its year.
         """
-        step, month = MONTHS_IN[unit], month_number(self.date)
+        number = period_number(self.date, unit)
         spans = df.withColumns(
-            {"_first": F.min(month).over(self.window()), "_until": F.lead(month).over(self.window()) - month}
+            {"_first": F.min(number).over(self.window()), "_until": F.lead(number).over(self.window()) - number}
         )
-        rows = spans.withColumn("_ahead", F.expr(f"explode(sequence(0, coalesce(_until - 1, 0), {step}))"))
+        rows = spans.withColumn("_ahead", F.expr("explode(sequence(0, coalesce(_until - 1, 0), 1))"))
         values = [name for name in df.columns if name not in (*self.keys, self.date)]
-        month += F.col("_ahead")
+        date = add_periods(self.date, F.col("_ahead"), unit)
         return rows.select(
             *self.keys,
-            F.add_months(self.date, "_ahead").alias(self.date),
-            ((month - F.col("_first")) / step + 1).cast("int").alias("t"),
-            (month % 12 / step + 1).cast("int").alias("season"),
+            date.alias(self.date),
+            (number + F.col("_ahead") - F.col("_first") + 1).alias("t"),
+            _PLACE_IN_YEAR[unit](date).alias("season"),
             *(F.when(F.col("_ahead") == 0, as_column(name)).alias(name) for name in values),
         )
 

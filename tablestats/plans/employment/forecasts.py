@@ -2,16 +2,16 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.operators.autocorrelation import portmanteau
 from tablestats.operators.forecasting.arma import ORDER, arma_candidates, best_arma
 from tablestats.operators.forecasting.holt_winters import holt_winters
-from tablestats.operators.forecasting.monthly import MonthlySeries, forecast_accuracy, forecast_rows
+from tablestats.operators.forecasting.regular import RegularSeries, forecast_accuracy, forecast_rows
 from tablestats.operators.forecasting.trend import TrendModels
 from tablestats.operators.normality import jarque_bera
-from tablestats.operators.reshape import stack_columns
+from tablestats.operators.reshape import append_labelled, stack_columns
 from tablestats.plans import job
 from tablestats.plans.employment.patterns import AREA, distinct_figures
 from tablestats.sources.store import Store
@@ -23,11 +23,11 @@ LAST_HOLDOUT_MONTH = datetime.date(2019, 4, 1)
 TREND_MODEL = [*AREA, "degree"]
 
 
-def _employed(spark: SparkSession, data_dir: str) -> MonthlySeries:
-    return MonthlySeries.of(distinct_figures(spark, data_dir, "employed"), AREA, "mes", "employed")
+def _employed(spark: SparkSession, data_dir: str) -> RegularSeries:
+    return RegularSeries.of(distinct_figures(spark, data_dir, "employed"), AREA, "mes", "employed")
 
 
-def _trend_models(series: MonthlySeries, max_degree: int = 10) -> TrendModels:
+def _trend_models(series: RegularSeries, max_degree: int = 10) -> TrendModels:
     return TrendModels(series, LAST_TRAINING_MONTH, LAST_HOLDOUT_MONTH, max_degree)
 
 
@@ -92,7 +92,7 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str, output: str | None
     store = Store(spark, output)
     models = store.replace("models", holt_winters(_employed(spark, data_dir)))
     store.replace_all(forecasts=forecast_rows(models, AREA), skipped_areas=_skipped_areas(spark, data_dir, models))
-    return models.drop("std_errors")
+    return models.drop("std_errors", "converged").withColumnRenamed("length", "months")
 
 
 @job
@@ -115,7 +115,7 @@ def employment_arima_study(spark: SparkSession, data_dir: str, output: str | Non
         .join(trend_errors.selectExpr(*AREA, "rmse AS regression_rmse"), AREA, "left")
         .selectExpr(
             *AREA,
-            "months AS train_months",
+            "length AS train_months",
             "holdout_months",
             *("ar", "ma", "sar", "sma", "mean", "forecasts"),
             "arima_rmse",
@@ -128,3 +128,22 @@ def employment_arima_study(spark: SparkSession, data_dir: str, output: str | Non
 def employment_arima_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
     """Search each area's ARMA model on all of its months, and forecast the months after them with intervals."""
     return forecast_rows(best_arma(arma_candidates(_employed(spark, data_dir), horizon), AREA), [*AREA, *ORDER])
+
+
+@job
+def quarterly_employment_forecast(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
+    """Forecast each area's mean employment per quarter by Holt-Winters smoothing and by its best ARMA model.
+
+    Only quarters with all three months count, and an area needs six years of them without a gap.
+    """
+
+    def whole_quarter(value: str) -> Column:
+        return F.when(F.count(value) == 3, F.avg(value))
+
+    months = _employed(spark, data_dir).rows
+    quarters = RegularSeries.of(months, AREA, "period", "value", whole_quarter, "quarter").checkpointed()
+    models = {
+        "holt_winters": holt_winters(quarters, horizon, min_length=24, period=4),
+        "arma": best_arma(arma_candidates(quarters, horizon, min_length=24, period=4), AREA),
+    }
+    return append_labelled("method", {name: forecast_rows(fits, AREA, unit="quarter") for name, fits in models.items()})

@@ -176,11 +176,12 @@ def smoothing_spline(x, y, dof):
         if j:
             r[j, j - 1] = r[j - 1, j] = h[j] / 6
     scaled, low, high = q / weights[:, None], -20.0, 40.0
+    roughness = np.linalg.svdvals(np.linalg.solve(np.linalg.cholesky(r), q.T / np.sqrt(weights))) ** 2
     for _ in range(40):
         penalty = math.exp((low + high) / 2)
-        to_bends = np.linalg.solve(r + penalty * q.T @ scaled, q.T)
-        too_flexible = m - penalty * np.trace(to_bends @ scaled) > dof
+        too_flexible = 2 + np.sum(1 / (1 + penalty * roughness)) > dof
         low, high = (math.log(penalty), high) if too_flexible else (low, math.log(penalty))
+    to_bends = np.linalg.solve(r + penalty * q.T @ scaled, q.T)
     values, bends = means - penalty * scaled @ to_bends @ means, np.pad(to_bends @ means, 1)
 
     def curve(at):
@@ -196,24 +197,6 @@ def smoothing_spline(x, y, dof):
     return curve
 
 
-def penalised_spline(x, y, knots, dof):
-    """The same fit among the natural splines on the given knots, in the truncated power basis."""
-
-    def basis(at, power=3):
-        beyond = np.maximum(np.subtract.outer(at, knots), 0) ** power
-        divided = (beyond[:, :-1] - beyond[:, -1:]) / (knots[-1] - knots[:-1])
-        return np.column_stack([np.vander(at, 2) * (power == 3), divided[:, :-1] - divided[:, -1:]])
-
-    nodes, widths = np.polynomial.legendre.leggauss(2)[0], np.diff(knots)
-    bending = np.vstack([basis(knots[:-1] + widths * (1 + node) / 2, 1) * widths[:, None] ** 0.5 for node in nodes])
-    low, high = -20.0, 20.0
-    for _ in range(45):
-        middle = (low + high) / 2
-        fit = Fit(np.vstack([basis(x), math.exp(middle) * bending]), np.pad(y, (0, len(bending))))
-        low, high = (middle, high) if fit.leverage[: len(x)].sum() > dof else (low, middle)
-    return lambda at: basis(at) @ fit.beta
-
-
 def local_smooth(x, y, span=0.75, points=80):
     for point, at in enumerate(np.linspace(x.min(), x.max(), points), 1):
         distance = np.abs(x - at)
@@ -237,3 +220,25 @@ def roc_area(positive, score):
     positive = np.asarray(positive, bool)
     ranks, count = pd.Series(np.asarray(score)).rank().to_numpy(), positive.sum()
     return (ranks[positive].sum() - count * (count + 1) / 2) / (count * (~positive).sum())
+
+
+def lag_polynomial(plain, seasonal, sign, period=12):
+    cyclic = np.zeros(period * len(seasonal) + 1)
+    cyclic[::period] = [1, *(sign * c for c in seasonal)]
+    return np.convolve([1, *(sign * c for c in plain)], cyclic)
+
+
+class DenseArma:
+    """A fitted ARMA model as one multivariate normal, with autocovariances from its spectrum."""
+
+    def __init__(self, model, values, horizon, period=12):
+        ar, ma = lag_polynomial(model.ar, model.sar, -1, period), lag_polynomial(model.ma, model.sma, 1, period)
+        transfer, n = np.fft.rfft(ma, 2**20) / np.fft.rfft(ar, 2**20), len(values)
+        times = np.arange(n + horizon)
+        covariance = np.fft.irfft(np.abs(transfer) ** 2)[np.abs(times[:, None] - times)]
+        solved = np.linalg.solve(covariance[:n, :n], values - model.mean)
+        self.variance = (values - model.mean) @ solved / n
+        log_determinant = np.linalg.slogdet(2 * np.pi * self.variance * covariance[:n, :n])[1]
+        self.log_likelihood = -(log_determinant + n) / 2
+        self.forecasts = model.mean + covariance[n:, :n] @ solved
+        self.std_errors = np.sqrt(self.variance * np.cumsum(np.fft.irfft(transfer)[:horizon] ** 2))

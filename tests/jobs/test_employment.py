@@ -6,10 +6,13 @@ import pandas as pd
 import pytest
 
 from tablestats.functions import tails
+from tablestats.operators.forecasting.arma import arma_candidates, best_arma
+from tablestats.operators.forecasting.holt_winters import holt_winters
+from tablestats.operators.forecasting.regular import RegularSeries
 from tablestats.plans.employment import forecasts, patterns
 from tablestats.sources.store import Store
-from tests.brute_force import Fit, autocorrelation, design, f_test
-from tests.helpers import assert_rows, load
+from tests.brute_force import DenseArma, Fit, autocorrelation, design, f_test, lag_polynomial
+from tests.helpers import assert_rows, frame, load
 
 LAST_TRAINING = 2018 * 12 + 3
 DEGREES = range(1, 11)
@@ -142,10 +145,11 @@ def test_trend_forecast_refits_the_best_degree(spark, data_dir, tmp_path):
 def smooth(values, alpha, beta, gamma, level, trend, season):
     season, errors = list(season), []
     for t, value in enumerate(values):
-        errors.append(value - level - trend - season[t % 12])
+        errors.append(value - level - trend - season[t % len(season)])
         level, trend = level + trend + alpha * errors[-1], trend + beta * errors[-1]
-        season[t % 12] += gamma * errors[-1]
-    return np.mean(np.square(errors)), [level + h * trend + season[(len(values) + h - 1) % 12] for h in range(1, 13)]
+        season[t % len(season)] += gamma * errors[-1]
+    ahead = [level + h * trend + season[(len(values) + h - 1) % len(season)] for h in range(1, len(season) + 1)]
+    return np.mean(np.square(errors)), ahead
 
 
 def test_holt_winters_follows_its_reported_state_and_beats_fixed_weights(spark, data_dir, tmp_path):
@@ -164,22 +168,13 @@ def test_holt_winters_follows_its_reported_state_and_beats_fixed_weights(spark,
     assert all(row.lo95 < row.lo80 < row.forecast < row.hi80 < row.hi95 for row in monthly)
 
 
-def polynomial(plain, seasonal, sign):
-    yearly = np.zeros(12 * len(seasonal) + 1)
-    yearly[::12] = [1, *(sign * c for c in seasonal)]
-    return np.convolve([1, *(sign * c for c in plain)], yearly)
-
-
 def run_arma(row, values, start):
-    """One-step errors, taken as 0 before `start`, and twelve forecasts."""
-    ar, ma = polynomial(row.ar, row.sar, -1), polynomial(row.ma, row.sma, 1)
+    """One-step errors, taken as 0 before `start`."""
+    ar, ma = lag_polynomial(row.ar, row.sar, -1), lag_polynomial(row.ma, row.sma, 1)
     z, e = list(values - row.mean), [0.0] * start
-    for t in range(start, len(values) + 12):
-        prediction = ma[1 : t + 1] @ e[::-1][: len(ma) - 1] - ar[1 : t + 1] @ z[:t][::-1][: len(ar) - 1]
-        if t >= len(values):
-            z.append(prediction)
-        e.append(z[t] - prediction)
-    return np.array(e[: len(values)]), np.array(z[-12:]) + row.mean
+    for t in range(start, len(values)):
+        e.append(z[t] - ma[1 : t + 1] @ e[::-1][: len(ma) - 1] + ar[1 : t + 1] @ z[:t][::-1][: len(ar) - 1])
+    return np.array(e)
 
 
 def test_arima_models_are_stationary_and_predict_well(spark, data_dir, tmp_path):
@@ -195,16 +190,19 @@ def test_arima_models_are_stationary_and_predict_well(spark, data_dir, tmp_path)
         values = training.to_numpy()
         assert (row.train_months, row.holdout_months) == (len(values), len(holdout))
         assert len(row.ar + row.ma + row.sar + row.sma) <= 5 and len(row.sar) <= 2 and len(row.sma) <= 2
-        for coefficients in (polynomial(row.ar, row.sar, -1), polynomial(row.ma, row.sma, 1)):
+        for coefficients in (lag_polynomial(row.ar, row.sar, -1), lag_polynomial(row.ma, row.sma, 1)):
             assert (np.abs(np.roots(coefficients)) < 1 - 1e-6).all()
         benchmark = Fit(np.column_stack([np.ones(len(values) - 29), values[28:-1]]), values[29:]).rss
         for start in (0, 29, len(row.ar) + 12 * len(row.sar)):
-            errors, ahead = run_arma(row, values, start)
-            assert np.sum(errors[29:] ** 2) <= 1.1 * benchmark
+            assert np.sum(run_arma(row, values, start)[29:] ** 2) <= 1.1 * benchmark
+        ahead = DenseArma(row, values, 12).forecasts
         assert row.forecasts == pytest.approx(ahead, rel=1e-8)
         assert row.arima_rmse == pytest.approx(rmse(holdout.to_numpy() - ahead[holdout.index - LAST_TRAINING - 1]))
         assert row.regression_rmse == pytest.approx(rmse(cubic.errors(holdout)))
-    assert Store(spark, str(tmp_path)).read("candidates").where("aicc IS NOT NULL").count() == 192 * len(rows)
+    candidates = Store(spark, str(tmp_path)).read("candidates")
+    assert candidates.where("aicc IS NOT NULL AND converged").count() == 192 * len(rows)
+    lowest = candidates.where("adequate").groupBy("area_id").min("aicc")
+    assert_rows(Store(spark, str(tmp_path)).read("models").select("area_id", "aicc"), lowest)
 
 
 def test_arima_forecast_continues_each_whole_series(spark, sample_dir):
@@ -215,3 +213,25 @@ def test_arima_forecast_continues_each_whole_series(spark, sample_dir):
     for row in rows:
         assert row.lo95 < row.lo80 < row.forecast < row.hi80 < row.hi95
         assert row.forecast == pytest.approx(usable[row.area_id].iloc[row.horizon - 13], rel=0.1)
+    area = min(usable)
+    dense = DenseArma(best_arma(arma_candidates(alone(spark, usable[area])), []).first(), usable[area].to_numpy(), 6)
+    bounds = [dense.forecasts + z * dense.std_errors for z in (0, -1.2815516, 1.2815516, -1.959964, 1.959964)]
+    assert_rows([(row.horizon, *row[-5:]) for row in rows if row.area_id == area], zip(range(1, 7), *bounds), rel=1e-5)
+
+
+def alone(spark, series, unit="month"):
+    rows = frame(spark, [(1, first_day(month), value) for month, value in series.items()], "k int, day date, x double")
+    return RegularSeries.of(rows, ["k"], "day", "x", unit=unit)
+
+
+def test_quarterly_forecasts_have_four_seasons(spark, sample_dir):
+    rows = forecasts.quarterly_employment_forecast(spark, sample_dir).collect()
+    months = employed(sample_dir)[rows[0].area_id]
+    quarters = (months.groupby(months.index // 3 * 3).sum(min_count=3) / 3).dropna()
+    series, values = alone(spark, quarters, "quarter"), quarters.to_numpy()
+    smoothing = holt_winters(series, 4, 24, period=4).select("alpha", "beta", "gamma", "level0", "trend0", "season0")
+    arma = best_arma(arma_candidates(series, 4, 24, period=4), []).first()
+    ahead = {"holt_winters": smooth(values, *smoothing.first())[1], "arma": DenseArma(arma, values, 4, 4).forecasts}
+    dates = [first_day(quarters.index[-1] + 3 * h) for h in range(1, 5)]
+    expected = [(method, *point) for method, path in ahead.items() for point in zip(dates, path, strict=True)]
+    assert_rows([(r.method, r.period, r.forecast) for r in rows if r.area_id == rows[0].area_id], expected, rel=1e-5)

@@ -5,18 +5,20 @@ import pytest
 
 from tablestats.operators.forecasting.arma import arma_candidates, best_arma
 from tablestats.operators.forecasting.holt_winters import holt_winters
-from tablestats.operators.forecasting.monthly import MonthlySeries, forecast_accuracy
+from tablestats.operators.forecasting.lanes import minimize_squares
+from tablestats.operators.forecasting.regular import RegularSeries, forecast_accuracy
 from tablestats.operators.forecasting.trend import TrendModels
+from tests.brute_force import DenseArma
 from tests.helpers import assert_rows, frame
 
 
-def monthly(spark, **series) -> MonthlySeries:
+def monthly(spark, **series) -> RegularSeries:
     rows = [
         (name, datetime.date(2000 + t // 12, t % 12 + 1, 15), float(value))
         for name, values in series.items()
         for t, value in enumerate(values)
     ]
-    return MonthlySeries.of(frame(spark, rows, "name string, day date, x double"), ["name"], "day", "x")
+    return RegularSeries.of(frame(spark, rows, "name string, day date, x double"), ["name"], "day", "x")
 
 
 def exact(t):
@@ -35,6 +37,27 @@ def test_search_recovers_a_planted_seasonal_model(spark):
     assert list(models) == ["flat"] and models["flat"].forecasts == pytest.approx([7] * 12)
 
 
+def test_every_candidate_has_the_exact_likelihood_of_all_its_values(spark):
+    values = exact(np.arange(48)) + np.random.default_rng(0).normal(size=48)
+    candidates = arma_candidates(monthly(spark, a=values), horizon=3, max_order=3).collect()
+    assert len(candidates) == 66 and all(row.converged for row in candidates)
+    for row in candidates:
+        dense, k = DenseArma(row, values, 3), row.p + row.q + row.seasonal_p + row.seasonal_q + row.with_mean + 1
+        aicc = 2 * k + 2 * k * (k + 1) / (48 - k - 1) - 2 * dense.log_likelihood
+        expected = [dense.log_likelihood, aicc, dense.variance, *dense.forecasts]
+        assert [row.log_likelihood, row.aicc, row.variance, *row.forecasts] == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_search_that_is_cut_short_says_so():
+    def valley(trials, lanes):
+        return np.array([10 * (trials[1] - trials[0] ** 2), 1 - trials[0], 0.1 + 0 * trials[0]])
+
+    problem = valley, np.array([[-1.2, 1.0]]), np.full((1, 2), -5.0), np.full((1, 2), 5.0)
+    assert not minimize_squares(*problem, iterations=5)[2]
+    found, _, converged = minimize_squares(*problem)
+    assert converged and found[0] == pytest.approx([1, 1], abs=1e-3)
+
+
 def test_a_series_that_overflows_fails_alone(spark):
     series = monthly(spark, huge=1e300 * exact(np.arange(60)), fine=exact(np.arange(60)))
     assert [row.name for row in best_arma(arma_candidates(series, max_order=1), ["name"]).collect()] == ["fine"]
