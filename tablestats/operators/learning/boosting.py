@@ -1,41 +1,31 @@
 """AdaBoost.M1 over decision trees, and its tuning by cross-validation.
 
-Spark bins the features and merges equal rows into cells. If their measured number fits a task, the ensembles
-train in parallel, one per task. Otherwise the cells stay spread over the cluster, and every pass over them
-grows all ensembles by one tree level. Both ways give the same trees.
+Each ensemble is fitted in a task of its own, on a random sample of at most `max_rows` labelled rows. Scoring and
+validation cover every row: a model is a native expression, and held-out rows are reduced to counts per score level.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablestats.functions.significance import vectorized
-from tablestats.operators.columns import cast_columns
-from tablestats.operators.histograms import with_intervals
-from tablestats.operators.learning.metrics import binary_metrics
-from tablestats.operators.learning.trees import MAX_BINS, Booster, Cells, Tree, descend
-from tablestats.operators.quantiles import Distribution, bin_starts
-from tablestats.operators.reshape import expand_grid, stack_columns
-from tablestats.operators.tasks import PARTIALS, map_rows, sum_partials
-from tablestats.session import checkpoint, materialize, parallelism
-
-# One task trains on at most this many binned feature values, which take a byte each.
-TASK_VALUES = 16_000_000
-
-# On the cluster, the cells' running votes are stored again after this many passes.
-PASSES_PER_CHECKPOINT = 15
-
-_METRICS = "struct<roc_area: double, sensitivity: double, specificity: double>"
-_TREE = "struct<features: array<long>, thresholds: array<long>, leaves: array<boolean>, error: double, weight: double>"
-_ROUNDS = f"max_depth int, rounds int, metrics {_METRICS}, tree {_TREE}"
+from tablestats.functions import as_column, quoted
+from tablestats.operators.learning.trees import Tree, TreeLimits, boost
+from tablestats.operators.reshape import expand_grid
+
+MAX_FITTED_ROWS = 200_000
+
+# Validation tells scores apart to one part in this many, and counts closer ones as tied.
+SCORE_LEVELS = 4096
+
+_TREE = "features array<long>, thresholds array<double>, leaves array<boolean>, error double, weight double"
+_METRICS = ["roc_area", "sensitivity", "specificity"]
 _SAVED = """round int, error double, weight double, features array<string>, thresholds array<double>,
     leaves array<boolean>"""
 
@@ -47,16 +37,21 @@ class BoostedTrees:
     features: Sequence[str]
     trees: Sequence[Tree]
 
+    def _vote_sql(self, tree: Tree, node: int = 0) -> str:
+        if node >= len(tree.features):
+            return f"{tree.weight!r}D" if tree.leaves[node - len(tree.features)] else "0D"
+        below, above = (self._vote_sql(tree, 2 * node + side) for side in (1, 2))
+        if below == above or np.isinf(tree.thresholds[node]):
+            return below
+        return f"IF({quoted(self.features[tree.features[node]])} >= {tree.thresholds[node]}D, {above}, {below})"
+
     def score(self) -> Column:
         """The weighted share of trees that vote positive; null if a feature is missing, 0.5 without any tree."""
-        trees = self.trees
-
-        def share(*columns: np.ndarray) -> np.ndarray:
-            values = np.array(columns)
-            *_, scores = _staged_scores(trees, values, len(trees))
-            return np.where(np.isnan(values).any(axis=0), np.nan, scores)
-
-        return vectorized(share, *self.features) if trees else F.lit(0.5)
+        if not self.trees:
+            return F.lit(0.5)
+        votes = f"aggregate(array({', '.join(map(self._vote_sql, self.trees))}), 0D, (total, vote) -> total + vote)"
+        complete = " AND ".join(f"NOT isnan(nvl(double({quoted(name)}), double('nan')))" for name in self.features)
+        return F.when(F.expr(complete), F.expr(votes) / float(np.cumsum([tree.weight for tree in self.trees])[-1]))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per round with its error, weight and tree, which `from_table` reads back."""
@@ -79,40 +74,29 @@ class BoostedTrees:
         return cls(names, trees)
 
 
-def _staged_scores(trees: Sequence[Tree], values: np.ndarray, rounds: int) -> Iterator[np.ndarray]:
-    """The scores after each round. If boosting stopped early, later rounds repeat the last model."""
-    votes, total = np.zeros(values.shape[1]), 0.0
-    for number in range(rounds):
+def _matrix(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The values of labelled rows by feature and row, and their labels."""
+    values = [rows[name].to_numpy() for name in rows.schema.names if name.startswith("feature_")]
+    return np.array(values), rows["positive"].to_numpy(zero_copy_only=False)
+
+
+def _count_scores(counts: np.ndarray, trees: Sequence[Tree], values: np.ndarray, positive: np.ndarray) -> None:
+    """Add rows to counts by round, score level and label. After an early stop, later rounds repeat the last model."""
+    votes, total = np.zeros(len(positive)), 0.0
+    for number, of_round in enumerate(counts):
         if number < len(trees):
             votes += trees[number].weight * trees[number].votes(values)
             total += trees[number].weight
-        yield votes / total if total else votes + 0.5
-
+        level = np.ceil(SCORE_LEVELS * (votes / total if total else votes + 0.5)).astype(int)
+        np.add.at(of_round.reshape(-1), 2 * level + positive, np.int32(1))
 
-def _cells(batch: pa.RecordBatch) -> Cells:
-    bins = np.array([batch[name].to_numpy() for name in batch.schema.names if name.startswith("bin_")])
-    others = (batch[name].to_numpy(zero_copy_only=False) for name in ("positive", "fold", "rows"))
-    return Cells(bins, *others)
 
-
-def _task_metrics(cells: Cells, scores: np.ndarray) -> tuple[float, float, float]:
-    """What `binary_metrics` gives, for cells that one task holds."""
-    distinct, place = np.unique(scores, return_inverse=True)
+def _metrics(counts: np.ndarray) -> list[np.ndarray]:
+    """For each round, the `_METRICS` as `binary_metrics` defines them."""
     with np.errstate(invalid="ignore"):
-        positives, negatives = (
-            np.bincount(place, cells.rows * side) / (cells.rows @ side) for side in (cells.positive, ~cells.positive)
-        )
-    high = distinct > 0.5
-    return positives @ (np.cumsum(negatives) - negatives / 2), positives @ high, negatives @ ~high
-
-
-def _train_and_validate(booster: Booster, cells: Cells) -> Iterable[tuple]:
-    """One row per round: for a booster with a held-out fold its metrics there, and for any other its tree."""
-    trees, held = booster.train(cells), cells.take(cells.fold == booster.held_out)
-    if not booster.held_out:
-        return [(booster.depth, number, None, tuple(tree)) for number, tree in enumerate(trees, 1)]
-    stages = enumerate(_staged_scores(trees, held.bins, booster.rounds), 1)
-    return [(booster.depth, number, _task_metrics(held, scores), None) for number, scores in stages]
+        negatives, positives = (counts / counts.sum(axis=1, keepdims=True)).transpose(2, 0, 1)
+    high = np.arange(SCORE_LEVELS + 1) > SCORE_LEVELS / 2
+    return [(positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1), positives @ high, negatives @ ~high]
 
 
 class CrossValidation(NamedTuple):
@@ -126,136 +110,99 @@ class CrossValidation(NamedTuple):
 
 
 class TrainingSet:
-    """Labelled rows, reduced to binned cells. `fold` names a column numbered from 1, for cross-validation."""
+    """The labelled rows that have all features. `fold` names a column numbered from 1, for cross-validation.
+
+    Models are fitted on at most `max_rows` of them: from each fold an equal share, drawn by a hash of `row_id`.
+    """
 
     def __init__(
         self,
         df: DataFrame,
         positive: Column,
         features: Sequence[str],
+        row_id: str,
         fold: str | None = None,
-        task_values: int = TASK_VALUES,
+        max_rows: int = MAX_FITTED_ROWS,
+        limits: TreeLimits = TreeLimits(),
     ):
-        self.features = list(features)
-        folds = F.col(fold) if fold else F.lit(1)
-        rows = materialize(df.select(*features, positive.alias("positive"), folds.cast("int").alias("fold")).dropna())
-        values = Distribution(stack_columns(rows, features), "value", ["column_name"])
-        found = {row.column_name: row.cuts for row in values.summarize(cuts=bin_starts(MAX_BINS)).collect()}
-        self.cuts = {name: found.get(name, []) for name in features}
-        bins = [f"bin_{i}" for i in range(len(features))]
-        binned = cast_columns(with_intervals(rows, self.cuts, bins), dict.fromkeys(bins, "tinyint"))
-        self.cells = checkpoint(binned.groupBy(*bins, "positive", "fold").agg(F.count("*").alias("rows")))
-        count, self.folds = self.cells.agg(F.count("*"), F.sort_array(F.collect_set("fold"))).collect()[0]
-        self.fits_a_task = count * len(features) <= task_values
+        self.features, self.max_rows, self.limits = list(features), max_rows, limits
+        self.rows = df.select(
+            *(as_column(name).cast("double").alias(f"feature_{i}") for i, name in enumerate(features)),
+            positive.alias("positive"),
+            (F.col(fold) if fold else F.lit(1)).cast("int").alias("fold"),
+            (F.pmod(F.xxhash64(F.lit("fit"), row_id), 2**53) / 2**53).alias("draw"),
+        ).dropna()
+        self.fold_sizes = dict(sorted(self.rows.groupBy("fold").count().collect()))
+
+    def sample(self) -> DataFrame:
+        """The rows with each fold's lowest draws. Draws are uniform, so few more than those need to be sorted."""
+        quota = self.max_rows // len(self.fold_sizes)
+        size = F.create_map(*(F.lit(number) for entry in self.fold_sizes.items() for number in entry))[F.col("fold")]
+        place = F.row_number().over(Window.partitionBy("fold").orderBy("draw", *self.rows.columns))
+        low = self.rows.where(F.col("draw") * size < 2 * quota + 100)
+        return low.withColumn("place", place).where(F.col("place") <= quota).drop("place", "draw")
+
+    def _train(self, models: Sequence[tuple[int, int]], rounds: int) -> list[list[Tree]]:
+        """The trees for each depth and held-out fold, 0 for none. Nothing of that fold reaches the model's task."""
+        limits, schema = self.limits, T.StructType.fromDDL(f"model int, round int, {_TREE}")
+        arrow_schema = to_arrow_schema(schema)
+
+        def train(rows: pa.Table) -> pa.Table:
+            model = rows["model"][0].as_py()
+            trees = boost(*_matrix(rows), models[model][0], rounds, limits)
+            records = [{"model": model, "round": number, **tree._asdict()} for number, tree in enumerate(trees)]
+            return pa.Table.from_pylist(records, arrow_schema)
+
+        ensembles = [[] for _ in models]
+        if self.fold_sizes:
+            copies = expand_grid(self.sample(), model=range(len(models)))
+            own = copies.where(F.col("fold") != F.lit([fold for _, fold in models])[F.col("model")])
+            trained = own.repartitionById(len(models), "model").groupBy("model").applyInArrow(train, schema)
+            for model, _, *arrays, error, weight in sorted(trained.collect()):
+                ensembles[model].append(Tree(*map(np.array, arrays), error, weight))
+        return ensembles
 
     def fit(self, depth: int, rounds: int) -> BoostedTrees:
-        """Train up to `rounds` trees of at most `depth` levels on all rows."""
-        booster = Booster(depth, rounds)
-        (self._train_in_tasks if self.fits_a_task else self._train_on_cluster)([booster])
-        return self._model(booster)
+        """Train up to `rounds` trees of at most `depth` levels."""
+        return BoostedTrees(self.features, *self._train([(depth, 0)], rounds))
 
     def cross_validate(self, depths: Sequence[int], rounds: int) -> CrossValidation:
-        """Score every depth and number of rounds on held-out folds, and train the final models beside them.
+        """Score every depth and number of rounds on all held-out rows, and train the final models beside them.
 
         One ensemble per depth and fold is enough, since its first trees are the model with fewer rounds.
         """
-        boosters = [Booster(depth, rounds, fold) for depth in sorted(depths, reverse=True) for fold in [0, *self.folds]]
-        setting = ["max_depth", "rounds"]
-        if self.fits_a_task:
-            per_fold = self._train_in_tasks(boosters).where("tree IS NULL").select(*setting, "metrics.*")
-        else:
-            self._train_on_cluster(boosters)
-            held_out = self._held_out_scores([booster for booster in boosters if booster.held_out])
-            per_fold = binary_metrics(held_out, "positive", "score", by=[*setting, "fold"], weight="rows")
+        models = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in [0, *self.fold_sizes]]
+        ensembles = self._train(models, rounds)
         # Rounding hides the order in which the folds were added, so equal settings tie on every run.
-        means = (F.round(F.avg(name), 12).alias(name) for name in ("roc_area", "sensitivity", "specificity"))
-        models = {booster.depth: self._model(booster) for booster in boosters if not booster.held_out}
-        return CrossValidation(per_fold.groupBy(*setting).agg(*means), models)
-
-    def _model(self, booster: Booster) -> BoostedTrees:
-        limits = np.array([[-np.inf, *cuts] + [np.inf] * (MAX_BINS - len(cuts)) for cuts in self.cuts.values()])
-        trees = [tree._replace(thresholds=limits[tree.features, tree.thresholds]) for tree in booster.trees]
-        return BoostedTrees(self.features, trees)
-
-    def _train_in_tasks(self, boosters: Sequence[Booster]) -> DataFrame:
-        """Give each booster its own task and a copy of the cells, in a fixed order, and return their `_ROUNDS`."""
-
-        def train(model: int, columns: dict[str, np.ndarray]) -> Iterable[tuple]:
-            in_order = pa.record_batch(columns).sort_by([(name, "ascending") for name in columns])
-            return _train_and_validate(boosters[model], _cells(in_order))
-
-        lists = F.struct(*(F.collect_list(name).alias(name) for name in self.cells.columns))
-        packed = self.cells.agg(lists.alias("cells")).where("size(cells.rows) > 0")
-        copies = expand_grid(packed, model=range(len(boosters))).repartitionById(len(boosters), "model")
-        rounds = checkpoint(map_rows(copies, train, ["model", "cells"], _ROUNDS))
-        final = {booster.depth: booster for booster in boosters if not booster.held_out}
-        for depth, _, tree in sorted(rounds.where("tree IS NOT NULL").drop("metrics").collect()):
-            final[depth].trees.append(Tree(*map(np.array, tree[:3]), *tree[3:]))
-        return rounds
-
-    def _train_on_cluster(self, boosters: Sequence[Booster]) -> None:
-        """Only histograms of a fixed size come back from each pass."""
-        tasks = parallelism(self.cells.sparkSession)
-        spread = self.cells.repartition(tasks, *self.cells.columns).sortWithinPartitions(*self.cells.columns)
-        state, counted = spread.withColumn("votes", F.array_repeat(F.lit(0.0), len(boosters))), [0] * len(boosters)
-        passes = 0
-        while not all(booster.done for booster in boosters):
-            if passes % PASSES_PER_CHECKPOINT == 0:
-                state = checkpoint(state.mapInArrow(_Pass(boosters, counted).with_votes, state.schema.toNullable()))
-                counted = [len(booster.trees) for booster in boosters]
-            partials = state.mapInArrow(_Pass(boosters, counted).histograms, f"model bigint, {PARTIALS}")
-            for model, histogram in sum_partials(partials, ["model"], tasks).collect():
-                boosters[model].grow(np.array(histogram))
-            passes += 1
-
-    def _held_out_scores(self, boosters: Sequence[Booster]) -> DataFrame:
-        schema = T.StructType.fromDDL(
-            "max_depth int, rounds int, fold int, positive boolean, score double, rows bigint"
+        means = (F.round(F.avg(name), 12).alias(name) for name in _METRICS)
+        return CrossValidation(
+            self._held_out_metrics(models, ensembles, rounds).groupBy("max_depth", "rounds").agg(*means),
+            {depth: BoostedTrees(self.features, trees) for (depth, fold), trees in zip(models, ensembles) if not fold},
         )
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for cells in map(_cells, batches):
-                for booster in boosters:
-                    held = cells.take(cells.fold == booster.held_out)
-                    for number, scores in enumerate(_staged_scores(booster.trees, held.bins, booster.rounds), 1):
-                        setting = np.full_like(held.fold, booster.depth), np.full_like(held.fold, number)
-                        yield pa.record_batch([*setting, held.fold, held.positive, scores, held.rows], schema.names)
-
-        return self.cells.mapInArrow(score, schema)
-
-
-@dataclass
-class _Pass:
-    """One pass over cells whose stored `votes` include the first `counted` trees of each booster."""
-
-    boosters: Sequence[Booster]
-    counted: Sequence[int]
-
-    def _votes(self, batch: pa.RecordBatch, cells: Cells) -> np.ndarray:
-        votes = batch["votes"].flatten().to_numpy().reshape(batch.num_rows, -1).copy()
-        for model, booster in enumerate(self.boosters):
-            for tree in booster.trees[self.counted[model] :]:
-                votes[:, model] += tree.weight * tree.votes(cells.bins)
-        return votes
-
-    def with_votes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            votes = self._votes(batch, _cells(batch))
-            listed = pa.ListArray.from_arrays(np.arange(0, votes.size + 1, votes.shape[1]), votes.ravel())
-            yield batch.drop_columns(["votes"]).append_column("votes", listed)
-
-    def histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        growing, totals = {model: booster for model, booster in enumerate(self.boosters) if not booster.done}, {}
-        for batch in batches:
-            cells = _cells(batch)
-            votes = self._votes(batch, cells)
-            for model, booster in growing.items():
-                trains = cells.fold != booster.held_out
-                own, node = cells.take(trains), np.zeros(trains.sum(), dtype=int)
-                for _ in range(booster.level):
-                    node = descend(own.bins, node, booster.features, booster.thresholds)
-                weights = booster.weights(own, votes[trains, model])
-                totals[model] = totals.get(model, 0) + booster.histogram(own, weights, node)
-        task = TaskContext.get().partitionId()
-        for model, total in totals.items():
-            yield pa.record_batch({"model": [model], "_part": [task], "_sums": [list(total)]})
+    def _held_out_metrics(self, models: list[tuple[int, int]], ensembles: list[list[Tree]], rounds: int) -> DataFrame:
+        """Each task sends on only the counts of its rows' scores, whose size does not depend on their number."""
+        shape = (rounds, SCORE_LEVELS + 1, 2)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = {model: np.zeros(shape, np.int32) for model, (_, fold) in enumerate(models) if fold}
+            for batch in batches:
+                for model, counts in totals.items():
+                    held_out = batch.filter(batch["fold"].to_numpy() == models[model][1])
+                    _count_scores(counts, ensembles[model], *_matrix(held_out))
+            for model, counts in totals.items():
+                slots = np.flatnonzero(counts)
+                yield pa.record_batch({"model": [model], "slots": [slots], "counts": [counts.take(slots)]})
+
+        def evaluate(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(shape)
+            for batch in batches:
+                np.add.at(counts.reshape(-1), *(batch[name].flatten().to_numpy() for name in ("slots", "counts")))
+            metrics = (pa.array(values, from_pandas=True) for values in _metrics(counts))
+            setting = {"max_depth": [models[key[0].as_py()][0]] * rounds, "rounds": range(1, rounds + 1)}
+            yield pa.record_batch(setting | dict(zip(_METRICS, metrics)))
+
+        partials = self.rows.mapInArrow(count, "model bigint, slots array<bigint>, counts array<int>")
+        schema = f"max_depth bigint, rounds bigint, {', '.join(f'{name} double' for name in _METRICS)}"
+        per_fold = partials.groupBy("model").applyInArrow(evaluate, schema)
+        return per_fold.selectExpr("int(max_depth)", "int(rounds)", *_METRICS)

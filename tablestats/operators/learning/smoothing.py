@@ -1,31 +1,29 @@
 """Smooth curves of one variable on another: cubic smoothing splines and local regression."""
 
+import itertools
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablestats.functions import as_column
+from tablestats.functions import ColumnOrName, as_column
 from tablestats.functions.aggregates import total_where, weighted_mean
-from tablestats.operators.histograms import with_intervals
 from tablestats.operators.joins import attach
-from tablestats.operators.quantiles import Distribution, bin_starts, value_at
+from tablestats.operators.learning.splines import Spline, fit_splines
+from tablestats.operators.ordering import Ordering, min_range_rows, running_sum
 from tablestats.operators.reshape import append_labelled
 from tablestats.operators.tasks import map_rows
-from tablestats.session import checkpoint, materialize
-from tablestats.sources.tables import literal_rows
+from tablestats.session import checkpoint, materialize, parallelism
 
-# With up to this many distinct x values each is a knot, which gives the exact smoothing spline. With more,
-# the knots are that many quantiles of them; all rows still count.
-MAX_KNOTS = 500
+# The most knots of one curve, and the most knots times curves that a task solves at once. Each takes about 300 MB.
+MAX_KNOTS = 100_000
+_KNOTS_PER_SOLVE = 2_000_000
 
-_CURVE_AT_X = "_c0 + (_x - _origin) * (_c1 + (_x - _origin) * (_c2 + (_x - _origin) * _c3))"
 
-
-def _per_x(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+def _per_x(df: DataFrame, x: ColumnOrName, y: str, by: Sequence[str] = ()) -> DataFrame:
     """All that a least-squares curve needs: the rows' count, mean and variance of y at each distinct x."""
     pairs = df.select(*by, as_column(x).cast("double").alias("_x"), as_column(y).cast("double").alias("_y"))
     return pairs.dropna(subset=["_x", "_y"]).groupBy(*by, "_x").agg(
@@ -33,121 +31,111 @@ def _per_x(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _natural_spline(knots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two linear maps of a natural cubic spline's values at its knots (Green and Silverman 1994).
+class SmoothingSpline:
+    """Exact cubic smoothing splines of `y` on `x`, one per group of `by`, for any effective degrees of freedom.
 
-    The first gives (piece, power) coefficients about each piece's left knot, with a straight piece beyond
-    either end. The second gives a vector whose squared length is the integrated squared second derivative.
+    Spark reduces the rows to one per distinct x, each of which is a knot. A curve with more than `MAX_KNOTS` is
+    refused; `resolution` gives it fewer, by rounding x to its multiples for the fit. Degrees of freedom run from 2,
+    a straight line, to below a group's number of knots; others give that group no rows.
     """
-    count, widths = len(knots), np.diff(knots)[:, None]
-    values = np.eye(count)
-    chords = np.diff(values, axis=0) / widths
-    inner = widths[1:-1, 0] / 6
-    overlap = np.diag((widths[:-1, 0] + widths[1:, 0]) / 3) + np.diag(inner, 1) + np.diag(inner, -1)
-    bends = np.pad(np.linalg.solve(overlap, np.diff(chords, axis=0)), ((1, 1), (0, 0)))
-    pieces = np.zeros((count + 1, 4, count))
-    slopes = chords - widths * (2 * bends[:-1] + bends[1:]) / 6
-    pieces[1:-1] = np.stack([values[:-1], slopes, bends[:-1] / 2, np.diff(bends, axis=0) / (6 * widths)], axis=1)
-    pieces[0, :2] = values[0], slopes[0]
-    pieces[-1, :2] = values[-1], chords[-1] + widths[-1] * bends[-2] / 6
-    return pieces, np.linalg.cholesky(overlap).T @ bends[1:-1]
-
-
-def _shrinkage(roughness: np.ndarray, dof: float) -> np.ndarray:
-    """1 / (1 + penalty * roughness), with the penalty at which these factors sum to `dof`."""
-    low, high = -200.0, 200.0
-    for _ in range(60):
-        middle = (low + high) / 2
-        factors = 1 / (1 + np.exp(middle) * roughness)
-        low, high = (middle, high) if factors.sum() > dof else (low, middle)
-    return factors
-
-
-def _spline_pieces(knots: np.ndarray, dofs: Sequence[float], found: pa.RecordBatch) -> Iterable[tuple]:
-    """The cubic pieces for each `dof`, from each piece's sums of offset^0..6 and then of y * offset^0..3."""
-    pieces, bending = _natural_spline(knots)
-    sums, basis = np.zeros((len(pieces), 11)), pieces.reshape(-1, len(knots))
-    sums[found["_piece"].to_numpy()] = found["_sums"].to_pylist()
-    gram = basis.T @ (sums[:, np.add.outer(range(4), range(4))] @ pieces).reshape(basis.shape)
-    whitener = np.linalg.inv(np.linalg.cholesky(gram)).T
-    _, singular, modes = np.linalg.svd(bending @ whitener)
-    modes, roughness = whitener @ modes.T, np.pad(np.square(singular), (0, 2))
-    loads = sums[:, 7:].ravel() @ basis @ modes
-    for dof in dofs:
-        for piece, cubic in enumerate(pieces @ (modes @ (loads * _shrinkage(roughness, dof)))):
-            yield float(dof), piece, *cubic
 
+    def __init__(self, df: DataFrame, x: str, y: str, by: Sequence[str] = (), resolution: float | None = None):
+        self.x, self.y, self.by = x, y, list(by)
+        self._points = checkpoint(_per_x(df, F.rint(as_column(x) / resolution) * resolution if resolution else x, y, by))
+        knots = self._points.groupBy(*by).agg(F.count("*").alias("_knots")).agg(F.max("_knots")).first()[0] or 0
+        if knots > MAX_KNOTS:
+            raise ValueError(f"{x} has {knots} distinct values, but a task holds {MAX_KNOTS} knots; set a resolution")
 
-class SmoothingSpline:
-    """Cubic smoothing splines of `y` on `x`, for any effective degrees of freedom, from one read of the table.
-
-    Spark reduces the rows to power sums between knots. The penalised fit is a problem of the knots' size.
-    Degrees of freedom run from 2, a straight line, to below the number of knots; others give no rows.
-    """
+    def _curves(self, dofs: Sequence[float]) -> DataFrame:
+        """One row per group, with its `_knots` and the `_splines` on them."""
 
-    def __init__(self, df: DataFrame, x: str, y: str, max_knots: int = MAX_KNOTS):
-        self.x, self.y = x, y
-        self._points = checkpoint(_per_x(df, x, y))
-        self.knots = [row[0] for row in self._points.select("_x").orderBy("_x").take(max_knots + 1)]
-        if len(self.knots) > max_knots:
-            distinct = Distribution(self._points, "_x")
-            spaced = distinct.summarize(inner=bin_starts(max_knots - 1), last=F.max("value")).first()
-            self.knots = sorted({self.knots[0], *spaced.inner, spaced.last})
+        def fit(points: pa.RecordBatch) -> Iterable[tuple]:
+            knots, weights, means = (column.to_numpy() for column in points.sort_by("_x").columns)
+            possible, splines = [float(dof) for dof in dofs if 2 <= dof < len(knots)], []
+            for some in itertools.batched(possible, _KNOTS_PER_SOLVE // max(1, len(knots))):
+                splines += [(dof, *spline[1:]) for dof, spline in zip(some, fit_splines(knots, weights, means, some))]
+            yield knots, splines
 
-    def _in_pieces(self, points: DataFrame) -> DataFrame:
-        origins = literal_rows([(knot,) for knot in self.knots[:1] + self.knots], "knot double")["knot"]
-        return with_intervals(points, {"_x": self.knots}, ["_piece"]).withColumn("_origin", F.get(origins, "_piece"))
+        packed = self._points.groupBy(*self.by).agg(F.collect_list(F.struct("_x", "_rows", "_mean")).alias("_points"))
+        schema = "_knots array<double>, _splines array<struct<dof: double, ys: array<double>, slopes: array<double>>>"
+        return materialize(map_rows(packed, fit, ["_points"], schema, self.by))
 
     def _evaluated(self, points: DataFrame, dofs: Sequence[float]) -> DataFrame:
-        """Give each `_x` one row per `dof`, with the curve's value as `fitted`."""
-        knots, dofs = np.array(self.knots), [dof for dof in dofs if 2 <= dof < len(self.knots)]
-        powers = [f"_rows * pow(_x - _origin, {power})" for power in range(7)]
-        terms = ", ".join(f"sum({term})" for term in [*powers, *(f"_mean * {power}" for power in powers[:4])])
-        sums = self._in_pieces(self._points).groupBy("_piece").agg(F.expr(f"array({terms}) AS _sums"))
-        curves = map_rows(
-            sums.agg(F.collect_list(F.struct("_piece", "_sums")).alias("found")),
-            lambda found: _spline_pieces(knots, dofs, found) if dofs else (),
-            ["found"],
-            "dof double, _piece int, _c0 double, _c1 double, _c2 double, _c3 double",
-        )
-        # The curves have one row per dof and piece, which the knots bound.
-        return self._in_pieces(points).join(F.broadcast(curves), "_piece").withColumn("fitted", F.expr(_CURVE_AT_X))
+        """One row per group, distinct `_x` and `dof`, with the curve's value as `fitted`.
+
+        A group's x values meet its curves in as many portions as there are tasks.
+        """
+
+        def evaluate(x: np.ndarray, knots: np.ndarray, splines: pa.RecordBatch) -> Iterable[tuple]:
+            for dof, values, slopes in zip(*splines.columns):
+                yield dof.as_py(), Spline(knots, values.values.to_numpy(), slopes.values.to_numpy()).at(x)
+
+        portion = F.pmod(F.hash("_x"), F.lit(parallelism(points.sparkSession)))
+        portions = points.groupBy(*self.by, portion).agg(F.collect_set("_x").alias("_x"))
+        met = attach(portions, self._curves(dofs), self.by)
+        fits = map_rows(met, evaluate, ["_x", "_knots", "_splines"], "dof double, fitted array<double>", [*self.by, "_x"])
+        return materialize(fits.select(*self.by, "dof", F.inline(F.arrays_zip("_x", "fitted"))))
 
     def predict(self, df: DataFrame, dof: float) -> DataFrame:
-        """Add `fitted` and `residual` to the rows that have an x."""
-        rows = df.withColumn("_x", as_column(self.x).cast("double")).dropna(subset=["_x"])
-        residual = as_column(self.y) - F.col("fitted")
-        return self._evaluated(rows, [dof]).select(*df.columns, "fitted", residual.alias("residual"))
+        """Add `fitted` and `residual` to the rows that have an x and whose group has a curve."""
+        # Adding zero turns -0.0 into 0.0, which a set would otherwise hold beside it.
+        rows = df.withColumn("_x", as_column(self.x).cast("double") + 0.0).dropna(subset=["_x"])
+        fitted = attach(rows, self._evaluated(rows, [dof]), [*self.by, "_x"])
+        return fitted.select(*df.columns, "fitted", (as_column(self.y) - F.col("fitted")).alias("residual"))
 
     def complexity_curve(self, test: DataFrame, dofs: Sequence[float]) -> DataFrame:
-        """Row counts and mean squared errors per `dof`, on the training rows and on `test`."""
-        points = append_labelled("_set", {"train": self._points, "test": _per_x(test, self.x, self.y)})
+        """Row counts and mean squared errors per group and `dof`, on the training rows and on `test`."""
+        tested = checkpoint(_per_x(test, self.x, self.y, self.by))
+        points = append_labelled("_set", {"train": self._points, "test": tested})
         error = F.expr("_variance + pow(_mean - fitted, 2)")
         sets = {name: F.col("_set") == name for name in ("train", "test")}
-        return self._evaluated(points, dofs).groupBy("dof").agg(
+        return attach(points, self._evaluated(points, dofs), [*self.by, "_x"]).groupBy(*self.by, "dof").agg(
             *(total_where(inside, "_rows").alias(f"{name}_rows") for name, inside in sets.items()),
             *(weighted_mean(F.when(inside, error), "_rows").alias(f"{name}_mse") for name, inside in sets.items()),
         )
 
 
+def _runs(values: DataFrame, grids: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each distinct `_x`, the `_far` end of the `_near` consecutive sorted rows that start there, if there are any.
+
+    Values and the rows wanted of them meet in blocks of row numbers, so no group is sorted in one task.
+    """
+    size = min_range_rows(values)
+    ranked = checkpoint(Ordering(values, ["_x"], by).add(_through=running_sum("_rows")))
+    held = ranked.selectExpr(
+        *by,
+        "_x AS _far",
+        "_through AS _row",
+        f"explode(sequence((_through - _rows + 1) DIV {size}, _through DIV {size})) AS _block",
+    )
+    wanted = attach(ranked, grids, by).selectExpr(*by, "_x", "_through - _rows + _near AS _row")
+    both = held.unionByName(wanted.withColumn("_block", F.expr(f"_row DIV {size}")), allowMissingColumns=True)
+    downwards = Window.partitionBy(*by, "_block").orderBy(F.desc("_row"))
+    return both.withColumn("_far", F.min("_far").over(downwards)).dropna(subset=["_x", "_far"])
+
+
 def local_smooth(
     df: DataFrame, x: str, y: str, by: Sequence[str] = (), span: float = 0.75, points: int = 80
 ) -> DataFrame:
     """Cleveland's locally weighted quadratic regression, at `points` evenly spaced `x` across each group's range.
 
     Rows closer than `radius`, which reaches the nearest `span` of all rows, get tricube weights. `fitted` is
-    null where fewer than three distinct x values have a weight.
+    null where fewer than three distinct x values have a weight. Values meet the points inside the tasks, which
+    send on only their sums per point.
     """
     values, grid = checkpoint(_per_x(df, x, y, by)), [*by, "point"]
-    ranges = values.groupBy(*by).agg(F.min("_x").alias("_low"), F.max("_x").alias("_high"))
-    neighbours = (
-        attach(values, materialize(ranges.where("_low < _high")), by)
+    top, bottom = Fraction(str(span)).as_integer_ratio()
+    near = F.expr(f"greatest(sum(_rows) * {top} DIV {bottom}, 1) AS _near")
+    ranges = values.groupBy(*by).agg(F.min("_x").alias("_low"), F.max("_x").alias("_high"), near)
+    grids = materialize(ranges.where("_low < _high"))
+    # The rows nearest to a point are consecutive, so its radius is the least that covers some such run.
+    fits = (
+        attach(_runs(values, grids, by), grids, by)
         .withColumn("point", F.expr(f"explode(sequence(1, {points}))"))
         .withColumn("x", F.expr(f"IF(point = {points}, _high, _low + (point - 1) * (_high - _low) / {points - 1})"))
+        .groupBy(*grid, "x")
+        .agg(F.expr("min(greatest(abs(_x - x), abs(_far - x))) AS radius"))
     )
-    top, bottom = Fraction(str(span)).as_integer_ratio()
-    distances = Distribution(neighbours, F.expr("abs(_x - x)"), grid, "_rows")
-    fits = distances.summarize(radius=value_at(f"n * {top} DIV {bottom}")).drop("n")
 
     # Forsythe's orthogonal polynomials, one degree per pass. Unlike the normal equations, they stay accurate
     # when a far outlier holds nearly all of the weight. The margin keeps rows on the radius out despite rounding.
@@ -164,9 +152,10 @@ def local_smooth(
         {"_bend": (f"{p2} * (_mean - _level - _slope * {p1})", f"{p2} * {p2}")},
     ]
     for ratios in passes:
-        known = materialize(fits.drop("x", "_support"))
-        weighted = attach(neighbours, known, grid).withColumn("_w", F.expr(weight)).groupBy(*known.columns, "x")
-        fits = weighted.agg(
+        known = fits.drop(*by, "_support").columns
+        packed = materialize(fits.groupBy(*by).agg(F.collect_list(F.struct(*known)).alias("_known")))
+        pairs = attach(values, packed, by).select(*values.columns, F.inline("_known"))
+        fits = pairs.withColumn("_w", F.expr(weight)).groupBy(*by, *known).agg(
             F.expr("count_if(_w > 0) AS _support"),
             *(F.expr(f"try_divide(sum(_w * {a}), sum(_w * {b})) AS {name}") for name, (a, b) in ratios.items()),
         )

@@ -1,39 +1,26 @@
-"""The steps of AdaBoost.M1 over small decision trees, as functions of weighted histograms.
+"""AdaBoost.M1 over small decision trees, grown from weighted histograms of a bounded sample."""
 
-Histograms add up, so the same steps serve rows that lie in one task or in many.
-"""
-
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_BINS = 32
-
-# A split must leave each side this share of the total weight, which stops trees from chasing single rows.
-MIN_LEAF_SHARE = 0.01
-
 # The error assumed for a tree that makes none, whose weight would be infinite.
 _LEAST_ERROR = 1e-10
 
 
-class Cells(NamedTuple):
-    """Training rows, merged where they agree on all binned features, the label and the fold."""
-
-    bins: np.ndarray
-    """(feature, cell)"""
-    positive: np.ndarray
-    fold: np.ndarray
-    rows: np.ndarray
+@dataclass(frozen=True)
+class TreeLimits:
+    max_bins: int = 32
+    """A feature with more distinct values than this is split only at so many of its quantiles."""
+    min_leaf_share: float = 0.01
+    """A split must leave each side this share of the total weight, which stops trees from chasing single rows."""
 
-    def take(self, mask: np.ndarray) -> "Cells":
-        return Cells(*(part.compress(mask, axis=-1) for part in self))
 
-
-def descend(values: np.ndarray, node: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+def _descend(values: np.ndarray, node: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """One step down a tree whose node i has the children 2i + 1 and, from its threshold up, 2i + 2."""
     chosen = values.take((features * len(node)).take(node) + np.arange(len(node)))
-    return 2 * node + 1 + (chosen >= thresholds.astype(values.dtype).take(node))
+    return 2 * node + 1 + (chosen >= thresholds.take(node))
 
 
 class Tree(NamedTuple):
@@ -50,81 +37,60 @@ class Tree(NamedTuple):
         """The tree's vote on each column of a (feature, row) matrix."""
         node = np.zeros(values.shape[1], dtype=int)
         for _ in range(len(self.features).bit_length()):
-            node = descend(values, node, self.features, self.thresholds)
+            node = _descend(values, node, self.features, self.thresholds)
         return self.leaves[node - len(self.features)]
 
 
-@dataclass
-class Booster:
-    """One ensemble in training. It grows by one level of one tree for each histogram that it is given."""
-
-    depth: int
-    rounds: int
-    held_out: int = 0
-    """The fold that it doesn't train on; 0 for none."""
-    trees: list[Tree] = field(default_factory=list)
-    done: bool = False
-    features: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=int))
-    thresholds: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=int))
-    total_vote: float = 0.0
-    log_growth: float = 0.0
-    """How much reweighting has grown the total weight; dividing it out prevents overflow."""
-
-    @property
-    def level(self) -> int:
-        """The number of finished levels of the tree being grown."""
-        return len(self.features).bit_length()
-
-    def weights(self, cells: Cells, votes: np.ndarray) -> np.ndarray:
-        """Each tree multiplies the weight of the rows it got wrong by exp(its own weight), as Breiman does."""
-        against = np.where(cells.positive, self.total_vote - votes, votes)
-        return cells.rows * np.exp(against - self.log_growth)
-
-    def histogram(self, cells: Cells, weights: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Weight per (feature, node of the current level, label, bin)."""
-        nodes = len(self.features) + 1
-        slot = ((node - len(self.features)) * 2 + cells.positive) * MAX_BINS
-        return np.array([np.bincount(slot + bins, weights, nodes * 2 * MAX_BINS) for bins in cells.bins], float)
-
-    def grow(self, histogram: np.ndarray) -> None:
-        """Split every node of the level where Gini impurity falls most; after the last level, finish the tree."""
-        nodes = len(self.features) + 1
-        shares = histogram.reshape(-1, nodes, 2, MAX_BINS) / (histogram[0].sum() or 1)
-        left = np.cumsum(shares, axis=3).transpose(2, 1, 0, 3).reshape(2, nodes, -1)
+def _bin_starts(values: np.ndarray, max_bins: int) -> np.ndarray:
+    distinct = np.unique(values)
+    if len(distinct) <= max_bins:
+        return distinct
+    return np.unique(np.sort(values)[np.arange(max_bins) * len(values) // max_bins])
+
+
+def _grow(
+    bins: np.ndarray, positive: np.ndarray, weights: np.ndarray, depth: int, width: int, min_leaf_share: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split all nodes of each level where Gini impurity falls most. Gives features, bin thresholds and rows' leaves."""
+    features, thresholds, node = np.zeros(0, int), np.zeros(0, int), np.zeros(len(weights), int)
+    for level in range(depth):
+        nodes = 2**level
+        slot = ((node - len(features)) * 2 + positive) * width
+        shares = np.array([np.bincount(slot + each, weights, nodes * 2 * width) for each in bins])
+        left = np.cumsum(shares.reshape(-1, nodes, 2, width), axis=3).transpose(2, 1, 0, 3).reshape(2, nodes, -1)
         sides = np.array([left, np.maximum(left[:, :, -1:] - left, 0)])
         mass = sides[:, 0] + sides[:, 1]
         impurity = (sides[:, 0] * sides[:, 1] / np.maximum(mass, 1e-300)).sum(axis=0)
-        # Rounding makes equal splits tie, whatever the order in which the histogram was added up.
-        gain = np.round(impurity[:, -1:] - impurity, 12) * (np.minimum(*mass) > MIN_LEAF_SHARE - 1e-12)
-        best = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), MAX_BINS - 1)
-        self.features = np.concatenate([self.features, best // MAX_BINS])
-        self.thresholds = np.concatenate([self.thresholds, best % MAX_BINS + 1])
-        if self.level == self.depth:
-            self._finish(sides[:, :, np.arange(nodes), best].transpose(2, 0, 1).reshape(-1, 2))
-
-    def _finish(self, leaf_shares: np.ndarray) -> None:
-        error = float(leaf_shares.min(axis=1).sum())
-        useful = error < 0.5 - _LEAST_ERROR
-        if useful:
-            weight = float(np.log((1 - error) / max(error, _LEAST_ERROR)) / 2)
-            votes = np.round(leaf_shares[:, 1] - leaf_shares[:, 0], 12) > 0
-            self.trees.append(Tree(self.features, self.thresholds, votes, error, weight))
-            self.total_vote += weight
-            self.log_growth += np.log1p(error * np.expm1(weight))
-        self.features, self.thresholds = self.features[:0], self.thresholds[:0]
-        self.done = not useful or error <= _LEAST_ERROR or len(self.trees) == self.rounds
-
-    def train(self, cells: Cells) -> list[Tree]:
-        """Run all rounds on cells that this task holds."""
-        cells = cells.take(cells.fold != self.held_out)
-        votes = np.zeros(len(cells.rows))
-        while not self.done:
-            weights, node, grown = self.weights(cells, votes), np.zeros(len(votes), dtype=int), len(self.trees)
-            for _ in range(self.depth - 1):
-                self.grow(self.histogram(cells, weights, node))
-                node = descend(cells.bins, node, self.features, self.thresholds)
-            self.grow(self.histogram(cells, weights, node))
-            for tree in self.trees[grown:]:
-                leaf = descend(cells.bins, node, tree.features, tree.thresholds) - len(tree.features)
-                votes += tree.weight * tree.leaves[leaf]
-        return self.trees
+        # Rounding makes equal splits tie, so that the first feature and the lowest threshold win.
+        gain = np.round(impurity[:, -1:] - impurity, 12) * (np.minimum(*mass) > min_leaf_share - 1e-12)
+        best = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), width - 1)
+        features, thresholds = np.append(features, best // width), np.append(thresholds, best % width + 1)
+        node = _descend(bins, node, features, thresholds)
+    return features, thresholds, node - len(features)
+
+
+def boost(values: np.ndarray, positive: np.ndarray, depth: int, rounds: int, limits: TreeLimits) -> list[Tree]:
+    """Train on a (feature, row) matrix, until a tree is perfect or no better than chance. Row order does not matter.
+
+    Each tree multiplies the weight of the rows it got wrong by exp(its own weight), as Breiman does.
+    """
+    starts = [_bin_starts(feature, limits.max_bins) for feature in values]
+    width = max(map(len, starts))
+    edges = np.array([np.append(each, [np.inf] * (width + 1 - len(each))) for each in starts])
+    binned = [np.searchsorted(each, feature, "right") - 1 for each, feature in zip(starts, values)]
+    cells, weights = np.unique([*binned, positive], axis=1, return_counts=True)
+    bins, positive, trees = np.ascontiguousarray(cells[:-1]), cells[-1].astype(bool), []
+    while len(trees) < rounds:
+        weights = weights / weights.sum()
+        features, thresholds, leaf = _grow(bins, positive, weights, depth, width, limits.min_leaf_share)
+        leaves = np.round(np.bincount(leaf, np.where(positive, weights, -weights), 2**depth), 12) > 0
+        wrong = leaves[leaf] != positive
+        error = float(weights @ wrong)
+        if error > 0.5 - _LEAST_ERROR:
+            break
+        weight = float(np.log((1 - error) / max(error, _LEAST_ERROR)) / 2)
+        trees.append(Tree(features, edges[features, thresholds], leaves, error, weight))
+        if error <= _LEAST_ERROR:
+            break
+        weights[wrong] *= np.exp(weight)
+    return trees

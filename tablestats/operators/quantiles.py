@@ -33,12 +33,6 @@ def quantile(probability: float) -> Column:
     return value_at(f"1 + (n - 1) * {float(probability)!r}D")
 
 
-def bin_starts(bins: int) -> Column:
-    """For `Distribution.summarize`: the values that start the second and later of up to `bins` equally filled bins."""
-    starts = f"through > frequency AND (through * {bins} - 1) DIV n > ((through - frequency) * {bins} - 1) DIV n"
-    return F.expr(f"sort_array(collect_list(IF({starts}, value, NULL)))")
-
-
 class Distribution:
     """The exact distribution of a column's non-null values in each group.
 

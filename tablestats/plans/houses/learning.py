@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.operators.joins import attach
-from tablestats.operators.learning.boosting import BoostedTrees, TrainingSet
+from tablestats.operators.learning.boosting import MAX_FITTED_ROWS, BoostedTrees, TrainingSet
 from tablestats.operators.learning.smoothing import SmoothingSpline, local_smooth
 from tablestats.operators.learning.splitting import stratified_folds, stratified_split
+from tablestats.operators.learning.trees import TreeLimits
 from tablestats.operators.ordering import descending, numbered
 from tablestats.plans import job
 from tablestats.sources.store import Store
@@ -25,6 +26,13 @@ def price_smoothing_spline(spark: SparkSession, data_dir: str, dof: float = 12.0
     return SmoothingSpline(houses, "yearbuilt", "saleprice").predict(houses, dof).drop("saleprice")
 
 
+@job
+def price_spline_by_neighborhood(spark: SparkSession, data_dir: str, dof: float = 5.0) -> DataFrame:
+    """Each house's value and residual on its own neighborhood's smoothing spline of price over living area."""
+    houses = read_table(spark, data_dir, "houses").select("id", "neighborhood", "grlivarea", "saleprice")
+    return SmoothingSpline(houses, "grlivarea", "saleprice", ["neighborhood"]).predict(houses, dof).drop("saleprice")
+
+
 @job
 def spline_complexity_curve(spark: SparkSession, data_dir: str, last_training_year: int = 2008) -> DataFrame:
     """Training and test error of price splines with 2 to 51 degrees of freedom; later sales are the test."""
@@ -42,12 +50,20 @@ def price_local_smooth(spark: SparkSession, data_dir: str, span: float = 0.75, p
 
 @job
 def boosted_classifier_tuning(
-    spark: SparkSession, data_dir: str, output: str | None = None, rounds: int = 500, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rounds: int = 500,
+    seed: int = 1,
+    max_rows: int = MAX_FITTED_ROWS,
+    max_bins: int = TreeLimits.max_bins,
+    min_leaf_share: float = TreeLimits.min_leaf_share,
 ) -> DataFrame:
     """Cross-validate boosted trees that spot houses without central air, for each depth and number of rounds.
 
     Stores the `houses` with their split and fold, all `settings`, and the `model` refitted with the chosen one.
-    There are no settings unless every fold holds both classes.
+    A model is fitted on at most `max_rows` houses and validated on its whole fold. There are no settings unless
+    every fold holds both classes.
     """
     houses = read_table(spark, data_dir, "houses").select("id", "centralair", *AIR_FEATURES)
     usable = houses.where("centralair IN ('N', 'Y')").dropna()
@@ -58,7 +74,9 @@ def boosted_classifier_tuning(
 
     rows = assigned.where("split = 'train'")
     sizes = rows.agg(F.count("*").alias("train_rows"), F.count_distinct("centralair", "fold").alias("strata"))
-    tuning = TrainingSet(rows, F.col("centralair") == "N", AIR_FEATURES, "fold").cross_validate(TREE_DEPTHS, rounds)
+    limits = TreeLimits(max_bins, min_leaf_share)
+    training = TrainingSet(rows, F.col("centralair") == "N", AIR_FEATURES, "id", "fold", max_rows, limits)
+    tuning = training.cross_validate(TREE_DEPTHS, rounds)
     scores = attach(tuning.scores, sizes.where(F.col("strata") == 2 * FOLDS))
     ranking = numbered(scores, [descending("roc_area"), "max_depth", "rounds"]).selectExpr(
         "max_depth", "rounds", "train_rows", "roc_area", "sensitivity", "specificity", "position = 1 AS chosen"

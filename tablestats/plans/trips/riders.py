@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tablestats.functions.arithmetic import indicator
 from tablestats.functions.dates import wall_clock
 from tablestats.operators.learning import splitting
-from tablestats.operators.learning.boosting import TrainingSet
+from tablestats.operators.learning.boosting import MAX_FITTED_ROWS, TrainingSet
 from tablestats.operators.learning.metrics import binary_metrics
+from tablestats.operators.learning.trees import TreeLimits
 from tablestats.operators.reshape import with_overall, with_required_rows
 from tablestats.plans import job
 from tablestats.plans.trips.cleaning import routed_trips
@@ -38,11 +39,20 @@ def binary_score_metrics(spark: SparkSession, data_dir: str, threshold: int = 90
 
 @job
 def rider_type_boosting(
-    spark: SparkSession, data_dir: str, output: str | None = None, rounds: int = 50, depth: int = 3, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rounds: int = 50,
+    depth: int = 3,
+    seed: int = 1,
+    max_rows: int = MAX_FITTED_ROWS,
+    max_bins: int = TreeLimits.max_bins,
+    min_leaf_share: float = TreeLimits.min_leaf_share,
 ) -> DataFrame:
     """Train boosted trees on a stratified 16% of the trips and score every trip's chance of being casual.
 
-    Stores the scores, the model with each round's error and weight, and its quality on the test rows.
+    The trees are fitted on at most `max_rows` of the training trips. Stores the scores, the model with each round's
+    error and weight, and its quality on the test rows.
     """
     trips = routed_trips(spark, data_dir).where(F.col("subsc_type").isin(CASUAL, REGISTERED) & (F.col("duration") >= 0))
     features = {
@@ -56,8 +66,9 @@ def rider_type_boosting(
     rows = materialize(described.select("seq_id", "subsc_type", *features)).dropna()
     rows = splitting.stratified_split(rows, "subsc_type", "seq_id", TRAINING_SHARE, seed)
 
-    casual = F.col("subsc_type") == CASUAL
-    model = TrainingSet(rows.where("split = 'train'"), casual, list(features)).fit(depth, rounds)
+    casual, limits = F.col("subsc_type") == CASUAL, TreeLimits(max_bins, min_leaf_share)
+    training = TrainingSet(rows.where("split = 'train'"), casual, list(features), "seq_id", None, max_rows, limits)
+    model = training.fit(depth, rounds)
     scored = rows.select("seq_id", "subsc_type", "split", model.score().alias("score"))
     predicted = F.when(F.col("score") > 0.5, CASUAL).otherwise(REGISTERED)
     store = Store(spark, output)

@@ -3,10 +3,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablestats.operators.learning import boosting
+from tablestats.operators.learning import smoothing
 from tablestats.operators.learning.boosting import BoostedTrees, TrainingSet
 from tablestats.operators.learning.smoothing import SmoothingSpline, local_smooth
 from tablestats.operators.learning.splitting import stratified_folds, stratified_split
+from tablestats.operators.learning.trees import TreeLimits
 from tests import brute_force
 from tests.helpers import assert_rows, frame, from_pandas, to_pandas, tuples
 
@@ -17,7 +18,7 @@ def disc(spark):
     rng = np.random.default_rng(0)
     x, y, noise = rng.normal(size=(3, 3000))
     columns = {"x": x, "y": y, "same": 1, "inside": x**2 + y**2 + 0.3 * noise < 1.4, "fold": np.arange(3000) % 3 + 1}
-    return from_pandas(spark, pd.DataFrame(columns))
+    return from_pandas(spark, pd.DataFrame(columns).assign(id=np.arange(3000)))
 
 
 def test_split_rounds_up_exactly_and_depends_only_on_seed_and_ids(spark):
@@ -37,7 +38,7 @@ def test_folds_are_even_within_each_class(spark, tiny_ranges):
 
 def test_boosting_learns_a_disc_and_survives_saving(spark, disc):
     train = disc.where("fold < 3")
-    model = TrainingSet(train, F.col("inside"), ["y", "same", "x"]).fit(depth=2, rounds=40)
+    model = TrainingSet(train, F.col("inside"), ["y", "same", "x"], "id").fit(depth=2, rounds=40)
     saved = BoostedTrees.from_table(model.to_table(spark))
     scored = to_pandas(disc.where("fold = 3").withColumns({"score": model.score(), "again": saved.score()}))
     assert brute_force.roc_area(scored.inside, scored.score) > 0.97 and (scored.score == scored.again).all()
@@ -50,24 +51,43 @@ def test_boosting_learns_a_disc_and_survives_saving(spark, disc):
         weights[wrong] *= np.exp(tree.weight)
 
 
-def test_training_on_the_cluster_gives_the_same_as_in_one_task(spark, disc, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
-    local, spread = (TrainingSet(disc, F.col("inside"), ["x", "y"], "fold", limit) for limit in (10**6, 0))
-    assert local.fits_a_task and not spread.fits_a_task
-    on_cluster, in_tasks = spread.cross_validate([1, 3], 4), local.cross_validate([1, 3], 4)
-    assert_rows(on_cluster.scores, in_tasks.scores)
-    for model in (spread.fit(3, 2), on_cluster.refit(3, 2), in_tasks.refit(3, 2)):
-        assert_rows(model.to_table(spark), local.fit(3, 2).to_table(spark))
+def test_a_held_out_fold_changes_none_of_its_models_trees(spark, disc):
+    changed = disc.where("fold != 2").union(disc.where("id < 90").selectExpr("9 * x", "-y", "7", "NOT inside", "2", "id"))
+
+    def trees(rows, held_out):
+        training = TrainingSet(rows, F.col("inside"), ["x", "y"], "id", "fold", max_rows=900)
+        return tuples(BoostedTrees(["x", "y"], *training._train([(3, held_out)], 5)).to_table(spark))
+
+    assert trees(changed, 2) == trees(disc.repartition(5), 2) and trees(changed, 1) != trees(disc, 1)
+
+
+def test_models_are_fitted_on_a_bounded_sample_and_validated_on_all_rows(disc):
+    training = TrainingSet(disc, F.col("inside"), ["x", "y"], "id", "fold", max_rows=300, limits=TreeLimits(8, 0.05))
+    assert_rows(training.sample().groupBy("fold").count(), [(1, 100), (2, 100), (3, 100)])
+    per_fold = []
+    for fold, trees in enumerate(training._train([(2, 1), (2, 2), (2, 3)], 6), 1):
+        assert len({threshold for tree in trees for threshold in tree.thresholds[tree.features == 1]}) <= 7
+        rows = to_pandas(disc.where(f"fold = {fold}").withColumn("score", BoostedTrees(["x", "y"], trees).score()))
+        hits = (rows.score > 0.5) == rows.inside
+        per_fold.append([brute_force.roc_area(rows.inside, rows.score), *hits.groupby(~rows.inside).mean()])
+    assert_rows(training.cross_validate([2], 6).scores.where("rounds = 6"), [(2, 6, *np.mean(per_fold, axis=0))])
+
+
+def test_scores_need_no_python_and_are_null_without_a_feature(spark, disc):
+    model = TrainingSet(disc, F.col("inside"), ["x", "y"], "id").fit(depth=5, rounds=300)
+    scored = spark.range(3).selectExpr("array(0, NULL, double('nan'))[id] AS x", "0 AS y").select(model.score())
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert [row[0] is not None and row[0] > 0.5 for row in scored.collect()] == [True, False, False]
 
 
 def test_boosting_stops_after_a_perfect_tree_and_later_rounds_repeat_it(spark):
-    rows = spark.range(40).selectExpr("id % 2 AS x", "id % 2 = 1 AS odd", "id % 5 + 1 AS fold")
-    training = TrainingSet(rows, F.col("odd"), ["x"], "fold")
+    rows = spark.range(40).selectExpr("id", "id % 2 AS x", "id % 2 = 1 AS odd", "id % 5 + 1 AS fold")
+    training = TrainingSet(rows, F.col("odd"), ["x"], "id", "fold")
     assert len(training.fit(2, 9).trees) == 1
     assert_rows(training.cross_validate([2], 3).scores, [(2, rounds, 1.0, 1.0, 1.0) for rounds in (1, 2, 3)])
 
 
-def test_spline_on_all_or_fewer_knots_continues_straight(spark):
+def test_spline_on_all_or_fewer_knots_continues_straight(spark, monkeypatch):
     rng = np.random.default_rng(0)
     x = rng.permutation(np.arange(300.0))
     y = 10 + np.sin(x / 30) + 0.1 * rng.normal(size=300)
@@ -75,14 +95,46 @@ def test_spline_on_all_or_fewer_knots_continues_straight(spark):
     expected = list(zip(at, brute_force.smoothing_spline(x, y, 8)(at)))
     new = frame(spark, [(value, None) for value in [*at, None]], "x double, y double")
     assert_rows(SmoothingSpline(table, "x", "y").predict(new, 8).select("x", "fitted"), expected, rel=1e-6)
-    coarse = SmoothingSpline(table, "x", "y", max_knots=40)
-    assert len(coarse.knots) == 40 and np.diff(coarse.knots).max() <= 8
-    on_knots = zip(at, brute_force.penalised_spline(x, y, np.array(coarse.knots), 8)(at))
-    assert_rows(coarse.predict(new, 8).select("x", "fitted"), on_knots, rel=1e-6)
+    monkeypatch.setattr(smoothing, "MAX_KNOTS", 40)
+    with pytest.raises(ValueError, match="300 distinct values"):
+        SmoothingSpline(table, "x", "y")
+    rounded = zip(at, brute_force.smoothing_spline(8 * np.rint(x / 8), y, 8)(at))
+    assert_rows(SmoothingSpline(table, "x", "y", resolution=8).predict(new, 8).select("x", "fitted"), rounded, rel=1e-6)
     for few in (table.where("x < 8"), table.limit(0)):
         assert SmoothingSpline(few, "x", "y").predict(new, 8).collect() == []
 
 
+def test_splines_are_exact_on_thousands_of_knots_in_each_group(spark):
+    rng, tables, expected = np.random.default_rng(0), [], []
+    for group, knots in [("large", 2000), (None, 60), ("too small", 30)]:
+        x = np.cumsum(rng.uniform(0.5, 1.5, knots))
+        y = 10 + np.sin(x / 9) + rng.normal(size=knots)
+        tables.append(pd.DataFrame({"g": group, "x": x, "y": y}))
+        expected += zip([group] * knots, x, brute_force.smoothing_spline(x, y, 30)(x)) if knots > 30 else []
+    table = from_pandas(spark, pd.concat(tables))
+    fitted = SmoothingSpline(table, "x", "y", ["g"]).predict(table, 30)
+    assert_rows(fitted.select("g", "x", "fitted"), expected, rel=1e-6)
+
+
+def test_knots_that_nearly_coincide_act_as_one(spark):
+    x = np.repeat(np.arange(40.0), 2)
+    y = np.cos(x / 5) + np.random.default_rng(0).normal(size=80)
+    table = from_pandas(spark, pd.DataFrame({"x": x + np.tile([0, 1e-12], 40), "y": y}))
+    fitted = to_pandas(SmoothingSpline(table, "x", "y").predict(table, 9)).sort_values("x").fitted
+    assert list(fitted) == pytest.approx(brute_force.smoothing_spline(x, y, 9)(x), abs=1e-6)
+
+
+def test_local_smooth_of_groups_cut_into_ranges_shuffles_only_sums(spark, tiny_ranges):
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame({"g": rng.integers(2, size=900), "a": np.maximum(rng.normal(size=900), -0.4)})
+    rows["b"] = np.sin(3 * rows.a) + rng.normal(size=900)
+    result = local_smooth(from_pandas(spark, rows), "a", "b", ["g"], span=0.6, points=9)
+    groups = {g: brute_force.local_smooth(own.a.to_numpy(), own.b.to_numpy(), 0.6, 9) for g, own in rows.groupby("g")}
+    assert_rows(result, [(g, *point) for g, points in groups.items() for point in points])
+    above_pairs = result._jdf.queryExecution().executedPlan().toString().partition("Generate inline")[0]
+    assert above_pairs.rindex("partial_sum") > above_pairs.rindex("Exchange")
+
+
 @pytest.mark.parametrize("x", [[1, 1, 2, 2, 3, 9], [*range(100), 1e6]])
 def test_local_smooth_with_few_values_or_a_far_outlier(spark, x):
     x = np.array(x, float)
