@@ -90,12 +90,14 @@ def normal_upper(z) -> np.ndarray:
     return 0.5 * _each(math.erfc, np.asarray(z, dtype=float) / math.sqrt(2))
 
 
-def normal_log_upper(z) -> np.ndarray:
-    """ln of the normal upper tail, finite even where the tail itself underflows."""
+def mills_ratio(z) -> np.ndarray:
+    """The normal upper tail over the density, for z >= 0. Far out, Laplace's continued fraction avoids underflow."""
     z = np.asarray(z, dtype=float)
-    with np.errstate(all="ignore"):
-        far = -z * z / 2 - np.log(z * math.sqrt(2 * math.pi)) + np.log1p(-(z**-2) + 3 * z**-4 - 15 * z**-6)
-        return np.where(z > 35, far, np.log(normal_upper(z)))
+    near, far = np.minimum(z, 5), np.maximum(z, 5)
+    fraction = far
+    for term in range(60, 0, -1):
+        fraction = far + term / fraction
+    return np.where(z < 5, normal_upper(near) * np.exp(near * near / 2) * math.sqrt(2 * math.pi), 1 / fraction)
 
 
 def normal_quantile(probability) -> np.ndarray:

@@ -1,16 +1,19 @@
 """Tests of whether a column, such as a model's residuals, is normally distributed."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
+from numpy.polynomial.chebyshev import Chebyshev, cheb2poly
 from numpy.polynomial.polynomial import polyval
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablestats.functions import as_column, tails
+from tablestats.functions import as_column, quoted, tails
 from tablestats.functions.significance import vectorized
 from tablestats.operators.joins import attach
 from tablestats.operators.ordering import Ordering, position
+from tablestats.operators.tasks import map_rows
 from tablestats.session import checkpoint
 
 SHAPIRO_MAX_ROWS = 5000
@@ -52,11 +55,27 @@ def _shapiro_weights(n: int) -> np.ndarray:
     return weights
 
 
-def _shapiro_weight(place: np.ndarray, n: np.ndarray) -> np.ndarray:
-    weights = np.full(len(n), np.nan)
-    for size in np.unique(n[n <= SHAPIRO_MAX_ROWS]):
-        weights[n == size] = _shapiro_weights(int(size))[place[n == size].astype(int) - 1]
-    return weights
+def with_normal_log_tails(df: DataFrame, z: str) -> DataFrame:
+    """Add `log_below` and `log_above`: the logarithms of the normal probabilities on either side of a column.
+
+    They are native expressions, and finite even where a tail underflows. With t = 4 / (4 + |z|), the logarithm of
+    Mills' ratio over t is so smooth in t that one polynomial gives it to 13 digits for every z.
+    """
+
+    def smooth_part(t: np.ndarray) -> np.ndarray:
+        return np.log(tails.mills_ratio(4 / t - 4) / t)
+
+    coefficients = cheb2poly(Chebyshev.interpolate(smooth_part, 24, domain=[0, 1]).coef).tolist()
+    polynomial = reduce(lambda inner, coefficient: f"({inner}) * _u + {coefficient!r}D", reversed(coefficients), "0D")
+    z = quoted(z)
+    smaller = f"{polynomial} - ln(1 + abs({z}) / 4) - ({z} * {z} + ln(2 * pi())) / 2"
+    larger = "log1p(-exp(_tail))"
+    return (
+        df.withColumn("_u", F.expr(f"8 / (4 + abs({z})) - 1"))
+        .withColumn("_tail", F.expr(smaller))
+        .selectExpr("*", f"IF({z} < 0, _tail, {larger}) AS log_below", f"IF({z} < 0, {larger}, _tail) AS log_above")
+        .drop("_u", "_tail")
+    )
 
 
 def _shapiro_p(w: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -99,16 +118,13 @@ def normality_tests(df: DataFrame, value: str, row_id: str, by: Sequence[str] =
     scales = values.groupBy(*by).agg(
         F.count("*").alias("n"), F.avg("_value").alias("_mean"), F.stddev("_value").alias("_sd")
     )
+    sizes = scales.select("n").where(F.col("n").between(3, SHAPIRO_MAX_ROWS)).distinct()
+    weights = map_rows(sizes, lambda n: [(_shapiro_weights(n),)], ["n"], "_weights array<double>", keep=["n"])
     places = Ordering(values, ["_value", row_id], by).add(i=position())
-    z = F.expr("try_divide(_value - _mean, _sd)")
-    rows = attach(places, scales.where("n >= 3 AND _sd > 0"), by).withColumns(
-        {
-            "z": z,
-            "log_below": vectorized(tails.normal_log_upper, -z),
-            "log_above": vectorized(tails.normal_log_upper, z),
-            "weight": vectorized(_shapiro_weight, "i", "n"),
-        }
+    rows = attach(places, scales.where("n >= 3 AND _sd > 0").join(weights, "n", "left"), by).selectExpr(
+        *by, "n", "i", "try_divide(_value - _mean, _sd) AS z", "get(_weights, try_cast(i - 1 AS int)) AS weight"
     )
+    rows = with_normal_log_tails(rows, "z")
     statistics = rows.groupBy(*by, "n").agg(
         F.expr("max(greatest(i / n - exp(log_below), exp(log_below) - (i - 1) / n)) AS kolmogorov_smirnov"),
         F.expr("1 / (12 * n) + sum(pow(exp(log_below) - (2 * i - 1) / (2 * n), 2)) AS cramer_von_mises"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablestats.functions import aggregates, arithmetic, dates, significance, tails, text
+from tablestats.operators.normality import with_normal_log_tails
 from tests.helpers import assert_rows, frame
 
 
@@ -36,9 +37,14 @@ def test_critical_values_match_the_printed_tables():
     assert tails.t_critical(0.99, [5, 30]) == pytest.approx([4.0321430, 2.7499957])
 
 
-def test_log_tail_stays_finite_and_smooth_for_far_outliers():
-    assert tails.normal_log_upper([36.0])[0] == pytest.approx(math.log(math.erfc(36 / math.sqrt(2)) / 2), rel=1e-12)
-    assert np.isfinite(tails.normal_log_upper([1e4, -1e4, 0])).all()
+def test_log_tail_stays_finite_and_smooth_for_far_outliers(spark):
+    scores = [*np.linspace(-36, 36, 145).tolist(), 1e4, -1e4]
+    logs = with_normal_log_tails(frame(spark, zip(scores), "z double"), "z")
+    *near, high, low = logs.collect()
+    expected = [(z, *(math.log(math.erfc(side * z / math.sqrt(2)) / 2) for side in (-1, 1))) for z in scores[:-2]]
+    assert_rows(near, expected, rel=1e-12, abs_tol=1e-15)
+    assert high.log_above == low.log_below == pytest.approx(-5e7 - math.log(1e4 * math.sqrt(2 * math.pi)), rel=1e-14)
+    assert high.log_below == low.log_above == 0
 
 
 def test_p_value_columns_turn_undefined_into_null(spark):
