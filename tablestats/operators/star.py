@@ -51,6 +51,6 @@ def bridge_dimension(
     entities: DataFrame, key: str, bridge: DataFrame, attributes: DataFrame, attribute_key: str
 ) -> DataFrame:
     """Give each entity the one of its many attributes that has the lowest key. Entities without one are left out."""
-    known = bridge.join(attributes, attribute_key, "left_semi")
+    known = bridge.select(key, attribute_key).distinct().join(attributes, attribute_key, "left_semi")
     lowest = known.groupBy(key).agg(F.min(attribute_key).alias(attribute_key))
     return entities.join(lowest.join(attributes, attribute_key), key)

@@ -1,15 +1,18 @@
 """Neighborhood outlines, and the crimes inside them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablestats.functions.aggregates import total_where
 from tablestats.functions.text import first_match
 from tablestats.operators.joins import with_share
 from tablestats.operators.ordering import Ordering, descending, numbered, position
 from tablestats.operators.ranking import ranked
 from tablestats.operators.spatial import PolygonIndex
 from tablestats.plans import job
-from tablestats.session import checkpoint
+from tablestats.session import checkpoint, concurrently
 from tablestats.sources.delimited import Dialect, read_delimited, write_delimited
 from tablestats.sources.geojson import outer_rings, read_features, vertices
 from tablestats.sources.store import Store
@@ -21,10 +24,16 @@ POLYGON = ["feature_id", "polygon_index"]
 EXPORT_DIALECT = Dialect(null_text=r"\N", multiline=True)
 
 
-def with_crime_counts(rings: DataFrame, crimes: DataFrame) -> DataFrame:
+def crime_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of `crimes` at each coordinate, so that a busy address is located only once."""
+    return read_table(spark, data_dir, "crimes").groupBy("longitude", "latitude").agg(F.count("*").alias("crimes"))
+
+
+def with_crime_counts(rings: DataFrame, spots: DataFrame) -> DataFrame:
     """Add to each polygon the number of `crimes` it holds. A crime on a shared border counts for each side."""
-    located = PolygonIndex(rings.select(*POLYGON, "ring")).locate(crimes, "longitude", "latitude")
-    return rings.join(located.groupBy(*POLYGON).agg(F.count("*").alias("crimes")), POLYGON, "left").fillna(0, "crimes")
+    located = PolygonIndex(rings.select(*POLYGON, "ring")).locate(spots, "longitude", "latitude")
+    counts = located.groupBy(*POLYGON).agg(F.sum("crimes").alias("crimes"))
+    return rings.join(counts, POLYGON, "left").fillna(0, "crimes")
 
 
 @job
@@ -55,12 +64,16 @@ def crimes_per_neighborhood(spark: SparkSession, data_dir: str, output: str | No
 
     Polygons belong together if their names agree once part numbers such as `_2` are cut off.
     """
-    crimes = read_table(spark, data_dir, "crimes")
-    polygons = with_crime_counts(checkpoint(outer_rings(read_features(spark, data_dir, "neighborhoods"))), crimes)
+    inputs = outer_rings(read_features(spark, data_dir, "neighborhoods")), crime_spots(spark, data_dir)
+    rings, spots = concurrently(spark, [partial(checkpoint, each) for each in inputs])
+    polygons = with_crime_counts(rings, spots)
     totals = polygons.groupBy(first_match("name", "[^_0-9]+").alias("neighborhood")).agg(
         F.count("*").alias("polygons"), F.sum("crimes").alias("crimes")
     )
-    coverage = crimes.selectExpr("count(*) AS crimes", "count_if(latitude IS NULL OR longitude IS NULL) AS unplaced")
+    coverage = spots.select(
+        total_where(F.lit(True), "crimes").alias("crimes"),
+        total_where(F.isnull("latitude") | F.isnull("longitude"), "crimes").alias("unplaced"),
+    )
     ranking = ranked(totals, "crimes", name="crime_rank")
     return Store(spark, output).replace_all(ranking=ranking, coordinate_report=coverage)["ranking"]
 
@@ -69,7 +82,7 @@ def crimes_per_neighborhood(spark: SparkSession, data_dir: str, output: str | No
 def crime_map_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outline vertex with the crime count of its polygon and of its whole feature, ready to draw."""
     rings = checkpoint(outer_rings(read_features(spark, data_dir, "neighborhoods")))
-    polygons = with_crime_counts(rings, read_table(spark, data_dir, "crimes"))
+    polygons = with_crime_counts(rings, crime_spots(spark, data_dir))
     shaded = polygons.withColumn("feature_crimes", F.sum("crimes").over(Window.partitionBy("feature_id")))
     return vertices(shaded).select(*POLYGON, "vertex_no", "lon", "lat", "crimes", "feature_crimes")
 
