@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.functions.arithmetic import rescale
+from tablestats.operators.joins import attach
 from tablestats.operators.regression.collinearity import aliased_columns, variance_inflation
 from tablestats.operators.regression.design import category, number
 from tablestats.operators.regression.diagnostics import diagnostic_report
@@ -99,27 +100,33 @@ def bike_demand_study(spark: SparkSession, data_dir: str, output: str | None = N
 def bike_demand_robust_model_choice(spark: SparkSession, data_dir: str, significance: float = 0.01) -> DataFrame:
     """Choose between each system's best model by AIC and by BIC, once per robust covariance.
 
-    In the model with the terms of both, a Wald test asks whether those that only AIC picked matter. If so,
-    `choice` is "aic", else "bic". It is "same" if the two models agree, and null if the test is undefined.
+    In the model with the terms of both, one Wald test asks whether the terms that only AIC picked matter, and a
+    `reverse` one whether those that only BIC picked do. `choice` is "aic" if just the former matter, "both" if both
+    do, and otherwise "bic". It is "same" if the two models agree, and null if a test is undefined or the covariance
+    is `degenerate`, having been prewhitened by a singular filter.
     """
     fit = demand_model(in_natural_units(read_table(spark, data_dir, "bike_days")), CANDIDATES)
     best = best_subsets(fit, all_subsets(fit), ["aic", "bic"])
     rivals = spread(best, SYSTEM, "criterion", "terms", ["aic", "bic"]).selectExpr(
-        "*", "array_union(aic, bic) AS terms", "array_except(aic, bic) AS tested"
+        "*", "array_union(aic, bic) AS terms", "array_except(aic, bic) AS tested", "array_except(bic, aic) AS reverse"
     )
-    robust = with_robust_covariance(fit.with_terms(checkpoint(rivals)), *AUTOMATIC)
+    robust = with_robust_covariance(fit.with_terms(checkpoint(rivals)), *AUTOMATIC).checkpointed()
+    test, figures = [*SYSTEM, "method"], ["q", "f_statistic", "p_value"]
+    reverse = wald_test(robust, terms_in="reverse").selectExpr(*test, *(f"{x} AS reverse_{x}" for x in figures))
+    undefined = F.expr("degenerate OR q > 0 AND p_value IS NULL OR reverse_q > 0 AND reverse_p_value IS NULL")
     choice = (
         F.when(F.col("aic") == F.col("bic"), "same")
+        .when(undefined, None)
+        .when((F.col("p_value") < significance) & (F.col("reverse_p_value") < significance), "both")
         .when(F.col("p_value") < significance, "aic")
-        .when(F.col("p_value").isNotNull(), "bic")
+        .otherwise("bic")
     )
-    return wald_test(robust, terms_in="tested").select(
-        *SYSTEM,
-        "method",
+    return attach(wald_test(robust, terms_in="tested"), reverse, test).select(
+        *test,
         "n",
-        *(F.array_join(name, " ").alias(f"{name}_terms") for name in ("aic", "bic", "tested")),
-        "q",
-        "f_statistic",
-        "p_value",
+        *(F.array_join(name, " ").alias(f"{name}_terms") for name in ("aic", "bic", "tested", "reverse")),
+        *figures,
+        *(f"reverse_{name}" for name in figures),
+        "degenerate",
         choice.alias("choice"),
     )

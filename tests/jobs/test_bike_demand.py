@@ -114,11 +114,16 @@ def test_robust_model_choice(spark, data_dir):
         by_aic, by_bic = set(row.aic_terms.split()), set(row.bic_terms.split())
         assert (row.choice == "same") == (by_aic == by_bic)
         fit = demand_fit(usable[row.system_id], [term for term in TERMS if term in by_aic | by_bic])
-        if by_aic != by_bic and row.p_value is not None and fit.leverage.max() < 1 - 1e-8:
-            tested = [name for name in fit.names if name.split("=")[0] in by_aic - by_bic]
-            statistic, p_value = fit.wald(tested, brute_force.AUTOMATIC[row.method](fit)[1])
-            assert (row.q, row.f_statistic, row.p_value) == pytest.approx((len(tested), statistic, p_value), rel=1e-6)
-            assert row.choice == ("aic" if p_value < 0.01 else "bic")
+        assert not row.degenerate or row.choice in ("same", None)
+        if by_aic != by_bic and row.choice is not None and fit.leverage.max() < 1 - 1e-8:
+            covariance, matter = brute_force.AUTOMATIC[row.method](fit)[1], []
+            for prefix, terms in {"": by_aic - by_bic, "reverse_": by_bic - by_aic}.items():
+                tested = [name for name in fit.names if name.split("=")[0] in terms]
+                statistic, p_value = fit.wald(tested, covariance) if tested else (None, None)
+                found = [row[prefix + name] for name in ("q", "f_statistic", "p_value")]
+                assert found == pytest.approx([len(tested), statistic, p_value], rel=1e-6)
+                matter.append(bool(tested) and p_value < 0.01)
+            assert row.choice == ("both" if all(matter) else "aic" if matter[0] else "bic")
             compared += 1
     assert compared >= 6
 
