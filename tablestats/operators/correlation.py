@@ -1,13 +1,16 @@
 """Pearson correlations between all pairs of many columns."""
 
+import itertools
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablestats.functions import quoted
 
@@ -42,25 +45,40 @@ class _PairMoments(NamedTuple):
         return _PairMoments(n, self.mean + moved, squares, self.products + other.products + self.n * moved * step.T)
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n` and `correlation` for every ordered pair of columns, each over the rows where both are present.
+def _runs_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["_group"]).run_ends.to_pylist()
+        yield from (batch.slice(start, end - start) for start, end in itertools.pairwise([0, *ends]))
 
-    Every task reduces its rows with a few matrix products, and Spark merges the tasks' moments by pair.
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`n` and `correlation` for every group and ordered pair of columns, each over the rows where both are present.
+
+    Every task reduces its rows with a few matrix products, and Spark merges the tasks' moments by pair. Groups are
+    first brought together as far as that keeps tasks even; a large one may stay spread over many.
     """
-    names = np.array(columns)
+    names, fields, keys = np.array(columns), [f"c{i}" for i in range(len(columns))], [f"k{i}" for i in range(len(by))]
+    figures = "column_a string, column_b string, n bigint, a double, b double, aa double, bb double, ab double"
+    numbers = df.selectExpr(*map(quoted, by), *(f"double({quoted(name)})" for name in columns)).toDF(*keys, *fields)
+    schema = T.StructType([*numbers.select(*keys).schema, *T.StructType.fromDDL(figures)])
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Iterator[pa.RecordBatch], key: Sequence[pa.Scalar] = ()) -> Iterator[pa.RecordBatch]:
         empty = _PairMoments(*np.zeros((4, len(names), len(names))))
-        n, mean, squares, products = reduce(_PairMoments.merge, map(_PairMoments.of, batches), empty)
+        parts = (_PairMoments.of(batch.select(fields)) for batch in batches)
+        n, mean, squares, products = reduce(_PairMoments.merge, parts, empty)
         a, b = np.triu_indices(len(names))
-        figures = [matrix[a, b] for matrix in (n.astype(np.int64), mean, mean.T, squares, squares.T, products)]
-        yield pa.record_batch([names[a], names[b], *figures], ["column_a", "column_b", "n", "a", "b", "aa", "bb", "ab"])
-
-    numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{i}" for i, name in enumerate(columns)))
-    partials = numbers.mapInArrow(
-        summarize, "column_a string, column_b string, n bigint, a double, b double, aa double, bb double, ab double"
-    )
-    pair = ["column_a", "column_b"]
+        moments = [matrix[a, b] for matrix in (n.astype(np.int64), mean, mean.T, squares, squares.T, products)]
+        yield pa.record_batch([*(pa.repeat(each, len(a)) for each in key), names[a], names[b], *moments], schema.names)
+
+    def summarize_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, runs in itertools.groupby(_runs_of_groups(batches), key=lambda run: [run[name][0] for name in keys]):
+            yield from summarize(runs, key)
+
+    if by:
+        group = F.xxhash64(*keys, *map(F.isnull, keys))
+        numbers = numbers.hint("rebalance", *keys).withColumn("_group", group).sortWithinPartitions(*keys)
+    partials = numbers.mapInArrow(summarize_groups if by else summarize, schema)
+    pair = [*keys, "column_a", "column_b"]
     tasks = Window.partitionBy(*pair)
 
     def offset(side: str) -> Column:
@@ -78,6 +96,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     both_orders = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
     return merged.selectExpr(
+        *(f"{key} AS {quoted(name)}" for key, name in zip(keys, by)),
         f"inline(array_distinct({both_orders}))",
         "n",
         "IF(abs(r) > 1 OR column_a = column_b, sign(r), r) AS correlation",

@@ -1,8 +1,7 @@
 """Histograms, frequency classes and kernel densities."""
 
 import math
-import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -20,14 +19,6 @@ CELLS_PER_BANDWIDTH = 256
 KERNEL_REACH = 10
 
 
-def with_intervals(df: DataFrame, cuts: Mapping[str, Sequence[float]], names: Sequence[str]) -> DataFrame:
-    """For each non-null column in `cuts`, add under the next of `names` how many of its sorted cuts it reaches."""
-    # A last cut that no value reaches keeps an empty list of cuts valid.
-    splits = [[-math.inf, *values, sys.float_info.max, math.inf] for values in cuts.values()]
-    binned = Bucketizer(splitsArray=splits, inputCols=list(cuts), outputCols=list(names)).transform(df)
-    return binned.withColumns({name: F.col(name).cast("int") for name in names})
-
-
 def histogram(df: DataFrame, value: ColumnOrName, bins: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """Equal-width bins from each group's minimum to its maximum, closed on the right, empty ones included.
 
@@ -54,6 +45,32 @@ def histogram(df: DataFrame, value: ColumnOrName, bins: int | Column, by: Sequen
     )
 
 
+def histogram_with_breaks(
+    df: DataFrame, value: ColumnOrName, breaks: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `histogram`, in one pass, with the same rising `breaks` for all groups so that they can be compared.
+
+    The first bin also holds the lowest break. Values beyond the breaks are not lost: a group that has any gets a bin 0
+    or one after the last, whose outer bound and density are null.
+    """
+    edges = [float(edge) for edge in breaks]
+    if len(edges) < 2 or edges != sorted(set(edges)):
+        raise ValueError("a histogram needs at least two breaks, each above the one before")
+    # Spark's buckets are closed on the left, so each starts at the next number after its break.
+    splits = [-math.inf, edges[0], *(math.nextafter(edge, math.inf) for edge in edges[1:]), math.inf]
+    values = df.select(*by, (as_column(value).cast("double") + 0.0).alias("_value")).dropna(subset=["_value"])
+    binned = Bucketizer(splits=splits, inputCol="_value", outputCol="bin").transform(values)
+    counts = binned.groupBy(*by, F.col("bin").cast("int").alias("bin")).agg(F.count("*").alias("_rows"))
+    groups = counts.groupBy(*by).agg(
+        F.sum("_rows").alias("n"), F.map_from_entries(F.collect_list(F.struct("bin", "_rows"))).alias("_counts")
+    )
+    bins = groups.select(*by, "n", "_counts", F.explode(F.sequence(F.lit(0), F.lit(len(edges)))).alias("bin"))
+    lower, upper = (F.get(F.lit(edges), F.col("bin") - back) for back in (1, 0))
+    bins = bins.withColumns({"lower_bound": lower, "upper_bound": upper, "frequency": F.expr("nvl(_counts[bin], 0)")})
+    shown = bins.withColumn("density", F.expr("frequency / (n * (upper_bound - lower_bound))")).drop("_counts")
+    return shown.where("density IS NOT NULL OR frequency > 0")
+
+
 def frequency_classes(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """A histogram with the fewest k classes such that 2^k exceeds n, with `midpoint` and `relative_frequency`."""
     classes = histogram(df, value, F.length(F.bin("n")), by)

@@ -1,5 +1,6 @@
 """The terms of a model, and the distributed pass that reduces a table to their moments."""
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablestats.functions import ColumnOrName, as_column
 from tablestats.operators.ordering import Ordering
-from tablestats.operators.regression.moments import MOMENTS_TYPE, Layout, Moments
+from tablestats.operators.regression.moments import LEVEL_SEPARATOR, MOMENTS_TYPE, Layout, Moments
 from tablestats.operators.tasks import unpack
 from tablestats.session import parallelism
 
@@ -24,31 +25,40 @@ _Summarize = Callable[[pa.RecordBatch], Iterable[Moments]]
 
 @dataclass(frozen=True, eq=False)
 class Term:
+    """A product of `numbers`, the levels of one or more `factors`, or that product at each of those levels."""
+
     name: str
-    expression: Column | None = None
-    categorical: bool = False
+    numbers: tuple[ColumnOrName, ...] = ()
+    factors: tuple[ColumnOrName, ...] = ()
+
+    @property
+    def value(self) -> Column:
+        return reduce(operator.mul, (as_column(number).cast("double") for number in self.numbers))
 
     @property
-    def column(self) -> Column:
-        value = as_column(self.name if self.expression is None else self.expression)
-        return value if self.categorical else value.cast("double")
+    def level(self) -> Column:
+        """The factors' levels as one text; null if any is missing."""
+        levels = (as_column(factor).cast("string") for factor in self.factors)
+        return reduce(lambda left, right: F.concat(left, F.lit(LEVEL_SEPARATOR), right), levels)
 
 
 def number(name: str, column: Column | None = None) -> Term:
     """A numeric predictor: the column of that name, or any expression such as a square or an indicator."""
-    return Term(name, column)
+    return Term(name, numbers=(name if column is None else column,))
 
 
 def category(name: str, column: Column | None = None) -> Term:
     """A predictor that enters as 0/1 columns for every level present in the group but the lowest."""
-    return Term(name, column, categorical=True)
+    return Term(name, factors=(name if column is None else column,))
 
 
 def product(left: Term, right: Term) -> Term:
-    """The interaction of two numeric terms, named `left:right`."""
-    if left.categorical or right.categorical:
-        raise ValueError("only numeric terms can be multiplied; use an indicator for each level")
-    return Term(f"{left.name}:{right.name}", left.column * right.column)
+    """The interaction `left:right`, for a model that also has the two terms themselves.
+
+    A number times a category gives, for each level but the lowest, how its slope differs from that level's. Two
+    categories give a column for each pair of levels that occurs and in which neither is the lowest.
+    """
+    return Term(f"{left.name}:{right.name}", left.numbers + right.numbers, left.factors + right.factors)
 
 
 def as_terms(terms: Iterable[Term | str]) -> list[Term]:
@@ -73,20 +83,23 @@ class Design:
         self.terms = as_terms(terms)
         self.response = as_column(response).cast("double")
         self.fields = [f"_x{i}" for i in range(len(self.terms) + 1)]
-        values = [*(term.column for term in self.terms), self.response]
-        categories = [i for i, term in enumerate(self.terms) if term.categorical]
-        types = {i: field.dataType for i, field in zip(categories, df.select([values[i] for i in categories]).schema)}
-        for i, kind in types.items():
-            values[i] = values[i].cast("long" if isinstance(kind, T.IntegralType) else "string")
-        self.layout = Layout(
-            terms=tuple(term.name for term in self.terms),
-            categories=frozenset(categories),
-            numeric_levels=frozenset(i for i, kind in types.items() if isinstance(kind, T.NumericType)),
-        )
-        complete = " AND ".join(
-            f"{field} IS NOT NULL" if i in categories else f"abs({field}) < double('inf')"
-            for i, field in enumerate(self.fields)
-        )
+        values, checks, categories = [], [], {}
+        for index, (field, term) in enumerate(zip(self.fields, [*self.terms, number("response", self.response)])):
+            types = [each.dataType for each in df.select(*map(as_column, term.factors)).schema] if term.factors else []
+            if types:
+                categories[index] = tuple(isinstance(kind, T.NumericType) for kind in types)
+            if not types:
+                values.append(term.value)
+                checks.append(f"abs({field}) < double('inf')")
+            elif term.numbers:
+                values.append(F.struct(term.level.alias("level"), term.value.alias("value")))
+                checks.append(f"{field}.level IS NOT NULL AND abs({field}.value) < double('inf')")
+            else:
+                whole_numbers = len(types) == 1 and isinstance(types[0], T.IntegralType)
+                values.append(as_column(term.factors[0]).cast("long") if whole_numbers else term.level)
+                checks.append(f"{field} IS NOT NULL")
+        self.layout = Layout(tuple(term.name for term in self.terms), categories)
+        complete = " AND ".join(checks)
         self.rows = df.select(*by, *order_by, *values).toDF(*by, *order_by, *self.fields).where(complete)
 
     @cached_property

@@ -179,8 +179,8 @@ class Regression:
         weights = materialize(self.tabulate(report, schema, regular_only).select(*by, *parts))
         fitted = F.col("_intercept")
         for index, term in enumerate(self.design.terms):
-            weight = F.col("_effects" if term.categorical else "_slopes")[index]
-            share = F.try_element_at(weight, term.column.cast("string")) if term.categorical else weight * term.column
-            fitted += F.when(weight.isNull(), 0.0).otherwise(share)
+            weight = F.col("_effects" if term.factors else "_slopes")[index]
+            share = F.try_element_at(weight, term.level) if term.factors else weight
+            fitted += F.when(weight.isNull(), 0.0).otherwise(share * term.value if term.numbers else share)
         scored = attach(self.design.source if df is None else df, weights, by, "left").withColumn("fitted", fitted)
         return scored.withColumn("residual", self.design.response - F.col("fitted")).drop(*parts)

@@ -1,5 +1,7 @@
 """The mergeable summary of a design's rows: count, means and centred cross-products."""
 
+import itertools
+import operator
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,6 +15,9 @@ MOMENTS_TYPE = (
     "struct<n: bigint, owners: array<int>, levels: array<string>, mean: array<double>, scatter: array<double>>"
 )
 
+# Stands between the levels of the factors of an interaction.
+LEVEL_SEPARATOR = "\x1f"
+
 ColumnId = tuple[int, str | None]
 """A design column: the number of its term, and for a category the level that it indicates."""
 
@@ -21,25 +26,50 @@ class Layout(NamedTuple):
     """What tasks know of a design. Its rows have one field per term and then the response."""
 
     terms: tuple[str, ...]
-    categories: frozenset[int]
-    numeric_levels: frozenset[int]
-    """The categories whose levels sort as numbers; the others sort by code point."""
+    categories: dict[int, tuple[bool, ...]]
+    """For each term with factors, whether the levels of each sort as numbers rather than by code point."""
+
+    def _parts(self, column: ColumnId) -> list[str]:
+        term, level = column
+        return [] if level is None else level.split(LEVEL_SEPARATOR, len(self.categories[term]) - 1)
+
+    def _rank(self, column: ColumnId) -> list[tuple[float, str]]:
+        as_numbers = self.categories.get(column[0], ())
+        return [(float(part) if numeric else 0, part) for part, numeric in zip(self._parts(column), as_numbers)]
 
     def in_order(self, columns: set[ColumnId]) -> list[ColumnId]:
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"the terms {self.terms} expand to more than {MAX_COLUMNS} columns")
-        return sorted(columns, key=lambda c: (c[0], float(c[1]) if c[0] in self.numeric_levels else 0, c[1]))
+        return sorted(columns, key=lambda column: (column[0], self._rank(column)))
+
+    def baselines(self, columns: Sequence[ColumnId]) -> set[ColumnId]:
+        """Of columns `in_order`, those in which some factor has its lowest level. A model leaves them out."""
+        found = set()
+        for term, group in itertools.groupby(columns, key=lambda column: column[0]):
+            factors = len(self.categories.get(term, ()))
+            if factors == 1:
+                found.add(next(group))
+            elif factors:
+                ranks = {column: self._rank(column) for column in group}
+                lowest = list(map(min, zip(*ranks.values())))
+                found.update(column for column, rank in ranks.items() if any(map(operator.eq, rank, lowest)))
+        return found
 
     def name(self, column: ColumnId) -> str:
         term, level = column
-        return self.terms[term] if level is None else f"{self.terms[term]}={level}"
+        return self.terms[term] if level is None else f"{self.terms[term]}={':'.join(self._parts(column))}"
 
     def expand(
         self, rows: pa.RecordBatch, columns: Sequence[ColumnId] | None = None
     ) -> tuple[Sequence[ColumnId], np.ndarray]:
-        """The rows as a matrix with a 0/1 column per level: those of `columns`, or else all that occur."""
+        """The rows as a matrix with a column per level: those of `columns`, or else all that occur."""
         numbers = [term for term in range(len(self.terms) + 1) if term not in self.categories]
-        encoded = {term: rows.column(term).dictionary_encode() for term in self.categories}
+        encoded, heights = {}, dict.fromkeys(self.categories, 1)
+        for term in self.categories:
+            field = rows.column(term)
+            if pa.types.is_struct(field.type):
+                field, heights[term] = field.field("level"), field.field("value").to_numpy()
+            encoded[term] = field.dictionary_encode()
         levels = {term: [(term, str(level)) for level in encoded[term].dictionary.to_pylist()] for term in encoded}
         if columns is None:
             columns = self.in_order({(term, None) for term in numbers}.union(*levels.values()))
@@ -48,7 +78,8 @@ class Layout(NamedTuple):
         for term in numbers:
             matrix[:, place[term, None]] = rows.column(term).to_numpy()
         for term, codes in encoded.items():
-            matrix[every_row, np.array([place[level] for level in levels[term]])[codes.indices.to_numpy()]] = 1
+            places = np.array([place[level] for level in levels[term]])
+            matrix[every_row, places[codes.indices.to_numpy()]] = heights[term]
         return columns, matrix
 
 

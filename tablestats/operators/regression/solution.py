@@ -44,11 +44,11 @@ class Solution:
     def __init__(self, layout: Layout, moments: Moments, terms: Collection[str], covariance: np.ndarray | None = None):
         self.layout, self.moments, self.terms = layout, moments, terms
         self._robust_covariance = covariance
-        ids = moments.columns
+        baselines = layout.baselines(moments.columns)
         candidates = [
             index
-            for index, (term, level) in enumerate(ids[:-1])
-            if layout.terms[term] in terms and (level is None or ids[index - 1][0] == term)
+            for index, column in enumerate(moments.columns[:-1])
+            if layout.terms[column[0]] in terms and column not in baselines
         ]
         self.candidates = np.array(candidates, dtype=int)
         self.independent, factor = _cholesky(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.operators.describe import describe, dispersion
-from tablestats.operators.histograms import kernel_density
+from tablestats.operators.histograms import histogram_with_breaks, kernel_density
 from tablestats.operators.inference import mean_test, one_way_anova
 from tablestats.operators.quantiles import Distribution
 from tablestats.operators.ranking import top_with_ties
@@ -86,6 +86,14 @@ def score_density_by_gender(spark: SparkSession, data_dir: str, points: int = 12
     return kernel_density(scores, "score", ["module", "gender"], points)
 
 
+@job
+def score_histogram_by_gender(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """Histograms of each module's scores for women and for men, all on the same bins across the whole scale."""
+    results = read_table(spark, data_dir, "exam_results").withColumnRenamed("estu_genero", "gender")
+    scores = _scores(results.where("gender IN ('F', 'M')"), "gender")
+    return histogram_with_breaks(scores, "score", range(0, 2 * SCALE_MIDPOINT + width, width), ["module", "gender"])
+
+
 @job
 def score_mean_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each institution's mean reading score, tested against the scale's midpoint, with 95% and 99% intervals."""

@@ -49,6 +49,16 @@ def house_price_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance_inflation(_log_price_model(spark, data_dir))
 
 
+@job
+def house_price_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the worth of living area and of central air, in log price, differs from one building type to another."""
+    houses = read_table(spark, data_dir, "houses").where("centralair IN ('Y', 'N')")
+    area, air, kind = number("grlivarea"), category("centralair"), category("bldgtype")
+    fit = Regression.fit(houses, F.log("saleprice"), [area, air, kind, product(area, kind), product(air, kind)])
+    coefficients = fit.coefficients(allow_aliased=True)
+    return coefficients.select("term", "n", "aliased", "estimate", "std_error", "t_value", "p_value")
+
+
 @job
 def house_wide_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of price on all other numeric columns; those that earlier ones add up to are marked aliased."""

@@ -7,7 +7,7 @@ from tablestats.operators import tasks
 from tablestats.operators.autocorrelation import autocorrelations
 from tablestats.operators.normality import normality_tests
 from tablestats.operators.regression.blocks import Blocks
-from tablestats.operators.regression.design import category
+from tablestats.operators.regression.design import category, number, product
 from tablestats.operators.regression.diagnostics import diagnostic_report, residual_tests
 from tablestats.operators.regression.hypotheses import Restriction, linear_hypotheses, nested_f_tests
 from tablestats.operators.regression.model import Regression
@@ -160,3 +160,14 @@ def test_normality_p_values_are_calibrated_and_detect_skew(spark):
         elif test == "shapiro_wilk" or (kind == "normal 40" and test != "kolmogorov_smirnov"):
             assert np.abs(np.sort(group.p_value) - np.linspace(0, 1, 300)).max() < 0.1
     assert "shapiro_wilk" not in set(tests[tests.kind == "outlier"].test)
+
+
+def test_slopes_by_level_serve_predictions_and_residual_statistics(table, rows, tiny_ranges):
+    terms = ["b", category("kind"), product(number("b"), category("kind"))]
+    regression = Regression.fit(table.where("g = 'hot' AND t >= 0"), "y", terms, ["g"], ["t"])
+    hot = rows[rows.g == "hot"]
+    x = design(hot, ["b", "kind"], ["kind"])
+    fit = Fit(x.assign(**{f"b:kind={level}": x.b * x[f"kind={level}"] for level in (10, 33)}), hot.y)
+    assert_rows(regression.predict().select("t", "fitted"), zip(hot.t, fit.fitted))
+    robust = with_robust_covariance(regression, NeweyWest()).coefficients().select("term", "estimate", "std_error")
+    assert_rows(robust, zip(fit.names, fit.beta, fit.errors(brute_force.newey_west(fit)[1])), rel=1e-6)
