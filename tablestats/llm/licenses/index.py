@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablestats.functions import ColumnOrName
 from tablestats.llm.expressions import all_matches, ascii_lower, let, or_empty, positions_where, total
-from tablestats.llm.licenses.templates import TEMPLATES, WORD, Template, words_of
+from tablestats.llm.licenses.templates import TEMPLATES, Template, words_of
 from tablestats.sources.tables import literal_rows
 
 _ENTRY = """label string, base boolean, drift int, phrases array<string>,
@@ -23,7 +23,8 @@ _ENTRY = """label string, base boolean, drift int, phrases array<string>,
 
 
 def _words(text: ColumnOrName) -> Column:
-    return all_matches(ascii_lower(or_empty(text)), WORD)
+    """What `words_of` gives. Java tests these two named classes much faster than a negated list of ranges."""
+    return all_matches(ascii_lower(or_empty(text)), r"[\p{Alnum}\P{ASCII}]+")
 
 
 @dataclass(frozen=True)

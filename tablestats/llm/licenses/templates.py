@@ -3,12 +3,10 @@
 import re
 from dataclasses import dataclass
 
-# Words of a text whose A-Z are in lower case: runs of digits, a-z and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 
 def words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    """Runs of digits, ASCII letters in lower case, and anything beyond ASCII."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
 
 
 @dataclass(frozen=True)
