@@ -41,7 +41,8 @@ class SmoothingSpline:
 
     def __init__(self, df: DataFrame, x: str, y: str, by: Sequence[str] = (), resolution: float | None = None):
         self.x, self.y, self.by = x, y, list(by)
-        self._points = checkpoint(_per_x(df, F.rint(as_column(x) / resolution) * resolution if resolution else x, y, by))
+        knot = F.rint(as_column(x) / resolution) * resolution if resolution else x
+        self._points = checkpoint(_per_x(df, knot, y, by))
         knots = self._points.groupBy(*by).agg(F.count("*").alias("_knots")).agg(F.max("_knots")).first()[0] or 0
         if knots > MAX_KNOTS:
             raise ValueError(f"{x} has {knots} distinct values, but a task holds {MAX_KNOTS} knots; set a resolution")
@@ -72,8 +73,8 @@ class SmoothingSpline:
 
         portion = F.pmod(F.hash("_x"), F.lit(parallelism(points.sparkSession)))
         portions = points.groupBy(*self.by, portion).agg(F.collect_set("_x").alias("_x"))
-        met = attach(portions, self._curves(dofs), self.by)
-        fits = map_rows(met, evaluate, ["_x", "_knots", "_splines"], "dof double, fitted array<double>", [*self.by, "_x"])
+        met, schema = attach(portions, self._curves(dofs), self.by), "dof double, fitted array<double>"
+        fits = map_rows(met, evaluate, ["_x", "_knots", "_splines"], schema, [*self.by, "_x"])
         return materialize(fits.select(*self.by, "dof", F.inline(F.arrays_zip("_x", "fitted"))))
 
     def predict(self, df: DataFrame, dof: float) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.operators.joins import attach
-from tablestats.operators.ordering import Ordering, in_blocks, min_range_rows, position
 from tablestats.operators.regression.design import Design
 from tablestats.operators.regression.model import STATE, Regression, solve
 from tablestats.operators.regression.solution import Solution
@@ -62,15 +61,8 @@ class Blocks:
     def of(cls, design: Design, look_back: int = 0) -> "Blocks":
         if look_back and not design.order_by:
             raise ValueError("serial statistics need a model that was fitted with order_by")
-        size, ordering = max(min_range_rows(design.rows), look_back), design.ordering
-        if ordering.is_split and not design.order_by:
-            # The stand-in order depends on partition numbers, so it is pinned before it is read twice.
-            ordering = Ordering(checkpoint(ordering.df), ordering.keys, design.by)
-        rows = in_blocks(ordering.add(_position=position()), size, look_back)
-        entries = F.collect_list(F.struct(*design.fields, "_position"))
-        packed = rows.groupBy(*design.by, "_block").agg(entries.alias("_rows"))
-        with_own_rows = packed.where(f"array_max(_rows._position) > _block * {size}")
-        return cls(with_own_rows, size, -(-ordering.largest_group // size))
+        table, size = design.blocks(look_back)
+        return cls(table, size, -(-design.ordering.largest_group // size))
 
     def checkpointed(self) -> "Blocks":
         return replace(self, table=checkpoint(self.table))

@@ -12,14 +12,17 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablestats.functions import ColumnOrName, as_column
-from tablestats.operators.ordering import Ordering
+from tablestats.operators.ordering import Ordering, in_blocks, min_range_rows, position
 from tablestats.operators.regression.moments import LEVEL_SEPARATOR, MOMENTS_TYPE, Layout, Moments
-from tablestats.operators.tasks import unpack
-from tablestats.session import parallelism
+from tablestats.operators.tasks import map_rows, unpack
+from tablestats.session import checkpoint, parallelism
 
 # Up to this many numeric columns, native aggregates beat Arrow; beyond it their generated code is too large.
 NATIVE_COLUMNS = 5
 
+# How far stored blocks look back. That covers the usual lag rules up to ten billion rows in a group.
+KEPT_LOOK_BACK = 256
+
 _Summarize = Callable[[pa.RecordBatch], Iterable[Moments]]
 
 
@@ -68,7 +71,9 @@ def as_terms(terms: Iterable[Term | str]) -> list[Term]:
 class Design:
     """The rows of a table that have a finite response and all terms.
 
-    `order_by` gives the rows' sequence within a group, without ties. Only serial statistics need it.
+    `order_by` gives the rows' sequence within a group, without ties. Only serial statistics need it. `keep_rows`
+    suits a model whose residuals will be examined: the rows are shuffled into blocks once and stored, and the moments
+    and all later passes come from those.
     """
 
     def __init__(
@@ -78,8 +83,9 @@ class Design:
         terms: Iterable[Term | str],
         by: Sequence[str] = (),
         order_by: Sequence[str] = (),
+        keep_rows: bool = False,
     ):
-        self.source, self.by, self.order_by = df, list(by), list(order_by)
+        self.source, self.by, self.order_by, self.keep_rows = df, list(by), list(order_by), keep_rows
         self.terms = as_terms(terms)
         self.response = as_column(response).cast("double")
         self.fields = [f"_x{i}" for i in range(len(self.terms) + 1)]
@@ -110,11 +116,47 @@ class Design:
         spread = {"_hash": F.xxhash64(*self.fields), "_source": F.spark_partition_id()}
         return Ordering(self.rows.withColumns(spread), list(spread), self.by)
 
+    def _pack(self, size: int, look_back: int) -> DataFrame:
+        ordering = self.ordering
+        if ordering.is_split and not self.order_by:
+            # The stand-in order depends on partition numbers, so it is pinned before it is read twice.
+            ordering = Ordering(checkpoint(ordering.df), ordering.keys, self.by)
+        rows = in_blocks(ordering.add(_position=position()), size, look_back)
+        entries = F.collect_list(F.struct(*self.fields, "_position"))
+        packed = rows.groupBy(*self.by, "_block").agg(entries.alias("_rows"))
+        return packed.where(f"array_max(_rows._position) > _block * {size}")
+
+    @cached_property
+    def _kept(self) -> tuple[DataFrame, int, int]:
+        size = min_range_rows(self.rows)
+        look_back = min(KEPT_LOOK_BACK, size // 2)
+        return checkpoint(self._pack(size, look_back)), size, look_back
+
+    def blocks(self, look_back: int) -> tuple[DataFrame, int]:
+        """One row per group and `_block`, and the size of a block. Its `_rows` start `look_back` rows early."""
+        if self.keep_rows:
+            kept, size, reach = self._kept
+            if look_back <= reach:
+                wanted = f"IF(_block = 0, _rows, filter(_rows, row -> row._position > _block * {size} - {look_back}))"
+                return kept.withColumn("_rows", F.expr(wanted)), size
+        size = max(min_range_rows(self.rows), look_back)
+        return self._pack(size, look_back), size
+
+    def _block_moments(self) -> DataFrame:
+        (blocks, size), layout, fields = self.blocks(0), self.layout, self.fields
+
+        def of_block(number: int, rows: pa.RecordBatch) -> Iterable[tuple]:
+            own = rows.filter(rows["_position"].to_numpy() > number * size)
+            return [(Moments.of(own.select(fields), layout).to_cell(),)]
+
+        return map_rows(blocks, of_block, ["_block", "_rows"], f"_moments {MOMENTS_TYPE}", self.by)
+
     def moments(self) -> DataFrame:
         """One row per non-empty group, with its `_moments`."""
-        if not self.layout.categories and len(self.fields) <= NATIVE_COLUMNS:
+        if not self.keep_rows and not self.layout.categories and len(self.fields) <= NATIVE_COLUMNS:
             return self._native_moments()
         layout, fields = self.layout, self.fields
+        branch = F.spark_partition_id() % round(parallelism(self.rows.sparkSession) ** 0.5)
 
         def of_rows(batch: pa.RecordBatch) -> Iterable[Moments]:
             return [Moments.of(batch.select(fields), layout)]
@@ -122,9 +164,14 @@ class Design:
         def of_partials(batch: pa.RecordBatch) -> Iterable[Moments]:
             return map(Moments.from_cell, map(unpack, batch["_moments"]))
 
+        if self.keep_rows:
+            per_block = self._block_moments()
+            if self.ordering.largest_group <= self.blocks(0)[1]:
+                return per_block
+            branches = per_block.withColumn("_branch", branch).groupBy(*self.by, "_branch")
+            return self._fold(self._fold(branches, of_partials).groupBy(*self.by), of_partials)
         if not self.by:
             per_task = self.rows.mapInArrow(partial(self._folder(of_rows), ()), self._schema)
-            branch = F.spark_partition_id() % round(parallelism(self.rows.sparkSession) ** 0.5)
             per_branch = self._fold(per_task.withColumn("_branch", branch).groupBy("_branch"), of_partials)
             return self._fold(per_branch.groupBy(), of_partials)
         if not self.ordering.is_split:

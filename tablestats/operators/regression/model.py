@@ -56,9 +56,10 @@ class Regression:
         by: Sequence[str] = (),
         order_by: Sequence[str] = (),
         min_rows: int = 1,
+        keep_rows: bool = False,
     ) -> "Regression":
         """Reduce the table to moments, and fit all terms in each group that has `min_rows` complete rows."""
-        design = Design(df, response, terms, by, order_by)
+        design = Design(df, response, terms, by, order_by, keep_rows)
         table = design.moments().select(
             *by,
             F.col("_moments.n").alias("n"),

@@ -43,9 +43,14 @@ def _scores(block: Block, tuning: Tuning) -> np.ndarray:
     return _with_previous(block) @ _whitening(tuning.filter, block.fit.k)
 
 
-def _with_previous(block: Block) -> np.ndarray:
-    """Each row's scores beside those of the row before; zeros where the block holds no such row."""
+def _with_previous(block: Block, prewhite: bool = True) -> np.ndarray:
+    """Each row's scores beside those of the row before; zeros where the block holds no such row.
+
+    Without prewhitening the row before plays no part, so every row keeps its scores.
+    """
     scores = block.basis * block.residuals[:, None]
+    if not prewhite:
+        return np.hstack([scores, np.zeros_like(scores)])
     return np.vstack([np.zeros(2 * block.fit.k), np.hstack([scores[1:], scores[:-1]])])
 
 
@@ -53,13 +58,15 @@ def _whitening(flat_filter: np.ndarray, k: int) -> np.ndarray:
     return np.vstack([np.eye(k), -flat_filter.reshape(k, k)])
 
 
-def _prewhitened(fit: Solution, pair_products: np.ndarray) -> tuple[Tuning, np.ndarray]:
+def _prewhitened(fit: Solution, pair_products: np.ndarray, prewhite: bool) -> tuple[Tuning, np.ndarray]:
     """The first-order filter, and the map from `_with_previous` to its residuals for the original slopes."""
-    k = fit.k
+    k, to_slopes = fit.k, np.linalg.inv(fit.to_basis)[:, 1:]
+    if not prewhite:
+        return Tuning(np.nan), np.eye(2 * k, k) @ to_slopes
     products = pair_products.reshape(2 * k, 2 * k)
     matrix, _, rank, _ = np.linalg.lstsq(products[k:, k:], products[k:, :k], rcond=ALIAS_TOLERANCE)
     degenerate = rank < k or np.linalg.matrix_rank(np.eye(k) - matrix, tol=ALIAS_TOLERANCE) < k
-    return Tuning(np.nan, bool(degenerate), matrix.ravel()), _whitening(matrix, k) @ np.linalg.inv(fit.to_basis)[:, 1:]
+    return Tuning(np.nan, bool(degenerate), matrix.ravel()), _whitening(matrix, k) @ to_slopes
 
 
 def _bartlett(lags: np.ndarray, last_lag: float) -> np.ndarray:
@@ -83,35 +90,42 @@ class FixedLag:
         return _rule_lag(4, n) if self.lag is None else self.lag
 
 
+@dataclass(frozen=True)
 class NeweyWest:
-    """Bartlett weights on prewhitened scores, with Newey and West's (1994) automatic lag."""
+    """Bartlett weights up to `lag`, by default Newey and West's (1994) automatic one. `name` labels the results."""
 
-    name = "newey_west"
+    lag: int | None = None
+    prewhite: bool = True
+    name: str = "newey_west"
     weights = staticmethod(_bartlett)
 
     def look_back(self, n: int) -> int:
-        return _rule_lag(3, n) + 1
+        return _rule_lag(3 if self.prewhite else 4, n) + 1
 
     def summarize(self, block: Block) -> Sums:
-        pairs = _with_previous(block)
+        pairs = _with_previous(block, self.prewhite)
         return [block.own(pairs).T @ block.own(pairs, lag) for lag in range(self.look_back(block.fit.n))]
 
     def tune(self, fit: Solution, sums: Sums) -> Tuning:
-        tuning, to_slopes = _prewhitened(fit, sums[0])
+        tuning, to_slopes = _prewhitened(fit, sums[0], self.prewhite)
         total = to_slopes.sum(axis=1)
         covariances = np.array([np.outer(total, total).ravel() @ np.ravel(products) for products in sums])
         long_run = 2 * covariances.sum() - covariances[0]
         ratio = 2 * (np.arange(len(sums)) @ covariances) / long_run if long_run else 0.0
-        return tuning._replace(bandwidth=np.floor(1.1447 * (fit.n * ratio**2) ** (1 / 3)))
+        automatic = np.floor(1.1447 * (fit.n * ratio**2) ** (1 / 3))
+        return tuning._replace(bandwidth=automatic if self.lag is None else float(self.lag))
 
 
+@dataclass(frozen=True)
 class Andrews:
-    """Andrews' (1991) quadratic-spectral weights on prewhitened scores, with the AR(1) plug-in bandwidth.
+    """Andrews' (1991) quadratic-spectral weights, by default with the AR(1) plug-in `bandwidth`.
 
     It alone is corrected for small samples, by n / (n - k).
     """
 
-    name = "andrews"
+    bandwidth: float | None = None
+    prewhite: bool = True
+    name: str = "andrews"
 
     @staticmethod
     def weights(lags: np.ndarray, bandwidth: float) -> np.ndarray:
@@ -123,13 +137,13 @@ class Andrews:
         return 2
 
     def summarize(self, block: Block) -> Sums:
-        pairs = _with_previous(block)
+        pairs = _with_previous(block, self.prewhite)
         own, index = block.own(pairs), block.own(block.index)
-        triples = np.column_stack([np.ones(len(own)), own, block.own(pairs, 1)])[index >= 2]
+        triples = np.column_stack([np.ones(len(own)), own, block.own(pairs, 1)])[index >= 1 + self.prewhite]
         return own.T @ own, triples.T @ triples
 
     def tune(self, fit: Solution, sums: Sums) -> Tuning:
-        tuning, to_slopes = _prewhitened(fit, sums[0])
+        tuning, to_slopes = _prewhitened(fit, sums[0], self.prewhite)
         raw = np.reshape(sums[1], (4 * fit.k + 1, -1))
         centred = raw[1:, 1:] - np.outer(raw[0, 1:], raw[0, 1:]) / max(raw[0, 0], 1)
         now, before = np.vstack([to_slopes, 0 * to_slopes]), np.vstack([0 * to_slopes, to_slopes])
@@ -138,7 +152,8 @@ class Andrews:
             slope = np.nan_to_num(xy / xx)
             strength = np.square(yy - slope * xy) / (1 - slope) ** 4
             curvature = np.nan_to_num(np.sum(4 * slope**2 * strength / (1 - slope) ** 4) / strength.sum())
-        return tuning._replace(bandwidth=1.3221 * ((fit.n - 1) * curvature) ** 0.2)
+        automatic = 1.3221 * ((fit.n - self.prewhite) * curvature) ** 0.2
+        return tuning._replace(bandwidth=automatic if self.bandwidth is None else float(self.bandwidth))
 
 
 class LumleyHeagerty:
@@ -192,7 +207,7 @@ def _estimate(estimator: Estimator, fit: Solution, products: np.ndarray, tuning:
     products, outer = products.reshape(fit.k, fit.k), fit.to_basis
     if tuning.filter is not None:
         outer = outer @ np.linalg.pinv(np.eye(fit.k) - tuning.filter.reshape(fit.k, fit.k)).T
-    correction = fit.n / fit.residual_df if estimator.name == Andrews.name else 1
+    correction = fit.n / fit.residual_df if isinstance(estimator, Andrews) else 1
     covariance = outer @ (products + products.T) @ outer.T * correction
     return estimator.name, float(tuning.bandwidth), tuning.degenerate, covariance.ravel()
 

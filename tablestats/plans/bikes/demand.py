@@ -36,10 +36,12 @@ def in_natural_units(days: DataFrame) -> DataFrame:
     return days.withColumns({name: rescale(name, *bounds) for name, bounds in NATURAL_RANGES.items()})
 
 
-def demand_model(days: DataFrame, names: Sequence[str], categories: Sequence[str] = CATEGORIES) -> Regression:
+def demand_model(
+    days: DataFrame, names: Sequence[str], categories: Sequence[str] = CATEGORIES, keep_rows: bool = False
+) -> Regression:
     """Rentals on the named columns, in date order, for every system with enough complete days."""
     terms = [category(name) if name in categories else number(name) for name in names]
-    return Regression.fit(days, "cnt", terms, SYSTEM, order_by=["dteday", "instant"], min_rows=MIN_DAYS)
+    return Regression.fit(days, "cnt", terms, SYSTEM, ["dteday", "instant"], MIN_DAYS, keep_rows)
 
 
 @job
@@ -52,7 +54,7 @@ def aliased_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def all_subsets_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score all 1,023 subsets of the ten candidate terms per system, and store the best by each criterion."""
-    fit = demand_model(read_table(spark, data_dir, "bike_days"), CANDIDATES)
+    fit = demand_model(read_table(spark, data_dir, "bike_days"), CANDIDATES, keep_rows=True)
     store = Store(spark, output)
     scores = store.replace("subsets", all_subsets(fit, predictive=True).where("rss > 0"))
     store.replace("best_subsets", best_subsets(fit, scores, ["aic", "bic", "predicted_r_squared"]))
@@ -79,7 +81,7 @@ def bike_demand_study(spark: SparkSession, data_dir: str, output: str | None = N
     store = Store(spark, output)
     raw = read_table(spark, data_dir, "bike_days").drop("casual", "registered")
     days = store.replace("days", in_natural_units(raw).dropna(subset=["cnt", *CANDIDATES]))
-    fit = demand_model(days, CANDIDATES)
+    fit = demand_model(days, CANDIDATES, keep_rows=True)
     best = store.replace_all(
         best_subsets=best_subsets(fit, all_subsets(fit), ["aic", "bic"]),
         aliased=aliased_columns(demand_model(days, [*CATEGORIES, *NATURAL_RANGES])).where("aliased"),
@@ -105,7 +107,7 @@ def bike_demand_robust_model_choice(spark: SparkSession, data_dir: str, signific
     do, and otherwise "bic". It is "same" if the two models agree, and null if a test is undefined or the covariance
     is `degenerate`, having been prewhitened by a singular filter.
     """
-    fit = demand_model(in_natural_units(read_table(spark, data_dir, "bike_days")), CANDIDATES)
+    fit = demand_model(in_natural_units(read_table(spark, data_dir, "bike_days")), CANDIDATES, keep_rows=True)
     best = best_subsets(fit, all_subsets(fit), ["aic", "bic"])
     rivals = spread(best, SYSTEM, "criterion", "terms", ["aic", "bic"]).selectExpr(
         "*", "array_union(aic, bic) AS terms", "array_except(aic, bic) AS tested", "array_except(bic, aic) AS reverse"

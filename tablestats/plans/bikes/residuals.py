@@ -26,7 +26,7 @@ def _growth_model(spark: SparkSession, data_dir: str) -> Regression:
 
 
 def _weekday_model(spark: SparkSession, data_dir: str) -> Regression:
-    return demand_model(read_table(spark, data_dir, "bike_days"), [*WEATHER, "weekday"])
+    return demand_model(read_table(spark, data_dir, "bike_days"), [*WEATHER, "weekday"], keep_rows=True)
 
 
 def _robust_errors(spark: SparkSession, data_dir: str, estimator: Estimator, tuning: str) -> DataFrame:
@@ -52,6 +52,21 @@ def lumley_heagerty_hac_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _robust_errors(spark, data_dir, LumleyHeagerty(), "int(bandwidth) AS lag")
 
 
+@job
+def hac_error_sensitivity(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """How each system's robust standard errors change without prewhitening, or with a kernel as wide as `days`."""
+    estimators = [
+        NeweyWest(),
+        NeweyWest(prewhite=False, name="newey_west_unwhitened"),
+        NeweyWest(lag=days, name="newey_west_fixed"),
+        Andrews(),
+        Andrews(prewhite=False, name="andrews_unwhitened"),
+        Andrews(bandwidth=days, name="andrews_fixed"),
+    ]
+    robust = with_robust_covariance(_growth_model(spark, data_dir), *estimators).where("NOT degenerate")
+    return robust.coefficients().select(*SYSTEM, "method", "term", "n", "bandwidth", "estimate", "std_error")
+
+
 @job
 def robust_wald_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the day of the week matters beside the weather in each system, under a Newey-West covariance."""

@@ -117,8 +117,10 @@ def _sandwich(outer, scores, weight):
     return outer @ scores.T @ weight(distance) @ scores @ outer.T
 
 
-def _prewhitened(fit: Fit):
+def _prewhitened(fit: Fit, prewhite):
     scores = fit.x * fit.e[:, None]
+    if not prewhite:
+        return fit.bread, scores
     transition = np.linalg.lstsq(scores[:-1], scores[1:])[0].T
     return fit.bread @ np.linalg.inv(np.eye(fit.k) - transition), scores[1:] - scores[:-1] @ transition.T
 
@@ -128,20 +130,21 @@ def fixed_lag(fit: Fit, lag=None):
     return lag, _sandwich(fit.bread, fit.x * fit.e[:, None], lambda d: np.maximum(0, 1 - d / (lag + 1)))
 
 
-def newey_west(fit: Fit):
-    outer, v = _prewhitened(fit)
+def newey_west(fit: Fit, lag=None, prewhite=True):
+    outer, v = _prewhitened(fit, prewhite)
     h = v[:, 1:].sum(axis=1)
-    c = {j: h[j:] @ h[:-j] for j in range(1, math.floor(3 * (fit.n / 100) ** (2 / 9)) + 1)}
+    c = {j: h[j:] @ h[:-j] for j in range(1, math.floor((4 - prewhite) * (fit.n / 100) ** (2 / 9)) + 1)}
     ratio = 2 * sum(j * value for j, value in c.items()) / (h @ h + 2 * sum(c.values()))
-    lag = math.floor(1.1447 * (fit.n * ratio**2) ** (1 / 3))
+    lag = lag or math.floor(1.1447 * (fit.n * ratio**2) ** (1 / 3))
     return lag, _sandwich(outer, v, lambda d: np.maximum(0, 1 - d / (lag + 1)))
 
 
-def andrews(fit: Fit):
-    outer, v = _prewhitened(fit)
+def andrews(fit: Fit, bandwidth=None, prewhite=True):
+    outer, v = _prewhitened(fit, prewhite)
     lines = [Fit(np.column_stack([np.ones(len(v) - 1), entry[:-1]]), entry[1:]) for entry in v.T[1:]]
     r, w = np.array([line.beta[1] for line in lines]), np.array([line.rss / line.n for line in lines])
-    bandwidth = 1.3221 * ((fit.n - 1) * np.sum(4 * r**2 * w**2 / (1 - r) ** 8) / np.sum(w**2 / (1 - r) ** 4)) ** 0.2
+    curvature = np.sum(4 * r**2 * w**2 / (1 - r) ** 8) / np.sum(w**2 / (1 - r) ** 4)
+    bandwidth = bandwidth or 1.3221 * (len(v) * curvature) ** 0.2
 
     def weight(distance):
         z = 6 * np.pi * np.maximum(distance, 1) / (5 * bandwidth)

@@ -121,7 +121,7 @@ def test_robust_model_choice(spark, data_dir):
                 tested = [name for name in fit.names if name.split("=")[0] in terms]
                 statistic, p_value = fit.wald(tested, covariance) if tested else (None, None)
                 found = [row[prefix + name] for name in ("q", "f_statistic", "p_value")]
-                assert found == pytest.approx([len(tested), statistic, p_value], rel=1e-6)
+                assert_rows([found], [(len(tested), statistic, p_value)], rel=1e-6, abs_tol=1e-12)
                 matter.append(bool(tested) and p_value < 0.01)
             assert row.choice == ("both" if all(matter) else "aic" if matter[0] else "bic")
             compared += 1
@@ -188,3 +188,14 @@ def test_normality_of_residuals(spark, data_dir):
     result = to_pandas(residuals.residual_normality_tests(spark, data_dir))
     assert_rows(result.drop(columns="p_value").itertuples(index=False), expected)
     assert result.p_value.between(0, 1).all()
+
+
+def test_robust_errors_without_prewhitening_or_with_a_chosen_width(spark, data_dir):
+    expected = []
+    for (system, fit), kernel in itertools.product(growth_fits(data_dir).items(), ["newey_west", "andrews"]):
+        for suffix, options in {"": (), "_unwhitened": (None, False), "_fixed": (7,)}.items():
+            width, covariance = brute_force.AUTOMATIC[kernel](fit, *options)
+            errors = zip(fit.names, fit.errors(covariance))
+            expected += [(system, kernel + suffix, float(width), *error) for error in errors]
+    found = residuals.hac_error_sensitivity(spark, data_dir)
+    assert_rows(found.select("system_id", "method", "bandwidth", "term", "std_error"), expected)

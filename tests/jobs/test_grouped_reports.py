@@ -25,7 +25,8 @@ def test_interactions_equal_products_of_dummies(spark, data_dir):
         x[f"centralair:bldgtype=Y:{kind}"] = x["centralair=Y"] * x[f"bldgtype={kind}"]
     found = house_price_interactions(spark, data_dir)
     aliased = [row.term for row in found.where("aliased").collect()]
-    fit = Fit(x.loc[:, x.any()].drop(columns=aliased), np.log(houses.saleprice))
+    x = x.loc[:, x.any()]
+    fit = Fit(x.drop(columns=aliased), np.log(houses.saleprice))
     assert fit.k == Fit(x, fit.y).k and not fit.singular
     estimates = found.where("NOT aliased").select("term", "estimate", "std_error")
     assert_rows(estimates, zip(fit.names, fit.beta, fit.errors()), rel=1e-6)

@@ -52,7 +52,8 @@ def test_boosting_learns_a_disc_and_survives_saving(spark, disc):
 
 
 def test_a_held_out_fold_changes_none_of_its_models_trees(spark, disc):
-    changed = disc.where("fold != 2").union(disc.where("id < 90").selectExpr("9 * x", "-y", "7", "NOT inside", "2", "id"))
+    other_fold = disc.where("id < 90").selectExpr("9 * x", "-y", "7", "NOT inside", "2", "id")
+    changed = disc.where("fold != 2").union(other_fold)
 
     def trees(rows, held_out):
         training = TrainingSet(rows, F.col("inside"), ["x", "y"], "id", "fold", max_rows=900)
