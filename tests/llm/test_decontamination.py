@@ -37,7 +37,8 @@ def corrupted(item, edits, chance):
 def test_bit_vector_distance_equals_the_full_table():
     chance = random.Random(0)
     for _ in range(300):
-        item, text = chance.choices(range(3), k=chance.randint(1, 80)), chance.choices(range(3), k=chance.randint(0, 99))
+        item = chance.choices(range(3), k=chance.randint(1, 80))
+        text = chance.choices(range(3), k=chance.randint(0, 99))
         edits, start, end = closest_passage(item, text)
         assert edits == fewest_edits(item, text) == fewest_edits(item, text[start:end], anywhere=False)
 

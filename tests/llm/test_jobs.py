@@ -4,17 +4,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablestats.llm import jobs
+from tablestats.llm.__main__ import main
 from tablestats.llm.language import fit_language_model, identify_languages
 from tablestats.llm.licenses.index import find_licenses
 from tablestats.llm.pii.detector import find_pii
 from tablestats.llm.secrets import find_secrets
 from tablestats.llm.tokenization.codec import encode_texts
 from tablestats.llm.tokenization.vocabulary import read_vocabulary
+from tablestats.sources.store import Store
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import physical_plan, write_corpus
 
 COLUMNS = {
-    jobs.personal_data_report: "n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,spans:string",
+    jobs.personal_data_report: "n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,"
+    "base_sha256:string,spans:string",
     jobs.quality_report: "n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
     "base_failed:boolean,kept:boolean,failed_rules:string",
     jobs.near_duplicate_report: "n_shingles:bigint,component_id:bigint,kept:boolean",
@@ -58,3 +61,8 @@ def test_other_columns_pass_through_and_a_clashing_one_is_replaced(spark, added)
     assert dict(result.dtypes)[added] != "string"
     carried = [(row.doc_id, *(row[name] for name in extra)) for row in result.drop("text").collect()]
     assert_rows(carried, [(row[0], *extra) for row in rows])
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    main(["quality_report", "--input", write_corpus(tmp_path, ["two words"]), "--output", str(tmp_path / "out")])
+    assert_rows(Store(spark, str(tmp_path / "out")).read("result").select("n_words", "kept"), [(2, False)])

@@ -16,7 +16,8 @@ GREEK = str.maketrans("abefgiklmnorstuvz", "αβεφγικλμνορστυωζ")
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(prose(seed), "latin") for seed in range(300)] + [(prose(seed).translate(GREEK), "greek") for seed in (1, 2)]
+    rows = [(prose(seed), "latin") for seed in range(300)]
+    rows += [(prose(seed).translate(GREEK), "greek") for seed in (1, 2)]
     return frame(spark, [*rows, (None, "none"), ("123", "digits"), (prose(0), None)], "text string, lang string")
 
 

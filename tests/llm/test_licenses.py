@@ -26,7 +26,7 @@ def plain_scan(text):
 
 
 def test_every_place_of_a_family_name_is_found(spark, sample_dir, tmp_path):
-    fragments = ["GNU General ", "public-", "License", "license\n", "Apache ", "MIT_", "MİT ", "cc ", "BY", " ", "é", "2"]
+    fragments = ["GNU General ", "public-", "License", "license\n", "Apache ", "MIT_", "MİT ", "cc ", "BY", *" é2"]
     texts = [None, "", "cc by " * 20_000, *scrambles(fragments, 800), *load(sample_dir, "documents").text]
     for row, text in zip(by_id(license_report(spark, write_corpus(tmp_path, texts))), texts, strict=True):
         assert row[1:6] == plain_scan(text)
@@ -52,5 +52,6 @@ def test_a_notice_may_vary_but_not_lack_a_key_phrase(spark, tmp_path):
 
 
 def test_words_are_weighted_by_the_documents_that_hold_them(spark):
-    index = LicenseIndex.fit(documents(spark, ["Quill terms terms", "terms", None]), [Template("q", "quill terms apply")])
-    assert index.idf == pytest.approx({"quill": 1 + math.log(2), "terms": 1 + math.log(4 / 3), "apply": 1 + math.log(4)})
+    docs = documents(spark, ["Quill terms terms", "terms", None])
+    idf = LicenseIndex.fit(docs, [Template("q", "quill terms apply")]).idf
+    assert idf == pytest.approx({"quill": 1 + math.log(2), "terms": 1 + math.log(4 / 3), "apply": 1 + math.log(4)})

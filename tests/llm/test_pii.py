@@ -38,7 +38,8 @@ def plain_spans(text):
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, sample_dir, tmp_path):
-    fragments = [*"@.+-_ (0é😀\n", "a@b.c", "x.y", "10.0.", "255", "256", "1.2.3.4", "4111 1111 1111 1111", "+49 30 1234"]
+    fragments = [*"@.+-_ (0é😀\n", "a@b.c", "x.y", "10.0.", "255", "256", "1.2.3.4"]
+    fragments += ["4111 1111 1111 1111", "+49 30 1234"]
     texts = [None, "", "a@b.c_d@e.f", "00000000000000000000001.2.3.4", "9" * 30 + ".1.1.1", *scrambles(fragments, 1500)]
     texts += list(load(sample_dir, "documents").text)
     rows = by_id(personal_data_report(spark, write_corpus(tmp_path, texts)))

@@ -65,7 +65,8 @@ def test_random_keys_of_each_class_are_found(alphabet):
 
 def test_a_window_finds_a_key_inside_a_dull_string():
     text = "é " + "w" * 500 + "q7Zp3Kx9Lm2Vb8Nc4Rt6" + "w" * 500
-    assert SecretScanner().scan(pa.array([text])) == [[(2, "entropy_base64", 1022, False, pytest.approx(math.log2(20)))]]
+    [spans] = SecretScanner().scan(pa.array([text]))
+    assert spans == [(2, "entropy_base64", 1022, False, pytest.approx(math.log2(20)))]
 
 
 def test_the_allow_list_suppresses_entropy_spans_only():

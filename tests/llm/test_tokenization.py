@@ -49,7 +49,8 @@ def test_awkward_texts_encode_as_in_the_library(library, vocabulary):
 
 def test_any_ids_decode_as_in_the_library(library, vocabulary):
     chance = random.Random(0)
-    pool = [0, 1, 2, *library.encode("  é the 🧿\n"), vocabulary.ids[" "], *(vocabulary.byte_ids[b] for b in " é語".encode())]
+    pool = [0, 1, 2, *library.encode("  é the 🧿\n"), vocabulary.ids[" "]]
+    pool += [vocabulary.byte_ids[byte] for byte in " é語".encode()]
     id_lists = [chance.choices(pool, k=chance.randint(0, 8)) for _ in range(5000)]
     decoded = Codec(vocabulary).decode(pa.array(id_lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) or "" for ids in id_lists]
