@@ -35,6 +35,21 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return with_group(members, "bucket", "node", "low < high", **extremes).drop("low", "high")
 
 
+def _leaders_as_probes(nodes: DataFrame) -> DataFrame:
+    """The members of all buckets. The probes are the smallest and the most central, which is the bucket's `hub`."""
+    members = nodes.select("node", "n_shingles", "centrality", F.explode("buckets").alias("bucket"))
+    leaders = {"hub": F.max(F.struct("centrality", "node")), "least": F.min(F.struct("n_shingles", "node"))}
+    led = with_group(members, "bucket", "node", **leaders)
+    return led.selectExpr("bucket", "node", "n_shingles", "hub", "node IN (hub.node, least.node) AS probe")
+
+
+def _outsiders_as_probes(unsettled: DataFrame) -> DataFrame:
+    """Make a probe of every member outside the largest of its bucket's components, which is the bucket's `hub`."""
+    sized = with_group(unsettled, "component", "node", weight=F.count("*"))
+    ranked = with_group(sized, "bucket", "node", hub=F.max(F.struct("weight", "component")))
+    return ranked.withColumn("probe", F.col("component") != F.col("hub.component"))
+
+
 @dataclass(frozen=True)
 class Linker:
     """The search among distinct sets, each of which has a `node` number, `n_shingles` and `registers`."""
@@ -48,47 +63,50 @@ class Linker:
 
     def components(self) -> DataFrame:
         """Each `node` with the lowest of its `component`, except that lowest itself."""
-        nodes = self._in_blocks(self.store(self._shared_buckets()))
-        texts = self.store(self.fetch_texts(nodes))
-        members = nodes.select("node", "n_shingles", "block", "centrality", F.explode("buckets").alias("bucket"))
-        leaders = F.array(
-            F.min_by("node", F.struct(-F.col("centrality"), "node")), F.min_by("node", F.struct("n_shingles", "node"))
-        )
-        members = with_group(members, "bucket", "node", leaders=leaders)
-        members = self.store(members.withColumn("probe", F.expr("array_contains(leaders, node)")).drop("leaders"))
+        nodes = self.store(self._shared_buckets())
+        texts, members = self.store(self.fetch_texts(nodes)), self.store(_leaders_as_probes(nodes))
         labels = connected_components(self._links(members.withColumn("component", F.col("node")), texts), self.store)
 
         followers = members.where("NOT probe").join(labels, "node", "left")
-        followers = followers.selectExpr("bucket", "block", "node", "n_shingles", "nvl(component, node) AS component")
+        followers = followers.selectExpr("bucket", "node", "n_shingles", "nvl(component, node) AS component")
         unsettled = self.store(_unsettled(followers))
         if unsettled.isEmpty():
             return labels
         unsettled = self.store(_unsettled(self._within_reach(unsettled, texts)))
         if unsettled.isEmpty():
             return labels
-        return connected_components(labels.union(self._links(self._outsiders_as_probes(unsettled), texts)), self.store)
+        return connected_components(labels.union(self._links(_outsiders_as_probes(unsettled), texts)), self.store)
 
     def _shared_buckets(self) -> DataFrame:
-        """Each set that shares a band: its shared `buckets`, the sum of their sizes, and the largest as its `home`."""
+        """Each set that shares a band: its shared `buckets`, and the sum of their sizes as its `centrality`."""
         width = self.similarity.band_registers * REGISTER_BYTES
         band = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // self.similarity.band_registers - 1)))
         bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width)).alias("bucket")
         banded = self.sets.withColumn("band", band).select("node", "n_shingles", bucket)
         shared = with_group(banded, "bucket", "node", "members > 1", members=F.count("*"))
         return shared.groupBy("node", "n_shingles").agg(
-            F.collect_list("bucket").alias("buckets"),
-            F.sum("members").alias("centrality"),
-            F.max_by("bucket", F.struct("members", "bucket")).alias("home"),
+            F.collect_list("bucket").alias("buckets"), F.sum("members").alias("centrality")
         )
 
-    def _in_blocks(self, nodes: DataFrame) -> DataFrame:
-        """Add `block`: the sets of one home, which mostly meet each other, dealt into parts of bounded weight."""
-        parts = F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / self.block_shingles)
-        block = F.xxhash64("home", F.pmod(F.hash("node"), F.col("parts")))
-        return self.store(with_group(nodes, "home", "node", parts=parts).withColumn("block", block))
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Add `block`. Sets with the same foremost hub mostly meet each other, so they share one if it can hold them.
+
+        Otherwise they are dealt into several, and the probes into their own: a set is copied once per block of probes.
+        """
+        nodes = members.groupBy("node", "n_shingles", "component").agg(
+            F.xxhash64(F.max("hub")).alias("home"),
+            F.max("probe").alias("probing"),
+            F.collect_list(F.struct("bucket", "probe")).alias("memberships"),
+        )
+        load = (F.col("n_shingles") + _SET_WEIGHT) / self.block_shingles
+        loads = {"load": F.sum(load), "probe_load": F.sum(load * F.col("probing").cast("int"))}
+        part = F.expr("struct(probing, pmod(hash(node), ceil(IF(probing, probe_load, load - probe_load))))")
+        block = F.xxhash64("home", F.when(F.col("load") > 1, part)).alias("block")
+        homed = with_group(self.store(nodes), "home", "node", **loads)
+        return homed.select("node", "component", block, F.inline("memberships"))
 
     def _links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        candidates = tiles.lay_tiles(self.store(tiles.cells(members)))
+        candidates = tiles.lay_tiles(self.store(tiles.cells(self._in_blocks(members))))
         return tiles.verify(tiles.screen(candidates, self.sets, self.similarity), texts, self.similarity)
 
     def _within_reach(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
@@ -113,9 +131,3 @@ class Linker:
         union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
         bounded = join_groups(unsettled, crossing, "component", "node")
         return bounded.where(100 * shared >= percent * union).drop("crossing", "smallest")
-
-    def _outsiders_as_probes(self, unsettled: DataFrame) -> DataFrame:
-        """Make a probe of every member that is not in the largest of its bucket's components."""
-        sized = with_group(unsettled, "component", "node", weight=F.count("*"))
-        ranked = with_group(sized, "bucket", "node", main=F.max_by("component", F.struct("weight", "component")))
-        return ranked.withColumn("probe", F.col("component") != F.col("main"))
