@@ -24,6 +24,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
+            # Jobs are made of many short queries, so these spare them rendering plans and compiling code again.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

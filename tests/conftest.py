@@ -20,10 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            # The tests are thousands of tiny queries, whose time goes into planning and compiling.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.ui.explainMode": "simple",
+            # The tests are thousands of tiny shuffles, which are quicker with one file per task.
             "spark.shuffle.sort.bypassMergeThreshold": "0",
         },
     )
