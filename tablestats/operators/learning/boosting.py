@@ -49,6 +49,7 @@ class BoostedTrees:
         """The weighted share of trees that vote positive; null if a feature is missing, 0.5 without any tree."""
         if not self.trees:
             return F.lit(0.5)
+        # A plain sum of the trees would compile to one method, too long for the JVM to optimize.
         votes = f"aggregate(array({', '.join(map(self._vote_sql, self.trees))}), 0D, (total, vote) -> total + vote)"
         complete = " AND ".join(f"NOT isnan(nvl(double({quoted(name)}), double('nan')))" for name in self.features)
         return F.when(F.expr(complete), F.expr(votes) / float(np.cumsum([tree.weight for tree in self.trees])[-1]))

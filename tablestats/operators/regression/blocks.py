@@ -17,7 +17,7 @@ from tablestats.operators.regression.design import Design
 from tablestats.operators.regression.model import STATE, Regression, solve
 from tablestats.operators.regression.solution import Solution
 from tablestats.operators.tasks import PARTIALS, map_rows, sum_partials
-from tablestats.session import checkpoint, parallelism
+from tablestats.session import checkpoint, materialize, parallelism
 
 SALTS_PER_TASK = 8
 
@@ -95,7 +95,10 @@ class Blocks:
         return map_rows(self._with_models(regression), on_block, inputs, schema, keep or regression.labels)
 
     def _with_models(self, regression: Regression) -> DataFrame:
-        """Each block once per model of its group. A long group's key is salted, so its blocks stay spread out."""
+        """Each block once per model of its group. A long group's key is salted, so its blocks stay spread out.
+
+        Spark knows the size of the stored models, so it broadcasts them if they are few and leaves the blocks in place.
+        """
         blocks, keys = self.table, regression.design.by
         entries = F.collect_list(F.struct(*regression.table.columns)).alias("_models")
         models = regression.table.groupBy(*keys).agg(entries, F.max("n").alias("_n"))
@@ -104,7 +107,7 @@ class Blocks:
             blocks = blocks.withColumn("_salt", F.col("_block") % salts)
             last_salt = f"least((_n - 1) DIV {self.size}, {salts - 1})"
             models = models.withColumn("_salt", F.expr(f"explode(sequence(0, {last_salt}))"))
-        return attach(blocks, models, keys).select("_block", "_rows", F.inline("_models"))
+        return attach(blocks, materialize(models) if keys else models, keys).select("_block", "_rows", F.inline("_models"))
 
     def aggregate(
         self,

@@ -21,6 +21,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # A few kilobytes of moments or series can be seconds of work, so even small shuffles stay spread out.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
