@@ -122,7 +122,10 @@ class LanguageModel:
 
 
 def train(texts: list[bytes], labels: list[str], training: Training) -> LanguageModel:
-    """Fit the network to the windows of non-empty texts, by Adam with a falling learning rate."""
+    """Fit the network to the windows of non-empty texts, by Adam with a falling learning rate.
+
+    Half of the windows are cut short at random, so that it also learns texts of a word or two.
+    """
     random = np.random.default_rng(training.seed)
     languages, filters = sorted(set(labels)), training.filters_per_width
     kernels = [random.normal(0, 0.1, (width, _PADDING + 1, filters)).astype(np.float32) for width in training.widths]
@@ -136,7 +139,9 @@ def train(texts: list[bytes], labels: list[str], training: Training) -> Language
     moments = [np.zeros((2, *parameter.shape)) for parameter in model.parameters]
     for step, batch in enumerate(batches, 1):
         rate = training.learning_rate * (1 - (step - 1) / training.steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        gradients = model.gradients(windows.codes(batch), targets[batch])
+        lengths = random.integers(1, 2 * training.window, len(batch))
+        codes = np.where(windows.positions < lengths, windows.codes(batch), _PADDING)
+        gradients = model.gradients(codes, targets[batch])
         for parameter, gradient, (mean, square) in zip(model.parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
