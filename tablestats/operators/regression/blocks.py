@@ -107,7 +107,8 @@ class Blocks:
             blocks = blocks.withColumn("_salt", F.col("_block") % salts)
             last_salt = f"least((_n - 1) DIV {self.size}, {salts - 1})"
             models = models.withColumn("_salt", F.expr(f"explode(sequence(0, {last_salt}))"))
-        return attach(blocks, materialize(models) if keys else models, keys).select("_block", "_rows", F.inline("_models"))
+        met = attach(blocks, materialize(models) if keys else models, keys)
+        return met.select("_block", "_rows", F.inline("_models"))
 
     def aggregate(
         self,
