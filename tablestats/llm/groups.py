@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tablestats.session import unique_name
 
+# One salt per bit of a long. Adaptive execution splits a salted partition that is still too large.
 SALTS = 64
+
+# At most about 50 MB of keys.
 BROADCAST_KEYS = 500_000
 
 

@@ -44,10 +44,11 @@ def _leaders_as_probes(nodes: DataFrame) -> DataFrame:
 
 
 def _outsiders_as_probes(unsettled: DataFrame) -> DataFrame:
-    """Make a probe of every member outside the largest of its bucket's components, which is the bucket's `hub`."""
-    sized = with_group(unsettled, "component", "node", weight=F.count("*"))
-    ranked = with_group(sized, "bucket", "node", hub=F.max(F.struct("weight", "component")))
-    return ranked.withColumn("probe", F.col("component") != F.col("hub.component"))
+    """Make a probe of every member outside the component that has most of its bucket, which is the bucket's `hub`."""
+    shares = unsettled.groupBy("bucket", "component").agg(F.count("*").alias("members"), used_salts("node"))
+    hub = F.max(F.struct("members", F.col("component").alias("node"))).alias("hub")
+    hubs = shares.groupBy("bucket").agg(hub, F.bit_or("salts").alias("salts"))
+    return join_groups(unsettled, hubs, "bucket", "node").withColumn("probe", F.col("component") != F.col("hub.node"))
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ class Linker:
         Otherwise they are dealt into several, and the probes into their own: a set is copied once per block of probes.
         """
         nodes = members.groupBy("node", "n_shingles", "component").agg(
-            F.xxhash64(F.max("hub")).alias("home"),
+            F.max("hub")["node"].alias("home"),
             F.max("probe").alias("probing"),
             F.collect_list(F.struct("bucket", "probe")).alias("memberships"),
         )
