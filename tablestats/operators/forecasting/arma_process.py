@@ -27,6 +27,16 @@ def _divide(values: np.ndarray, polynomial: np.ndarray) -> np.ndarray:
     return result
 
 
+def _solve(matrices: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
+    """A singular system gives NaN in its own lane only."""
+    try:
+        return np.linalg.solve(matrices, right_sides)
+    except np.linalg.LinAlgError:
+        singular = np.linalg.slogdet(matrices)[0][..., None, None] == 0
+        harmless = np.where(singular, np.eye(matrices.shape[-1]), matrices)
+        return np.where(singular, np.nan, np.linalg.solve(harmless, right_sides))
+
+
 class ArmaProcess(NamedTuple):
     """The coefficients of the four parts. Moving-average terms are added."""
 
@@ -76,7 +86,7 @@ class ArmaProcess(NamedTuple):
         row, column = np.ogrid[:size, :size]
         padded = np.moveaxis(np.concatenate([autoregressive[:size], np.zeros_like(autoregressive[:size])]), 0, -1)
         equations = padded.take(row - column, axis=-1) + padded.take(np.where(column, row + column, -1), axis=-1)
-        solved = np.linalg.solve(equations, np.moveaxis(with_shocks[:size], 0, -1)[..., None])
+        solved = _solve(equations, np.moveaxis(with_shocks[:size], 0, -1)[..., None])
         autocovariances, gain = np.moveaxis(solved[..., 0], -1, 0), with_shocks[1:]
         for lag in range(1, size):
             gain[lag - 1] -= (autoregressive[lag:size] * autocovariances[: size - lag]).sum(0)
@@ -87,6 +97,7 @@ class ArmaProcess(NamedTuple):
 
         This is the Kalman filter in Chandrasekhar's form (Mélard, 1984), which updates two vectors instead of a
         covariance matrix. Past a series' end nothing corrects the state, so the predictions become its forecasts.
+        A variance below the shocks' own is rounding error from roots too near the unit circle, and is given as NaN.
         """
         feedback = -self._polynomials()[0][1 : self.longest_ar_lag + 1]
         variance, gain = self._stationary_start()
@@ -105,4 +116,4 @@ class ArmaProcess(NamedTuple):
             change[ahead] -= gain * share
             gain -= correction
             variance -= change[t] * share
-        return state[: len(deviations)], variances
+        return state[: len(deviations)], np.where(variances > 0.999, variances, np.nan)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tablestats.operators.forecasting.arma import arma_candidates, best_arma
+from tablestats.operators.forecasting.arma_process import ArmaProcess
 from tablestats.operators.forecasting.holt_winters import holt_winters
 from tablestats.operators.forecasting.lanes import minimize_squares
 from tablestats.operators.forecasting.regular import RegularSeries, forecast_accuracy
@@ -48,6 +49,13 @@ def test_every_candidate_has_the_exact_likelihood_of_all_its_values(spark):
         assert [row.log_likelihood, row.aicc, row.variance, *row.forecasts] == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_process_without_a_stationary_variance_fails_alone():
+    process = ArmaProcess.from_partials(np.array([[1.0, 0.5]]), (1, 0, 0, 0), 12)
+    predicted, variances = process.predictions(np.full((2, 2), 4.0), np.ones((2, 2)))
+    assert np.isnan(variances[:, 0]).all()
+    assert [*predicted[:, 1], *variances[:, 1]] == pytest.approx([0, 2, 4 / 3, 1])
+
+
 def test_a_search_that_is_cut_short_says_so():
     def valley(trials, lanes):
         return np.array([10 * (trials[1] - trials[0] ** 2), 1 - trials[0], 0.1 + 0 * trials[0]])
