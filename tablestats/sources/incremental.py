@@ -92,7 +92,7 @@ class MergeTable(AppendTable):
     """A table with one row per key. A batch reads and rewrites only the partitions that it touches.
 
     `combine` gives, for every other column, the aggregate that merges a stored row with a new one.
-    `partition` must depend on the keys alone. A batch's rows are read twice, so store expensive ones.
+    `partition` must depend on the keys alone and never change. A batch's rows are read twice, so store expensive ones.
     """
 
     def __init__(

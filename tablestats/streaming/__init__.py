@@ -4,5 +4,6 @@ Records come months late and none may be lost, so there is no watermark. Each mi
 merged into a stored table, so that Spark's own state doesn't grow with the stream's age. The table
 records its batches, so a batch that is replayed after a stop changes nothing.
 
-Each job returns its table when its `Feed` ends. Running it again with the same `output` resumes where it stopped.
+Each job returns its table when its `Feed` ends. Running it again with the same `output` resumes where it stopped;
+the settings that partition its table, such as `unit`, must then be the same too.
 """

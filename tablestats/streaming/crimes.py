@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablestats.functions.dates import period_start
 from tablestats.operators.spatial import PolygonIndex
-from tablestats.session import checkpoint
+from tablestats.session import scratch_tables
 from tablestats.sources.geojson import outer_rings
 from tablestats.sources.incremental import MergeTable
 from tablestats.streaming.feed import Feed
@@ -22,7 +22,8 @@ def crime_polygon_counts(feed: Feed, features: DataFrame, output: str) -> DataFr
         timed = reports.where("occurred_at IS NOT NULL").withColumn("period", period_start("occurred_at", "month"))
         spots = timed.groupBy("period", "longitude", "latitude").agg(F.count("*").alias("crimes"))
         held = index.locate(spots, "longitude", "latitude").drop("polygon_index").distinct()
-        counts.apply(batch, checkpoint(held.groupBy(*keys).agg(F.sum("crimes").alias("crimes"))))
+        with scratch_tables(spark) as store:
+            counts.apply(batch, store(held.groupBy(*keys).agg(F.sum("crimes").alias("crimes"))))
 
     feed.drain(spark, "crimes", output, apply)
     return counts.read()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablestats.session import checkpoint
+from tablestats.session import scratch_tables
 from tablestats.sources.tables import SCHEMAS
 
 
@@ -28,13 +28,17 @@ class Feed:
 
         With a running `aggregate`, `apply` gets the aggregate's changed rows instead of the batch's own.
         """
+
+        def apply_computed(changed: DataFrame, batch: int) -> None:
+            # Spark saves the running state only if the batch is computed, even one that `apply` then skips.
+            with scratch_tables(changed.sparkSession) as store:
+                apply(store(changed), batch)
+
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         rows = reader.parquet(self.folder)
         if aggregate is None:
             writer = rows.writeStream.foreachBatch(apply)
         else:
-            # Spark saves the running state only if the batch is computed, even one that `apply` then skips.
-            changes = aggregate(rows).writeStream.outputMode("update")
-            writer = changes.foreachBatch(lambda changed, batch: apply(checkpoint(changed), batch))
+            writer = aggregate(rows).writeStream.outputMode("update").foreachBatch(apply_computed)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         writer.option("checkpointLocation", f"{output}/progress").start().awaitTermination()
