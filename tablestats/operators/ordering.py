@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tablestats.functions import ColumnOrName, as_column, quoted
 from tablestats.operators.joins import attach
-from tablestats.session import checkpoint, parallelism
+from tablestats.session import checkpoint, materialize, parallelism
 
 RANGE_ROWS_SETTING = "spark.tablestats.minRangeRows"
 DEFAULT_RANGE_ROWS = 32_768
@@ -154,19 +154,25 @@ def min_range_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
 
 
+def group_sizes(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each group with its number of `_rows`."""
+    return df.groupBy(*by).agg(F.count("*").alias("_rows"))
+
+
 class Ordering:
     """The order of a table's rows within each group of `by`. `order_by` must leave no ties in a group.
 
-    Creating it counts the groups, and samples the table if one is too large for a task. The table is read
-    again by `add`, so checkpoint it first if it is expensive to compute.
+    Creating it counts the groups, unless their `group_sizes` are given, and samples the table if one is too large for
+    a task. The table is read again by `add`, so checkpoint it first if it is expensive to compute.
     """
 
-    def __init__(self, df: DataFrame, order_by: OrderBy, by: Sequence[str] = ()):
+    def __init__(self, df: DataFrame, order_by: OrderBy, by: Sequence[str] = (), sizes: DataFrame | None = None):
         self.df = df
         self.by = list(by)
         self.keys = sort_keys(order_by)
         self._key = sort_key(df, order_by, by)
-        rows, self.largest_group = self._sizes()
+        sizes = group_sizes(df, by) if sizes is None else sizes
+        rows, self.largest_group = (size or 0 for size in sizes.agg(F.sum("_rows"), F.max("_rows")).collect()[0])
         range_rows = max(min_range_rows(df), rows // (RANGES_PER_TASK * parallelism(df.sparkSession)))
         self._cuts = self._sample_cuts(range_rows) if self.largest_group > range_rows else []
 
@@ -175,11 +181,6 @@ class Ordering:
         """Whether any group is spread over several ranges."""
         return bool(self._cuts)
 
-    def _sizes(self) -> tuple[int, int]:
-        groups = self.df.groupBy(*self.by).agg(F.count("*").alias("_rows"))
-        rows, largest = groups.agg(F.sum("_rows"), F.max("_rows")).collect()[0]
-        return rows or 0, largest or 0
-
     def _sample_cuts(self, range_rows: int) -> list[str]:
         """Sort keys, as JSON, about `range_rows` apart inside large groups: a few for each task."""
         stride = min(SAMPLES_PER_RANGE, range_rows)
@@ -240,6 +241,20 @@ def numbered(df: DataFrame, order_by: OrderBy, by: Sequence[str] = (), name: str
     return Ordering(checkpoint(df), order_by, by).add(**{name: position()})
 
 
+def numbered_by_groups(df: DataFrame, order_by: OrderBy, by: Sequence[str], /, **group_orders: OrderBy) -> DataFrame:
+    """Number the whole table from 1 in several named orders, which differ only in how its groups follow each other.
+
+    Each of `group_orders` sorts on all columns of `by`; inside a group, rows follow `order_by`. The rows are sorted
+    once, and each order only adds up the sizes of the groups before theirs.
+    """
+    ends = sizes = materialize(group_sizes(df, by))
+    for name, order in group_orders.items():
+        ends = Ordering(sizes, order).add(ends, **{name: running_sum("_rows")})
+    placed = Ordering(df.drop(*group_orders), order_by, by, sizes).add(_place=position())
+    positions = {name: as_column(name) - F.col("_rows") + F.col("_place") for name in group_orders}
+    return attach(placed, materialize(ends), by).withColumns(positions).drop("_rows", "_place")
+
+
 def in_blocks(rows: DataFrame, block_rows: int, overlap: int) -> DataFrame:
     """Deal rows with a `_position` into consecutive `_block`s of `block_rows` rows.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablestats.functions.dates import instant
 from tablestats.operators.histograms import histogram
-from tablestats.operators.ordering import Ordering, SortKey, descending, position
+from tablestats.operators.ordering import SortKey, descending, numbered_by_groups
 from tablestats.operators.quantiles import Distribution, approximate_quantiles, remove_outliers
 from tablestats.operators.ranking import Positions, slice_rows
 from tablestats.operators.reshape import append_labelled, stack_columns, with_overall
@@ -61,11 +61,13 @@ def trip_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataF
 def trips_sorted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's position by start station and falling duration, with missing values last and first."""
     trips = read_table(spark, data_dir, "trips").select("seq_id", "strt_statn", "duration")
-    last, first = (
-        Ordering(trips, [SortKey("strt_statn", nulls_first=flag), descending("duration", flag), "seq_id"])
-        for flag in (False, True)
-    )
-    return first.add(last.add(position=position()), missing_first_position=position())
+    return numbered_by_groups(
+        trips.withColumn("untimed", F.isnull("duration")),
+        [descending("duration"), "seq_id"],
+        ["strt_statn", "untimed"],
+        position=["strt_statn", "untimed"],
+        missing_first_position=[SortKey("strt_statn", nulls_first=True), descending("untimed")],
+    ).drop("untimed")
 
 
 @job

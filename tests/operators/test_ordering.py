@@ -7,7 +7,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablestats.operators.ordering import Ordering, SortKey, group_sum, position, previous, running_sum, with_lags
+from tablestats.operators.ordering import (
+    Ordering,
+    SortKey,
+    descending,
+    group_sum,
+    numbered_by_groups,
+    position,
+    previous,
+    running_sum,
+    with_lags,
+)
 from tablestats.operators.ranking import Positions, at_extreme, first_rows, ranked, slice_rows, top_with_ties
 from tests.helpers import assert_rows, frame
 
@@ -71,8 +81,15 @@ def test_lags_reach_across_blocks(skewed, tiny_ranges, by):
     assert_rows(with_lags(skewed, "x", [1, 7, 40], ["i"], by), expected)
 
 
+def test_groups_follow_each_other_in_several_orders(skewed, tiny_ranges):
+    result = numbered_by_groups(skewed, [descending("i")], ["g"], up=["g"], down=[descending("g", nulls_first=True)])
+    windows = [Window.orderBy(groups, F.desc("i")) for groups in (F.asc_nulls_last("g"), F.desc_nulls_first("g"))]
+    assert_rows(result, skewed.select("*", *(F.row_number().over(window) for window in windows)))
+
+
 def test_ordering_an_empty_table(skewed):
     assert Ordering(skewed.limit(0), ["i"]).add(position=position()).collect() == []
+    assert numbered_by_groups(skewed.limit(0), ["i"], ["g"], position=["g"]).collect() == []
 
 
 @pytest.mark.parametrize("by", [[], ["g"]])
