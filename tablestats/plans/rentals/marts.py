@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablestats.operators.ordering import descending, numbered
 from tablestats.operators.star import DIM_TIME, date_dimension, fact_rows
 from tablestats.plans import job
-from tablestats.session import unique_name
+from tablestats.session import materialize, unique_name
 from tablestats.sources.mart import Mart, TableSpec
 from tablestats.sources.store import Store
 from tablestats.sources.tables import read_table
@@ -37,10 +37,19 @@ def with_store(payments: DataFrame, rentals: DataFrame, how: str = "inner") -> D
     return payments.join(rentals.select("rental_id", "store_id"), "rental_id", how)
 
 
-def payment_facts(payments: DataFrame, rentals: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """The sum and count of payments per date and store. Refunds and payments booked twice all count."""
-    days = with_store(payments, rentals).groupBy(F.col("payment_date").cast("date").alias("calendar_date"), "store_id")
-    return fact_rows(days.agg(F.sum("amount").alias("amount"), F.count("*").alias("payments")), dim_time, ["store_id"])
+def daily_takings(payments: DataFrame, rentals: DataFrame) -> DataFrame:
+    """The sum and count of payments per date and store, stored so that dates and facts share one pass over them.
+
+    Refunds and payments booked twice all count. Those without a known rental have a null store.
+    """
+    dated = with_store(payments, rentals, "left").withColumn("calendar_date", F.col("payment_date").cast("date"))
+    days = dated.groupBy("calendar_date", "store_id")
+    return materialize(days.agg(F.sum("amount").alias("amount"), F.count("*").alias("payments")))
+
+
+def payment_facts(daily: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """The `daily_takings` that belong to a store, as facts."""
+    return fact_rows(daily.where("store_id IS NOT NULL"), dim_time, ["store_id"])
 
 
 def categorized_films(films: DataFrame) -> DataFrame:
@@ -76,13 +85,14 @@ def store_revenue_mart(
     """Rebuild the payment mart, check its keys, and rank the stores' yearly takings from the stored tables."""
     payments, rentals = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "rentals")
     mart = Mart(spark, mart_name or unique_name("payment_mart"), [DIM_TIME, DIM_STORE, H_PAYMENT], output).recreate()
+    daily = daily_takings(payments, rentals)
     mart.append(
-        dim_time=date_dimension(payments, "payment_date"),
+        dim_time=date_dimension(daily, "calendar_date"),
         dim_store=rentals.select("store_id", "store_address").distinct().groupBy("store_id").agg(
             F.min("store_address").alias("address")
         ),
     )
-    mart.append(h_payment=payment_facts(payments, rentals, mart.table("dim_time")))
+    mart.append(h_payment=payment_facts(daily, mart.table("dim_time")))
     mart.validate()
 
     dates = mart.table("dim_time").where(F.col("date_year").between(first_year, last_year))
@@ -137,9 +147,9 @@ def payment_fact_table(
     spark: SparkSession, data_dir: str, output: str | None = None, mart_name: str | None = None
 ) -> DataFrame:
     """Load only the payment facts, money per date id and store, into a typed table."""
-    payments, rentals = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "rentals")
+    daily = daily_takings(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "rentals"))
     mart = Mart(spark, mart_name or unique_name("payment_facts"), [H_PAYMENT], output).recreate()
-    mart.append(h_payment=payment_facts(payments, rentals, date_dimension(payments, "payment_date")))
+    mart.append(h_payment=payment_facts(daily, date_dimension(daily, "calendar_date")))
     return mart.table("h_payment")
 
 

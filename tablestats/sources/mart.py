@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablestats.functions import quoted
-from tablestats.operators.constraints import ForeignKey, NotNull, Rule, Unique, violations
+from tablestats.operators.constraints import ForeignKey, NotNull, Rule, Unique
 from tablestats.session import concurrently
 from tablestats.sources.store import Store, make_folder
 
@@ -75,11 +76,8 @@ class Mart:
     def validate(self) -> None:
         """Raise `ConstraintError` if a primary key, a required column or a foreign key is broken."""
         stored = {table.name: self.table(table.name) for table in self.tables}
-
-        def count_violations(table: TableSpec) -> list[Row]:
-            return violations(stored, table.rules()).groupBy("rule").count().collect()
-
-        counts = concurrently(self.spark, [partial(count_violations, table) for table in self.tables])
-        broken = [row for rows in counts for row in rows]
+        rules = [rule for table in self.tables for rule in table.rules()]
+        offences = (rule.offenders(stored).select(F.lit(rule.name).alias("rule")) for rule in rules)
+        broken = reduce(DataFrame.union, offences).groupBy("rule").count().collect()
         if broken:
             raise ConstraintError(f"mart {self.name} breaks its rules: {dict(sorted(broken))}")
