@@ -1,20 +1,27 @@
 """Properties of the executed plans that only matter on large inputs."""
 
 import re
+from functools import partial
 
 import pytest
 
+from tablestats.operators.constraints import ForeignKey, Unique
 from tablestats.operators.joins import attach, lookup
 from tablestats.plans.quotes.prices import quote_period_extracts
 from tablestats.plans.rentals.marts import with_store
+from tablestats.plans.trips.durations import trips_sorted_positions
 from tablestats.plans.trips.riders import stratified_split
 from tablestats.plans.trips.stations import destination_summary
 from tests.helpers import settings
 
+RENTAL_EXISTS = ForeignKey("rule", "facts", "rental_id", "dimension", "rental_id")
 JOINS = {
     "summary": lambda facts, dimension: attach(facts, facts.groupBy("rental_id").count(), ["rental_id"]),
     "lookup": lambda facts, dimension: lookup(facts, "rental_id", dimension, "rental_id"),
     "store": with_store,
+    "optional_store": partial(with_store, how="left"),
+    "unique": lambda facts, dimension: Unique("rule", "facts", ["rental_id"]).offenders({"facts": facts}),
+    "foreign_key": lambda facts, dimension: RENTAL_EXISTS.offenders({"facts": facts, "dimension": dimension}),
 }
 
 
@@ -24,12 +31,14 @@ def executed_plan(df) -> str:
         return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("forced", [True, False], ids=["library_session", "plain_session"])
 @pytest.mark.parametrize("join", JOINS)
-def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, join):
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, join, forced):
     facts = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 7, id) AS rental_id", "md5(string(id)) AS payload")
     dimension = spark.range(90_000).selectExpr("id AS rental_id", "id % 40 AS store_id")
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": forced,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.shuffle.partitions": 32,
@@ -50,3 +59,8 @@ def test_only_needed_columns_are_read(spark, sample_dir):
 
 def test_a_split_never_shuffles_the_rows_by_their_few_labels(spark, sample_dir):
     assert "hashpartitioning" not in executed_plan(stratified_split(spark, sample_dir))
+
+
+def test_both_trip_positions_come_from_one_shuffle(spark, sample_dir):
+    plan = executed_plan(trips_sorted_positions(spark, sample_dir)).partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
