@@ -4,7 +4,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ from tablestats.llm.decontamination.embedding import OTHER, WalkHash, walks_for_
 # How many symbols the walks of one batch of windows may copy.
 _BATCH_SYMBOLS = 2**21
 
+# Walking all windows around an occurrence takes the square of their length, so longer items are hashed in parts.
+PART_WORDS = 255
+
 _SEPARATORS = bytes(range(32)) + string.punctuation.encode() + b"\x7f"
 _BLANK_SEPARATORS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -47,11 +50,30 @@ def split_words(texts: pa.Array) -> list[list[bytes]]:
     return [text.translate(_BLANK_SEPARATORS).split() for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def _parts(length: int) -> Iterator[tuple[int, int]]:
+    """The starts and ends of an item's nearly equal parts. Most items are one part.
+
+    Cutting loses no occurrence, since some part has no greater share of edits than the whole item.
+    """
+    count = -(-length // PART_WORDS)
+    return pairwise(part * length // count for part in range(count + 1))
+
+
+def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged = []
+    for low, high in sorted(stretches):
+        if merged and low <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], high)
+        else:
+            merged.append((low, high))
+    return merged
+
+
 class _SameLength:
-    """The items of one length, and their keys in sorted order."""
+    """The parts of one length, and their keys in sorted order. A part's origin is its item and its offset there."""
 
-    def __init__(self, numbers: list[int], words: np.ndarray, edits: int, walks: int):
-        self.numbers, self.words, self.edits = numbers, words, edits
+    def __init__(self, origins: list[tuple[int, int]], words: np.ndarray, edits: int, walks: int):
+        self.origins, self.words, self.edits = origins, words, edits
         self.length = words.shape[1]
         self.walk_hash = WalkHash.draw(self.length, walks)
         self.batch_size = max(1, _BATCH_SYMBOLS // self.walk_hash.coins.size)
@@ -97,15 +119,22 @@ class _SameLength:
 
 
 class ItemIndex:
-    """Benchmark items by length. Every window of a text, at each word and of each of those lengths, is considered."""
+    """Benchmark items by length. Every window of a text, at each word and of each of those lengths, is considered.
+
+    A long item is found by any of its parts, and then verified as a whole. `too_short` counts the items left out.
+    """
 
     def __init__(self, items: Sequence[str], tolerance: Tolerance):
+        self._tolerance = tolerance
         self._vocabulary: dict[bytes, int] = {}
-        by_length = defaultdict(dict)
+        self._items: dict[int, np.ndarray] = {}
+        known, by_length = self._vocabulary, defaultdict(dict)
         for number, words in enumerate(split_words(pa.array(items, pa.string()))):
             if len(words) >= tolerance.min_words:
-                known = self._vocabulary
-                by_length[len(words)][number] = [known.setdefault(word, len(known) + 1) for word in words]
+                self._items[number] = np.array([known.setdefault(word, len(known) + 1) for word in words], np.int32)
+                for start, end in _parts(len(words)):
+                    by_length[end - start][number, start] = self._items[number][start:end]
+        self.too_short = len(items) - len(self._items)
 
         # A hash table of the items' word pairs. Each entry has a bit for every length, modulo 64, that has the pair.
         pairs = sum(length * len(members) for length, members in by_length.items())
@@ -124,7 +153,9 @@ class ItemIndex:
         pairs = words[..., :-1].astype(np.uint64) << 32 | words[..., 1:].astype(np.uint64)
         return (pairs * np.uint64(0x9E3779B97F4A7C15) >> 64 - self._pair_bits).view(np.int64)
 
-    def _occurrences(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, tuple]]:
+    def _suspects(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int]]]:
+        """For each text and item that collide, the stretches of `words` in which the whole item would have to lie."""
+        suspects = defaultdict(list)
         lengths_at = self._pair_lengths[self._pair_slots(words)]
         pairs = np.flatnonzero(lengths_at)
         lengths_at, text_of_pair = lengths_at[pairs], np.searchsorted(offsets, pairs, "right") - 1
@@ -133,13 +164,13 @@ class ItemIndex:
             texts, first, last = group.regions(pairs[its_own], text_of_pair[its_own])
             bounds = np.column_stack([offsets[texts], offsets[texts + 1]])
             for region, rows in enumerate(group.candidates(words, bounds, first, last)):
-                reach = [first[region] - group.edits, last[region] + group.length + group.edits]
-                low, high = np.clip(reach, *bounds[region])
                 for row in rows:
-                    edits, start, end = closest_passage(group.words[row].tolist(), words[low:high].tolist())
-                    if edits <= group.edits:
-                        shift = int(low - bounds[region, 0])
-                        yield texts[region], group.numbers[row], (edits, start + shift, end + shift)
+                    item, offset = group.origins[row]
+                    length = len(self._items[item])
+                    slack = self._tolerance.edits(length)
+                    reach = [first[region] - offset - slack, last[region] - offset + length + slack]
+                    suspects[texts[region], item].append(tuple(np.clip(reach, *bounds[region])))
+        return suspects
 
     def search(self, texts: pa.Array) -> list[dict[int, tuple[int, int, int]]]:
         """For each text, its items by number, each with the edits, first word and end of its closest occurrence."""
@@ -147,6 +178,12 @@ class ItemIndex:
         offsets = offsets_of([len(words) for words in split])
         words = np.fromiter(map(self._vocabulary.get, chain.from_iterable(split), repeat(OTHER)), np.int32, offsets[-1])
         found = [{} for _ in split]
-        for text, item, occurrence in self._occurrences(words, offsets):
-            found[text][item] = min(occurrence, found[text].get(item, occurrence))
+        for (text, item), stretches in self._suspects(words, offsets).items():
+            wanted = self._items[item].tolist()
+            allowed = self._tolerance.edits(len(wanted))
+            for low, high in _merged(stretches):
+                edits, start, end = closest_passage(wanted, words[low:high].tolist())
+                if edits <= allowed:
+                    shift = int(low - offsets[text])
+                    found[text][item], allowed = (edits, start + shift, end + shift), edits - 1
         return found

@@ -3,6 +3,7 @@
 A benchmark too large for one index is searched in blocks of bounded size, each with its own pass over the corpus.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -22,6 +23,8 @@ _ITEM_WEIGHT = 300
 
 _LEAK_COLUMNS = ["item_id", "edits", "first_word", "end_word"]
 
+_log = logging.getLogger(__name__)
+
 
 def _blocks(benchmark: DataFrame, block_weight: int) -> Iterator[list[Row]]:
     """The distinct items, dealt by a hash into blocks of about `block_weight`. There is at least one block."""
@@ -44,7 +47,8 @@ def find_leaks(
 
     Beside the `keep` columns and `item_id` are the exact word `edits` of the closest passage, the first on a tie, and
     its place in words from 0: `first_word` and, exclusively, `end_word`. Case and punctuation do not count. Null and
-    empty texts match nothing on either side, a repeated item counts once, and a repeated document each time.
+    empty texts match nothing on either side, a repeated item counts once, and a repeated document each time. Items
+    may be of any length from `tolerance.min_words` up; the number of shorter ones is logged.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     leaks = unique_name("leaks")
@@ -52,6 +56,8 @@ def find_leaks(
 
     def search(items: list[Row]) -> DataFrame:
         ids, index = [item.item_id for item in items], ItemIndex([item.text for item in items], tolerance)
+        if index.too_short:
+            _log.warning("not searching for %d benchmark items of under %d words", index.too_short, tolerance.min_words)
 
         def compute(texts: pa.Array) -> list:
             return [[[(ids[number], *place) for number, place in found.items()] for found in index.search(texts)]]

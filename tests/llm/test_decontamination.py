@@ -63,6 +63,25 @@ def test_recall_against_brute_force_at_the_most_edits():
     assert len(true) >= 300 and len(found) >= 0.99 * len(true)
 
 
+def test_items_of_several_parts_are_judged_as_a_whole():
+    chance = random.Random(0)
+    for length in (256, 700, 1500):
+        item = words(length, length)
+        copies = [corrupted(item, length * percent // 100, chance) for percent in (0, 10, 25, 25, 25, 30, 40)]
+        copies += [item[length // 4 :], item[: -(length // 4)], item[length // 4 + 1 :], item[: length // 2]]
+        texts = [["before"] * (i % 3 * 200) + copy + ["after"] * (i % 2 * 200) for i, copy in enumerate(copies)]
+        found = ItemIndex([" ".join(item)], Tolerance()).search(pa.array(map(" ".join, texts)))
+        distances = [fewest_edits(item, text) for text in texts]
+        expected = [[edits] if edits <= length // 4 else [] for edits in distances]
+        assert [[place[0] for place in leaks.values()] for leaks in found] == expected
+
+
+def test_a_very_long_item_is_found_with_its_exact_place():
+    item = words(0, 20_000)
+    text = " ".join(words(1, 80) + item[:9_000] + item[9_500:])
+    assert ItemIndex([" ".join(item)], Tolerance()).search(pa.array([text])) == [{0: (500, 80, 19_580)}]
+
+
 def test_every_verbatim_item_in_the_sample_is_reported(spark, sample_dir):
     def spaced(table, key):
         rows = load(sample_dir, table)
@@ -78,7 +97,7 @@ def test_every_verbatim_item_in_the_sample_is_reported(spark, sample_dir):
 
 
 @pytest.mark.parametrize("block_weight", [10**6, 1500])
-def test_odd_items_and_documents(spark, block_weight):
+def test_odd_items_and_documents(spark, caplog, block_weight):
     item = words(0, 20)
     items = [(1, " ".join(item))] * 2 + [(None, "天地玄黄宇宙"), (3, None), (4, ""), (5, "the"), (6, "!!! ?")]
     texts = [None, "", "“" + ",\n".join(item).upper() + "”", " ".join(item[:10]), " ".join(item[10:]), "曰天地玄黄宇宙"]
@@ -86,6 +105,7 @@ def test_odd_items_and_documents(spark, block_weight):
     docs, benchmark = documents(spark, texts), frame(spark, items, "item_id bigint, text string")
     expected = [(2, 1, 0, 0, 20), (5, None, 0, 1, 7), (6, 1, 3, 100_000, 100_017), (7, 1, 0, 0, 20)]
     assert_rows(find_leaks(docs, benchmark, block_weight=block_weight), expected)
+    assert sum(record.args[0] for record in caplog.records if "not searching" in record.message) == 4
 
 
 def test_only_the_contaminated_rows_of_an_id_are_dropped(spark):
