@@ -30,6 +30,12 @@ _SAVED = """round int, error double, weight double, features array<string>, thre
     leaves array<boolean>"""
 
 
+def _sum_sql(terms: Sequence[str]) -> str:
+    """Add by halves, so that even a large ensemble is a shallow expression."""
+    half = len(terms) // 2
+    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """A trained ensemble, with thresholds in the features' own units."""
@@ -49,10 +55,12 @@ class BoostedTrees:
         """The weighted share of trees that vote positive; null if a feature is missing, 0.5 without any tree."""
         if not self.trees:
             return F.lit(0.5)
-        # A plain sum of the trees would compile to one method, too long for the JVM to optimize.
-        votes = f"aggregate(array({', '.join(map(self._vote_sql, self.trees))}), 0D, (total, vote) -> total + vote)"
-        complete = " AND ".join(f"NOT isnan(nvl(double({quoted(name)}), double('nan')))" for name in self.features)
-        return F.when(F.expr(complete), F.expr(votes) / float(np.cumsum([tree.weight for tree in self.trees])[-1]))
+        votes = _sum_sql([self._vote_sql(tree) for tree in self.trees])
+        weights = _sum_sql([f"{tree.weight!r}D" for tree in self.trees])
+        # The lambda also keeps the trees out of whole-stage code, where they would make one method too long for the JVM
+        # to optimize. Spark then compiles them as many short ones.
+        values = F.array(*(as_column(name).cast("double") for name in self.features))
+        return F.when(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x)), F.expr(f"{votes} / {weights}"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per round with its error, weight and tree, which `from_table` reads back."""
@@ -127,12 +135,14 @@ class TrainingSet:
         limits: TreeLimits = TreeLimits(),
     ):
         self.features, self.max_rows, self.limits = list(features), max_rows, limits
+        # `dropna` is one condition on all columns, and the optimizer's work on it doubles with each feature.
+        complete = [f"feature_{i} IS NOT NULL AND NOT isnan(feature_{i})" for i in range(len(features))]
         self.rows = df.select(
             *(as_column(name).cast("double").alias(f"feature_{i}") for i, name in enumerate(features)),
             positive.alias("positive"),
             (F.col(fold) if fold else F.lit(1)).cast("int").alias("fold"),
             (F.pmod(F.xxhash64(F.lit("fit"), row_id), 2**53) / 2**53).alias("draw"),
-        ).dropna()
+        ).where(" AND ".join([*complete, "positive IS NOT NULL", "fold IS NOT NULL"]))
         self.fold_sizes = dict(sorted(self.rows.groupBy("fold").count().collect()))
 
     def sample(self) -> DataFrame:
