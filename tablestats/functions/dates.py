@@ -58,8 +58,10 @@ def date_from_parts(year: ColumnOrName, month: ColumnOrName | None = None, day:
 
 
 def period_start(time: ColumnOrName, unit: str) -> Column:
-    """The first day of the `day`, `week`, `month`, `quarter` or `year` that holds the time."""
+    """The first day of the `day`, `week`, `month`, `quarter` or `year` that holds the time, or its full `hour`."""
     day = as_column(time).cast("date")
+    if unit == "hour":
+        return add_periods(day.cast("timestamp_ntz"), F.hour(time), unit)
     return day if unit == "day" else F.trunc(day, unit)
 
 
@@ -70,12 +72,16 @@ def month_number(time: ColumnOrName) -> Column:
 
 def period_number(time: ColumnOrName, unit: str) -> Column:
     """A number for the period that holds the time; consecutive periods differ by 1."""
+    if unit == "hour":
+        return period_number(time, "day") * 24 + F.hour(time)
     if unit in MONTHS_IN:
         return F.floor(month_number(time) / MONTHS_IN[unit]).cast("int")
     return F.floor(F.unix_date(period_start(time, unit)) / DAYS_IN[unit]).cast("int")
 
 
 def add_periods(date: ColumnOrName, count: Column, unit: str) -> Column:
+    if unit == "hour":
+        return as_column(date) + F.make_dt_interval(hours=count)
     return F.add_months(date, count * MONTHS_IN[unit]) if unit in MONTHS_IN else F.date_add(date, count * DAYS_IN[unit])
 
 

@@ -15,12 +15,13 @@ def decompose(
     multiplicative: bool | Column = False,
     unit: str = "month",
     period: int = YEAR,
+    fill: float | None = None,
 ) -> DataFrame:
     """Give every `unit` of each series, gaps included, a `trend`, `seasonal` and `remainder`.
 
     The pattern repeats after `period` units. The trend is the centred average of one period, with half-weight ends if
     that is even, and null unless all its units have a value. The seasonal effects average 0, or 1 if
-    `multiplicative`, and are null for a series that lacks one of them.
+    `multiplicative`, and are null for a series that lacks one of them. Gaps take the value `fill`, such as 0 for counts.
     """
 
     def without(whole: ColumnOrName, part: ColumnOrName) -> Column:
@@ -35,6 +36,7 @@ def decompose(
     mean_effect = F.when(F.count(each_effect).over(series) == period, F.avg(each_effect).over(series))
     return (
         timeline.complete(df, unit)
+        .withColumn(value, F.coalesce(value, F.lit(fill)))
         .withColumn("trend", F.when(F.count(value).over(outer) == period // 2 * 2 + 1, trend))
         .withColumn("_effect", F.avg(without(value, "trend")).over(same_season))
         .withColumn("seasonal", without("_effect", mean_effect))

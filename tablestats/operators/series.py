@@ -17,7 +17,19 @@ from tablestats.functions.arithmetic import log_change, percent_change, ratio
 from tablestats.functions.dates import add_periods, period_number, period_start
 from tablestats.operators.joins import attach
 
-_PLACE_IN_YEAR = {"day": F.dayofyear, "week": F.weekofyear, "month": F.month, "quarter": F.quarter, "year": F.month}
+
+def _hour_of_year(time: Column) -> Column:
+    return (F.dayofyear(time) - 1) * 24 + F.hour(time) + 1
+
+
+_PLACE_IN_YEAR = {
+    "hour": _hour_of_year,
+    "day": F.dayofyear,
+    "week": F.weekofyear,
+    "month": F.month,
+    "quarter": F.quarter,
+    "year": F.month,
+}
 
 # The largest median gap, in days, that still counts as each sampling scale.
 SCALES = {"daily": 1, "weekly": 7, "monthly": 31, "quarterly": 92}
