@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablestats.operators.forecasting.arma_process import ArmaProcess
 from tablestats.operators.forecasting.lanes import minimize_squares, side_by_side
 from tablestats.operators.forecasting.regular import YEAR, RegularSeries
+from tablestats.operators.joins import attach
 from tablestats.operators.ordering import descending
 from tablestats.operators.ranking import best_rows
 from tablestats.operators.tasks import map_chunks
@@ -133,3 +134,14 @@ def best_arma(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series' candidate with the lowest AICc. An inadequate or unconverged one wins only for lack of others."""
     preference = [descending("adequate"), descending("converged"), "aicc", *ORDER, "with_mean"]
     return best_rows(candidates.where("aicc IS NOT NULL"), preference, keys)
+
+
+def refit_arma(series: RegularSeries, chosen: DataFrame, horizon: int = YEAR, period: int = YEAR) -> DataFrame:
+    """Fit each series' `chosen` candidate anew, typically on more values than it was chosen on."""
+    keys = list(series.keys)
+    orders = chosen.select(*keys, *ORDER, F.col("with_mean").alias("_with_mean"))
+    pairs = attach(series.unbroken(_longest_lag(period) + 2), orders, keys)
+    dealt = pairs.repartition(parallelism(pairs.sparkSession), *keys).sortWithinPartitions(*ORDER, "length")
+    keep = [*orders.columns, "length", "last_period"]
+    fits = map_chunks(dealt, partial(_fit, horizon, period), [*ORDER, "values"], _CANDIDATE, keep)
+    return fits.where("with_mean = _with_mean").drop("_with_mean")

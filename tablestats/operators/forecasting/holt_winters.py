@@ -11,7 +11,7 @@ from tablestats.operators.forecasting.regular import YEAR, RegularSeries
 from tablestats.operators.tasks import map_chunks
 from tablestats.session import parallelism
 
-# Starting points for alpha, beta and gamma: a slow smoother and a quick one. The better result is kept.
+# Starting points for alpha, beta and gamma: a slow smoother and a quick one. A third search starts from `_fixed_line`.
 STARTING_WEIGHTS = ((0.3, 0.03, 0.1), (0.8, 0.008, 0.02))
 
 _MODEL = """alpha double, beta double, gamma double, level0 double, trend0 double, season0 array<double>,
@@ -39,13 +39,22 @@ def _predictions(parameters: np.ndarray, values: np.ndarray, observed: np.ndarra
     return predictions
 
 
+def _fixed_line(values: np.ndarray, period: int) -> np.ndarray:
+    """The parameters of the least-squares line with seasonal effects, which is the model that never adapts."""
+    t = np.arange(len(values))
+    trend, *season = np.linalg.lstsq(np.column_stack([t + 1, np.eye(period)[t % period]]), values)[0]
+    return np.array([0, 0, 0, 0, trend, *season])
+
+
 def _fit(horizon: int, period: int, rows: list[tuple]) -> Iterable[list[tuple]]:
     series = [values for (values,) in rows]
     scales = [values.std() or 1.0 for values in series]
-    scaled, observed = side_by_side([(each - each[:period].mean()) / scale for each, scale in zip(series, scales)])
-    owner = np.tile(np.arange(len(series)), len(STARTING_WEIGHTS))
+    standard = [(each - each[:period].mean()) / scale for each, scale in zip(series, scales)]
+    scaled, observed = side_by_side(standard)
+    owner = np.tile(np.arange(len(series)), len(STARTING_WEIGHTS) + 1)
     shares = [(alpha, beta / alpha, gamma / (1 - alpha), 0, 0) for alpha, beta, gamma in STARTING_WEIGHTS]
-    start = np.hstack([np.repeat(shares, len(series), axis=0), scaled[:period, owner].T])
+    adaptive = [(*share, *each[:period]) for share in shares for each in standard]
+    start = np.array([*adaptive, *(_fixed_line(each, period) for each in standard)])
     lower, upper = np.full(start.shape, -np.inf), np.full(start.shape, np.inf)
     lower[:, :3], upper[:, :3] = 0, 1
 
@@ -54,7 +63,7 @@ def _fit(horizon: int, period: int, rows: list[tuple]) -> Iterable[list[tuple]]:
         return (values - _predictions(trials, values, mask)) * mask
 
     fitted, squares, converged = minimize_squares(errors, start, lower, upper)
-    winners = squares.reshape(len(STARTING_WEIGHTS), -1).argmin(axis=0) * len(series) + np.arange(len(series))
+    winners = squares.reshape(-1, len(series)).argmin(axis=0) * len(series) + np.arange(len(series))
     ahead = ((0, horizon), (0, 0))
     paths = _predictions(fitted[winners].T, np.pad(scaled, ahead), np.pad(observed, ahead))
     steps = np.arange(horizon)

@@ -5,11 +5,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.functions import ColumnOrName, as_column
 from tablestats.functions.dates import add_periods, period_number, period_start
+from tablestats.operators.joins import attach
 from tablestats.session import checkpoint
 
 YEAR = 12
@@ -45,6 +46,17 @@ class RegularSeries:
         """The periods up to and including that of `last`."""
         return replace(self, rows=self.rows.where(F.col("period") <= last))
 
+    def split_last(self, count: int) -> tuple["RegularSeries", "RegularSeries"]:
+        """Each series without its own last `count` periods, and those periods."""
+        number = period_number("period", self.unit)
+        rows = self.rows.withColumn("_late", F.max(number).over(Window.partitionBy(*self.keys)) - number < count)
+        early, late = (replace(self, rows=rows.where(part).drop("_late")) for part in ("NOT _late", "_late"))
+        return early, late
+
+    def only(self, listed: DataFrame) -> "RegularSeries":
+        """The series that have a row in `listed`."""
+        return replace(self, rows=attach(self.rows, listed.select(*self.keys).distinct(), self.keys))
+
     def packed(self) -> DataFrame:
         """One row per series: `period_numbers` and `values` in order, `last_period`, and whether it is `gap_free`."""
         points = F.sort_array(F.collect_list(F.struct(period_number("period", self.unit).alias("number"), "value")))

@@ -1,7 +1,7 @@
 """Regression on a polynomial trend plus month-of-year effects, with the degree chosen on a holdout."""
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,13 +20,17 @@ MIN_TRAINING_MONTHS = 36
 # Errors this small against the values themselves are rounding noise.
 _NOISE = 1e-11
 
+_FORECAST = "residual_df int, forecasts array<double>, std_errors array<double>"
 
-def _nested_fits(months: np.ndarray, values: np.ndarray, max_degree: int) -> tuple[np.ndarray, np.ndarray]:
+
+def _nested_fits(
+    months: np.ndarray, values: np.ndarray, max_degree: int, period: int = YEAR
+) -> tuple[np.ndarray, np.ndarray]:
     """Fitted values and leverages at all `months`, one row per degree from 1, trained on those with `values`.
 
     Raw powers of time are ill-conditioned, so each is made orthogonal to the lower ones as it is formed.
     """
-    n, season = len(values), months % YEAR
+    n, season = len(values), months % period
     time = (months - months[:n].mean()) / months[:n].std()
     powers = np.full((len(months), max_degree + 1), n**-0.5)
     for degree in range(1, max_degree + 1):
@@ -34,7 +38,7 @@ def _nested_fits(months: np.ndarray, values: np.ndarray, max_degree: int) -> tup
         for _ in range(2):
             power -= powers[:, :degree] @ (power[:n] @ powers[:n, :degree])
         powers[:, degree] = power / np.linalg.norm(power[:n])
-    in_season = season[:n] == np.arange(YEAR)[:, None]
+    in_season = season[:n] == np.arange(period)[:, None]
     counts = in_season.sum(axis=1)
     season_mean = in_season / counts[:, None]
     adjusted = powers[:, 1:] - (season_mean @ powers[:n, 1:])[season]
@@ -54,14 +58,25 @@ def _train(last_month: int, max_degree: int, months: np.ndarray, values: np.ndar
         yield degree, n, noise, residuals if residuals.std() > noise else None, values[n:], fitted[n:]
 
 
-def _forecast(horizon: int, degree: int, months: np.ndarray, values: np.ndarray) -> Iterable[tuple]:
+def _forecast(horizon: int, degree: int, months: np.ndarray, values: np.ndarray, period: int = YEAR) -> Iterable[tuple]:
     n, ahead = len(values), months[-1] + np.arange(1, horizon + 1)
-    fitted, leverage = (rows[-1] for rows in _nested_fits(np.concatenate([months, ahead]), values, degree))
-    residual_df = n - degree - YEAR
+    fitted, leverage = (rows[-1] for rows in _nested_fits(np.concatenate([months, ahead]), values, degree, period))
+    residual_df = n - degree - period
     variance = np.sum(np.square(values - fitted[:n])) / residual_df
     yield residual_df, fitted[n:], np.sqrt(variance * (1 + leverage[n:]))
 
 
+def seasonal_trend(series: RegularSeries, degree: int, horizon: int = YEAR, period: int = YEAR) -> DataFrame:
+    """Forecasts by a trend of one degree plus `period` effects, for each gap-free series that is long enough."""
+    forecast, keep = partial(_forecast, horizon, degree, period=period), [*series.keys, "last_period"]
+    return map_rows(series.unbroken(degree + period + 1), forecast, ["period_numbers", "values"], _FORECAST, keep)
+
+
+def trend_forecast_rows(models: DataFrame, keep: Sequence[str], unit: str = "month") -> DataFrame:
+    """`forecast_rows` with the intervals of a regression, which come from Student's t."""
+    return forecast_rows(models, keep, lambda level: t_critical(level, "residual_df"), unit)
+
+
 class TrendModels:
     """Models of degree 1 to `max_degree` for every series, trained up to the month `train_until`.
 
@@ -99,7 +114,6 @@ class TrendModels:
         scored = self._scored().withColumn("_least", F.min("rmse").over(Window.partitionBy(*self.keys)))
         tied = scored.where("rmse <= _least + noise").select(*self.keys, "degree", F.col("rmse").alias("holdout_rmse"))
         chosen = attach(self.series.packed(), best_rows(tied, ["degree"], self.keys), self.keys)
-        schema = "residual_df int, forecasts array<double>, std_errors array<double>"
         inputs = ["degree", "period_numbers", "values"]
-        refits = map_rows(chosen, partial(_forecast, horizon), inputs, schema, [*tied.columns, "last_period"])
-        return forecast_rows(refits, tied.columns, lambda level: t_critical(level, "residual_df"))
+        refits = map_rows(chosen, partial(_forecast, horizon), inputs, _FORECAST, [*tied.columns, "last_period"])
+        return trend_forecast_rows(refits, tied.columns)
