@@ -1,15 +1,23 @@
-"""Flexible models of the house sales: smooth price curves and a boosted classifier."""
+"""Flexible models of the house sales: smooth price curves and boosted classifiers."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablestats.operators.correlation import correlation_matrix
+from tablestats.operators.inference import line_fit
 from tablestats.operators.joins import attach
 from tablestats.operators.learning.boosting import MAX_FITTED_ROWS, BoostedTrees, TrainingSet
+from tablestats.operators.learning.classifier import TableClassifier
+from tablestats.operators.learning.metrics import binary_metrics
 from tablestats.operators.learning.smoothing import SmoothingSpline, local_smooth
 from tablestats.operators.learning.splitting import stratified_folds, stratified_split
 from tablestats.operators.learning.trees import TreeLimits
 from tablestats.operators.ordering import descending, numbered
+from tablestats.operators.quantiles import Distribution, quantile
 from tablestats.plans import job
+from tablestats.session import materialize
 from tablestats.sources.store import Store
 from tablestats.sources.tables import read_table
 
@@ -17,6 +25,7 @@ AIR_FEATURES = ["overallqual", "overallcond", "yearbuilt", "yearremodadd", "grli
 TRAINING_SHARE = 0.16
 FOLDS = 5
 TREE_DEPTHS = (3, 5)
+CORRELATED = ["saleprice", "grlivarea", "lotarea", "yearbuilt", "yearremodadd"]
 
 
 @job
@@ -86,3 +95,60 @@ def boosted_classifier_tuning(
     model = tuning.refit(best.max_depth, best.rounds) if best else BoostedTrees(AIR_FEATURES, [])
     store.replace("model", model.to_table(spark))
     return settings
+
+
+@job
+def neighborhood_price_curves(
+    spark: SparkSession, data_dir: str, output: str | None = None, by: Sequence[str] = ("neighborhood",), dof: float = 6
+) -> DataFrame:
+    """Each house's place on its neighborhood's spline of price over living area, and how the two correlate there.
+
+    Houses without a price get a value too. Stores these `curves`, each group's `correlations` of price, sizes and
+    years, and the `skipped_groups`, whose priced houses have no more distinct areas than `dof`.
+    """
+    by, store = list(by), Store(spark, output)
+    houses = read_table(spark, data_dir, "houses").dropna(subset=by)
+    lines = materialize(line_fit(houses, "saleprice", "grlivarea", by).select(*by, "n", "correlation"))
+    fitted = attach(SmoothingSpline(houses, "grlivarea", "saleprice", by).predict(houses, dof), lines, by)
+    curves = store.replace("curves", fitted.select("id", *by, "grlivarea", "n", "correlation", "fitted", "residual"))
+    store.replace_all(
+        correlations=correlation_matrix(houses, CORRELATED, by),
+        skipped_groups=lines.join(curves.select(by).distinct(), by, "left_anti"),
+    )
+    return curves
+
+
+@job
+def house_price_class_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    label: str = "saleprice",
+    leave_out: Sequence[str] = ("yrsold",),
+    last_training_year: int = 2008,
+    rounds: int = 100,
+    depth: int = 3,
+    max_rows: int = MAX_FITTED_ROWS,
+) -> DataFrame:
+    """Learn from all other columns of the earlier sales whether `label` is above their median, and score every house.
+
+    The trees are fitted on at most `max_rows` sales. Stores the `model`, the `scores` that the stored model gives, and
+    its `metrics` on the later sales. There are no scores unless the earlier sales hold both classes.
+    """
+    houses, store = read_table(spark, data_dir, "houses"), Store(spark, output)
+    trains = F.col(label).isNotNull() & (F.col("yrsold") <= last_training_year)
+    prices = Distribution(houses.where(trains), label).summarize(median=quantile(0.5), top=F.max("value")).first()
+    two_classes = prices is not None and prices.median is not None and prices.top > prices.median
+    houses, high = houses.where(F.lit(two_classes)), F.col(label) > (prices.median if two_classes else 0)
+    TableClassifier.fit(houses.where(trains), high, "id", [label, *leave_out], depth, rounds, max_rows).save(store)
+
+    scored = TableClassifier.load(store).score(houses).select(
+        "id",
+        F.when(trains, "train").otherwise("apply").alias("split"),
+        F.when(high, "high").when(~high, "low").alias("price_class"),
+        "score",
+        F.when(F.col("score") > 0.5, "high").otherwise("low").alias("predicted"),
+    )
+    scores = store.replace("scores", scored)
+    store.replace("metrics", binary_metrics(scores.where("split = 'apply'"), F.col("price_class") == "high", "score"))
+    return scores
