@@ -46,12 +46,12 @@ def histogram(df: DataFrame, value: ColumnOrName, bins: int | Column, by: Sequen
 
 
 def histogram_with_breaks(
-    df: DataFrame, value: ColumnOrName, breaks: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame, value: ColumnOrName, breaks: Sequence[float], by: Sequence[str] = (), all_bins: bool = False
 ) -> DataFrame:
     """Like `histogram`, in one pass, with the same rising `breaks` for all groups so that they can be compared.
 
     The first bin also holds the lowest break. Values beyond the breaks are not lost: a group that has any gets a bin 0
-    or one after the last, whose outer bound and density are null.
+    or one after the last, whose outer bound and density are null. With `all_bins`, every group gets both.
     """
     edges = [float(edge) for edge in breaks]
     if len(edges) < 2 or edges != sorted(set(edges)):
@@ -68,7 +68,7 @@ def histogram_with_breaks(
     lower, upper = (F.get(F.lit(edges), F.col("bin") - back) for back in (1, 0))
     bins = bins.withColumns({"lower_bound": lower, "upper_bound": upper, "frequency": F.expr("nvl(_counts[bin], 0)")})
     shown = bins.withColumn("density", F.expr("frequency / (n * (upper_bound - lower_bound))")).drop("_counts")
-    return shown.where("density IS NOT NULL OR frequency > 0")
+    return shown if all_bins else shown.where("density IS NOT NULL OR frequency > 0")
 
 
 def frequency_classes(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:

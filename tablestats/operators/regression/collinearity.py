@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from tablestats.operators.regression.model import Regression
 from tablestats.operators.regression.solution import Solution
 
+_TIE_TOLERANCE = 1e-9
+
 
 def aliased_columns(regression: Regression) -> DataFrame:
     """Every design column after the intercept, and whether it is a linear combination of the earlier ones."""
@@ -19,6 +21,26 @@ def aliased_columns(regression: Regression) -> DataFrame:
     return regression.tabulate(report, "term string, position int, aliased boolean", regular_only=False)
 
 
+def _unaliased_terms(fit: Solution) -> list[str]:
+    return [term for term in fit.terms if fit.places([term])]
+
+
+def without_aliased(regression: Regression) -> Regression:
+    """Each group's one model, less the terms that earlier ones add up to."""
+    kept = regression.tabulate(lambda fit: [(_unaliased_terms(fit),)], "terms array<string>", regular_only=False)
+    return regression.with_terms(kept.select(*regression.design.by, "terms")).checkpointed()
+
+
+def _inflations(fit: Solution) -> Iterable[tuple[str, int, float]]:
+    """Each term with the number of its columns and its generalised variance inflation factor."""
+    scatter, inverse = fit.moments.scatter[np.ix_(fit.columns, fit.columns)], fit.whitener @ fit.whitener.T
+    for term in fit.terms:
+        own = np.array(fit.places([term]), dtype=int) - 1
+        if len(own):
+            block = np.ix_(own, own)
+            yield term, len(own), np.linalg.det(scatter[block] @ inverse[block])
+
+
 def variance_inflation(regression: Regression) -> DataFrame:
     """Fox and Monette's generalised variance inflation factor per term; for one column it is the usual one.
 
@@ -30,17 +52,38 @@ def variance_inflation(regression: Regression) -> DataFrame:
         if fit.singular:
             return
         condition_number = np.linalg.cond(fit.to_basis)
-        scatter, inverse = fit.moments.scatter[np.ix_(fit.columns, fit.columns)], fit.whitener @ fit.whitener.T
-        for term in fit.terms:
-            own = np.array(fit.places([term]), dtype=int) - 1
-            if len(own):
-                block = np.ix_(own, own)
-                yield term, len(own), np.linalg.det(scatter[block] @ inverse[block]), condition_number
+        for inflation in _inflations(fit):
+            yield *inflation, condition_number
 
     schema = "term string, term_columns int, gvif double, condition_number double"
     return regression.tabulate(report, schema, regular_only=False)
 
 
+def prune_collinear(regression: Regression, limit: float) -> DataFrame:
+    """Drop the most inflated term and refit, until no variance inflation factor exceeds `limit`.
+
+    One row per `step`, from 0, and term in it. Aliased terms are left out from the start, of tied terms the last goes,
+    and a perfect fit gives no rows. Every step is solved from the same moments, so no data is read again.
+    """
+
+    def report(full: Solution) -> Iterable[tuple]:
+        terms = [] if full.perfect else _unaliased_terms(full)
+        for step in range(len(terms)):
+            fit = full.refit(terms)
+            factors = {term: factor for term, _, factor in _inflations(fit)}
+            highest, condition_number = max(factors.values()), np.linalg.cond(fit.to_basis)
+            tied = [term for term, factor in factors.items() if factor >= highest * (1 - _TIE_TOLERANCE)]
+            dropped = tied[-1] if highest > limit else None
+            for term, factor in factors.items():
+                yield step, term, factor, term == dropped, fit.ess / fit.tss, condition_number
+            if dropped is None:
+                return
+            terms.remove(dropped)
+
+    schema = "step int, term string, vif double, dropped boolean, r_squared double, condition_number double"
+    return regression.tabulate(report, schema, regular_only=False)
+
+
 def correlations(regression: Regression, response_name: str) -> DataFrame:
     """Pearson's correlation of every ordered pair among a model's columns and its response, on the fitted rows."""
 

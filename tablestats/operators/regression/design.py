@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablestats.functions import ColumnOrName, as_column
 from tablestats.operators.ordering import Ordering, in_blocks, min_range_rows, position
-from tablestats.operators.regression.moments import LEVEL_SEPARATOR, MOMENTS_TYPE, Layout, Moments
+from tablestats.operators.regression.moments import LEVEL_SEPARATOR, MAX_COLUMNS, MOMENTS_TYPE, Layout, Moments
 from tablestats.operators.tasks import map_rows, unpack
 from tablestats.session import checkpoint, parallelism
 
@@ -64,6 +64,19 @@ def product(left: Term, right: Term) -> Term:
     return Term(f"{left.name}:{right.name}", left.numbers + right.numbers, left.factors + right.factors)
 
 
+def crossed(df: DataFrame, factor: Term, numbers: Sequence[Term]) -> list[Term]:
+    """For each level in `df` but the first by code point, its 0/1 column and that column's products with `numbers`.
+
+    Unlike `product`, this makes every column a term of its own, to be tested or dropped by itself.
+    """
+    most = MAX_COLUMNS // (len(numbers) + 1)
+    levels = sorted(level for (level,) in df.select(factor.level).dropna().distinct().limit(most + 1).collect())
+    if len(levels) > most:
+        raise ValueError(f"{factor.name} has more than the {most} levels that a model can cross")
+    flags = [number(f"{factor.name}={level}", factor.level == level) for level in levels[1:]]
+    return [term for flag in flags for term in (flag, *(product(flag, each) for each in numbers))]
+
+
 def as_terms(terms: Iterable[Term | str]) -> list[Term]:
     return [number(term) if isinstance(term, str) else term for term in terms]
 

@@ -57,6 +57,21 @@ def nested_f_tests(
     return regression.tabulate(report, schema, regular_only=False)
 
 
+def added_terms_test(regression: Regression, base: Sequence[str]) -> DataFrame:
+    """The F test that all terms but those of `base` are useless; null if all of their columns are aliased.
+
+    A singular base model and a perfect fit give no row.
+    """
+    require_columns(regression.design.layout.terms, base)
+
+    def report(fit: Solution) -> Iterable[tuple]:
+        small = fit.refit(base)
+        if not (small.singular or fit.perfect):
+            yield _f_test(small, fit)
+
+    return regression.tabulate(report, "f_statistic double, p_value double", regular_only=False)
+
+
 def linear_hypotheses(regression: Regression, hypotheses: Mapping[str, Sequence[Restriction]]) -> DataFrame:
     """The joint F test of each named list of restrictions, under the model's covariance.
 

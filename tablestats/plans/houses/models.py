@@ -1,11 +1,13 @@
 """Linear models of the sale price over the whole table: fitting, comparing and choosing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestats.functions.arithmetic import indicator
 from tablestats.operators.columns import numeric_columns
-from tablestats.operators.regression.collinearity import variance_inflation
+from tablestats.operators.regression.collinearity import aliased_columns, prune_collinear, variance_inflation
 from tablestats.operators.regression.design import category, number, product
 from tablestats.operators.regression.hypotheses import nested_f_tests, non_nested_tests, structural_breaks
 from tablestats.operators.regression.model import Regression
@@ -117,3 +119,28 @@ def stepwise_selection(spark: SparkSession, data_dir: str, output: str | None =
     final = fit.with_terms(paths.groupBy("direction").agg(F.max_by("terms", "step").alias("terms")))
     store.replace_all(coefficients=final.coefficients(allow_aliased=True), fit=final.statistics(allow_aliased=True))
     return paths.select("direction", "step", "term", "n", "k", "bic")
+
+
+@job
+def collinearity_pruning(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    response: str = "saleprice",
+    predictors: Sequence[str] | None = None,
+    limit: float = 4.0,
+) -> DataFrame:
+    """Drop the most inflated predictor, by default of all numeric columns, until no inflation exceeds `limit`.
+
+    Stores the `steps`, the exactly collinear `aliased_columns`, and the first and the last model's `coefficients`.
+    """
+    houses, store = read_table(spark, data_dir, "houses"), Store(spark, output)
+    fit = Regression.fit(houses, response, predictors or numeric_columns(houses.drop("id", response)))
+    shown = ["step", "term", "n", "vif", "dropped", "r_squared", "condition_number"]
+    steps = store.replace("steps", prune_collinear(fit, limit).select(shown))
+    models = steps.groupBy("step").agg(F.collect_list("term").alias("terms"), (~F.bool_or("dropped")).alias("last"))
+    store.replace_all(
+        aliased_columns=aliased_columns(fit).where("aliased").select("term", "position"),
+        coefficients=fit.with_terms(models.where("step = 0 OR last")).coefficients(),
+    )
+    return steps
