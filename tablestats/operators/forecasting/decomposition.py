@@ -21,7 +21,7 @@ def decompose(
 
     The pattern repeats after `period` units. The trend is the centred average of one period, with half-weight ends if
     that is even, and null unless all its units have a value. The seasonal effects average 0, or 1 if
-    `multiplicative`, and are null for a series that lacks one of them. Gaps take the value `fill`, such as 0 for counts.
+    `multiplicative`, and are null for a series that lacks one of them. Gaps become `fill`, such as 0 for counts.
     """
 
     def without(whole: ColumnOrName, part: ColumnOrName) -> Column:
