@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # No task adds up more partial sums than this for one key.
 FAN_IN = 256
 
+# A row can be a whole block of a series, so a number of rows alone doesn't bound what a Python worker holds.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**21
+
 PARTIALS = "_part bigint, _sums array<array<double>>"
 
 _ADD_ALL = """reduce(slice(_all, 2, size(_all)), _all[0],
@@ -34,6 +38,19 @@ def unpack(cell: pa.Scalar):
     return values.to_numpy(zero_copy_only=False) if pa.types.is_primitive(values.type) else values.to_pylist()
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark reads the setting only when a query runs, so it stays in the session. The session's own value wins."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _chunks(batch: pa.RecordBatch, most_rows: int) -> Iterator[pa.RecordBatch]:
+    """Even slices of at most `most_rows` rows and about `BATCH_BYTES`, or of one row if that is larger."""
+    count = max(1, -(-batch.num_rows // most_rows), round(batch.nbytes / BATCH_BYTES))
+    rows = max(1, -(-batch.num_rows // count))
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def map_chunks(
     df: DataFrame,
     compute: Callable[[list[tuple]], Iterable[Iterable[tuple]]],
@@ -42,7 +59,7 @@ def map_chunks(
     keep: Sequence[str] = (),
     chunk_rows: int = 256,
 ) -> DataFrame:
-    """Call `compute` on the `inputs` of up to `chunk_rows` rows at a time.
+    """Call `compute` on the `inputs` of up to `chunk_rows` rows at a time, and of fewer if they are large.
 
     It gives each input row any number of tuples in `schema`, where NaN stands for null. They come back
     beside that row's `keep` columns.
@@ -51,17 +68,20 @@ def map_chunks(
     types = to_arrow_schema(produced).types
     inputs, keep, names = list(inputs), list(keep), [*keep, *produced.names]
 
+    def mapped(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        results = [list(rows) for rows in compute(list(zip(*(map(unpack, chunk[name]) for name in inputs))))]
+        origin = np.repeat(np.arange(chunk.num_rows), [len(rows) for rows in results])
+        if len(origin):
+            columns = zip(*(row for rows in results for row in rows), strict=True)
+            arrays = [pa.array(values, kind, from_pandas=True) for values, kind in zip(columns, types)]
+            yield pa.record_batch([*(chunk[name].take(origin) for name in keep), *arrays], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, chunk_rows):
-                chunk = batch.slice(start, chunk_rows)
-                results = [list(rows) for rows in compute(list(zip(*(map(unpack, chunk[name]) for name in inputs))))]
-                origin = np.repeat(np.arange(chunk.num_rows), [len(rows) for rows in results])
-                if len(origin):
-                    columns = zip(*(row for rows in results for row in rows), strict=True)
-                    arrays = [pa.array(values, kind, from_pandas=True) for values, kind in zip(columns, types)]
-                    yield pa.record_batch([*(chunk[name].take(origin) for name in keep), *arrays], names)
+            for chunk in _chunks(batch, chunk_rows):
+                yield from mapped(chunk)
 
+    _use_small_batches(df.sparkSession)
     source = df.select(*dict.fromkeys([*keep, *inputs]))
     return source.mapInArrow(run, T.StructType([*(source.schema[name] for name in keep), *produced]))
 
