@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablestats.operators.forecasting.arma_process import ArmaProcess
+from tablestats.operators.forecasting.arma_process import MAX_PRECISION, ArmaProcess
 from tablestats.operators.forecasting.lanes import minimize_squares, side_by_side
 from tablestats.operators.forecasting.regular import YEAR, RegularSeries
 from tablestats.operators.joins import attach
@@ -34,6 +34,9 @@ _PARTIAL_STARTS = (0.9, 0.0, 0.5, 0.0)
 # A model is adequate if its squared one-step errors stay within this multiple of a first-order autoregression's.
 ADEQUATE_RATIO = 1.1
 
+# A few slow searches outlast the others, and the more series share those last steps, the less each pays for them.
+_SERIES_AT_ONCE = 2048
+
 _CANDIDATE = """with_mean boolean, log_likelihood double, aicc double, converged boolean, adequate boolean,
     mean double, variance double, ar array<double>, ma array<double>, sar array<double>, sma array<double>,
     forecasts array<double>, std_errors array<double>"""
@@ -49,21 +52,20 @@ def _autoregression_squares(values: np.ndarray, start: int) -> float:
     return now @ now - ((now @ before) ** 2 / (before @ before) if before.any() else 0)
 
 
-def _likelihood_terms(errors: np.ndarray, variances: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Errors rescaled so that the least sum of their squares is the greatest likelihood, and their common factor.
-
-    That factor is the geometric mean of the predictions' variances.
-    """
-    variances = np.where(observed, variances, 1)
-    spread = np.exp(np.log(variances).sum(axis=0) / observed.sum(axis=0))
-    return errors * observed * np.sqrt(spread / variances), spread
+def _spread(precisions: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    """The geometric mean of the predictions' variances; NaN if rounding has spoilt one of them."""
+    # Eight at a time cannot underflow, and spare most of the logarithms.
+    parts = (precisions[t : t + 8].prod(axis=0, where=observed[t : t + 8]) for t in range(0, len(precisions), 8))
+    spread = np.exp(-sum(map(np.log, parts)) / observed.sum(axis=0))
+    return np.where(precisions.max(axis=0) < MAX_PRECISION, spread, np.nan)
 
 
 def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int, period: int) -> Iterable[list[tuple]]:
-    """Fit each series twice, in neighbouring lanes: with a mean inside its range, and with a mean of 0."""
-    values, observed = (np.pad(matrix.repeat(2, axis=1), ((0, horizon), (0, 0))) for matrix in side_by_side(series))
-    with_mean, scale = np.tile([True, False], len(series)), np.repeat([each.std() or 1.0 for each in series], 2)
-    means = np.repeat([(each.mean(), each.min(), each.max()) for each in series], 2, axis=0).T / scale * with_mean
+    """Fit each series twice: in the first half of the lanes with a mean inside its range, in the second with 0."""
+    values, observed = (np.pad(np.tile(matrix, 2), ((0, horizon), (0, 0))) for matrix in side_by_side(series))
+    with_mean, scale = np.repeat([True, False], len(series)), np.tile([each.std() or 1.0 for each in series], 2)
+    means = np.tile([(each.mean(), each.min(), each.max()) for each in series], (2, 1)).T / scale * with_mean
+    scaled = values[:-horizon, None] / scale
     bounds = np.repeat(_PARTIAL_BOUNDS, order)
     starts = [start * (lag == 0) for start, lags in zip(_PARTIAL_STARTS, order) for lag in range(lags)]
     start, lower, upper = (
@@ -71,9 +73,12 @@ def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int,
     )
 
     def terms(trials: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-        deviations, real = values[:-horizon, None, lanes] / scale[lanes] - trials[-1], observed[:-horizon, None, lanes]
-        predicted, variances = ArmaProcess.from_partials(trials[:-1], order, period).predictions(deviations, real)
-        return _likelihood_terms(deviations - predicted, variances, real)[0]
+        """Errors rescaled so that the least sum of their squares is the greatest likelihood."""
+        deviations, real = scaled.take(lanes, axis=2) - trials[-1], observed[:-horizon, None].take(lanes, axis=2)
+        errors, precisions = ArmaProcess.from_partials(trials[:-1], order, period).innovations(deviations, 1.0 * real)
+        precisions *= _spread(precisions, real)
+        errors *= np.sqrt(precisions, out=precisions)
+        return errors
 
     fitted, squares, converged = minimize_squares(terms, start, lower, upper)
     process = ArmaProcess.from_partials(fitted.T[:-1], order, period)
@@ -87,14 +92,14 @@ def _fit_order(order: Sequence[int], series: Sequence[np.ndarray], horizon: int,
     lag = _longest_lag(period)
     runs = [errors, *(process.conditional_errors(values - mean, at) for at in (0, process.longest_ar_lag, lag))]
     worst = np.max([np.sum(np.square(run * observed)[lag:], axis=0) for run in runs], axis=0)
-    adequate = worst <= ADEQUATE_RATIO * np.repeat([_autoregression_squares(each, lag) for each in series], 2)
+    adequate = worst <= ADEQUATE_RATIO * np.tile([_autoregression_squares(each, lag) for each in series], 2)
 
-    variance = mean_square / _likelihood_terms(errors, variances, observed)[1]
+    variance = mean_square / _spread(np.where(observed, 1 / variances, 0), observed)
     forecasts = mean + np.take_along_axis(predicted, n + np.arange(horizon)[:, None], axis=0)
     std_errors = np.sqrt(variance * np.cumsum(np.square(process.impulse_response(horizon)), axis=0))
     fit = (with_mean, log_likelihood, aicc, converged, adequate, mean, variance)
     rows = list(zip(*(column.T.tolist() for column in (*fit, *process[:4], forecasts, std_errors))))
-    return (rows[lane : lane + 2] for lane in range(0, len(rows), 2))
+    return (rows[lane :: len(series)] for lane in range(len(series)))
 
 
 def _fit(horizon: int, period: int, rows: list[tuple]) -> Iterable[list[tuple]]:
@@ -127,7 +132,7 @@ def arma_candidates(
     share = F.pmod(F.hash(*series.keys, "length"), F.lit(-(-tasks // len(orders))))
     dealt = pairs.repartitionById(tasks, share * len(orders) + F.col("_case")).sortWithinPartitions("_case", "length")
     keep = [*series.keys, "length", "last_period", *ORDER]
-    return map_chunks(dealt, partial(_fit, horizon, period), [*ORDER, "values"], _CANDIDATE, keep)
+    return map_chunks(dealt, partial(_fit, horizon, period), [*ORDER, "values"], _CANDIDATE, keep, _SERIES_AT_ONCE)
 
 
 def best_arma(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:

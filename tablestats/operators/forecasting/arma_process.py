@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# No prediction is more precise than the shocks allow, but for rounding.
+MAX_PRECISION = 1 / 0.999
+
 
 def _polynomial(plain: np.ndarray, seasonal: np.ndarray, period: int, length: int) -> np.ndarray:
     """The first `length` coefficients of (1 + plain(B)) (1 + seasonal(B^period))."""
@@ -27,14 +30,21 @@ def _divide(values: np.ndarray, polynomial: np.ndarray) -> np.ndarray:
     return result
 
 
-def _solve(matrices: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
-    """A singular system gives NaN in its own lane only."""
-    try:
-        return np.linalg.solve(matrices, right_sides)
-    except np.linalg.LinAlgError:
-        singular = np.linalg.slogdet(matrices)[0][..., None, None] == 0
-        harmless = np.where(singular, np.eye(matrices.shape[-1]), matrices)
-        return np.where(singular, np.nan, np.linalg.solve(harmless, right_sides))
+def _autocovariances(autoregressive: np.ndarray, with_shocks: np.ndarray) -> np.ndarray:
+    """Solve the Yule-Walker equations by taking out one lag at a time (Tunnicliffe Wilson, 1979).
+
+    A root on the unit circle gives NaN in its own lane only.
+    """
+    systems = [np.stack([autoregressive, with_shocks])]
+    for lag in range(len(autoregressive) - 1, 0, -1):
+        partial = systems[-1][0, lag]
+        reduced = systems[-1][:, :lag] - partial * systems[-1][:, lag:0:-1]
+        reduced *= 1 / np.where(reduced[0, 0] > 0, reduced[0, 0], np.nan)
+        systems.append(reduced)
+    result = np.empty_like(with_shocks)
+    for lag, (polynomial, right_side) in enumerate(reversed(systems)):
+        result[lag] = right_side[lag] - np.einsum("i...,i...", polynomial[lag:0:-1], result[:lag])
+    return result
 
 
 class ArmaProcess(NamedTuple):
@@ -59,8 +69,12 @@ class ArmaProcess(NamedTuple):
     def longest_ar_lag(self) -> int:
         return len(self.ar) + len(self.sar) * self.period
 
+    @property
+    def longest_ma_lag(self) -> int:
+        return len(self.ma) + len(self.sma) * self.period
+
     def _polynomials(self, least_length: int = 2) -> tuple[np.ndarray, np.ndarray]:
-        length = max(least_length, self.longest_ar_lag + 1, len(self.ma) + len(self.sma) * self.period + 1)
+        length = max(least_length, self.longest_ar_lag + 1, self.longest_ma_lag + 1)
         autoregressive = _polynomial(-self.ar, -self.sar, self.period, length)
         return autoregressive, _polynomial(self.ma, self.sma, self.period, length)
 
@@ -69,51 +83,77 @@ class ArmaProcess(NamedTuple):
         autoregressive, moving = self._polynomials(length)
         return _divide(moving, autoregressive)[:length]
 
+    def _without_autoregression(self, values: np.ndarray) -> np.ndarray:
+        """Apply the two autoregressive factors in turn, taking everything before the first value as 0."""
+        result, term = values.copy(), np.empty(values.shape)
+        for lag, coefficient in enumerate(self.ar, 1):
+            result[lag:] -= np.multiply(coefficient, values[:-lag], out=term[lag:])
+        # From the last cycle backwards, the earlier cycles are still as the plain factor left them.
+        for end in range(len(result), self.period, -self.period):
+            for cycle, coefficient in enumerate(self.sar, 1):
+                lag = cycle * self.period
+                if lag < end:
+                    start = max(end - self.period, lag)
+                    result[start:end] -= coefficient * result[start - lag : end - lag]
+        return result
+
     def conditional_errors(self, deviations: np.ndarray, start: int) -> np.ndarray:
         """One-step errors by the plain recursion, which takes the errors before `start` as 0."""
-        autoregressive, moving = self._polynomials()
-        shocks = deviations.copy()
-        for lag in range(1, self.longest_ar_lag + 1):
-            shocks[lag:] += autoregressive[lag] * deviations[:-lag]
+        shocks = self._without_autoregression(deviations)
         shocks[:start] = 0
-        return _divide(shocks, moving)
+        return _divide(shocks, self._polynomials()[1][: self.longest_ma_lag + 1])
 
     def _stationary_start(self) -> tuple[np.ndarray, np.ndarray]:
         """The variance of a value, and its covariances with the next state, from the Yule-Walker equations."""
         autoregressive, moving = self._polynomials()
-        response, size = _divide(moving, autoregressive), self.longest_ar_lag + 1
-        with_shocks = np.array([(moving[lag:] * response[: len(moving) - lag]).sum(0) for lag in range(len(moving))])
-        row, column = np.ogrid[:size, :size]
-        padded = np.moveaxis(np.concatenate([autoregressive[:size], np.zeros_like(autoregressive[:size])]), 0, -1)
-        equations = padded.take(row - column, axis=-1) + padded.take(np.where(column, row + column, -1), axis=-1)
-        solved = _solve(equations, np.moveaxis(with_shocks[:size], 0, -1)[..., None])
-        autocovariances, gain = np.moveaxis(solved[..., 0], -1, 0), with_shocks[1:]
+        size, reach = self.longest_ar_lag + 1, self.longest_ma_lag + 1
+        response, with_shocks = _divide(moving[:reach], autoregressive[:size]), np.zeros_like(moving)
+        for lag in range(reach):
+            with_shocks[lag] = np.einsum("i...,i...", moving[lag:reach], response[: reach - lag])
+        autocovariances, gain = _autocovariances(autoregressive[:size], with_shocks[:size]), with_shocks[1:]
         for lag in range(1, size):
-            gain[lag - 1] -= (autoregressive[lag:size] * autocovariances[: size - lag]).sum(0)
-        return autocovariances[0].copy(), gain
+            gain[lag - 1] -= np.einsum("i...,i...", autoregressive[lag:size], autocovariances[: size - lag])
+        return autocovariances[0], gain
+
+    def innovations(self, deviations: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The error of each value's best prediction from all before it, and its precision: 1 over its variance.
+
+        This is the Kalman filter in Chandrasekhar's form (Mélard, 1984), which updates two vectors instead of a
+        covariance matrix. With the autoregression taken out first (Ansley, 1979), they soon shrink to the length of
+        the moving average. Past a series' end the precision is 0.
+        """
+        variance, covariances = self._stationary_start()
+        ar_lag, ma_lag = self.longest_ar_lag, self.longest_ma_lag
+        errors, precisions = self._without_autoregression(deviations), np.empty(deviations.shape)
+        # At lag 0 the gain is the error's variance.
+        gain = self._polynomials()[0] * variance
+        gain[1:] += covariances
+        # The change moves up by one lag per step, and so from one of two arrays to the other.
+        change, following = np.zeros((2, *gain.shape))
+        change[:-1] = covariances
+        steps = len(errors) if ma_lag else min(len(errors), ar_lag)
+        for t in range(steps):
+            size = min(max(ma_lag + 1, ar_lag - t), len(errors) - t)
+            precision = np.divide(observed[t], gain[0], precisions[t])
+            share, ahead, moved = change[0] * precision, gain[1:size], following[: size - 1]
+            errors[t + 1 : t + size] -= np.multiply(ahead, errors[t] * precision, moved)
+            np.subtract(change[1:size], np.multiply(ahead, share, moved), moved)
+            correction = change[:size]
+            correction *= share
+            gain[:size] -= correction
+            if t <= ar_lag:
+                following[size - 1] = 0
+            change, following = following, change
+        np.divide(observed[steps:], gain[0], precisions[steps:])
+        return errors, precisions
 
     def predictions(self, deviations: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best prediction of each value from all before it, the first included, and its error's variance.
 
-        This is the Kalman filter in Chandrasekhar's form (Mélard, 1984), which updates two vectors instead of a
-        covariance matrix. Past a series' end nothing corrects the state, so the predictions become its forecasts.
-        A variance below the shocks' own is rounding error from roots too near the unit circle, and is given as NaN.
+        Past a series' end the predictions become its forecasts, and have no variance. A variance below the shocks'
+        own is rounding error from roots too near the unit circle, and is given as NaN.
         """
-        feedback = -self._polynomials()[0][1 : self.longest_ar_lag + 1]
-        variance, gain = self._stationary_start()
-        order, lanes = len(gain), gain.shape[1:]
-        # Both vectors move up by one lag per step, so each is a window that slides along a longer array.
-        state, change = np.zeros((2, len(deviations) + order, *lanes))
-        change[:order] = gain
-        variances = np.empty((len(deviations), *lanes))
-        for t in range(len(deviations)):
-            variances[t], ahead = variance, slice(t + 1, t + 1 + order)
-            share, error = change[t] / variance, (deviations[t] - state[t]) * observed[t]
-            state[ahead][: len(feedback)] += feedback * state[t]
-            state[ahead] += gain * (error / variance)
-            change[ahead][: len(feedback)] += feedback * change[t]
-            correction = change[ahead] * share
-            change[ahead] -= gain * share
-            gain -= correction
-            variance -= change[t] * share
-        return state[: len(deviations)], np.where(variances > 0.999, variances, np.nan)
+        errors, precisions = self.innovations(deviations * observed, observed)
+        forecasts = _divide(np.where(observed, 0, -errors), self._polynomials()[0][: self.longest_ar_lag + 1])
+        variances = 1 / np.where((precisions > 0) & (precisions < MAX_PRECISION), precisions, np.nan)
+        return np.where(observed, deviations - errors, forecasts), variances

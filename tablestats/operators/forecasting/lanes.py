@@ -15,6 +15,14 @@ _TOLERANCE = 1e-5
 # Only a search that keeps gaining without end, as on a series without noise, gets this far.
 MAX_ITERATIONS = 1000
 
+# NumPy pads its loops to its buffer size by copying, which only slows down loops over this many lanes or more.
+_BUFFER_SIZE = 512
+
+# Once it has freed this many bytes in one piece, the C allocator reuses smaller arrays instead of mapping them anew.
+_REUSED_BYTES = 30 * 2**20
+
+Errors = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def side_by_side(series: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The series as zero-padded columns of a (time, lane) matrix, and the mask of their real values."""
@@ -25,29 +33,71 @@ def side_by_side(series: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return matrix, observed
 
 
+def _portions(places: np.ndarray, most: int) -> list[np.ndarray]:
+    return np.array_split(places, -(-len(places) // max(most, 1))) if len(places) else []
+
+
+def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Per lane, the sums over time of each trial on the left times each on the right."""
+    return np.einsum("til,tjl->ijl", left, right).transpose(2, 0, 1)
+
+
+def _cross_products(
+    errors: Errors, points: np.ndarray, lanes: np.ndarray, free: np.ndarray, to_beat: np.ndarray, trials_at_once: int
+) -> np.ndarray:
+    """Per lane, the products among its errors at a point and their changes when one parameter is nudged.
+
+    The changes are most of the work. Unless the lanes are so few that a second pass would cost more, they are left 0
+    for parameters that are not `free`, and at points that gain too little on `to_beat` for a search to go on from.
+    """
+    count, width = points.shape
+    nudges = _STEP * np.eye(width, width + 1, 1)[:, :, None]
+
+    def at(places: np.ndarray, trials: Sequence[int]) -> np.ndarray:
+        return errors(np.ascontiguousarray(points[places].T[:, None] + nudges[:, trials]), lanes[places])
+
+    if 4 * count * width <= trials_at_once:
+        values = at(np.arange(count), range(width + 1))
+        values[:, 1:] -= values[:, :1].copy()
+        return _inner(values, values)
+    products = np.zeros((count, width + 1, width + 1))
+    for places in _portions(np.arange(count), trials_at_once):
+        values = at(places, [0])
+        products[places, :1, :1] = _inner(values, values)
+        gaining = np.flatnonzero(1 - products[places, 0, 0] / to_beat[places] > _TOLERANCE)
+        for some in _portions(gaining, trials_at_once // width):
+            nudged = 1 + np.flatnonzero(free[places[some]].any(axis=0))
+            changes, own = at(places[some], nudged), values.take(some, axis=2)
+            changes -= own
+            products[np.ix_(places[some], [0], nudged)] = _inner(own, changes)
+            products[np.ix_(places[some], nudged, nudged)] = _inner(changes, changes)
+    return products
+
+
 def minimize_squares(
-    errors: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    errors: Errors,
     start: np.ndarray,
     lower: np.ndarray,
     upper: np.ndarray,
     iterations: int = MAX_ITERATIONS,
+    trials_at_once: int = 2048,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Levenberg-Marquardt within bounds, for every lane independently; it never ends worse than its start.
 
     `start`, `lower` and `upper` are (lane, parameter). `errors(trials, lanes)` maps (parameter, trial, lane)
-    values to (time, trial, lane) errors. Returns the parameters, their sums of squares, infinite on failure, and
-    whether each search converged.
+    values to (time, trial, lane) errors. It gets at most `trials_at_once` trials over all lanes, which should be
+    enough to outweigh its calls and few enough for a processor cache. Returns the parameters, their sums of
+    squares, infinite on failure, and whether each search converged.
     """
     count, width = start.shape
     best, trial, lanes = start.copy(), start.copy(), np.arange(count)
     products, damping = np.full((count, width + 1, width + 1), np.inf), np.full(count, 1e-2)
-    nudges, identity = _STEP * np.eye(width, width + 1, 1)[:, :, None], np.eye(width)
+    free, identity = lower < upper, np.eye(width)
+    np.empty(_REUSED_BYTES, np.uint8)
     with np.errstate(all="ignore"):
+        np.setbufsize(_BUFFER_SIZE)
         for _ in range(iterations):
-            values = errors(np.ascontiguousarray(trial.T[:, None] + nudges), lanes)
-            values[:, 1:] -= values[:, :1].copy()
-            values = np.ascontiguousarray(values.reshape(-1, len(lanes)).T).reshape(len(lanes), -1, width + 1)
-            found = values.transpose(0, 2, 1) @ values
+            found = _cross_products(errors, trial, lanes, free[lanes], products[lanes, 0, 0], trials_at_once)
             gain = 1 - found[:, 0, 0] / products[lanes, 0, 0]
             better = (gain > 0) & np.isfinite(found).all(axis=(1, 2))
             best[lanes[better]], products[lanes[better]] = trial[better], found[better]

@@ -1,4 +1,5 @@
 import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tablestats.operators.forecasting.arma import arma_candidates, best_arma
 from tablestats.operators.forecasting.arma_process import ArmaProcess
 from tablestats.operators.forecasting.holt_winters import holt_winters
-from tablestats.operators.forecasting.lanes import minimize_squares
+from tablestats.operators.forecasting.lanes import minimize_squares, side_by_side
 from tablestats.operators.forecasting.regular import RegularSeries, forecast_accuracy
 from tablestats.operators.forecasting.trend import TrendModels
 from tests.brute_force import DenseArma
@@ -89,3 +90,39 @@ def test_perfect_trends_tie_to_the_lowest_degree_and_have_no_residuals(spark):
 def test_percent_errors_skip_zero_actuals(spark):
     pairs = frame(spark, [(0, 3), (10, 14), (None, 1)], "actual double, predicted double")
     assert_rows(forecast_accuracy(pairs, "actual", "predicted"), [(2, -3.5, 12.5**0.5, 3.5, -40.0, 40.0)])
+
+
+@pytest.mark.parametrize("period", [4, 12])
+@pytest.mark.parametrize("order", [(0, 0, 0, 0), (3, 0, 2, 0), (2, 1, 0, 0), (1, 1, 2, 1), (0, 3, 0, 2), (2, 0, 1, 2)])
+def test_series_of_unequal_length_are_predicted_exactly_side_by_side(order, period):
+    rng = np.random.default_rng(3)
+    series = [rng.normal(size=length) for length in (70, 41)]
+    values, observed = (np.pad(matrix, ((0, 3), (0, 0))) for matrix in side_by_side(series))
+    process = ArmaProcess.from_partials(rng.uniform(-0.9, 0.9, (sum(order), 2)), order, period)
+    predicted, variances = process.predictions(values, observed)
+    for lane, each in enumerate(series):
+        ar, ma, sar, sma = (part[:, lane].tolist() for part in process[:4])
+        dense, n = DenseArma(SimpleNamespace(ar=ar, ma=ma, sar=sar, sma=sma, mean=0), each, 3, period), len(each)
+        variance = np.mean(np.square(each - predicted[:n, lane]) / variances[:n, lane])
+        log_likelihood = -(np.log(2 * np.pi * variance * variances[:n, lane]).sum() + n) / 2
+        expected = [dense.variance, dense.log_likelihood, *dense.forecasts]
+        assert [variance, log_likelihood, *predicted[n : n + 3, lane]] == pytest.approx(expected, rel=1e-7)
+
+
+def test_many_searches_end_where_each_would_alone_with_fewer_trials_in_bounded_portions():
+    sizes = []
+
+    def valley(trials, lanes):
+        sizes.append(trials[0].size)
+        return np.array([10 * (trials[1] - trials[0] ** 2), 1 - trials[0], 0.1 + trials[2]])
+
+    def search(count):
+        sizes.clear()
+        start, lower, upper = (np.tile(row, (count, 1)) for row in ([-1.2, 1, 0], [-5.0, -5, 0], [5.0, 5, 0]))
+        found, _, converged = minimize_squares(valley, start, lower, upper)
+        assert converged.all()
+        return found, sum(sizes) / count
+
+    (alone, trials_alone), (together, trials_each) = search(1), search(3000)
+    assert np.allclose(together, alone, rtol=1e-9, atol=0)
+    assert trials_each < 0.7 * trials_alone and max(sizes) <= 2048
