@@ -46,6 +46,11 @@ def _longest_lag(period: int) -> int:
     return MAX_ORDER + MAX_SEASONAL_ORDER * period
 
 
+def _effort(period: int, order: Sequence[int]) -> int:
+    """Roughly how long a fit takes. More parameters need more and larger steps, and a moving average a longer state."""
+    return (sum(order) + 1) ** 2 * (order[1] + order[3] * period + 10)
+
+
 def _autoregression_squares(values: np.ndarray, start: int) -> float:
     """The squared errors from `start` on of a first-order autoregression with mean."""
     now, before = (part - part.mean() for part in (values[start:], values[start - 1 : -1]))
@@ -123,14 +128,15 @@ def arma_candidates(
     plain, seasonal = range(min(max_order + 1, period)), range(MAX_SEASONAL_ORDER + 1)
     orders = [order for order in itertools.product(plain, plain, seasonal, seasonal) if sum(order) <= max_order]
     cases = literal_rows(
-        [(case, *order) for case, order in enumerate(sorted(orders, key=lambda order: (max(order[2:]), sum(order))))],
+        [(case, *order) for case, order in enumerate(sorted(orders, key=partial(_effort, period), reverse=True))],
         ", ".join(f"{name} int" for name in ["_case", *ORDER]),
     )
     pairs = series.unbroken(min_length).drop("period_numbers").select("*", F.inline(cases))
     # A task is quickest with many series of one order, so the series are split only as far as tasks need work.
-    tasks = parallelism(pairs.sparkSession)
-    share = F.pmod(F.hash(*series.keys, "length"), F.lit(-(-tasks // len(orders))))
-    dealt = pairs.repartitionById(tasks, share * len(orders) + F.col("_case")).sortWithinPartitions("_case", "length")
+    # The slowest orders start first, and the quick ones fill the gaps.
+    shares = -(-parallelism(pairs.sparkSession) // len(orders))
+    task = F.col("_case") * shares + F.pmod(F.hash(*series.keys, "length"), F.lit(shares))
+    dealt = pairs.repartitionById(len(orders) * shares, task).sortWithinPartitions("_case", "length")
     keep = [*series.keys, "length", "last_period", *ORDER]
     return map_chunks(dealt, partial(_fit, horizon, period), [*ORDER, "values"], _CANDIDATE, keep, _SERIES_AT_ONCE)
 

@@ -126,3 +126,11 @@ def test_many_searches_end_where_each_would_alone_with_fewer_trials_in_bounded_p
     (alone, trials_alone), (together, trials_each) = search(1), search(3000)
     assert np.allclose(together, alone, rtol=1e-9, atol=0)
     assert trials_each < 0.7 * trials_alone and max(sizes) <= 2048
+
+
+def test_each_order_is_a_task_of_its_own_and_the_slowest_start_first(spark):
+    values = exact(np.arange(48)) + np.random.default_rng(0).normal(size=48)
+    candidates = arma_candidates(monthly(spark, a=values, b=values[::-1]), max_order=2)
+    tasks = sorted(set(candidates.selectExpr("spark_partition_id()", "p", "q", "seasonal_p", "seasonal_q").collect()))
+    assert len(tasks) == len({task[0] for task in tasks}) >= 15
+    assert (tasks[0][1:], tasks[-1][1:]) == ((0, 0, 0, 2), (0, 0, 0, 0))
