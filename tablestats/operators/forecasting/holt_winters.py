@@ -14,6 +14,9 @@ from tablestats.session import parallelism
 # Starting points for alpha, beta and gamma: a slow smoother and a quick one. A third search starts from `_fixed_line`.
 STARTING_WEIGHTS = ((0.3, 0.03, 0.1), (0.8, 0.008, 0.02))
 
+# A step of the smoothing touches few numbers per trial, so it takes this many trials to outweigh its calls.
+_TRIALS_AT_ONCE = 8192
+
 _MODEL = """alpha double, beta double, gamma double, level0 double, trend0 double, season0 array<double>,
     mse double, forecasts array<double>, std_errors array<double>, converged boolean"""
 
@@ -62,7 +65,7 @@ def _fit(horizon: int, period: int, rows: list[tuple]) -> Iterable[list[tuple]]:
         values, mask = (1.0 * matrix.take(owner[lanes], axis=1)[:, None] for matrix in (scaled, observed))
         return (values - _predictions(trials, values, mask)) * mask
 
-    fitted, squares, converged = minimize_squares(errors, start, lower, upper)
+    fitted, squares, converged = minimize_squares(errors, start, lower, upper, trials_at_once=_TRIALS_AT_ONCE)
     winners = squares.reshape(-1, len(series)).argmin(axis=0) * len(series) + np.arange(len(series))
     ahead = ((0, horizon), (0, 0))
     paths = _predictions(fitted[winners].T, np.pad(scaled, ahead), np.pad(observed, ahead))
@@ -87,4 +90,4 @@ def holt_winters(series: RegularSeries, horizon: int = YEAR, min_length: int = 3
     packed = series.unbroken(max(min_length, 2 * period, period + 5))
     dealt = packed.repartition(parallelism(packed.sparkSession), *series.keys)
     keep = [*series.keys, "length", "last_period"]
-    return map_chunks(dealt, partial(_fit, horizon, period), ["values"], _MODEL, keep, chunk_rows=64)
+    return map_chunks(dealt, partial(_fit, horizon, period), ["values"], _MODEL, keep)

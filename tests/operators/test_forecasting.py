@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from tablestats.operators.forecasting import holt_winters as smoothing
 from tablestats.operators.forecasting.arma import arma_candidates, best_arma
 from tablestats.operators.forecasting.arma_process import ArmaProcess
 from tablestats.operators.forecasting.holt_winters import holt_winters
@@ -134,3 +135,20 @@ def test_each_order_is_a_task_of_its_own_and_the_slowest_start_first(spark):
     tasks = sorted(set(candidates.selectExpr("spark_partition_id()", "p", "q", "seasonal_p", "seasonal_q").collect()))
     assert len(tasks) == len({task[0] for task in tasks}) >= 15
     assert (tasks[0][1:], tasks[-1][1:]) == ((0, 0, 0, 2), (0, 0, 0, 0))
+
+
+def test_many_quarterly_series_are_smoothed_in_bounded_portions_as_each_would_be_alone(monkeypatch):
+    sizes, predictions = [], smoothing._predictions
+
+    def counted(parameters, values, observed):
+        sizes.append(parameters[0].size)
+        return predictions(parameters, values, observed)
+
+    monkeypatch.setattr(smoothing, "_predictions", counted)
+    walks = np.random.default_rng(4).normal(size=(400, 40)).cumsum(axis=1)
+    rows = [(exact(3 * np.arange(40)) + walk,) for walk in walks]
+    together = list(smoothing._fit(4, 4, rows))
+    assert len(together) == 400 and max(sizes) <= 8192
+    for place in (0, 199, 399):
+        [[(*_, mse, forecasts, _, _)]] = smoothing._fit(4, 4, [rows[place]])
+        assert [together[place][0][6], *together[place][0][7]] == pytest.approx([mse, *forecasts], rel=1e-6)
