@@ -16,3 +16,15 @@ def test_large_rows_are_worked_on_a_few_at_a_time_whatever_the_batch_size(spark)
         assert spark.conf.get(BATCH_BYTES) == "64m"
     assert [(row.id, row.total) for row in found] == [(block, block * MEGABYTE / 8) for block in range(24)]
     assert max(row.together for row in found) <= 3
+
+
+def test_a_worker_receives_few_of_many_short_groups_at_a_time(spark):
+    groups = spark.range(0, 2000, 1, 1).selectExpr("id", "array_repeat(struct(id, double(id) AS x), 730) AS days")
+
+    def held(days):
+        return [(days.num_rows, days.get_total_buffer_size())]
+
+    spark.conf.unset(BATCH_BYTES)
+    found = map_rows(groups, held, ["days"], "n int, held bigint", ["id"]).collect()
+    assert [(row.id, row.n) for row in found] == [(group, 730) for group in range(2000)]
+    assert max(row.held for row in found) < 3 * MEGABYTE
